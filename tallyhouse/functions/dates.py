@@ -1,9 +1,12 @@
 """Calendar checks that give null for impossible dates, and clock arithmetic without a zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_HOUR = 3_600_000_000
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND, _HOUR = timedelta(microseconds=1), timedelta(hours=1)
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
@@ -20,11 +23,20 @@ def iso_date(text: Column) -> Column:
 
 
 def epoch_micros(moment: Column) -> Column:
-    """Microseconds since 1970 of a `timestamp_ntz` that means UTC, in any session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+    """The microseconds from 1970 to a `timestamp_ntz`.
+
+    `timestamp_diff` and `date_trunc` pass through the session's time zone, which moves the times
+    that its clock changes skip. Interval arithmetic does not.
+    """
+    return F.call_function("div", moment - F.expr(_EPOCH), F.lit(_MICROSECOND))
+
+
+def periods_since_epoch(moment: Column, period: timedelta) -> Column:
+    """The whole periods from 1970 to a `timestamp_ntz`, rounded down."""
+    micros, length = epoch_micros(moment), F.lit(period // _MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, length), length)
 
 
 def start_of_hour(moment: Column) -> Column:
-    """A `timestamp_ntz` cut to its hour. `date_trunc` would pass through the session time zone."""
-    past_the_hour = F.pmod(epoch_micros(moment), F.lit(_MICROS_PER_HOUR))
-    return moment - F.expr("INTERVAL '0.000001' SECOND") * past_the_hour
+    """A `timestamp_ntz` cut to its hour."""
+    return F.expr(_EPOCH) + F.lit(_HOUR) * periods_since_epoch(moment, _HOUR)

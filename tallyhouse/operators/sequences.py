@@ -6,9 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import epoch_micros
-
-_MICROSECOND = timedelta(microseconds=1)
+from tallyhouse.functions.dates import periods_since_epoch
 
 
 def keep_greatest(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -49,7 +47,7 @@ def merge_spans(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFram
     """
     totals = [F.min("start").alias("start"), F.max("end").alias("end")]
     totals.append(F.sum("count").alias("count"))
-    stretch = F.call_function("div", epoch_micros(F.col("start")), F.lit(gap // _MICROSECOND))
+    stretch = periods_since_epoch(F.col("start"), gap)
     stretches = spans.groupBy(*by, stretch.alias("_stretch")).agg(*totals)
 
     timeline = Window.partitionBy(*by).orderBy("start")

@@ -61,7 +61,9 @@ def shape_clusters(
     if shapes.isEmpty():
         return shapes.select(*SERIES_KEY, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    model = KMeans(k=k, predictionCol="cluster", maxIter=100, tol=1e-3, seed=0).fit(points)
+    # The default solver fails on fewer than k distinct points.
+    k_means = KMeans(k=k, predictionCol="cluster", maxIter=100, tol=1e-3, seed=0, solver="row")
+    model = k_means.fit(points)
 
     centres = F.array(*[F.lit(centre.tolist()) for centre in model.clusterCenters()])
     squares = F.zip_with("shape", F.get(centres, "cluster"), lambda a, b: (a - b) * (a - b))

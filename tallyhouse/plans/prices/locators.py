@@ -1,9 +1,10 @@
 """Learning where sites show their price, to keep reading it when the fixed selectors break.
 
-Every amount on a page stands at some locator: an element under a parent, a meta tag, or a key of
-embedded JSON. Pages on which the tiers agree tell which locators hold the real price and which hold
-promotions and other decoys. That is counted per site, with the experience of all sites as a prior,
-so a redesigned site can be read from its first new page on.
+Every amount on a page stands at a locator (an element, a meta tag or a key of embedded JSON), and
+an element also lies in a region (the element around it). Pages with a confirmed price tell which
+of these places hold the real price, and which hold stale values, promotions and other decoys. That
+is counted per site, with the experience of all sites as a prior, so a redesigned site can be read
+from its first new page on.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.html import element_text, first_piece
 from tallyhouse.functions.prices import clean_price
 from tallyhouse.functions.urls import url_origin
+from tallyhouse.operators.evaluation import evaluate_once
 from tallyhouse.operators.sequences import keep_greatest
-from tallyhouse.plans.prices.extraction import (
-    Selectors,
-    best_price,
-    outline_pages,
-    tiers_agree,
-    with_tier_prices,
-)
+from tallyhouse.plans.prices import extraction
+from tallyhouse.plans.prices.extraction import TIER_PRICES, Selectors
 from tallyhouse.sources.scratch import scratch_table
 
 _NUMBER = r"\$?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
@@ -28,33 +25,31 @@ _PAGE = ("page_id", "url", "selector_price")
 
 
 def amounts_on_pages(pages: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
-    """One row per page and `(locator, amount)` on it; a page without amounts has one row of nulls.
+    """One row per page and `(locator, region, amount)` on it, or one row of nulls if it has none.
 
-    `selector_price` is what the fixed tiers give. It `is_trusted` if a class or a meta tag gave it
-    and no other tier contradicts it.
+    `selector_price` is what the fixed tiers give. It `is_confirmed` if a second tier or the page's
+    JSON gives the same.
     """
-    in_json = F.regexp_extract_all("html", F.lit(_JSON_AMOUNT), 0)
-    tried = with_tier_prices(outline_pages(pages.withColumn("in_json", in_json)), selectors)
-    found = F.filter(
-        F.concat(_element_texts(F.col("outline")), F.transform("in_json", _json_text)),
-        lambda each: each["text"].rlike(rf"^{_NUMBER}\z"),
-    )
-    best = best_price()
-    return tried.select(
-        "page_id",
-        "url",
-        url_origin(F.col("url")).alias("origin"),
-        best["price"].alias("selector_price"),
-        F.coalesce(tiers_agree(), best["tier"] <= 2, F.lit(False)).alias("is_trusted"),
-        F.inline_outer(F.array_distinct(found)).alias("locator", "amount"),
-    ).withColumn("amount", clean_price(F.col("amount")))
-
-
-def locator_records(amounts: DataFrame) -> DataFrame:
-    """Per site and locator: how often it was seen on a trusted page, and held the price there."""
+    price = extraction.best_price()["price"]
+    with_json = pages.withColumn("in_json", _json_amounts(F.col("html")))
+    tried = extraction.with_tier_prices(extraction.outline_pages(with_json), selectors)
+    witnesses = F.concat(F.array(*TIER_PRICES), "in_json.amount")
+    found = F.array_union(_element_amounts(F.col("outline")), "in_json")
+    return evaluate_once(
+        tried,
+        origin=url_origin(F.col("url")),
+        selector_price=price,
+        is_confirmed=F.size(F.filter(witnesses, lambda other: other == price)) >= 2,
+    ).select(*_PAGE, "origin", "is_confirmed", F.inline_outer(found))
+
+
+def learn_places(amounts: DataFrame) -> DataFrame:
+    """Per site and `place`, a locator or region: its amounts on confirmed pages, and the right ones."""
+    places = F.explode(F.array_compact(F.array("locator", "region")))
     return (
-        amounts.where(F.col("is_trusted") & F.col("locator").isNotNull())
-        .groupBy("origin", "locator")
+        amounts.where("is_confirmed")
+        .withColumn("place", places)
+        .groupBy("origin", "place")
         .agg(
             F.count("*").alias("n_seen"),
             F.count_if(F.col("amount") == F.col("selector_price")).alias("n_right"),
@@ -63,26 +58,30 @@ def locator_records(amounts: DataFrame) -> DataFrame:
 
 
 def locate_prices(
-    amounts: DataFrame, records: DataFrame, prior_pages: float = 2.0, min_confidence: float = 0.5
+    amounts: DataFrame, places: DataFrame, prior_weight: float = 2.0, min_confidence: float = 0.5
 ) -> DataFrame:
     """Per page: the `learned_price` at its most reliable `locator`, if that has `min_confidence`.
 
-    `confidence` is the share of a site's trusted pages on which the locator was right, as if there
-    were `prior_pages` more that behave like the average site. Each site has one vote in that
-    average, however many pages it has. `recovered` marks the prices that the selectors missed.
+    `confidence` is the share of a place's amounts that were right on this site, as if there were
+    `prior_weight` more that behave like the average site. Each site has one vote in that average,
+    however many pages it has. A locator that no site has shown is judged by its region. `recovered`
+    marks the prices that the selectors missed.
     """
     site_share = F.col("n_right") / F.col("n_seen")
-    priors = records.groupBy("locator").agg((F.sum(site_share) / (F.count("*") + 1)).alias("prior"))
-    confidence = (F.zeroifnull("n_right") + prior_pages * F.zeroifnull("prior")) / (
-        F.zeroifnull("n_seen") + prior_pages
+    priors = places.groupBy("place").agg((F.sum(site_share) / (F.count("*") + 1)).alias("prior"))
+    reliability = (F.zeroifnull("n_right") + prior_weight * F.col("prior")) / (
+        F.zeroifnull("n_seen") + prior_weight
     )
+    for kind in ("locator", "region"):
+        amounts = (
+            amounts.join(places.withColumnRenamed("place", kind), ["origin", kind], "left")
+            .join(priors.withColumnRenamed("place", kind), kind, "left")
+            .select(*amounts.columns, reliability.alias(f"by_{kind}"))
+        )
     # Rounded, so that the order in which shares were added up never decides between two locators.
-    choice = F.struct(F.round(confidence, 6).alias("confidence"), "locator", "amount")
-    offers = (
-        amounts.join(records, ["origin", "locator"], "left")
-        .join(priors, "locator", "left")
-        .select(*_PAGE, F.when(confidence >= min_confidence, choice).alias("choice"))
-    )
+    confidence = F.round(F.coalesce("by_locator", "by_region"), 6)
+    choice = F.struct(confidence.alias("confidence"), "locator", "amount")
+    offers = amounts.select(*_PAGE, F.when(confidence >= min_confidence, choice).alias("choice"))
     return keep_greatest(offers, ["page_id"], ["choice"]).select(
         *_PAGE,
         F.col("choice.amount").alias("learned_price"),
@@ -93,33 +92,40 @@ def locate_prices(
 
 
 def recover_prices(pages: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
-    """Learn the locators from these pages and apply them to the same pages, parsing each once."""
+    """Learn the places from these pages and apply them to the same pages, parsing each once."""
     amounts = scratch_table(amounts_on_pages(pages, selectors), "amounts")
-    return locate_prices(amounts, locator_records(amounts))
+    return locate_prices(amounts, scratch_table(learn_places(amounts), "places"))
 
 
-def _element_texts(outline: Column) -> Column:
+def _found(locator: Column, region: Column, text: Column) -> Column:
+    amount = F.when(text.rlike(rf"^{_NUMBER}\z"), clean_price(text))
+    return F.struct(locator.alias("locator"), region.alias("region"), amount.alias("amount"))
+
+
+def _element_amounts(outline: Column) -> Column:
     def describe(element: Column) -> Column:
-        # Build hashes in class names change with every release of a site.
+        # The numbers in generated class names change with every release of a site.
         stable_class = F.regexp_replace(element["css_class"], "[0-9]+", "#")
-        return F.concat_ws(".", element["tag"], stable_class, element["property"], element["name"])
+        parts = element["tag"], stable_class, element["property"], element["name"]
+        return F.when(element.isNotNull(), F.concat_ws(".", *parts))
 
-    def located(element: Column) -> Column:
-        parent = F.get(outline["elements"], element["parent_pos"] - 1)
-        locator = F.concat_ws(" > ", F.when(parent.isNotNull(), describe(parent)), describe(element))
+    def locate(element: Column) -> Column:
+        parent = describe(F.get(outline["elements"], element["parent_pos"] - 1))
         text = F.coalesce(element["content"], element_text(outline, element))
-        return F.struct(locator.alias("locator"), text.alias("text"))
+        locator = F.concat_ws(" > ", parent, describe(element))
+        return _found(locator, F.concat(parent, F.lit(" > *")), text)
 
     def may_be_amount(element: Column) -> Column:
         return F.coalesce(element["content"], first_piece(outline, element)).rlike("^[$0-9]")
 
-    return F.transform(F.filter(outline["elements"], may_be_amount), located)
-
+    located = F.transform(F.filter(outline["elements"], may_be_amount), locate)
+    return F.filter(located, lambda each: each["amount"].isNotNull())
 
-def _json_text(field: Column) -> Column:
-    key, value = F.substring_index(field, ":", 1), F.substring_index(field, ":", -1)
 
-    def bare(text: Column) -> Column:
-        return F.regexp_replace(text, r'["\s]', "")
+def _json_amounts(html: Column) -> Column:
+    def locate(field: Column) -> Column:
+        key, text = (F.regexp_extract(field, '^"(.*?)"[\\s:"]*(.*)', group) for group in (1, 2))
+        return _found(F.concat(F.lit("json."), key), F.lit(None).cast("string"), text)
 
-    return F.struct(F.concat(F.lit("json."), bare(key)).alias("locator"), bare(value).alias("text"))
+    fields = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_JSON_AMOUNT), 0)
+    return F.transform(fields, locate)

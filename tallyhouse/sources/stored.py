@@ -7,6 +7,7 @@ never changed or deleted. A table has one writer at a time.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ class MergeTable:
 
     def has_merged(self, batch: str | int) -> bool:
         """Whether this batch is in the table."""
-        return any(name.split("-", 1)[1] == str(batch) for name in self._folders().values())
+        return any(name.split("-", 1)[1] == _escape(batch) for name in self._folders().values())
 
     def merge(self, batch: str | int, rows: DataFrame) -> None:
         """Upsert a batch, unless one of this name is already in the table."""
@@ -88,7 +89,7 @@ class MergeTable:
         rows = rows.select(schema.names).to(schema)
         if folded := _current(number - 1) - _current(number):
             rows = rows.unionByName(self._scan([folders[each] for each in folded]))
-        write_parquet(self.combine(rows), f"{self.path}/{number:08d}-{batch}")
+        write_parquet(self.combine(rows), f"{self.path}/{number:08d}-{_escape(batch)}")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. `matching` narrows them to those keys before they are combined."""
@@ -119,6 +120,10 @@ def _current(n_merges: int) -> set[int]:
     return {n_merges >> bit << bit for bit in range(n_merges.bit_length())}
 
 
+def _escape(batch: str | int) -> str:
+    return quote(str(batch), safe="")
+
+
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -27,11 +27,11 @@ def read_lines(
     parallel splits. `line_no` is exact in a file's first split, where headers and preambles are.
     Later splits count on from their byte offset, so the numbers keep their order but have gaps.
 
-    Raises `FileNotFoundError` if no file has the prefix and suffix.
+    Raises `FileNotFoundError` if a prefix or suffix is given and no file has it.
     """
     pattern = f"{_escape_glob(prefix)}*{_escape_glob(suffix)}"
     scan = spark.read.text(folder, pathGlobFilter=pattern)
-    if not scan.inputFiles():
+    if (prefix or suffix) and not scan.inputFiles():
         raise FileNotFoundError(f"No file named {prefix}*{suffix} in {folder}")
     if names is not None:
         scan = scan.where(_file_name().isin(list(names)))

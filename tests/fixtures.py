@@ -1,0 +1,88 @@
+"""The session and the data folders that the tests share."""
+
+import os
+from collections.abc import Callable
+from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.session import session_builder
+from tallyhouse.sources.parquet import write_parquet
+from tests.awkward import AWKWARD_ROWS, arrow_table, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    builder = session_builder("tallyhouse-tests").master("local[*]")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        # Clocks change here during March, so any step that leaned on the session zone would fail.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = builder.config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def frame(spark) -> Callable[[list, str], DataFrame]:
+    """Builds a DataFrame from rows and a DDL schema."""
+    return lambda rows, schema: spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """The sample tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Small tables that consist of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_ROWS)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(AWKWARD_ROWS, []))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+class Stopped(Exception):
+    """Stands for the process being ended."""
+
+
+@pytest.fixture
+def stop_at_write(monkeypatch) -> Callable:
+    """Within `with stop_at_write(n)`, the n-th write to a stored table ends the run.
+
+    The write leaves its data files behind. With `finished`, it also completes before the stop.
+    """
+
+    @contextmanager
+    def stop(n: int, finished: bool = False):
+        writes = count(1)
+
+        def write(rows, path, partition_by=()):
+            write_parquet(rows, path, partition_by)
+            if next(writes) == n:
+                if not finished:
+                    Path(path, "_SUCCESS").unlink()
+                raise Stopped("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr("tallyhouse.sources.stored.write_parquet", write)
+            yield
+
+    return stop
