@@ -21,7 +21,23 @@ from tallyhouse.plans.prices.jobs import run_price_scrape
 from tallyhouse.plans.prices.robots import USER_AGENT
 from tallyhouse.session import session_builder
 from tallyhouse.sources.parquet import export
-from tallyhouse.sources.text_files import read_lines
+from tallyhouse.sources.tables import stream_table
+from tallyhouse.sources.text_files import read_lines, stream_lines
+from tallyhouse.streaming.films import FilmSummaries
+from tallyhouse.streaming.flights import FlightIngest, RouteBoard
+from tallyhouse.streaming.pages import LatestPrices, SiteOutages
+from tallyhouse.streaming.quotes import PriceAlerts, PriceBars
+
+# Each streaming job, and the table whose rows arrive for it as Parquet; None for CSV files.
+STREAMS = {
+    "flight-ingest": (FlightIngest, None),
+    "route-board": (RouteBoard, "flights"),
+    "film-summaries": (FilmSummaries, "film_reviews"),
+    "latest-prices": (LatestPrices, "price_pages"),
+    "site-outages": (SiteOutages, "price_pages"),
+    "price-bars": (PriceBars, "price_quotes"),
+    "price-alerts": (PriceAlerts, "price_quotes"),
+}
 
 
 def flight_report(spark: SparkSession, csv_dir: str, output_dir: str, hub: str = HUB) -> None:
@@ -74,6 +90,16 @@ def price_scrape(
     export(prices, output_dir).show()
 
 
+def stream(spark: SparkSession, job: str, inbox: str, job_dir: str, table: str = "") -> None:
+    """Let a streaming job catch up with the files in its inbox.
+
+    film-summaries needs the Parquet catalog as --table, and latest-prices the robots files.
+    """
+    job_type, rows = STREAMS[job]
+    arrivals = stream_table(spark, inbox, rows) if rows else stream_lines(spark, inbox)
+    job_type(spark, job_dir, *([spark.read.parquet(table)] if table else [])).catch_up(arrivals)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str = "") -> None:
     """Run one query on the tables of a data folder, and optionally store its result."""
     result = named_queries()[name](spark, data_dir)
@@ -88,6 +114,7 @@ COMMANDS = (
     indicator_report,
     merge_sheets,
     price_scrape,
+    stream,
     query,
 )
 
@@ -113,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     """A command's parameters are its arguments; those with a default become options."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
+    choices = {"name": sorted(named_queries()), "job": list(STREAMS)}
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -121,8 +149,9 @@ def _parser() -> argparse.ArgumentParser:
         for each in parameters:
             if each.default is not each.empty:
                 subparser.add_argument(f"--{each.name.replace('_', '-')}", default=each.default)
-            elif command is query and each.name == "name":
-                subparser.add_argument("name", choices=sorted(named_queries()), metavar="name")
             else:
-                subparser.add_argument(each.name)
+                names = choices.get(each.name)
+                subparser.add_argument(
+                    each.name, choices=names, metavar=each.name, help=", ".join(names or [])
+                )
     return parser

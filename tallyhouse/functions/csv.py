@@ -4,24 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear and off the stack, however long the field.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
+_COMMA_AND_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
 
 def csv_fields(line: Column) -> Column:
-    """All fields of one CSV record, untrimmed, as an array of strings.
+    """All fields of one physical line, untrimmed, as an array of strings.
 
-    A field in double quotes loses them and may hold commas and doubled quotes. Quotes that do
-    not enclose a whole field are ordinary text. Unlike `from_csv` this needs no schema, so it
-    can count the fields of a malformed line and read files whose layouts differ.
+    A field in double quotes loses them and may hold commas. A doubled quote stands for one, and
+    other quotes are ordinary text. Unlike `from_csv` this needs no schema, so it can count the
+    fields of a malformed line and read files whose layouts differ.
     """
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
-        F.split(line, ",")
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED}\z")
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    # A line holds no line break, so that can stand in for the commas between the fields.
+    broken = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    unescaped = F.replace(F.substr(broken, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))

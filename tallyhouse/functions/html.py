@@ -6,8 +6,11 @@ descendants' text, so an outline is never much larger than its page, however dee
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable
+from functools import lru_cache
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -30,14 +33,14 @@ _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-      | (?P<raw>script|style)(?=[\s/>]){_INSIDE_TAG}(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
-      | (?P<start>[a-z][^\s/>]*+)(?P<attributes>{_INSIDE_TAG})>
-      | /(?P<end>[a-z][^\s/>]*+)[^>]*+>
+      | (script|style)(?=[\s/>]){_INSIDE_TAG}(?<!/)>(?:[^<]++|<(?!/\1[\s/>]))*+
+      | (/[a-z][^>]*+ | [a-z]{_INSIDE_TAG})>
       | [a-z].*          # a start tag that is cut off by the end of the page
       | [/!?][^>]*+>?    # declarations and processing instructions
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -63,48 +66,55 @@ def first_piece(outline: Column, element: Column) -> Column:
 
 
 def _outlines(pages: pa.Array) -> pa.Array:
-    return pa.array([_outline(page or "") for page in pages.to_pylist()], _OUTLINE)
+    # Pages are made from templates, so most tags in a batch have been seen before.
+    read_tag = lru_cache(maxsize=10_000)(_read_tag)
+    outlines = (_outline(page.as_py() or "", read_tag) for page in pages)
+    return pa.array(outlines, _OUTLINE, size=len(pages))
 
 
-def _outline(html: str) -> dict:
+def _outline(html: str, read_tag: Callable[[str], tuple]) -> tuple[list, list]:
     """An end tag closes the nearest open element of its name, and everything inside that."""
-    elements, pieces = [], []
-    open_tags, n_open = [("", None, 0)], Counter()
+    elements, pieces, open_tags, n_open = [], [], [], defaultdict(int)
+    parent_pos = 0
 
     def close_innermost() -> str:
-        tag, element, _ = open_tags.pop()
-        n_open[tag] -= 1
-        if element:
-            element["text_to"] = len(pieces)
-        return tag
-
-    parts = _MARKUP.split(html) + [None] * _MARKUP.groups
-    for text, _, start, attributes, end in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
+        nonlocal parent_pos
+        name, pos, parent_pos = open_tags.pop()
+        n_open[name] -= 1
+        if pos:
+            elements[pos - 1] += (len(pieces),)
+        return name
+
+    parts = _MARKUP.split(html)
+    for text, tag in zip_longest(parts[::3], parts[2::3]):
         if text and (piece := unescape(text).strip()):
             pieces.append(piece)
-        if start:
-            tag, element, nearest = start.lower(), None, open_tags[-1][2]
-            fields, is_self_closed = _read_attributes(attributes) if attributes else ({}, False)
-            if tag in LISTED_TAGS:
-                element = dict(fields, tag=tag, pos=len(elements) + 1, parent_pos=nearest)
-                element["text_from"] = element["text_to"] = len(pieces)
-                elements.append(element)
-                nearest = len(elements)
-            if not is_self_closed and tag not in VOID_TAGS:
-                open_tags.append((tag, element, nearest))
-                n_open[tag] += 1
-        elif end and n_open[tag := end.lower()]:
-            while close_innermost() != tag:
+        if not tag:
+            continue
+        name, fields, is_end, is_empty = read_tag(tag)
+        if is_end:
+            while n_open[name] and close_innermost() != name:
                 pass
+            continue
+        pos = len(elements) + 1 if fields else 0
+        open_tags.append((name, pos, parent_pos))
+        n_open[name] += 1
+        if fields:
+            elements.append(fields + (pos, parent_pos, len(pieces)))
+            parent_pos = pos
+        if is_empty:
+            close_innermost()
     while open_tags:
         close_innermost()
-    return {"elements": elements, "pieces": pieces}
-
-
-def _read_attributes(text: str) -> tuple[dict, bool]:
-    """The kept attributes, and whether the tag ends in a slash that is no part of a value."""
-    fields, unquoted = {}, ""
-    for name, double_quoted, single_quoted, unquoted in _ATTRIBUTE.findall(text):
-        if field := ATTRIBUTES.get(name.lower()):
-            fields[field] = unescape(double_quoted or single_quoted or unquoted)
-    return fields, text.endswith("/") and not (unquoted and text.endswith(unquoted))
+    return elements, pieces
+
+
+def _read_tag(tag: str) -> tuple[str, tuple | None, bool, bool]:
+    """A tag's name, its element's text fields if it is listed, whether it ends one, or is empty."""
+    head = _TAG_NAME.match(tag)
+    name, values, unquoted = head[2].lower(), {}, ""
+    for key, double_quoted, single_quoted, unquoted in _ATTRIBUTE.findall(tag, head.end()):
+        values[key.lower()] = unescape(double_quoted or single_quoted or unquoted)
+    fields = (name, *map(values.get, ATTRIBUTES)) if name in LISTED_TAGS else None
+    is_self_closed = tag.endswith("/") and not (unquoted and tag.endswith(unquoted))
+    return name, fields, bool(head[1]), is_self_closed or name in VOID_TAGS

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import empty_as_null
-
 _ORIGIN_AND_TARGET = r"(?s)^(.*?://[^/?#]*)(.*)"
 
 
@@ -15,11 +13,12 @@ def url_origin(url: Column) -> Column:
 
 def url_target(url: Column) -> Column:
     """All that follows the origin, percent-decoded; `/` if nothing does."""
-    rest = empty_as_null(F.regexp_extract(url, _ORIGIN_AND_TARGET, 2))
-    return percent_decode(F.coalesce(rest, F.lit("/")))
+    rest = F.regexp_extract(url, _ORIGIN_AND_TARGET, 2)
+    return F.when(rest == "", "/").otherwise(percent_decode(rest))
 
 
 def percent_decode(text: Column) -> Column:
     """Decode UTF-8 percent escapes. Plus signs and malformed escapes stay as they are."""
     protected = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
-    return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

@@ -10,9 +10,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import checkpoint, scratch_table
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure, scratch_table
 
-_STEPS_PER_CHECKPOINT = 4
+# How many steps are run between two checkpoints.
+_RANK_STEPS, _SPREAD_STEPS = 8, 4
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -24,29 +26,24 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     nodes = _nodes(links)
     totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
     chance = damping * F.col("weight") / F.col("total")
-    moves = links.join(totals, "src").select("src", "dst", chance.alias("chance"))
+    moves = lookup(links, totals, ["src"]).select("src", "dst", chance.alias("chance"))
     moves = scratch_table(moves.unionByName(_stays(nodes, chance=F.lit(0.0))), "moves")
 
-    # The limit solves score = jump + inflow. Any positive jump gives the same scores but for their
-    # scale, so dead ends need no handling. If the scores solve it for jumps that differ from node
-    # to node, each is off by no more than the ratio of the greatest jump to the least.
-    inflow = F.sum(F.col("chance") * F.col("score"))
-    own_score = F.max(F.when(_is_stay(), F.col("score")))
-    implied_jump = F.col("before") - F.col("inflow")
-    state, jump = nodes.select(F.col("node").alias("src"), F.lit(1.0).alias("inflow")), 0.0
+    # What is lost in dead ends changes only the scale of the limit, which is set at the end. If a
+    # step changes no score by more than some share of the jump, none is further than that share
+    # from its limit.
+    jump = 1 - damping
+    score = (jump + F.sum(F.col("chance") * F.col("score"))).alias("score")
+    before = F.max(F.when(_is_stay(), F.col("score"))).alias("before")
+    change, arrival = F.col("score") - F.col("before"), F.col("dst").alias("src")
+    is_rough = F.max(change) - F.min(change) > tolerance * (jump - F.max(change))
+    state = nodes.select(F.col("node").alias("src"), F.lit(1.0).alias("score"))
     while True:
-        score = (F.col("inflow") + jump).alias("score")
-        for _ in range(_STEPS_PER_CHECKPOINT if jump else 1):
-            arrivals = moves.join(state.select("src", score), "src")
-            state = arrivals.groupBy(F.col("dst").alias("src")).agg(
-                inflow.alias("inflow"), own_score.alias("before")
-            )
-        state = checkpoint(state)
-        least, greatest, jump, total = state.agg(
-            F.min(implied_jump), F.max(implied_jump), F.avg(implied_jump), F.sum("before")
-        ).first()
-        if total is None or greatest <= least * (1 + tolerance):
-            share = F.col("before") / F.lit(total).cast("double")
+        for _ in range(_RANK_STEPS):
+            state = lookup(moves, state, ["src"]).groupBy(arrival).agg(score, before)
+        state, step = checkpoint_and_measure(state, is_rough=is_rough, total=F.sum("score"))
+        if not step["is_rough"]:
+            share = F.col("score") / F.lit(step["total"])
             return state.select(F.col("src").alias("node"), share.alias("score"))
 
 
@@ -64,7 +61,7 @@ def shortest_paths_to(links: DataFrame, target: str) -> DataFrame:
 
     reached = hops.where(F.col("label").isNotNull()).withColumnRenamed("node", "dst")
     nearest = F.min(F.struct("label", "dst"))["dst"].alias("next_node")
-    onward = links.join(reached, "dst").groupBy(F.col("src").alias("node")).agg(nearest)
+    onward = lookup(links, reached, ["dst"]).groupBy(F.col("src").alias("node")).agg(nearest)
     return hops.join(onward.where(F.col("node") != target), "node", "left").withColumnRenamed(
         "label", "hops"
     )
@@ -108,7 +105,7 @@ def strong_components(links: DataFrame) -> DataFrame:
 
     roots = settled.groupBy("node").agg(F.coalesce(F.max("root"), "node").alias("root"))
     named = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(named, "root").drop("root")
+    return lookup(roots, named, ["root"]).drop("root")
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -130,18 +127,16 @@ def _spread_least(
     """Let every node take the least `offer` made along its links, until no `label` changes."""
     stays = _stays(labels.drop("label"), length=F.lit(0))
     links = scratch_table(links.unionByName(stays), "links")
-    least = F.min(offer)
-    is_new = ~least.eqNullSafe(F.min(F.when(_is_stay(), F.col("label"))))
-    is_sent = F.col("is_new") | _is_stay()
+    before = F.min(F.when(_is_stay(), F.col("label")))
+    update = F.min(offer).alias("label"), (~F.min(offer).eqNullSafe(before)).alias("is_new")
+    is_sent, arrival = F.col("is_new") | _is_stay(), F.col("dst").alias("src")
     state = labels.withColumnRenamed("node", "src").withColumn("is_new", F.col("label").isNotNull())
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            offers = links.join(state, [*layers, "src"]).where(is_sent)
-            state = offers.groupBy(*layers, F.col("dst").alias("src")).agg(
-                least.alias("label"), is_new.alias("is_new")
-            )
-        state = checkpoint(state)
-        if state.where("is_new").isEmpty():
+        for _ in range(_SPREAD_STEPS):
+            offers = lookup(links, state, [*layers, "src"]).where(is_sent)
+            state = offers.groupBy(*layers, arrival).agg(*update)
+        state, step = checkpoint_and_measure(state, n_changed=F.count_if("is_new"))
+        if not step["n_changed"]:
             return state.select(*layers, F.col("src").alias("node"), "label")
 
 
@@ -154,7 +149,7 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
     sides = links.union(links.select("dst", "src")).distinct()
     passages = sides.groupBy("src").count().where(F.col("count") == 2)
     walks = checkpoint(
-        links.join(passages, "src", "left").select(
+        lookup(links, passages, ["src"], "left").select(
             "src",
             "dst",
             F.lit(1).alias("length"),
@@ -193,13 +188,8 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
 def _links_within_pieces(links: DataFrame, ends: DataFrame) -> DataFrame:
     """The links that may still lie on a cycle: inside one piece, and with a link before and after."""
     piece = ["ancestor", "descendant"]
-    inside = checkpoint(
-        links.join(ends.withColumnRenamed("node", "src"), "src")
-        .join(ends.withColumnRenamed("node", "dst"), ["dst", *piece])
-        .select("src", "dst", "length")
-    )
-    return (
-        inside.join(inside.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        .join(inside.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-        .select("src", "dst", "length")
-    )
+    leaving = lookup(links, ends.withColumnRenamed("node", "src"), ["src"])
+    inside = lookup(leaving, ends.withColumnRenamed("node", "dst"), ["dst", *piece], "semi")
+    inside = checkpoint(inside.drop(*piece))
+    entered = lookup(inside, inside.select("dst").distinct().toDF("src"), ["src"], "semi")
+    return lookup(entered, inside.select("src").distinct().toDF("dst"), ["dst"], "semi")

@@ -1,9 +1,4 @@
-"""Joins and unions.
-
-No join in this package forces a broadcast of a side that grows with the data. Spark broadcasts a
-side once it has measured it as small; otherwise it shuffles, and adaptive execution splits the
-partitions of hot keys. To keep that possible, one side of a lookup always has one row per key.
-"""
+"""Joins and unions."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -12,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which null keys match, as they do in `groupBy`."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have hot keys to a table with one row per key. Null keys match each other.
+
+    `how` is `inner`, `left` or `semi`. No broadcast is forced: Spark broadcasts the table if it
+    measures it as small. Otherwise both sides are shuffled, and adaptive execution splits a hot
+    key's partition over many tasks.
+
+    It can do that only if both sides come straight from a shuffle, which a plain join to a table
+    grouped by the same keys does not. A null-safe join is hashed differently, so here they do.
+    """
+    renamed = {key: f"_table_{key}" for key in keys}
+    same_keys = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_keys), how)
+    return joined.drop(*renamed.values())
 
 
 def stack(name_column: str, **parts: DataFrame) -> DataFrame:

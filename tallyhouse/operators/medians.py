@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_on_keys
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import scratch_table
 
 
 def exact_medians(
@@ -22,28 +23,23 @@ def exact_medians(
     enclose the middle, and all values outside are moved onto those two. That leaves the median as
     it is, and leaves only about 8 in `accuracy` of the group's values distinct.
 
-    The rows are read up to three times; store them first if they are costly to compute.
+    The rows are read two or three times; store them first if they are costly to compute.
     """
     if large_group < accuracy:
         raise ValueError("large_group must be at least the accuracy of the sketch")
     sizes = rows.groupBy(*by).agg(F.count(value).alias("n_values"))
-    large = sizes.where(F.col("n_values") > large_group).select(*by)
-
-    # The sketch is off by at most 1 / accuracy in rank, and the middle pair lies within as much.
-    margin = 3 / accuracy
-    around_middle = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = (
-        join_on_keys(rows, large, by, "left_semi").groupBy(*by).agg(around_middle.alias("_bracket"))
-    )
-
-    number, low, high = F.col(value), F.col("_bracket")[0], F.col("_bracket")[1]
-    clamped = F.when(number < low, low).when(number > high, high).otherwise(number)
-    return (
-        join_on_keys(rows, brackets, by, "left")
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(value).alias("n_values"),
-            F.median(clamped).alias("median"),
-        )
+    large = scratch_table(sizes.where(F.col("n_values") > large_group).select(*by), "large-groups")
+    number = F.col(value)
+    if not large.isEmpty():
+        # The sketch is off by at most 1 / accuracy in rank, and the middle pair lies within as much.
+        margin = 3 / accuracy
+        bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+        brackets = lookup(rows, large, by, "semi").groupBy(*by).agg(bracket.alias("_bracket"))
+        rows = lookup(rows, scratch_table(brackets, "brackets"), by, "left")
+        low, high = F.col("_bracket")[0], F.col("_bracket")[1]
+        number = F.when(number < low, low).when(number > high, high).otherwise(number)
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        F.count(value).alias("n_values"),
+        F.median(number).alias("median"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.sources.scratch import scratch_table
 
@@ -21,15 +22,14 @@ def group_mates(memberships: DataFrame, few_groups: int = 6) -> DataFrame:
         .agg(F.min("member").alias("least"), F.max("member").alias("second"))
         .where(F.col("least") < F.col("second"))
     )
-    least_other = F.when(F.col("member") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    shared = scratch_table(
-        memberships.join(least_two, "group").select("member", "group", least_other.alias("mate")),
-        "memberships",
-    )
+    least = F.col("least")
+    mate = F.when(F.col("member") == least, F.col("second")).otherwise(least).alias("mate")
+    shared = lookup(memberships, least_two, ["group"]).select("member", "group", mate)
+    shared = scratch_table(shared, "memberships")
     members = shared.groupBy("member").agg(
         F.min("mate").alias("first_mate"), (F.count("*") > few_groups).alias("has_many")
     )
-    marked = shared.join(members, "member").select("member", "group", "has_many")
+    marked = lookup(shared, members, ["member"]).select("member", "group", "has_many")
     counts = _mates_with_few_groups(marked).unionByName(_mates_with_many_groups(marked))
     totals = counts.groupBy("member").agg(F.sum("n_mates").alias("n_mates"))
     return totals.join(members, "member").drop("has_many")
@@ -51,7 +51,7 @@ def _mates_with_few_groups(marked: DataFrame) -> DataFrame:
     )
     sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
     return (
-        subsets.join(subsets.groupBy("subset").count(), "subset")
+        lookup(subsets, subsets.groupBy("subset").count(), ["subset"])
         .groupBy("member")
         .agg((F.sum(sign * F.col("count")) - 1).alias("n_mates"))
     )

@@ -1,16 +1,18 @@
 """Top rows and full rankings."""
 
-import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.evaluation import evaluate_once
-from tallyhouse.operators.joins import join_on_keys
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import checkpoint_and_measure
 
-_MIN_RANGES, _MAX_RANGES = 16, 4096
+_MIN_RANGES, _MAX_RANGES = 16, 1024
+_PROBES_PER_RANGE = 64
+_MAX_BROADCAST_ROWS = 100_000
 
 
 def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -36,45 +38,63 @@ def with_rank(
 ) -> DataFrame:
     """Add each row's rank by descending measure: 1 plus the greater rows of its group.
 
-    A `rank` window would sort a whole group, or the whole table, in one task. Here the values are
-    cut at their quantiles into ranges that are ranked in parallel, and each range is shifted by the
-    number of rows above it. A value frequent enough to overload a task is itself a quantile. It
-    gets a range of its own, in which all rows tie and so can be spread over many tasks.
+    A `rank` window would sort a hot group, or the whole table, in one task. Here such a group is cut
+    at the quantiles of the measure into ranges that are ranked in parallel, and each range is
+    shifted by the number of rows above it. A value frequent enough to overload a task is itself a
+    quantile. It gets a range of its own, in which all rows tie and so can go to any task.
 
     The measure is a number that is neither null nor NaN.
     """
-    rows = checkpoint(rows)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = min(max(tasks, _MIN_RANGES), _MAX_RANGES)
-    shares = [step / n_ranges for step in range(1, n_ranges)]
-    cuts = sorted(set(rows.approxQuantile(measure, shares, 0.25 / n_ranges)))
-
-    value = F.col(measure)
-    cut_values = F.lit(cuts).try_cast(f"array<{rows.schema[measure].dataType.simpleString()}>")
-    placed = evaluate_once(rows, _below=_count_below(cut_values, len(cuts), value))
-    is_cut = F.get(cut_values, F.col("_below")).eqNullSafe(value)
-    placed = placed.select(
-        *rows.columns,
-        (2 * F.col("_below") + is_cut.cast("int")).alias("_range"),
-        F.when(is_cut, F.pmod(F.xxhash64(*rows.columns), F.lit(n_ranges))).alias("_salt"),
-    )
-
-    # A group has fewer than 2 * n_ranges rows here, whatever the size of the table.
+    group = F.xxhash64(F.lit(0), *by)
+    rows, hot, cuts = _find_hot_groups(rows, group, measure, n_ranges)
+    if not hot:
+        rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(measure)))
+        return rows.withColumn(name, rank.cast("bigint"))
+
+    in_range = _range_number(F.col(measure), cuts)
+    placed = evaluate_once(rows, _range=F.when(group.isin(hot), in_range))
+    salt = F.when(F.col("_range") % 2 == 1, F.pmod(F.xxhash64(*rows.columns), F.lit(n_ranges)))
+    within_range = F.rank().over(Window.partitionBy(*by, "_range", salt).orderBy(F.desc(measure)))
+
+    # A group has about 2 * n_ranges ranges at most, whatever the size of the table.
+    sizes = placed.dropna(subset="_range").groupBy(*by, "_range").count()
     from_the_top = Window.partitionBy(*by).orderBy(F.desc("_range"))
-    rows_above = F.sum("count").over(from_the_top) - F.col("count")
-    shifts = placed.groupBy(*by, "_range").count().select(*by, "_range", rows_above.alias("_above"))
+    above = (F.sum("count").over(from_the_top) - F.col("count")).alias("_above")
+    shifts = sizes.select(*by, "_range", above)
+    if len(hot) * 2 * n_ranges <= _MAX_BROADCAST_ROWS:
+        shifts = F.broadcast(shifts)
+    ranked = lookup(placed, shifts, [*by, "_range"], "left")
+    return ranked.select(*rows.columns, (F.zeroifnull("_above") + within_range).alias(name))
 
-    within_range = Window.partitionBy(*by, "_range", "_salt").orderBy(value.desc())
-    return join_on_keys(placed, shifts if by else F.broadcast(shifts), [*by, "_range"]).select(
-        *rows.columns, (F.col("_above") + F.rank().over(within_range)).alias(name)
-    )
 
+def _find_hot_groups(
+    rows: DataFrame, group: Column, measure: str, n_ranges: int
+) -> tuple[DataFrame, list[int], list[float]]:
+    """The checkpointed rows, the groups with more than one range's share, and their quantiles.
+
+    A fixed number of random rows is enough for that: it decides how the work is divided, and has no
+    bearing on any rank.
+    """
+    rows, size = checkpoint_and_measure(rows, n_rows=F.count("*"))
+    share = min(1.0, _PROBES_PER_RANGE * n_ranges / max(size["n_rows"], 1))
+    probes = rows.sample(share, seed=0).select(group, measure).collect()
+    sizes = Counter(key for key, _ in probes)
+    hot = {key for key, n_probes in sizes.items() if n_probes * n_ranges > len(probes)}
+    values = sorted(value for key, value in probes if key in hot)
+    return rows, list(hot), sorted(set(values[:: len(values) // n_ranges + 1]))
 
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many entries of a sorted array lie below the value, by binary search."""
-    strides = [2**power for power in reversed(range(math.ceil(math.log2(size + 2))))]
+
+def _range_number(value: Column, cuts: Sequence[float]) -> Column:
+    """Twice the number of cuts below the value, plus one if it is a cut; found by binary search."""
+    ascending = F.lit(cuts)
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def advance(count: Column, stride: Column) -> Column:
         return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def finish(count: Column) -> Column:
+        return 2 * count + F.get(ascending, count).eqNullSafe(value).cast("int")
+
+    return F.aggregate(strides, F.lit(0), advance, finish)

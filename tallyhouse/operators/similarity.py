@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import with_rank
 from tallyhouse.sources.scratch import scratch_table
 
@@ -47,12 +48,12 @@ def _prefixes(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     tie_break = F.hash("member") / 2.0**33
     rarities = members.groupBy("member").agg((tie_break - F.count("*")).alias("rarity"))
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
-    sized = members.join(sizes.where(F.col("size") >= min_size), "set_id").join(rarities, "member")
-    ordered = with_rank(sized, "rarity", "position", by=["set_id"])
+    sized = lookup(members, sizes.where(F.col("size") >= min_size), ["set_id"])
+    ordered = with_rank(lookup(sized, rarities, ["member"]), "rarity", "position", by=["set_id"])
     in_prefix = F.col("position") <= F.col("size") - _suffix_size(F.col("size"), threshold)
     prefixes = scratch_table(ordered.where(in_prefix), "prefixes")
     ends = prefixes.groupBy("set_id").agg(F.min("rarity").alias("prefix_end"))
-    return prefixes.join(ends, "set_id")
+    return lookup(prefixes, ends, ["set_id"])
 
 
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:

@@ -7,6 +7,7 @@ all reviews weighs no more in a join than any other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_with_ties, with_rank
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.sources.scratch import checkpoint
@@ -14,7 +15,7 @@ from tallyhouse.sources.scratch import checkpoint
 
 def reviewed_catalog(summaries: DataFrame, films: DataFrame) -> DataFrame:
     """Each catalog row that has a review summary, with that summary."""
-    return films.join(summaries, "pelicula_id")
+    return lookup(films, summaries, ["pelicula_id"])
 
 
 def film_report(summaries: DataFrame, films: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def critics_vs_consensus(kept: DataFrame) -> DataFrame:
         F.col("total") - F.sum("puntuacion").over(own), F.col("n") - F.count("*").over(own)
     )
     return (
-        scored.join(per_film, "pelicula_id")
+        lookup(scored, per_film, ["pelicula_id"])
         .withColumn("consensus", consensus)
         .dropna(subset="consensus")
         .groupBy("critico")

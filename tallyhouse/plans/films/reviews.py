@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import epoch_micros, iso_date
 from tallyhouse.functions.numbers import finite, rounded_mean
 from tallyhouse.functions.text import is_blank
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import keep_greatest
 
 KEY = ("pelicula_id", "critico", "fecha")
@@ -93,5 +94,5 @@ def invalid_reviews(reviews: DataFrame, films: DataFrame) -> DataFrame:
         .when(~score.between(MIN_SCORE, MAX_SCORE), "score_out_of_range")
         .when(F.col("is_known").isNull(), "unknown_film")
     )
-    checked = reviews.join(catalog_ids, "pelicula_id", "left")
+    checked = lookup(reviews, catalog_ids, ["pelicula_id"], "left")
     return checked.select(*reviews.columns, reason.alias("reason")).dropna(subset="reason")

@@ -67,7 +67,7 @@ class FlightHistory:
         """
         n_loaded = 0
         while True:
-            waiting = list_files(self._spark, inbox).join(self.loaded_files(), "file_name", "anti")
+            waiting = list_files(self._spark, inbox).subtract(self.loaded_files())
             names = [row.file_name for row in waiting.orderBy("file_name").take(files_per_load)]
             if names:
                 lines = read_lines(self._spark, inbox, names=names)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.flights.reports import LATE_MINUTES, ROUTE, flight_date
 from tallyhouse.sources.scratch import scratch_table
 
@@ -58,7 +59,7 @@ def late_arrival_risk(flights: DataFrame, year: int = 2025, prior_flights: int =
     predicted, log_odds = days.where(F.col("year") == year), _log_odds(late_share)
     for factor in factors:
         shifts = history.dropna(subset=factor).select(factor, shift.alias(f"{factor}_shift"))
-        predicted = predicted.join(shifts, factor, "left")
+        predicted = lookup(predicted, shifts, [factor], "left")
         log_odds += F.zeroifnull(f"{factor}_shift")
     p_late = 1 / (1 + F.exp(-log_odds))
     return predicted.select(*ROUTE, "flight_date", "n_flights", "n_late", p_late.alias("p_late"))

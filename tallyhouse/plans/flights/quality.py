@@ -1,10 +1,10 @@
 """Checks on flights that parsed, and on exports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.flights.ingest import COLUMNS
-from tallyhouse.plans.flights.reports import ROUTE, flight_date
+from tallyhouse.plans.flights.reports import ROUTE, flight_date, month_number
 
 _AIRPORT_CODE = r"^[A-Z]{3,4}\z"
 
@@ -36,6 +36,22 @@ def rule_breaks(flights: DataFrame) -> DataFrame:
     )
 
 
+def late_deliveries(delivered: DataFrame) -> DataFrame:
+    """The flights that each file holds for months before its own, which is the one it has most of.
+
+    These are the months whose reports are out of date once the file is loaded.
+    """
+    dated = delivered.where(F.col("year").isNotNull() & F.col("month").between(1, 12))
+    months = (
+        dated.groupBy("file_name", "year", "month")
+        .agg(F.count("*").alias("total_vuelos"))
+        .withColumn("number", month_number())
+    )
+    own = F.max_by("number", F.struct("total_vuelos", "number")).over(Window.partitionBy("file_name"))
+    behind = months.withColumn("months_late", own - F.col("number")).drop("number")
+    return behind.where(F.col("months_late") > 0)
+
+
 def export_totals(exported: DataFrame) -> DataFrame:
     """Control totals and the number of files per month, of flights that were read from an export."""
     delay_sums = [F.sum(name).alias(name) for name in ("sum_dep_delay", "sum_arr_delay")]

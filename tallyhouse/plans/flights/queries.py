@@ -31,6 +31,11 @@ def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.audit_files(read_table(spark, data_dir, "flight_lines"))
 
 
+def flight_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier months to which each delivered file adds flights."""
+    return quality.late_deliveries(delivered_flights(spark, data_dir))
+
+
 def exported_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight history, rewritten with few files in one folder per month and read back."""
     flights = read_table(spark, data_dir, "flights")

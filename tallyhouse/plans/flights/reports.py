@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_date
 from tallyhouse.functions.numbers import relative_growth, rounded_mean
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_n, top_with_ties, with_rank
 from tallyhouse.sources.scratch import checkpoint
 
@@ -41,6 +42,11 @@ def flight_date() -> Column:
     return calendar_date(F.col("year"), F.col("month"), F.col("day")).alias("flight_date")
 
 
+def month_number() -> Column:
+    """`year` and `month` as one running count of months."""
+    return F.col("year").cast("bigint") * 12 + F.col("month")
+
+
 def busiest_first() -> list[Column | str]:
     """The order of routes by traffic. Ties go to the smaller origin, then destination."""
     return [F.desc("total_vuelos"), *ROUTE]
@@ -120,7 +126,7 @@ def delay_vs_network(flights: DataFrame) -> DataFrame:
     network = add_up(per_dest, *month).select(
         *month,
         mean_delay().alias("network_avg_arr_delay"),
-        (F.col("year").cast("bigint") * 12 + F.col("month")).alias("months_passed"),
+        month_number().alias("months_passed"),
     )
     numbers = F.explode(F.sequence(F.lit(1), network.agg(F.count("*")).scalar())).alias("number")
     grid = per_dest.select("dest").dropna().distinct().select("dest", numbers)
@@ -214,7 +220,7 @@ def frequent_routes(flights: DataFrame, min_share: float = 0.0025) -> DataFrame:
     known = flights.dropna(subset=["year", *ROUTE])
     routes = known.groupBy("year", *ROUTE).agg(F.count("*").alias("est_flights"))
     years = routes.groupBy("year").agg(F.sum("est_flights").alias("year_flights"))
-    return routes.join(years, "year").where(
+    return lookup(routes, years, ["year"]).where(
         F.col("est_flights") >= min_share * F.col("year_flights")
     )
 

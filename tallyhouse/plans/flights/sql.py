@@ -70,6 +70,17 @@ select file_name,
 from ({_CHECKED_LINES}) group by file_name
 """
 
+FLIGHT_LATE_DELIVERIES = f"""
+with months as (
+    select file_name, year, month, count(*) as total_vuelos from ({DELIVERED_FLIGHTS})
+    where year is not null and month between 1 and 12 group by file_name, year, month
+), own as (
+    select distinct on (file_name) * from months order by total_vuelos desc, year desc, month desc
+)
+select months.*, 12 * (own.year::bigint - months.year) + own.month - months.month as months_late
+from months join own using (file_name) where months_late > 0
+"""
+
 EXPORTED_FLIGHTS = "select * from flights"
 
 FLIGHT_QUALITY_CHECKS = f"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.series import array_mean, array_total
 from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import exact_medians
 from tallyhouse.plans.indicators.countries import BENCHMARK_CODE, is_benchmark, is_country
 from tallyhouse.plans.indicators.growth import END_YEAR, START_YEAR
-from tallyhouse.plans.indicators.panel import SERIES_KEY, long_form, year_value
+from tallyhouse.plans.indicators.panel import SERIES_KEY, unpivot_years, year_value
 from tallyhouse.sources.scratch import checkpoint
 
 BENCHMARK_SINCE = 2010
@@ -28,17 +29,16 @@ def against_benchmark(series: DataFrame, code: str = BENCHMARK_CODE) -> DataFram
         .agg(F.min_by("series.value", "country").alias("benchmark"))
     )
     return (
-        series.where(~is_benchmark(code))
-        .join(benchmarks, "indicator_code", "left")
+        lookup(series.where(~is_benchmark(code)), benchmarks, ["indicator_code"], "left")
         .select(*SERIES_KEY, "benchmark", F.posexplode("series").alias("index", "point"))
         .select(*SERIES_KEY, "point.*", F.get("benchmark", "index").alias("benchmark_value"))
         .withColumn("gap", F.col("value") - F.col("benchmark_value"))
     )
 
 
-def year_coverage(series: DataFrame) -> DataFrame:
+def year_coverage(panel: DataFrame) -> DataFrame:
     """Per indicator and year: how many of its countries have a value, and their exact median."""
-    cells = long_form(series.where(is_country()))
+    cells = unpivot_years(panel.where(is_country()))
     return exact_medians(cells, ["indicator_code", "year"], "value").select(
         "indicator_code",
         "year",
@@ -63,12 +63,14 @@ def shape_clusters(
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     # The default solver fails on fewer than k distinct points.
     k_means = KMeans(k=k, predictionCol="cluster", maxIter=100, tol=1e-3, seed=0, solver="row")
-    model = k_means.fit(points)
+    clustered = k_means.fit(points).transform(points)
 
-    centres = F.array(*[F.lit(centre.tolist()) for centre in model.clusterCenters()])
-    squares = F.zip_with("shape", F.get(centres, "cluster"), lambda a, b: (a - b) * (a - b))
+    # The model's centres are one step behind its assignment, so the k means are taken afresh.
+    mean = F.array(*[F.avg(F.col("shape")[index]) for index in range(end - start + 1)])
+    centres = F.broadcast(clustered.groupBy("cluster").agg(mean.alias("centre")))
+    squares = F.zip_with("shape", "centre", lambda own, centre: F.pow(own - centre, 2))
     distance = F.sqrt(array_total(squares)).alias("distance")
-    return model.transform(points).select(*SERIES_KEY, "cluster", distance)
+    return clustered.join(centres, "cluster").select(*SERIES_KEY, "cluster", distance)
 
 
 def _shapes(panel: DataFrame, years: range) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.series import since, value_in
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.sequences import keep_greatest
-from tallyhouse.plans.indicators import countries, growth, sheets
+from tallyhouse.plans.indicators import countries, growth, releases, sheets
 from tallyhouse.plans.indicators.comparisons import BENCHMARK_SINCE
-from tallyhouse.plans.indicators.panel import SERIES_KEY, long_form
+from tallyhouse.plans.indicators.panel import long_form
 from tallyhouse.plans.indicators.summaries import summarize
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.stored import MergeTable
@@ -89,8 +88,8 @@ def run_indicator_report(
 class IndicatorStore:
     """The stored current value per indicator, country and year: the most recently released one.
 
-    An empty cell never erases an earlier value, and a sheet without a readable release date counts
-    as the oldest. The table does not depend on the order or number of times that sheets are merged.
+    An empty cell never erases an earlier value. The table does not depend on the order in which
+    sheets are merged, or on how often.
     """
 
     _SCHEMA = (
@@ -99,12 +98,11 @@ class IndicatorStore:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergeTable(spark, folder, self._SCHEMA, self._newest)
+        self._table = MergeTable(spark, folder, self._SCHEMA, releases.newest)
 
     def merge(self, batch: str, lines: DataFrame) -> None:
         """Upsert the values of a batch of sheets."""
-        cells = long_form(sheets.sheet_series(lines))
-        self._table.merge(batch, cells.dropna(subset=[*SERIES_KEY, "value"]))
+        self._table.merge(batch, releases.published_values(lines))
 
     def backfill(self, archive: str, lines: DataFrame, n_batches: int) -> None:
         """Merge a named archive in batches of whole files, so that a stop costs at most one."""
@@ -115,7 +113,3 @@ class IndicatorStore:
     def read(self) -> DataFrame:
         """The current values, each with the release it comes from."""
         return self._table.read()
-
-    @staticmethod
-    def _newest(cells: DataFrame) -> DataFrame:
-        return keep_greatest(cells, [*SERIES_KEY, "year"], ["released", "file_name", "value"])

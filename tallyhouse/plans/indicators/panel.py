@@ -27,13 +27,25 @@ def year_value(panel: DataFrame, year: int, prefix: str = "y") -> Column:
 
 def panel_series(panel: DataFrame, since: int = 0, prefix: str = "y") -> DataFrame:
     """The ids of each row, and its years from `since` on as `series`. NaN and infinity are gaps."""
-    columns = year_columns(panel, since, prefix)
-    years = F.lit(list(columns)).cast("array<int>")
-    values = F.array(*[panel[name].try_cast("double") for name in columns.values()])
-    series = F.zip_with(years, values, lambda year, value: point(year, finite(value)))
+    years, cells = _years_and_cells(panel, since, prefix)
+    series = F.zip_with(years, cells, lambda year, cell: point(year, finite(cell)))
     return panel.select(*IDS, series.alias("series"))
 
 
+def unpivot_years(panel: DataFrame, since: int = 0, prefix: str = "y") -> DataFrame:
+    """The `long_form` of `panel_series`, several times faster since no series is built."""
+    years, cells = _years_and_cells(panel, since, prefix)
+    return panel.select(*IDS, F.posexplode(cells).alias("index", "cell")).select(
+        *IDS, F.get(years, "index").alias("year"), finite(F.col("cell")).alias("value")
+    )
+
+
 def long_form(series: DataFrame) -> DataFrame:
     """One row per series and `year`, with its `value`. Gaps stay, as nulls."""
     return series.select("*", F.inline("series")).drop("series")
+
+
+def _years_and_cells(panel: DataFrame, since: int, prefix: str) -> tuple[Column, Column]:
+    columns = year_columns(panel, since, prefix)
+    cells = F.array(*[panel[name].try_cast("double") for name in columns.values()])
+    return F.lit(list(columns)).cast("array<int>"), cells

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.evaluation import spread
-from tallyhouse.plans.indicators import comparisons, growth, sheets, summaries
+from tallyhouse.plans.indicators import comparisons, growth, releases, sheets, summaries
 from tallyhouse.plans.indicators.countries import is_country, is_named
 from tallyhouse.plans.indicators.jobs import IndicatorStore
-from tallyhouse.plans.indicators.panel import IDS, SERIES_KEY, long_form, panel_series, year_columns
+from tallyhouse.plans.indicators.panel import (
+    IDS,
+    SERIES_KEY,
+    long_form,
+    panel_series,
+    unpivot_years,
+    year_columns,
+)
 from tallyhouse.sources.parquet import export
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
@@ -35,6 +42,11 @@ def indicator_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published values that a later release changed, with the size of the change."""
+    return releases.revisions(releases.published_values(spread(_sheet_lines(spark, data_dir))))
+
+
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the panel, by indicator and country."""
     return _panel(spark, data_dir).orderBy(*SERIES_KEY).limit(5)
@@ -58,7 +70,7 @@ def compared_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as one row per series and year, gaps included."""
-    return long_form(_series(spark, data_dir))
+    return unpivot_years(_panel(spark, data_dir))
 
 
 def panel_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +86,12 @@ def indicator_long_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten observations of each series."""
-    return long_form(summaries.latest(_keyed_series(spark, data_dir)))
+    return long_form(summaries.latest(_series(spark, data_dir)))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and compound growth over each series' last ten observations."""
-    return summaries.summarize(_keyed_series(spark, data_dir))
+    return summaries.summarize(_series(spark, data_dir))
 
 
 def series_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +127,12 @@ def summary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series with its inner gaps filled."""
-    return summaries.fill_gaps(_keyed_series(spark, data_dir))
+    return summaries.fill_gaps(_series(spark, data_dir))
 
 
 def series_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' trend, extended by three years."""
-    return summaries.forecast(_keyed_series(spark, data_dir))
+    return summaries.forecast(_series(spark, data_dir))
 
 
 def series_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +188,7 @@ def focus_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each indicator is in each year, and its median there."""
-    return comparisons.year_coverage(_series(spark, data_dir))
+    return comparisons.year_coverage(_panel(spark, data_dir))
 
 
 def _sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +200,4 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_series(_panel(spark, data_dir))
-
-
-def _keyed_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir).drop("country_code")
+    return panel_series(_panel(spark, data_dir)).drop("country_code")

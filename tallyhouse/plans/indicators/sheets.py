@@ -14,6 +14,7 @@ from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.series import point
 from tallyhouse.functions.text import empty_as_null, is_blank, snake_case
 from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.operators.joins import lookup
 
 # How the names of the health expenditure sheets begin and end.
 PREFIX, SUFFIX = "API_SH.XPD.CHEX", ".csv"
@@ -37,7 +38,8 @@ def sheet_series(lines: DataFrame) -> DataFrame:
     or absent is null, and so is a value that is empty, cut off or no finite number.
     """
     rows = lines.where((F.col("line_no") > HEADER_LINE) & ~is_blank(F.col("line")))
-    split = evaluate_once(rows.join(_layouts(lines), "file_name"), fields=csv_fields(F.col("line")))
+    laid_out = lookup(rows, _layouts(lines), ["file_name"])
+    split = evaluate_once(laid_out, fields=csv_fields(F.col("line")))
     ids = [
         empty_as_null(F.get("fields", f"{header}_at")).alias(RENAMED_HEADERS.get(header, header))
         for header in _ID_HEADERS

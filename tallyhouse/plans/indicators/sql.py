@@ -50,7 +50,7 @@ from ({SHEET_LINES}) join ids using (file_name) join headers using (file_name)
 where line_no > 5 and trim(line, ' ') <> '' and regexp_full_match(clean_name, '[0-9]+')
 """
 
-INDICATOR_RELEASE_MERGE = f"""
+_PUBLISHED_VALUES = f"""
 with releases as (
     select file_name, try_cast(fields[2] as date) as released from ({SHEET_LINES})
     where line_no = 3 and regexp_full_match(fields[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
@@ -58,9 +58,21 @@ with releases as (
 select indicator_code, country, year, value, released, file_name
 from ({SHEET_CELLS}) left join releases using (file_name)
 where indicator_code is not null and country is not null and value is not null
-qualify row_number() over (
-    partition by indicator_code, country, year
-    order by released desc nulls last, file_name desc, value desc) = 1
+"""
+
+_NEWEST_FIRST = "order by released desc nulls last, file_name desc, value desc"
+
+INDICATOR_RELEASE_MERGE = f"""
+select * from ({_PUBLISHED_VALUES})
+qualify row_number() over (partition by indicator_code, country, year {_NEWEST_FIRST}) = 1
+"""
+
+INDICATOR_REVISIONS = f"""
+select indicator_code, country, year, last(value {_NEWEST_FIRST}) as first_value,
+       first(value {_NEWEST_FIRST}) as current_value, max(released) as released,
+       (current_value - first_value) / if(first_value = 0, 0, first_value) as relative_change
+from ({_PUBLISHED_VALUES}) group by indicator_code, country, year
+having first_value <> current_value
 """
 
 PANEL_PREVIEW = "select * from indicator_panel order by indicator_code, country limit 5"

@@ -14,6 +14,7 @@ from tallyhouse.functions.html import element_text, first_piece
 from tallyhouse.functions.prices import clean_price
 from tallyhouse.functions.urls import url_origin
 from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import keep_greatest
 from tallyhouse.plans.prices import extraction
 from tallyhouse.plans.prices.extraction import TIER_PRICES, Selectors
@@ -73,11 +74,9 @@ def locate_prices(
         F.zeroifnull("n_seen") + prior_weight
     )
     for kind in ("locator", "region"):
-        amounts = (
-            amounts.join(places.withColumnRenamed("place", kind), ["origin", kind], "left")
-            .join(priors.withColumnRenamed("place", kind), kind, "left")
-            .select(*amounts.columns, reliability.alias(f"by_{kind}"))
-        )
+        on_site = lookup(amounts, places.withColumnRenamed("place", kind), ["origin", kind], "left")
+        with_prior = lookup(on_site, priors.withColumnRenamed("place", kind), [kind], "left")
+        amounts = with_prior.select(*amounts.columns, reliability.alias(f"by_{kind}"))
     # Rounded, so that the order in which shares were added up never decides between two locators.
     confidence = F.round(F.coalesce("by_locator", "by_region"), 6)
     choice = F.struct(confidence.alias("confidence"), "locator", "amount")

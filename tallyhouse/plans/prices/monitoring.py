@@ -1,10 +1,11 @@
-"""Watching the scraper: where it fails, and when sites change under it."""
+"""Watching the scraper: where it fails, how fast it goes, and when sites change under it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import start_of_hour
+from tallyhouse.functions.dates import epoch_micros, start_of_hour
 from tallyhouse.functions.urls import url_origin
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import with_previous
 
 
@@ -19,6 +20,26 @@ def site_health(scraped: DataFrame) -> DataFrame:
     )
 
 
+def crawl_pace(pages: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per site that asks for a `crawl_delay`: its fetches, the too hasty ones, the shortest pause."""
+    delays = policies.select("origin", "crawl_delay").dropna()
+    moment = F.col("fetched_at")
+    fetches = pages.select("page_id", url_origin(F.col("url")).alias("origin"), moment)
+    timeline = with_previous(
+        lookup(fetches, delays, ["origin"]),
+        by=["origin"],
+        order=["fetched_at", "page_id"],
+        period=start_of_hour(moment),
+        carry=["fetched_at"],
+    )
+    pause = (epoch_micros(moment) - epoch_micros(F.col("previous.fetched_at"))) / 1e6
+    return timeline.groupBy("origin", "crawl_delay").agg(
+        F.count("*").alias("n_fetches"),
+        F.count_if(pause < F.col("crawl_delay")).alias("n_too_soon"),
+        F.min(pause).alias("shortest_pause"),
+    )
+
+
 def tier_changes(priced: DataFrame) -> DataFrame:
     """The fetches whose tier, 0 for no price, differs from that of the address's fetch before."""
     fetches = priced.select("page_id", "url", "fetched_at", F.zeroifnull("tier").alias("tier"))

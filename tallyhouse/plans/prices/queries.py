@@ -89,6 +89,12 @@ def site_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.site_health(price_scrape_job(spark, data_dir))
 
 
+def site_crawl_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawler kept the pause between fetches that each site's robots file asks for."""
+    pages = read_table(spark, data_dir, "price_pages")
+    return monitoring.crawl_pace(pages, _policies(spark, data_dir))
+
+
 def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered price text beside the number that it is read as."""
     price = clean_price(F.col("price_text")).alias("price")

@@ -7,6 +7,7 @@ from tallyhouse.functions.numbers import compound_growth
 from tallyhouse.functions.prices import clean_price, is_dollar_amount, price_label
 from tallyhouse.functions.text import empty_as_null, strip
 from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.sources.scratch import checkpoint
@@ -37,7 +38,7 @@ def outliers(quotes: DataFrame, factor: float = 2.0, min_quotes: int = 3) -> Dat
     days = _daily_medians(dated).where(F.col("n_values") >= min_quotes)
     price, median = F.col("price"), F.col("median")
     return (
-        dated.join(days, ["asset", "quote_date"])
+        lookup(dated, days, ["asset", "quote_date"])
         .where((price > median * factor) | (price < median / factor))
         .select(*dated.columns, median.alias("day_median"))
     )

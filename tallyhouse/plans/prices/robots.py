@@ -6,19 +6,23 @@ Rules are plain prefixes without wildcards, and the first that matches decides.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.text import strip
 from tallyhouse.functions.urls import percent_decode, url_origin, url_target
 from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.operators.joins import lookup
 
 USER_AGENT = "Mozilla/5.0"
 
-_AGENT, _END_OF_GROUP = "user-agent", "end of group:"
+_AGENT, _DELAY = "user-agent", "crawl-delay"
 _RULES = ("allow", "disallow")
-_DIRECTIVES = (*_RULES, "crawl-delay", "request-rate")
+_DIRECTIVES = (*_RULES, _DELAY, "request-rate")
+# The name given to an empty line. No real name holds a colon.
+_END_OF_GROUP = ":"
 
 
 def rule_groups(robots: DataFrame) -> DataFrame:
-    """`(origin, group_no, agents, rules)` for each group with a directive in a fetched file.
+    """`(origin, group_no, agents, rules, crawl_delay)` per group with a directive in a served file.
 
     A group is a run of user-agent lines and the directives after it, up to an empty line or the next
     group. All steps share one shuffle by origin, and an origin has only its one file.
@@ -37,11 +41,12 @@ def rule_groups(robots: DataFrame) -> DataFrame:
         .agg(
             F.collect_set(F.when(name == _AGENT, F.lower(value))).alias("agents"),
             F.sort_array(F.collect_list(F.when(name.isin(*_RULES), rule))).alias("rules"),
+            F.max(F.when(name == _DELAY, parse_number(value))).alias("crawl_delay"),
             F.bool_or(name.isin(*_DIRECTIVES)).alias("has_directive"),
         )
         .where((F.size("agents") > 0) & F.col("has_directive"))
         .withColumn("group_no", F.row_number().over(Window.partitionBy("origin").orderBy("block")))
-        .select("origin", "group_no", "agents", "rules")
+        .select("origin", "group_no", "agents", "rules", "crawl_delay")
     )
 
 
@@ -57,18 +62,19 @@ def rule_rows(robots: DataFrame) -> DataFrame:
 
 
 def site_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
-    """One row per site: its `robots_status`, and the `rules` that bind this user agent.
+    """One row per site: its `robots_status`, and this user agent's `rules` and `crawl_delay`.
 
-    Those are the rules of the first group that names a part of the agent's product name, else of the
+    They come from the first group that names a part of the agent's product name, else from the
     first group for `*`.
     """
     product = F.lit(user_agent.split("/")[0].lower())
-    is_default = F.array_contains("agents", "*")
+    is_default, terms = F.array_contains("agents", "*"), F.struct("rules", "crawl_delay")
     binding = (
         rule_groups(robots)
         .where(is_default | F.exists("agents", lambda agent: product.contains(agent)))
         .groupBy("origin")
-        .agg(F.min_by("rules", F.struct(is_default, "group_no")).alias("rules"))
+        .agg(F.min_by(terms, F.struct(is_default, "group_no")).alias("terms"))
+        .select("origin", "terms.*")
     )
     sites = robots.select("origin", F.col("status").alias("robots_status"))
     return sites.join(binding, "origin", "left")
@@ -83,7 +89,8 @@ def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
     url, status = F.col("url"), F.col("robots_status")
     located = addresses.withColumns({"origin": url_origin(url), "target": url_target(url)})
     matches = F.filter("rules", lambda rule: F.col("target").startswith(rule["prefix"]))
-    judged = evaluate_once(located.join(policies, "origin", "left"), ruling=F.get(matches, 0)["allow"])
+    governed = lookup(located, policies, ["origin"], "left")
+    judged = evaluate_once(governed, ruling=F.get(matches, 0)["allow"])
 
     by_status = ~_was_served(status)
     is_missing = status.between(400, 499) & ~status.isin(401, 403)

@@ -2,19 +2,22 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """This application's place in `spark.checkpoint.dir`, which only a local session may leave unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="tallyhouse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return f"{root}/{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,6 +31,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint` the rows, and compute some aggregates of them in the same pass."""
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune columns, and Spark knows the true size."""
     path = scratch_folder(rows.sparkSession, purpose)

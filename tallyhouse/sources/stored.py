@@ -1,7 +1,7 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
 Each batch is one Spark write to a folder of its own, and counts only once that write has finished.
-A stopped write is invisible and is overwritten when its batch is tried again. Finished folders are
+A stopped write is invisible and is overwritten when its batch is tried again. Earlier batches are
 never changed or deleted. A table has one writer at a time.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_on_keys
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.parquet import finished_writes, write_parquet
 
 
@@ -94,10 +94,11 @@ class MergeTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. `matching` narrows them to those keys before they are combined."""
         folders = self._folders()
-        rows = self._scan([folders[each] for each in _current(max(folders, default=0))])
+        current = [folders[each] for each in _current(max(folders, default=0))]
+        rows = self._scan(current)
         if matching is not None:
-            rows = join_on_keys(rows, matching, matching.columns, "left_semi")
-        return self.combine(rows)
+            rows = lookup(rows, matching, matching.columns, "semi")
+        return self.combine(rows) if len(current) > 1 else rows
 
     def superseded(self) -> list[str]:
         """The folders that later merges have taken in, which a retention job may remove."""

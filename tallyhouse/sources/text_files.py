@@ -53,8 +53,7 @@ def _escape_glob(text: str) -> str:
 
 
 def _file_name() -> Column:
-    encoded = F.col("_metadata.file_name")
-    return F.when(encoded.contains("%"), percent_decode(encoded)).otherwise(encoded)
+    return percent_decode(F.col("_metadata.file_name"))
 
 
 def _numbered(scan: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def _numbered(scan: DataFrame) -> DataFrame:
     return scan.select(
         _file_name().alias("file_name"),
         (offset + (offset > 0).cast("int")).alias("lines_before"),
-        count_rows(F.xxhash64("_metadata.file_name", offset)).alias("position"),
+        count_rows(F.xxhash64("_metadata.file_path", offset)).alias("position"),
         F.col("value").alias("line"),
     ).select("file_name", (F.col("lines_before") + F.col("position")).alias("line_no"), "line")
 

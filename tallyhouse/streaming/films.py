@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.evaluation import cached
-from tallyhouse.operators.joins import join_on_keys
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.films import reviews
 from tallyhouse.sources.stored import MergeTable
 from tallyhouse.streaming.job import StreamJob
@@ -26,7 +26,7 @@ class FilmSummaries(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, films: DataFrame):
         super().__init__(spark, folder)
-        self._catalog_ids = films.select("pelicula_id").distinct()
+        self._catalog_ids = films.select("pelicula_id").dropna().distinct()
         self._kept = MergeTable(spark, f"{folder}/kept_reviews", _KEPT, _best)
         self._totals = MergeTable(spark, f"{folder}/film_totals", _TOTALS, reviews.add_up_totals)
 
@@ -50,10 +50,10 @@ class FilmSummaries(StreamJob):
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The batch's new and improved reviews, each with the score `counted` for it so far."""
-        arrived = _best(batch).join(self._catalog_ids, "pelicula_id")
+        arrived = lookup(_best(batch), self._catalog_ids, ["pelicula_id"], "semi")
         stored = self._kept.read(matching=arrived.select(*reviews.KEY))
         counted = stored.withColumnRenamed("puntuacion", "counted")
-        return join_on_keys(arrived, counted, reviews.KEY, "left").where(
+        return lookup(arrived, counted, reviews.KEY, "left").where(
             F.col("counted").isNull() | (F.col("puntuacion") > F.col("counted"))
         )
 

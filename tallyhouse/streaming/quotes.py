@@ -38,7 +38,7 @@ class PriceBars(UpsertJob):
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Repeats of a quote share its arrival time, so ids need to be remembered only briefly.
+        # Repeats of a quote share its arrival time, so ids can be forgotten as that time passes.
         unique = (
             timely_quotes(stream)
             .withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
@@ -120,6 +120,8 @@ class PriceAlerts(StreamJob):
         Should the feed go on after all, `read` drops these alerts and they are decided anew.
         """
         number = self._waiting.last_batch()
+        if number >= 0 and not self._last_settled.has_merged(number):
+            raise RuntimeError("The last batch was interrupted. Catch up before closing.")
         if number > self._closing_alerts.last_batch():
             self._closing_alerts.write(number, self._alerts_for(self._waiting.read_batch(number)))
 

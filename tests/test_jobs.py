@@ -227,6 +227,7 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
         (["indicator-report", "--prefix", "S", "--country", "Beta", sheets], "Beta"),
         (["merge-sheets", "--prefix", "S", "all", sheets], ""),
         (["price-scrape", pages, robots], "$1001.50 USD"),
+        (["stream", "flight-ingest", flights], ""),
         (["query", "hub_arrival_delay", awkward_dir, "--output-dir"], "LAX"),
     ]
     for arguments, shown in runs:

@@ -7,7 +7,7 @@ from urllib.robotparser import RobotFileParser
 
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.prices import extraction, locators, queries, robots
+from tallyhouse.plans.prices import extraction, locators, monitoring, queries, robots
 from tallyhouse.plans.prices.jobs import run_price_scrape
 from tallyhouse.sources.tables import SCHEMAS, read_table
 from tests import brute_force
@@ -152,6 +152,22 @@ def test_scrape_job_can_enforce_the_verdict(frame):
     assert_rows(result, [(1, "https://a.example/", False, None, None, None, "denied")])
 
 
+def test_crawl_pace(frame):
+    bodies = {
+        "a": "User-agent: *\nCrawl-delay: 1\nUser-agent: moz\nCrawl-delay: 1000",
+        "b": "User-agent: *\nCrawl-delay: 2.5",
+        "c": "User-agent: other\nCrawl-delay: 5\nUser-agent: *\nCrawl-delay: soon",
+    }
+    fetches = [("a", 0.9), ("A", 1.1), ("a", 1.1), ("a", 5), ("b", 1), ("c", 1), ("c", 1), ("d", 1)]
+    pages = [(n, f"http://{site}/{n}", at(hours)) for n, (site, hours) in enumerate(fetches)]
+    sites = [(f"http://{site}", 200, body) for site, body in bodies.items()]
+    pace = monitoring.crawl_pace(
+        frame(pages, "page_id bigint, url string, fetched_at timestamp_ntz"),
+        robots.site_policies(frame(sites, SCHEMAS["robots_files"])),
+    )
+    assert_rows(pace, [("http://a", 1000.0, 4, 2, 0.0), ("http://b", 2.5, 1, 0, None)])
+
+
 def test_locators_recover_a_redesigned_site_and_avoid_decoys(frame):
     promotion = '<div class="promo">Bonus <span>$25</span></div>'
     old = '<meta property="og:price:amount" content="{0}"><script>{{"id": 7, "last": {0}}}</script>'
