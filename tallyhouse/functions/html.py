@@ -19,7 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 LISTED_TAGS = frozenset({"span", "div", "p", "meta"})
 # Tags that never hold anything, by the HTML standard.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # The attributes that are kept, and the field that each goes to.
 ATTRIBUTES = {"class": "css_class", "property": "property", "name": "name", "content": "content"}
 

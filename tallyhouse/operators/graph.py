@@ -186,7 +186,7 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
 
 
 def _links_within_pieces(links: DataFrame, ends: DataFrame) -> DataFrame:
-    """The links that may still lie on a cycle: inside one piece, and with a link before and after."""
+    """The links that may still lie on a cycle: inside a piece, with a link before and after."""
     piece = ["ancestor", "descendant"]
     leaving = lookup(links, ends.withColumnRenamed("node", "src"), ["src"])
     inside = lookup(leaving, ends.withColumnRenamed("node", "dst"), ["dst", *piece], "semi")

@@ -31,7 +31,7 @@ def exact_medians(
     large = scratch_table(sizes.where(F.col("n_values") > large_group).select(*by), "large-groups")
     number = F.col(value)
     if not large.isEmpty():
-        # The sketch is off by at most 1 / accuracy in rank, and the middle pair lies within as much.
+        # Allows for the sketch's error in rank, and for the width of the middle pair.
         margin = 3 / accuracy
         bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
         brackets = lookup(rows, large, by, "semi").groupBy(*by).agg(bracket.alias("_bracket"))

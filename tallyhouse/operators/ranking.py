@@ -1,17 +1,13 @@
-"""Top rows and full rankings."""
+"""Top rows and full rankings. A measure is a number that is neither null nor NaN."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.operators.hot_groups import RANGE, cut_hot_groups
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint_and_measure
 
-_MIN_RANGES, _MAX_RANGES = 16, 1024
-_PROBES_PER_RANGE = 64
 _MAX_BROADCAST_ROWS = 100_000
 
 
@@ -27,10 +23,18 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n:
 def top_with_ties(rows: DataFrame, by: Sequence[str], measure: str, k: int) -> DataFrame:
     """The rows whose `rank` by descending measure is `k` or better; ties can make them more.
 
-    As in `top_n`, the other rows are dropped before the shuffle.
+    Each task first drops the rows that are beaten by `k` of its own. Ties can still leave any
+    number, so the rest go through `with_rank`.
     """
-    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(measure)))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    rank_in_task = F.rank().over(Window.partitionBy("_task", *by).orderBy(F.desc(measure)))
+    contenders = (
+        rows.withColumn("_task", F.spark_partition_id())
+        .withColumn("rank", rank_in_task)
+        .where(F.col("rank") <= k)
+        .select(*rows.columns)
+    )
+    leaders = with_rank(contenders, measure, by=by).where(F.col("rank") <= k)
+    return leaders.withColumn("rank", F.col("rank").cast("int"))
 
 
 def with_rank(
@@ -38,63 +42,20 @@ def with_rank(
 ) -> DataFrame:
     """Add each row's rank by descending measure: 1 plus the greater rows of its group.
 
-    A `rank` window would sort a hot group, or the whole table, in one task. Here such a group is cut
-    at the quantiles of the measure into ranges that are ranked in parallel, and each range is
-    shifted by the number of rows above it. A value frequent enough to overload a task is itself a
-    quantile. It gets a range of its own, in which all rows tie and so can go to any task.
-
-    The measure is a number that is neither null nor NaN.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = min(max(tasks, _MIN_RANGES), _MAX_RANGES)
-    group = F.xxhash64(F.lit(0), *by)
-    rows, hot, cuts = _find_hot_groups(rows, group, measure, n_ranges)
-    if not hot:
-        rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(measure)))
-        return rows.withColumn(name, rank.cast("bigint"))
-
-    in_range = _range_number(F.col(measure), cuts)
-    placed = evaluate_once(rows, _range=F.when(group.isin(hot), in_range))
-    salt = F.when(F.col("_range") % 2 == 1, F.pmod(F.xxhash64(*rows.columns), F.lit(n_ranges)))
-    within_range = F.rank().over(Window.partitionBy(*by, "_range", salt).orderBy(F.desc(measure)))
-
-    # A group has about 2 * n_ranges ranges at most, whatever the size of the table.
-    sizes = placed.dropna(subset="_range").groupBy(*by, "_range").count()
-    from_the_top = Window.partitionBy(*by).orderBy(F.desc("_range"))
-    above = (F.sum("count").over(from_the_top) - F.col("count")).alias("_above")
-    shifts = sizes.select(*by, "_range", above)
-    if len(hot) * 2 * n_ranges <= _MAX_BROADCAST_ROWS:
-        shifts = F.broadcast(shifts)
-    ranked = lookup(placed, shifts, [*by, "_range"], "left")
-    return ranked.select(*rows.columns, (F.zeroifnull("_above") + within_range).alias(name))
-
-
-def _find_hot_groups(
-    rows: DataFrame, group: Column, measure: str, n_ranges: int
-) -> tuple[DataFrame, list[int], list[float]]:
-    """The checkpointed rows, the groups with more than one range's share, and their quantiles.
-
-    A fixed number of random rows is enough for that: it decides how the work is divided, and has no
-    bearing on any rank.
+    A `rank` window would sort a hot group, or the whole table, in one task. Here its ranges are
+    ranked in parallel, and each is shifted by the number of rows above it. In the range of a single
+    value all rows tie, so they can go to any task.
     """
-    rows, size = checkpoint_and_measure(rows, n_rows=F.count("*"))
-    share = min(1.0, _PROBES_PER_RANGE * n_ranges / max(size["n_rows"], 1))
-    probes = rows.sample(share, seed=0).select(group, measure).collect()
-    sizes = Counter(key for key, _ in probes)
-    hot = {key for key, n_probes in sizes.items() if n_probes * n_ranges > len(probes)}
-    values = sorted(value for key, value in probes if key in hot)
-    return rows, list(hot), sorted(set(values[:: len(values) // n_ranges + 1]))
-
-
-def _range_number(value: Column, cuts: Sequence[float]) -> Column:
-    """Twice the number of cuts below the value, plus one if it is a cut; found by binary search."""
-    ascending = F.lit(cuts)
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
-
-    def finish(count: Column) -> Column:
-        return 2 * count + F.get(ascending, count).eqNullSafe(value).cast("int")
-
-    return F.aggregate(strides, F.lit(0), advance, finish)
+    placed, n_ranges = cut_hot_groups(rows, by, F.col(measure))
+    salt = F.when(F.col(RANGE) % 2 == 1, F.monotonically_increasing_id())
+    rank = F.rank().over(Window.partitionBy(*by, RANGE, "_salt").orderBy(F.desc(measure)))
+    if n_ranges:
+        sizes = placed.dropna(subset=RANGE).groupBy(*by, RANGE).count()
+        from_the_top = Window.partitionBy(*by).orderBy(F.desc(RANGE))
+        above = F.sum("count").over(from_the_top) - F.col("count")
+        shifts = sizes.select(*by, RANGE, above.alias("_above"))
+        if n_ranges <= _MAX_BROADCAST_ROWS:
+            shifts = F.broadcast(shifts)
+        placed = lookup(placed, shifts, [*by, RANGE], "left")
+        rank += F.zeroifnull("_above")
+    return placed.withColumn("_salt", salt).select(*rows.columns, rank.cast("bigint").alias(name))

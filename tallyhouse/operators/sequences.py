@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import periods_since_epoch
+from tallyhouse.functions.dates import epoch_micros, periods_since_epoch
+from tallyhouse.operators.hot_groups import RANGE, cut_hot_groups
 
 
 def keep_greatest(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -20,23 +21,25 @@ def keep_greatest(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
 
 
 def with_previous(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], period: Column, carry: Sequence[str]
+    rows: DataFrame, by: Sequence[str], time: str, tie_break: str, carry: Sequence[str]
 ) -> DataFrame:
     """Add `previous`: the `carry` columns of the key's row before, or null for its first row.
 
-    This is `lag` without sorting a hot key in one task. `period`, such as the hour, cuts each
-    timeline into stretches and must not decrease along `order`. Rows find their predecessor within
-    their stretch; then only the first and last row of each stretch meet to close the seams.
+    Rows are ordered by the `timestamp_ntz` `time`, then by a unique integer. This is `lag` without
+    sorting a hot key in one task: rows find their predecessor within their range of the timeline,
+    and then only the first and last row of each range meet to close the seams.
     """
+    placed, n_ranges = cut_hot_groups(rows, by, F.array(epoch_micros(F.col(time)), tie_break))
     carried = F.struct(*carry)
-    stretch = Window.partitionBy(*by, "_period").orderBy(*order)
-    within = rows.withColumn("_period", period).withColumns(
-        {"previous": F.lag(carried).over(stretch), "_has_next": F.lead(F.lit(True)).over(stretch)}
+    in_range = Window.partitionBy(*by, RANGE).orderBy(time, tie_break)
+    linked = placed.withColumns(
+        {"previous": F.lag(carried).over(in_range), "_has_next": F.lead(F.lit(True)).over(in_range)}
     )
-    is_inner = F.col("previous").isNotNull() & F.col("_has_next")
-    seams = Window.partitionBy(*by, F.when(is_inner, F.col("_period"))).orderBy(*order)
-    previous = F.coalesce("previous", F.lag(carried).over(seams))
-    return within.select(*rows.columns, previous.alias("previous"))
+    if n_ranges:
+        is_inner = F.col("previous").isNotNull() & F.col("_has_next")
+        seams = Window.partitionBy(*by, F.when(is_inner, F.col(RANGE))).orderBy(time, tie_break)
+        linked = linked.withColumn("previous", F.coalesce("previous", F.lag(carried).over(seams)))
+    return linked.select(*rows.columns, "previous")
 
 
 def merge_spans(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame:

@@ -38,52 +38,54 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     )
 
 
-def _suffix_size(size: Column, threshold: float) -> Column:
-    """How many members a set can leave out of its prefix: too few to make it similar to another."""
-    return F.ceil(size * threshold - _SLACK) - 1
+def _suffix_size(share: float) -> Column:
+    """How many members a set can leave out of its prefix: just under this share of them."""
+    return F.ceil(F.col("size") * share - _SLACK) - 1
 
 
 def _prefixes(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Each set's rarest members, with their `position` in it, its `size` and its `prefix_end`."""
+    """Each set's rarest members, with the set's `size` and the `rest` that follows each of them."""
     tie_break = F.hash("member") / 2.0**33
     rarities = members.groupBy("member").agg((tie_break - F.count("*")).alias("rarity"))
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     sized = lookup(members, sizes.where(F.col("size") >= min_size), ["set_id"])
-    ordered = with_rank(lookup(sized, rarities, ["member"]), "rarity", "position", by=["set_id"])
-    in_prefix = F.col("position") <= F.col("size") - _suffix_size(F.col("size"), threshold)
-    prefixes = scratch_table(ordered.where(in_prefix), "prefixes")
-    ends = prefixes.groupBy("set_id").agg(F.min("rarity").alias("prefix_end"))
-    return lookup(prefixes, ends, ["set_id"])
+    ordered = with_rank(lookup(sized, rarities, ["member"]), "rarity", by=["set_id"])
+    placed = ordered.withColumn("rest", F.col("size") - F.col("rank")).drop("rank")
+    return scratch_table(placed.where(F.col("rest") >= _suffix_size(threshold)), "prefixes")
 
 
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """`(small, large, both_sizes)`: pairs whose prefixes share enough for the sets to be similar."""
+    """`(small, large, both_sizes)`: the pairs whose prefixes leave room for enough overlap."""
 
-    def side(name: str) -> DataFrame:
-        facts = F.struct("size", "set_id", "prefix_end").alias(name)
-        return prefixes.select(
-            "member", facts, (F.col("size") - F.col("position")).alias(f"{name}_rest")
-        )
+    def side(name: str, suffix: Column) -> DataFrame:
+        prefix = prefixes.withColumn("suffix", suffix).where(F.col("rest") >= F.col("suffix"))
+        ends = prefix.groupBy("set_id").agg(F.min("rarity").alias("end"))
+        facts = F.struct("size", "set_id", "end", "suffix", "rest").alias(name)
+        return lookup(prefix, ends, ["set_id"]).select("member", facts)
 
+    # The smaller set of a pair must share more of itself, so a shorter prefix does for it. A big
+    # set adds an eighth of its members, so that a few chance matches do not make it a candidate.
+    longest_suffix = _suffix_size(2 * threshold / (1 + threshold))
+    small_suffix = F.greatest(longest_suffix - F.floor(F.col("size") / 8), _suffix_size(threshold))
     small, large = F.col("small"), F.col("large")
     matches = (
-        side("small")
-        .join(side("large"), "member")
-        .where((small < large) & (small["size"] >= large["size"] * threshold - _SLACK))
+        side("small", small_suffix)
+        .join(side("large", _suffix_size(threshold)), "member")
+        .where((small["set_id"] != large["set_id"]) & (small < large))
+        .where(small["size"] >= large["size"] * threshold - _SLACK)
     )
+
     # Further shared members come after every match, and after the prefix that ends sooner.
-    ends_sooner = F.when(small["prefix_end"] >= large["prefix_end"], small).otherwise(large)
-    room = F.least("small_rest", "large_rest", _suffix_size(ends_sooner["size"], threshold))
+    ends_sooner = F.when(small["end"] >= large["end"], small).otherwise(large)
+    room = F.least(small["rest"], large["rest"], ends_sooner["suffix"])
     needed = F.col("both_sizes") * threshold / (1 + threshold) - _SLACK
     return (
-        matches.select(
+        matches.groupBy(
             small["set_id"].alias("small"),
             large["set_id"].alias("large"),
             (small["size"] + large["size"]).alias("both_sizes"),
-            room.alias("room"),
         )
-        .groupBy("small", "large", "both_sizes")
-        .agg((F.count("*") + F.min("room")).alias("most_shared"))
+        .agg((F.count("*") + F.min(room)).alias("most_shared"))
         .where(F.col("most_shared") >= needed)
         .drop("most_shared")
     )

@@ -1,6 +1,6 @@
 """The batch work, one package per subject.
 
 In each package, `jobs` holds the entry points that read and write folders, `queries` runs each
-result on the tables of a data folder, and `sql` states the same results in DuckDB SQL for the tests.
-The other modules are functions from DataFrames to DataFrames.
+result on the tables of a data folder, and `sql` states the same results in DuckDB SQL for the
+tests. The other modules are functions from DataFrames to DataFrames.
 """

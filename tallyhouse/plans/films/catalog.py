@@ -22,9 +22,8 @@ def duplicate_films(films: DataFrame) -> DataFrame:
     """
     title = empty_as_null(F.regexp_replace(F.trim(F.lower("titulo")), " +", " "))
     titled = films.select("pelicula_id", title.alias("title"), "anio").dropna()
-    twins = group_mates(
-        titled.select(F.col("pelicula_id").alias("member"), F.struct("title", "anio").alias("group"))
-    ).toDF("pelicula_id", "n_twins", "first_twin_id")
+    listings = titled.select("pelicula_id", F.struct("title", "anio")).toDF("member", "group")
+    twins = group_mates(listings).toDF("pelicula_id", "n_twins", "first_twin_id")
     return (
         _rows_per_id(films)
         .join(twins, "pelicula_id", "left")

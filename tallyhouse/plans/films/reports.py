@@ -94,8 +94,8 @@ def critics_vs_consensus(kept: DataFrame) -> DataFrame:
 def genre_audiences(reviews: DataFrame, films: DataFrame) -> DataFrame:
     """Estimated distinct critics per genre and release year, per genre and in total.
 
-    Each film's critics become one HyperLogLog sketch of at most 4 KB, with a standard error of 1.6%.
-    Only the sketches are joined and merged.
+    Each film's critics become one HyperLogLog sketch of at most 4 KB, with a standard error of
+    1.6%. Only the sketches are joined and merged.
     """
     per_film = (
         reviews.where(F.col("critico").isNotNull())

@@ -41,7 +41,7 @@ def best_versions(reviews: DataFrame) -> DataFrame:
 
 
 def kept_reviews(reviews: DataFrame, since: str = SINCE) -> DataFrame:
-    """The clean review table that the reports start from: recent reviews, each with its best score."""
+    """The clean table that the reports start from: recent reviews, each with its best score."""
     return best_scores(recent(reviews, since))
 
 

@@ -1,4 +1,4 @@
-"""The film results in DuckDB SQL, written for clarity. The tests compare the queries with them."""
+"""The film results in plain DuckDB SQL. The tests compare the queries with them."""
 
 _SCORE = "case when isfinite(puntuacion) then puntuacion end"
 

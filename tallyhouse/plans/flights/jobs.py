@@ -51,7 +51,9 @@ class FlightHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._flights = AppendTable(spark, f"{folder}/flights", SCHEMAS["flights"], ["year", "month"])
+        self._flights = AppendTable(
+            spark, f"{folder}/flights", SCHEMAS["flights"], partition_by=["year", "month"]
+        )
         self._quarantine = AppendTable(spark, f"{folder}/quarantine", ingest.QUARANTINE_SCHEMA)
         self._ledger = AppendTable(spark, f"{folder}/loaded_files", "file_name string")
 

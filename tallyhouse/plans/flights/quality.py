@@ -47,13 +47,14 @@ def late_deliveries(delivered: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("total_vuelos"))
         .withColumn("number", month_number())
     )
-    own = F.max_by("number", F.struct("total_vuelos", "number")).over(Window.partitionBy("file_name"))
+    in_file = Window.partitionBy("file_name")
+    own = F.max_by("number", F.struct("total_vuelos", "number")).over(in_file)
     behind = months.withColumn("months_late", own - F.col("number")).drop("number")
     return behind.where(F.col("months_late") > 0)
 
 
 def export_totals(exported: DataFrame) -> DataFrame:
-    """Control totals and the number of files per month, of flights that were read from an export."""
+    """Control totals and the number of files per month, of flights read from an export."""
     delay_sums = [F.sum(name).alias(name) for name in ("sum_dep_delay", "sum_arr_delay")]
     per_file_and_route = (
         exported.withColumn("file", F.input_file_name())

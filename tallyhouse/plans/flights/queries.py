@@ -27,7 +27,7 @@ def flight_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank, valid and malformed lines per delivered file, and whether its header is as expected."""
+    """Blank, valid and malformed lines per delivered file, and whether its header is right."""
     return ingest.audit_files(read_table(spark, data_dir, "flight_lines"))
 
 

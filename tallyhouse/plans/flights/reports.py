@@ -53,7 +53,7 @@ def busiest_first() -> list[Column | str]:
 
 
 def delay_at(tallies: DataFrame, dest: str = HUB) -> DataFrame:
-    """The mean arrival delay at one airport, from a tally by `dest`; no row if it has no flights."""
+    """The mean arrival delay at one airport, from a tally by `dest`; no row without flights."""
     return add_up(tallies.where(F.col("dest") == dest), "dest").select("dest", mean_delay())
 
 
@@ -153,7 +153,8 @@ def rolling_delay(flights: DataFrame, days: int = 28) -> DataFrame:
         .withColumn("flight_date", flight_date())
         .dropna(subset="flight_date")
     )
-    window = Window.partitionBy("dest").orderBy(F.unix_date("flight_date")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy("dest").orderBy(F.unix_date("flight_date"))
+    window = by_day.rangeBetween(1 - days, Window.currentRow)
     n_delays = F.sum("n_delays").over(window)
     return daily.select(
         "dest",
@@ -192,7 +193,9 @@ def ontime_rollup(flights: DataFrame) -> DataFrame:
     )
 
 
-def traffic_growth(flights: DataFrame, start: int = 2019, end: int = 2025, k: int = 10) -> DataFrame:
+def traffic_growth(
+    flights: DataFrame, start: int = 2019, end: int = 2025, k: int = 10
+) -> DataFrame:
     """The routes ranked `k` or better by absolute and by relative growth between two years."""
     year, before, after = F.col("year"), F.col("flights_start"), F.col("flights_end")
     growth = (

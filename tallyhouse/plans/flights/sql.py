@@ -1,4 +1,4 @@
-"""The flight results in DuckDB SQL, written for clarity. The tests compare the queries with them."""
+"""The flight results in plain DuckDB SQL. The tests compare the queries with them."""
 
 
 def _rounded_mean(total: str = "sum(arr_delay)", n: str = "count(arr_delay)") -> str:
@@ -17,7 +17,7 @@ _FLIGHT_DATE = "case when year between 1 and 9999 then try(make_date(year, month
 _CHECKED_LINES = f"""
 with split as (
     select *, [
-        case when regexp_full_match(field, '".*"') then replace(field[2:-2], '""', '"') else field end
+        if(regexp_full_match(field, '".*"'), replace(field[2:-2], '""', '"'), field)
         for field in regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
     ] as fields
     from flight_lines

@@ -26,7 +26,7 @@ def panel_growth(panel: DataFrame, start: int = START_YEAR, end: int = END_YEAR)
 
 
 def leaders(growth: DataFrame, within: str = "indicator_code", k: int = 10) -> DataFrame:
-    """The countries ranked `k` or better, ties included, for each `measure`: absolute or relative."""
+    """The countries ranked `k` or better, ties included, by absolute and by relative growth."""
     measures = [F.col(ABSOLUTE).alias("absolute"), F.col(RELATIVE).alias("relative")]
     long = growth.unpivot([within, "country"], measures, "measure", "growth")
     ranked = top_with_ties(long, [within, "measure"], "growth", k)
@@ -34,7 +34,7 @@ def leaders(growth: DataFrame, within: str = "indicator_code", k: int = 10) -> D
 
 
 def chart_rows(growth: DataFrame, n: int = 10) -> DataFrame:
-    """Each indicator's bar chart: its first `n` countries by absolute growth, with signed labels."""
+    """Each indicator's bar chart: its first `n` countries by absolute growth, with labels."""
     bars = top_n(growth, ["indicator_code"], [F.desc(ABSOLUTE), "country"], n)
     return bars.select(
         "indicator_code",

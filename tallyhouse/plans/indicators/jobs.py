@@ -30,7 +30,7 @@ class ReportSettings:
 
 
 def read_sheets(spark: SparkSession, folder: str, prefix: str = sheets.PREFIX) -> DataFrame:
-    """The series of all CSV sheets with this prefix. Raises `FileNotFoundError` if there is none."""
+    """The series of all CSV sheets with this prefix; `FileNotFoundError` if there is none."""
     return sheets.sheet_series(read_lines(spark, folder, prefix, sheets.SUFFIX))
 
 

@@ -34,8 +34,8 @@ def choose_sheets(lines: DataFrame, prefix: str = PREFIX, suffix: str = SUFFIX)
 def sheet_series(lines: DataFrame) -> DataFrame:
     """One row per sheet row: `file_name`, the file's `released` date, the ids and the `series`.
 
-    Columns are found by their normalised names, the first one if a name repeats. An id that is empty
-    or absent is null, and so is a value that is empty, cut off or no finite number.
+    Columns are found by their normalised names, the first one if a name repeats. An id that is
+    empty or absent is null, and so is a value that is empty, cut off or no finite number.
     """
     rows = lines.where((F.col("line_no") > HEADER_LINE) & ~is_blank(F.col("line")))
     laid_out = lookup(rows, _layouts(lines), ["file_name"])

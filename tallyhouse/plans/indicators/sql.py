@@ -1,4 +1,4 @@
-"""The indicator results in DuckDB SQL, written for clarity. The tests compare the queries with them."""
+"""The indicator results in plain DuckDB SQL. The tests compare the queries with them."""
 
 from tallyhouse.plans.indicators.countries import AGGREGATE_CODES
 
@@ -6,10 +6,11 @@ _IS_COUNTRY = f"(country_code is null or country_code not in {AGGREGATE_CODES})"
 
 SHEET_LINES = """
 select *, [
-    case when regexp_full_match(field, '".*"') then replace(field[2:-2], '""', '"') else field end
+    if(regexp_full_match(field, '".*"'), replace(field[2:-2], '""', '"'), field)
     for field in regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
 ] as fields
-from indicator_lines where starts_with(file_name, 'API_SH.XPD.CHEX') and ends_with(file_name, '.csv')
+from indicator_lines
+where starts_with(file_name, 'API_SH.XPD.CHEX') and ends_with(file_name, '.csv')
 """
 
 NORMALIZED_HEADERS = f"""
@@ -167,8 +168,10 @@ GROWTH_IN_ORDER = f"{PERIOD_GROWTH} order by crecimiento_absoluto desc, indicato
 
 INDICATOR_GROWTH_RANKS = f"""
 select *,
-       (rank() over (partition by indicator_code order by crecimiento_absoluto desc))::int as rank_abs,
-       (rank() over (partition by indicator_code order by crecimiento_relativo desc))::int as rank_rel
+       (rank() over (partition by indicator_code order by crecimiento_absoluto desc))::int
+           as rank_abs,
+       (rank() over (partition by indicator_code order by crecimiento_relativo desc))::int
+           as rank_rel
 from ({PERIOD_GROWTH})
 """
 
@@ -194,7 +197,8 @@ select * exclude (measure) from ({GROWTH_LEADERS}) where measure = 'absolute'
 GROWTH_CHART_ROWS = f"""
 select indicator_code,
        (row_number() over (
-           partition by indicator_code order by crecimiento_absoluto desc, country))::int as position,
+           partition by indicator_code order by crecimiento_absoluto desc, country
+       ))::int as position,
        country, crecimiento_absoluto,
        if(crecimiento_absoluto < 0, '-', '+')
            || abs(crecimiento_absoluto)::varchar::decimal(38, 2) || '%' as label

@@ -17,7 +17,7 @@ RECENT_OBSERVATIONS = 10
 
 
 def latest(series: DataFrame, n: int = RECENT_OBSERVATIONS, at_least: int = 1) -> DataFrame:
-    """Each series cut to its last `n` observations. Those with fewer than `at_least` are left out."""
+    """Each series cut to its last `n` observations, if it has `at_least` so many."""
     cut = evaluate_once(series, series=last_observations(F.col("series"), n))
     return cut.where(F.size("series") >= at_least)
 
@@ -52,7 +52,7 @@ def percent_label(percentage: Column) -> Column:
 
 
 def fill_gaps(series: DataFrame) -> DataFrame:
-    """One row per year from a series' first observation to its last, gaps filled on a straight line."""
+    """One row per year from a series' first observation to its last, gaps filled linearly."""
     ids = [name for name in series.columns if name != "series"]
     observed = evaluate_once(series, series=observations(F.col("series")))
     following = F.slice("series", 2, F.size("series"))

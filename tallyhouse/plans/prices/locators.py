@@ -45,7 +45,7 @@ def amounts_on_pages(pages: DataFrame, selectors: Selectors = Selectors()) -> Da
 
 
 def learn_places(amounts: DataFrame) -> DataFrame:
-    """Per site and `place`, a locator or region: its amounts on confirmed pages, and the right ones."""
+    """Per site and `place`, a locator or region: the amounts seen and the right ones."""
     places = F.explode(F.array_compact(F.array("locator", "region")))
     return (
         amounts.where("is_confirmed")

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import epoch_micros, start_of_hour
+from tallyhouse.functions.dates import epoch_micros
 from tallyhouse.functions.urls import url_origin
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import with_previous
 
 
 def site_health(scraped: DataFrame) -> DataFrame:
-    """Per site, from the scrape job's result: its denied fetches, and what became of every fetch."""
+    """Per site, from the scrape job's result: its denied fetches, and the outcome of all."""
     errors = ("fetch_failed", "http_error", "no_price")
     return scraped.groupBy(url_origin(F.col("url")).alias("origin")).agg(
         F.count("*").alias("n_fetches"),
@@ -21,17 +21,12 @@ def site_health(scraped: DataFrame) -> DataFrame:
 
 
 def crawl_pace(pages: DataFrame, policies: DataFrame) -> DataFrame:
-    """Per site that asks for a `crawl_delay`: its fetches, the too hasty ones, the shortest pause."""
+    """Per site with a `crawl_delay`: its fetches, the too hasty ones, the shortest pause."""
     delays = policies.select("origin", "crawl_delay").dropna()
     moment = F.col("fetched_at")
     fetches = pages.select("page_id", url_origin(F.col("url")).alias("origin"), moment)
-    timeline = with_previous(
-        lookup(fetches, delays, ["origin"]),
-        by=["origin"],
-        order=["fetched_at", "page_id"],
-        period=start_of_hour(moment),
-        carry=["fetched_at"],
-    )
+    paced = lookup(fetches, delays, ["origin"])
+    timeline = with_previous(paced, ["origin"], "fetched_at", "page_id", carry=["fetched_at"])
     pause = (epoch_micros(moment) - epoch_micros(F.col("previous.fetched_at"))) / 1e6
     return timeline.groupBy("origin", "crawl_delay").agg(
         F.count("*").alias("n_fetches"),
@@ -43,9 +38,8 @@ def crawl_pace(pages: DataFrame, policies: DataFrame) -> DataFrame:
 def tier_changes(priced: DataFrame) -> DataFrame:
     """The fetches whose tier, 0 for no price, differs from that of the address's fetch before."""
     fetches = priced.select("page_id", "url", "fetched_at", F.zeroifnull("tier").alias("tier"))
-    hour = start_of_hour(F.col("fetched_at"))
     return (
-        with_previous(fetches, ["url"], ["fetched_at", "page_id"], hour, ["page_id", "tier"])
+        with_previous(fetches, ["url"], "fetched_at", "page_id", carry=["page_id", "tier"])
         .where(F.col("tier") != F.col("previous.tier"))
         .select(
             *fetches.columns,

@@ -14,7 +14,7 @@ from tallyhouse.sources.scratch import checkpoint
 
 
 def clean_texts(quotes: DataFrame) -> DataFrame:
-    """Per quote: its price and label or an `error`, and whether its text is a plain dollar amount."""
+    """Per quote: its price and label or an `error`, and whether it is a plain dollar amount."""
     text, price = F.col("price_text"), F.col("price")
     error = F.when(empty_as_null(text).isNull(), "empty").when(price.isNull(), "not_a_number")
     is_literal = F.coalesce(is_dollar_amount(strip(text)), F.lit(False))

@@ -24,8 +24,8 @@ _END_OF_GROUP = ":"
 def rule_groups(robots: DataFrame) -> DataFrame:
     """`(origin, group_no, agents, rules, crawl_delay)` per group with a directive in a served file.
 
-    A group is a run of user-agent lines and the directives after it, up to an empty line or the next
-    group. All steps share one shuffle by origin, and an origin has only its one file.
+    A group is a run of user-agent lines and the directives after it, up to an empty line or the
+    next group. All steps share one shuffle by origin, and an origin has only its one file.
     """
     name, value = F.col("name"), F.col("value")
     in_file = Window.partitionBy("origin").orderBy("line_no")
@@ -101,7 +101,8 @@ def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
         .when(F.col("ruling").isNotNull(), "rule")
         .otherwise("no_match")
     )
-    return judged.select(*addresses.columns, "origin", allowed.alias("allowed"), reason.alias("reason"))
+    verdict = allowed.alias("allowed"), reason.alias("reason")
+    return judged.select(*addresses.columns, "origin", *verdict)
 
 
 def _was_served(status: Column) -> Column:

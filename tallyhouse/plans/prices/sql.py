@@ -1,4 +1,4 @@
-"""The price results in DuckDB SQL, written for clarity. The tests compare the queries with them.
+"""The price results in plain DuckDB SQL. The tests compare the queries with them.
 
 Results that need HTML or robots files parsed are compared with Python's own parsers instead.
 """
@@ -39,7 +39,8 @@ qualify count(*) over asset_day >= 3 and (price > 2 * day_median or price < day_
 
 ASSET_PRICE_TREND = f"""
 with days as (
-    select asset, quote_date, median(price) as price from ({PRICED_QUOTES}) group by asset, quote_date
+    select asset, quote_date, median(price) as price from ({PRICED_QUOTES})
+    group by asset, quote_date
     qualify row_number() over (partition by asset order by quote_date desc) <= 10
 )
 select asset, min(quote_date) as date_start, max(quote_date) as date_end, count(*)::int as n_days,

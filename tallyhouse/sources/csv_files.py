@@ -3,19 +3,21 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, text_columns: Collection[str] = (), multiline: bool = True
+    spark: SparkSession, path: str, text_columns: Collection[str] = ()
 ) -> DataFrame:
     """Read CSV files, taking names from their headers and inferring types from all their values.
 
     Integers are always 64-bit, so that a column's type does not change as its values grow.
-    `text_columns` stay text even if all their values look like numbers or dates. With `multiline`,
-    quoted fields may hold line breaks and each file is one task; without it large files are split.
+    `text_columns` stay text even if all their values look like numbers or dates. Large files are
+    read in parallel splits, unless some quoted field holds a line break: Spark cannot split those.
     """
-    options = {"header": True, "escape": '"', "multiLine": multiline}
+    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    options = {"header": True, "escape": '"', "multiLine": not unclosed.isEmpty()}
 
     def settled_type(field: StructField) -> DataType:
         if field.name in text_columns:

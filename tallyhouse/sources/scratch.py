@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's place in `spark.checkpoint.dir`, which only a local session may leave unset."""
+    """This application's place in `spark.checkpoint.dir`. Only local sessions may omit that."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:

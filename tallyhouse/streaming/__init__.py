@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current. They share their rules with `plans`."""
+"""Structured Streaming jobs that keep stored tables current, by the same rules as `plans`."""

@@ -3,60 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.evaluation import cached
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.numbers import finite
 from tallyhouse.plans.films import reviews
-from tallyhouse.sources.stored import MergeTable
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import UpsertJob
+from tallyhouse.streaming.state import running_max
 
-_KEPT = "pelicula_id bigint, critico string, fecha string, puntuacion double"
-_TOTALS = (
-    "pelicula_id bigint, exact_sum decimal(38,15), oversized_sum double, n_resenas bigint, "
-    "ultima_fecha_resena string"
-)
 
-
-class FilmSummaries(StreamJob):
+class FilmSummaries(UpsertJob):
     """From a stream of reviews to the current summary of each catalog film.
 
-    Two tables are kept: the score that was counted for each review, and the totals per film. A
-    higher score takes the counted one back out of the totals. So a batch adds up only its own
-    reviews, never a popular film's whole history.
+    Spark's state knows the score that was counted for each review, without a watermark since no
+    review is too late. A higher score takes the counted one back out of its film's totals. So a
+    batch adds up only its own reviews, never a popular film's whole history.
     """
 
+    output_mode = "update"
+    schema = (
+        "pelicula_id bigint, exact_sum decimal(38,15), oversized_sum double, n_resenas bigint, "
+        "ultima_fecha_resena string"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, films: DataFrame):
         super().__init__(spark, folder)
-        self._catalog_ids = films.select("pelicula_id").dropna().distinct()
-        self._kept = MergeTable(spark, f"{folder}/kept_reviews", _KEPT, _best)
-        self._totals = MergeTable(spark, f"{folder}/film_totals", _TOTALS, reviews.add_up_totals)
+        self._catalog_ids = films.select("pelicula_id").distinct()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return reviews.recent(stream)
+        return running_max(reviews.recent(stream), reviews.KEY, finite(F.col("puntuacion")))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # The kept reviews are merged last. Until then, a batch that is run again finds the same
-        # changes as before.
-        if self._kept.has_merged(number):
-            return
-        with cached(self._changes(batch)) as changes:
-            entries = F.stack(F.lit(2), F.lit(1), "puntuacion", F.lit(-1), "counted")
-            signed = changes.select(*reviews.KEY, entries.alias("sign", "puntuacion"))
-            self._totals.merge(number, reviews.film_totals(signed, F.col("sign")))
-            self._kept.merge(number, changes)
+        entries = F.stack(F.lit(2), F.lit(1), "after", F.lit(-1), "before")
+        signed = batch.select(*reviews.KEY, entries.alias("sign", "puntuacion"))
+        changes = reviews.film_totals(signed, F.col("sign"))
+        super().store(changes.join(self._catalog_ids, "pelicula_id"), number)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return reviews.add_up_totals(rows)
 
     def read(self) -> DataFrame:
         """Mean score, number of scores and latest review date per film."""
-        return reviews.summary_of_totals(self._totals.read())
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The batch's new and improved reviews, each with the score `counted` for it so far."""
-        arrived = lookup(_best(batch), self._catalog_ids, ["pelicula_id"], "semi")
-        stored = self._kept.read(matching=arrived.select(*reviews.KEY))
-        counted = stored.withColumnRenamed("puntuacion", "counted")
-        return lookup(arrived, counted, reviews.KEY, "left").where(
-            F.col("counted").isNull() | (F.col("puntuacion") > F.col("counted"))
-        )
-
-
-def _best(rows: DataFrame) -> DataFrame:
-    return reviews.best_scores(rows).drop("n_versions")
+        return reviews.summary_of_totals(self.table.read())

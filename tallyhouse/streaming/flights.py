@@ -56,7 +56,7 @@ class FlightIngest(StreamJob):
 class RouteBoard(UpsertJob):
     """From a stream of flights to the three busiest routes of each calendar month.
 
-    Spark's state holds a tally per month and route, without a watermark since no flight is too late.
+    Spark's state holds a tally per month and route, with no watermark as no flight is too late.
     Counts only grow, so the new leaders are always among the old ones and the routes that changed.
     """
 

@@ -9,18 +9,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import epoch_micros, start_of_hour
+from tallyhouse.functions.dates import start_of_hour
 from tallyhouse.operators.sequences import keep_greatest, with_previous
 from tallyhouse.plans.prices.quotes import priced_quotes
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.stored import AppendTable, MergeTable
 from tallyhouse.streaming.job import StreamJob, UpsertJob
+from tallyhouse.streaming.state import without_repeats
 
 MAX_DELAY = timedelta(hours=24)
 
 _PAIR = ("asset", "origin")
 _ORDER = ("seen_at", "quote_id")
 _QUOTE = "quote_id bigint, asset string, origin string, seen_at timestamp_ntz, price double"
+_RECEIVED_QUOTE = f"{_QUOTE}, received_at timestamp_ntz"
 _TICK = "struct<seen_at: timestamp_ntz, quote_id: bigint, price: double>"
 
 
@@ -32,6 +34,7 @@ def timely_quotes(quotes: DataFrame) -> DataFrame:
 class PriceBars(UpsertJob):
     """Hourly open, high, low and close per asset. A bar is there from its first quote on."""
 
+    output_mode = "update"
     schema = (
         f"asset string, hour_start timestamp_ntz, first {_TICK}, last {_TICK}, "
         "high_price double, low_price double, n_quotes bigint"
@@ -39,12 +42,7 @@ class PriceBars(UpsertJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Repeats of a quote share its arrival time, so ids can be forgotten as that time passes.
-        unique = (
-            timely_quotes(stream)
-            .withColumn("arrival", F.timestamp_micros(epoch_micros(F.col("received_at"))))
-            .withWatermark("arrival", f"{MAX_DELAY.total_seconds():.0f} seconds")
-            .dropDuplicates(["quote_id", "arrival"])
-        )
+        unique = without_repeats(timely_quotes(stream), "received_at", MAX_DELAY)
         tick, price = F.struct(*_ORDER, "price"), F.col("price")
         return unique.withColumns(
             {
@@ -94,7 +92,7 @@ class PriceAlerts(StreamJob):
         alert = f"{_QUOTE}, previous_price double, change double"
         self._alerts = AppendTable(spark, f"{folder}/alerts", alert)
         self._closing_alerts = AppendTable(spark, f"{folder}/closing_alerts", alert)
-        self._waiting = AppendTable(spark, f"{folder}/waiting", f"{_QUOTE}, received_at timestamp_ntz")
+        self._waiting = AppendTable(spark, f"{folder}/waiting", _RECEIVED_QUOTE)
         self._last_settled = MergeTable(
             spark, f"{folder}/last_settled", _QUOTE, lambda rows: keep_greatest(rows, _PAIR, _ORDER)
         )
@@ -103,7 +101,7 @@ class PriceAlerts(StreamJob):
         return timely_quotes(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # The settled quotes are merged last. Until then, running a batch again writes the same rows.
+        # The settled quotes are merged last. Until then, a rerun writes the same rows again.
         if self._last_settled.has_merged(number):
             return
         # A repeat arrives at the same time as its original, which is therefore still waiting.
@@ -138,7 +136,7 @@ class PriceAlerts(StreamJob):
         previous = F.col("previous.price")
         change = (F.col("price") - previous) / previous
         return (
-            with_previous(timeline, _PAIR, _ORDER, start_of_hour(F.col("seen_at")), ["price"])
+            with_previous(timeline, _PAIR, *_ORDER, carry=["price"])
             .withColumns({"previous_price": previous, "change": change})
             .where(F.abs("change") >= self.threshold)
         )

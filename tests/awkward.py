@@ -168,7 +168,7 @@ INDICATOR_LINES = [
         "API_SH.XPD.CHEX.A_rel2.csv",
         *sheet(
             "pending",
-            "2022,COUNTRY/CODE, Country-Name ,indicator-code,2009,2022,Foot Note,foot-note,2025 est",
+            "2022,COUNTRY/CODE, Country-Name ,indicator-code,2009,2022,A Note,a-note,2025 est",
             "9,GTM,GUATEMALA,I,1,8,x,y,3",
             "7,GTM,Guatemala,I,5,8,x,y,3",
         ),
@@ -200,7 +200,8 @@ PANEL = [
 ]
 
 HTML_PAGES = [
-    '<meta property="og:price:amount" content="2"><div class="priceValue"> <span>$1,001.5</span></div>',
+    '<meta property="og:price:amount" content="2">'
+    '<div class="priceValue"> <span>$1,001.5</span></div>',
     '<span class="sc-a/sc-b.sc-c-0">n/a</span><div class="priceValue">7</div><p>$9</p>',
     '<meta property="og:price:amount" content=""><meta name="twitter:data1" content="8">',
     "<META NAME=twitter:data1 CONTENT='&#36;8.005'/><div><span>$1</span> <span>2</span></div>",
@@ -259,7 +260,7 @@ ROBOTS = [
         "User-agent: mozilla\n\nUser-agent: *\nUser-agent: moz\nDisallow:\n"
         "User-agent: ZILLA\nuser-agent: zilla\nSitemap: x\nDisallow: /*\nDisallow: /%78",
     ),
-    ("https://c.example", 200, "User-agent: Moz\nCrawl-delay: 5\nUser-agent: *\nDisallow: /\nAllow"),
+    ("https://c.example", 200, "User-agent:Moz\nCrawl-delay:5\nUser-agent:*\nDisallow:/\nAllow"),
     ("https://d.example", 403, None),
     ("https://e.example", 404, "User-agent: *\nDisallow: /"),
     ("https://f.example", 302, ""),

@@ -20,7 +20,8 @@ class _ElementLister(HTMLParser):
         self.elements, self.open = [], []
 
     def handle_startendtag(self, tag, attrs):
-        self.elements.append({name: value or "" for name, value in attrs} | {"tag": tag, "text": ""})
+        attributes = {name: value or "" for name, value in attrs}
+        self.elements.append(attributes | {"tag": tag, "text": ""})
 
     def handle_starttag(self, tag, attrs):
         self.handle_startendtag(tag, attrs)
@@ -56,7 +57,8 @@ def tier_prices(html: str | None) -> list[float | None]:
 
     def found(tag: str, attribute: str, pattern: str, field: str) -> list[str]:
         tagged = [each for each in elements if each["tag"] == tag]
-        return [each.get(field, "") for each in tagged if re.search(pattern, each.get(attribute, ""))]
+        matches = [each for each in tagged if re.search(pattern, each.get(attribute, ""))]
+        return [each.get(field, "") for each in matches]
 
     by_class = found("span", "class", r"sc-.*/sc-.*\.sc-.*-0", "text")
     by_class += found("div", "class", "priceValue", "text")

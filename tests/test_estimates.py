@@ -24,13 +24,14 @@ def rated_reviews(data_dir):
 
 def test_delay_quantiles_are_close_in_rank(spark, data_dir):
     sql = "select dest, year, list(arr_delay) from flights where arr_delay is not null group by all"
-    groups = {(dest, year): np.array(delays) for dest, year, delays in rows_of(run_sql(sql, data_dir))}
+    groups = {row[:2]: np.array(row[2]) for row in rows_of(run_sql(sql, data_dir))}
     for dest, year, n_delays, *quantiles in rows_of(flights.dest_delay_quantiles(spark, data_dir)):
         delays = groups.pop((dest, year))
         assert n_delays == len(delays)
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles):
             assert quantile in delays
-            assert (delays < quantile).mean() - 0.002 <= share <= (delays <= quantile).mean() + 0.002
+            assert (delays < quantile).mean() <= share + 0.002
+            assert (delays <= quantile).mean() >= share - 0.002
     assert not groups
 
 

@@ -68,7 +68,8 @@ CASES = [
     (
         dates.iso_date,
         ["string"],
-        {"2020-02-29": date(2020, 2, 29)} | dict.fromkeys(["2021-02-29", "2020-2-3", "2020-02-03 1"]),
+        {"2020-02-29": date(2020, 2, 29)}
+        | dict.fromkeys(["2021-02-29", "2020-2-3", "2020-02-03 1"]),
     ),
     (dates.epoch_micros, ["timestamp_ntz"], {datetime(2026, 3, 8, 2, 0, 0, 1): 1772935200000001}),
     (
@@ -106,7 +107,7 @@ def any_ansi_mode(spark, request):
 
 
 @pytest.mark.usefixtures("any_ansi_mode")
-@pytest.mark.parametrize(("function", "types", "results"), CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("function, types, results", CASES, ids=[c[0].__name__ for c in CASES])
 def test_known_values(frame, function, types, results):
     rows = [arguments if len(types) > 1 else (arguments,) for arguments in results]
     table = frame(rows, ", ".join(f"c{index} {kind}" for index, kind in enumerate(types)))

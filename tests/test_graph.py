@@ -41,7 +41,8 @@ def long_chains_and_rings():
 
 @pytest.fixture(params=[tangle, long_chains_and_rings])
 def links(request):
-    return [(src, dst, 1 + len(src) * index % 7) for index, (src, dst) in enumerate(sorted(request.param()))]
+    pairs = sorted(request.param())
+    return [(src, dst, 1 + len(src) * index % 7) for index, (src, dst) in enumerate(pairs)]
 
 
 def distances(links):

@@ -32,6 +32,8 @@ JANUARY = [
 ]
 FEBRUARY = [FLIGHT_HEADER, "cut off,1", "2026,2,1,BOS,LAX,30,21,0", "2026,2,2,ATL,DEN,10,,1"]
 
+CATALOG = ["pelicula_id,titulo,anio,genero", '1,"One, Two",2010,Drama', "2,0300,,", "3,New,1999,"]
+
 SHEET = sheet(
     "2000-01-01",
     '"Country Name","Country Code","2012","2017","2022",',
@@ -51,7 +53,8 @@ def subfolders(folder):
 def test_flight_report(spark, tmp_path):
     output = tmp_path / "out"
     earlier = write_files(tmp_path / "earlier", {"march.csv": ["", "2026,3,1,A,B,0,0,0"]})
-    assert "dest_delay" not in [row.report for row in run_flight_report(spark, earlier, str(output)).collect()]
+    without_hub = run_flight_report(spark, earlier, str(output))
+    assert "dest_delay" not in [row.report for row in without_hub.collect()]
 
     folder = write_files(tmp_path / "in", {"jan.csv": JANUARY, "feb.csv": FEBRUARY})
     assert_rows(
@@ -87,7 +90,8 @@ def test_month_export_totals(spark, data_dir):
            sum(arr_delay)::bigint, 1
     from flights group by month
     """
-    assert_rows(flight_queries.flight_month_export(spark, data_dir), rows_of(run_sql(sql, data_dir)))
+    totals = flight_queries.flight_month_export(spark, data_dir)
+    assert_rows(totals, rows_of(run_sql(sql, data_dir)))
 
 
 @pytest.mark.parametrize(("write", "finished"), [(1, False), (2, True), (3, False), (3, True)])
@@ -114,7 +118,6 @@ def test_history_takes_each_file_once(spark, frame, tmp_path, stop_at_write, wri
 
 
 def test_film_report(frame, tmp_path):
-    catalog = ["pelicula_id,titulo,anio,genero", '1,"One, Two",2010,Drama', "2,0300,,", "3,Unseen,1999,Drama"]
     reviews = [
         (1, "a", 4.5, "2020-05-12"),
         (1, "a", 5.0, "2020-05-12"),
@@ -125,12 +128,15 @@ def test_film_report(frame, tmp_path):
     ]
     report = run_film_report(
         frame([(*review, at(0)) for review in reviews], SCHEMAS["film_reviews"]),
-        write_files(tmp_path / "in", {"films.csv": catalog}) + "/films.csv",
+        write_files(tmp_path / "in", {"films.csv": CATALOG}) + "/films.csv",
         str(tmp_path / "out"),
     )
     assert_rows(
         report,
-        [("One, Two", 2010, "Drama", 5.0, 1, "2020-05-12"), ("0300", None, None, 4.15, 2, "2022-01-20")],
+        [
+            ("One, Two", 2010, "Drama", 5.0, 1, "2020-05-12"),
+            ("0300", None, None, 4.15, 2, "2022-01-20"),
+        ],
     )
     assert subfolders(tmp_path / "out") == ["anio=2010", "anio=__HIVE_DEFAULT_PARTITION__"]
 
@@ -175,24 +181,31 @@ def test_summary_labels(spark, awkward_dir):
     labels = indicator_queries.summary_labels(spark, awkward_dir)
     assert_rows(
         labels.where(F.col("country").isin("Single", "Two signs")),
-        [("J", "Single", "5.000%", "5.000%", None), ("J", "Two signs", "0.500%", "0.500%", "-150.000%")],
+        [
+            ("J", "Single", "5.000%", "5.000%", None),
+            ("J", "Two signs", "0.500%", "0.500%", "-150.000%"),
+        ],
     )
 
 
 def test_indicator_report(spark, tmp_path):
     folder = write_files(tmp_path, {"S.csv": SHEET, "Metadata_S.csv": ["other", "things"]})
     report = run_indicator_report(spark, folder, "S", ReportSettings(focus_country="ALPHA, rep."))
-    summary = {"year_start": 2012.0, "year_end": 2022.0, "mean_value": 7 / 3, "median_value": 2.0, "cagr": 1.0}
+    summary = dict(year_start=2012.0, year_end=2022.0, mean_value=7 / 3, median_value=2.0, cagr=1.0)
     tops = {
         "top_absolute": [("Alpha, Rep.", 1, 3.0), ("Beta", 1, 3.0), ("Gamma", 3, 2.0)],
         "top_relative": [("Gamma", 1, inf), ("Alpha, Rep.", 2, 3.0), ("Beta", 3, 1.0)],
     }
     lines = {("Alpha, Rep.", "focus"): (1.0, 2.0, 4.0), ("Region", "benchmark"): (2.0, None, 8.0)}
-    expected = [("summary", "Alpha, Rep.", name, None, None, value) for name, value in summary.items()]
+    expected = []
+    for measure, value in summary.items():
+        expected.append(("summary", "Alpha, Rep.", measure, None, None, value))
     for section, leaders in tops.items():
-        expected += [(section, country, "growth", None, rank, value) for country, rank, value in leaders]
+        for country, rank, value in leaders:
+            expected.append((section, country, "growth", None, rank, value))
     for line, values in lines.items():
-        expected += [("benchmark", *line, year, None, value) for year, value in zip((2012, 2017, 2022), values)]
+        for year, value in zip((2012, 2017, 2022), values):
+            expected.append(("benchmark", *line, year, None, value))
     assert_rows(report, [("S.csv", *row) for row in expected])
 
     with pytest.raises(FileNotFoundError, match="API_SH.XPD.CHEX"):
@@ -217,12 +230,14 @@ def test_indicator_store_keeps_the_newest_value(spark, frame, tmp_path, stop_at_
 def test_command_line(spark, awkward_dir, tmp_path, capsys):
     flights = write_files(tmp_path / "flights", {"jan.csv": JANUARY})
     sheets = write_files(tmp_path / "sheets", {"S.csv": SHEET})
-    catalog = write_files(tmp_path / "films", {"a.csv": ["pelicula_id,titulo,anio,genero", "1,Only,2001,X"]})
-    reviews, pages, robots = (f"{awkward_dir}/{name}.parquet" for name in ("film_reviews", "price_pages", "robots_files"))
+    catalog = write_files(tmp_path / "films", {"a.csv": CATALOG})
+    reviews, pages, robots = (
+        f"{awkward_dir}/{name}.parquet" for name in ("film_reviews", "price_pages", "robots_files")
+    )
     runs = [
         (["flight-report", flights], "dest_delay"),
         (["load-flights", flights], "Loaded 1 new"),
-        (["film-report", reviews, catalog], "Only"),
+        (["film-report", reviews, catalog], "One, Two"),
         (["merge-reviews", "all", reviews], ""),
         (["indicator-report", "--prefix", "S", "--country", "Beta", sheets], "Beta"),
         (["merge-sheets", "--prefix", "S", "all", sheets], ""),

@@ -28,6 +28,12 @@ def chance():
     return random.Random(7)
 
 
+@pytest.fixture(params=[0, 10**9], ids=["cut", "uncut"])
+def hot_or_not(request, monkeypatch):
+    """Runs a test with its larger groups cut into ranges, and again without."""
+    monkeypatch.setattr("tallyhouse.operators.hot_groups._SMALLEST_HOT_GROUP", request.param)
+
+
 def grouped(pairs):
     groups = defaultdict(list)
     for key, value in pairs:
@@ -40,13 +46,15 @@ def skewed_key(chance):
 
 
 def test_top_rows_with_and_without_ties(frame):
-    rows = frame([("a", 1, 5), ("a", 2, 4), ("a", 3, 4), ("a", 4, 3), (None, 5, 0)], "g string, id int, v int")
+    values = [("a", 1, 5), ("a", 2, 4), ("a", 3, 4), ("a", 4, 3), (None, 5, 0)]
+    rows = frame(values, "g string, id int, v int")
     first_two = top_n(rows, ["g"], [F.desc("v"), "id"], 2)
     assert_rows(first_two.select("id", "rank"), [(1, 1), (2, 2), (5, 1)])
     with_ties = top_with_ties(rows, ["g"], "v", 2)
     assert_rows(with_ties.select("id", "rank"), [(1, 1), (2, 2), (3, 2), (5, 1)])
 
 
+@pytest.mark.usefixtures("hot_or_not")
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_rank_counts_the_greater_rows(frame, chance, by):
     special = [1.0, 1.0, 1.0, 0.0, -0.0, inf, -inf]
@@ -58,7 +66,9 @@ def test_rank_counts_the_greater_rows(frame, chance, by):
         (*row, 1 + sum(other[2] > row[2] for other in rows if not by or other[1] == row[1]))
         for row in rows
     ]
-    assert_rows(with_rank(frame(rows, "id int, key string, v double"), "v", by=by), expected)
+    table = frame(rows, "id int, key string, v double").repartition(5)
+    assert_rows(with_rank(table, "v", by=by), expected)
+    assert_rows(top_with_ties(table, by, "v", 70), [row for row in expected if row[-1] <= 70])
 
 
 def test_rank_tells_apart_integers_that_doubles_cannot(frame):
@@ -69,7 +79,10 @@ def test_rank_tells_apart_integers_that_doubles_cannot(frame):
 
 @pytest.mark.parametrize("limits", [{}, {"large_group": 40, "accuracy": 20}])
 def test_medians_are_exact_with_and_without_brackets(frame, chance, limits):
-    rows = [(skewed_key(chance), chance.choice([None, 1.0, *[chance.random()] * 6])) for _ in range(6001)]
+    rows = [
+        (skewed_key(chance), chance.choice([None, 1.0, *[chance.random()] * 6]))
+        for _ in range(6001)
+    ]
     rows += [("unknown", None)] + [("two camps", float(number % 2)) for number in range(200)]
     expected = []
     for key, values in grouped(rows).items():
@@ -84,13 +97,14 @@ def test_keep_greatest_takes_a_whole_row_and_ranks_null_lowest(frame):
     assert_rows(keep_greatest(rows, ["key"], ["v"]), [(1, -5, "y"), (None, None, "z")])
 
 
-def test_previous_row_is_found_across_stretches(frame, chance):
-    rows = [(skewed_key(chance), chance.randrange(300), number) for number in range(1000)]
+@pytest.mark.usefixtures("hot_or_not")
+def test_previous_row_is_found_across_ranges(frame, chance):
+    rows = [(skewed_key(chance), at(chance.randrange(9)), number) for number in range(1000)]
     expected = []
     for timeline in grouped((key, rest) for key, *rest in rows).values():
         expected += pairwise([None, *[number for _, number in sorted(timeline)]])
-    table = frame(rows, "key string, time int, id int")
-    result = with_previous(table, ["key"], ["time", "id"], F.floor(F.col("time") / 10), ["id"])
+    table = frame(rows, "key string, time timestamp_ntz, id int")
+    result = with_previous(table, ["key"], "time", "id", carry=["id"])
     assert_rows(result.select("previous.id", "id"), expected)
 
 
@@ -104,7 +118,9 @@ def test_spans_join_up_to_the_gap_and_inside_longer_spans(frame):
 
 @pytest.mark.parametrize("few_groups", [0, 2, 6])
 def test_group_mates_count_once(frame, chance, few_groups):
-    rows = [(chance.randrange(150), chance.choice([0, 1, chance.randrange(90)])) for _ in range(400)]
+    rows = [
+        (chance.randrange(150), chance.choice([0, 1, chance.randrange(90)])) for _ in range(400)
+    ]
     rows += [(999, group) for group in range(0, 90, 3)]
     mates = grouped((a, b) for a, one in rows for b, other in rows if one == other and a != b)
     expected = [(member, len(set(found)), min(found)) for member, found in mates.items()]
@@ -139,7 +155,8 @@ def test_effects_reach_the_penalised_optimum(frame, chance):
     design = np.zeros((len(rows), 27 + 33))
     for index, (item, rater, _) in enumerate(rows):
         design[index, [item, 27 + rater]] = 1
-    optimum = np.linalg.solve(design.T @ design + 5 * np.eye(60), design.T @ (scores - scores.mean()))
+    penalised = design.T @ design + 5 * np.eye(60)
+    optimum = np.linalg.solve(penalised, design.T @ (scores - scores.mean()))
 
     effects = fit_effects(frame(rows, "item int, rater int, score double"), tolerance=1e-3)
     assert effects.mean == pytest.approx(scores.mean())
@@ -148,10 +165,15 @@ def test_effects_reach_the_penalised_optimum(frame, chance):
 
 
 def test_factors_fit_although_hot_keys_are_split(frame):
-    rows = [(f"r{rater}", 2**40 + item, (-1.0) ** (rater + item)) for rater in range(60) for item in range(8)]
-    tastes, traits = factorize(frame(rows, "rater string, item bigint, score double"), 2, shard_size=20)
-    tastes, traits = dict(tastes.collect()), dict(traits.collect())
-    assert max(abs(np.dot(tastes[rater], traits[item]) - score) for rater, item, score in rows) < 0.2
+    rows = [
+        (f"r{rater}", 2**40 + item, (-1.0) ** (rater + item))
+        for rater in range(60)
+        for item in range(8)
+    ]
+    ratings = frame(rows, "rater string, item bigint, score double")
+    tastes, traits = (dict(side.collect()) for side in factorize(ratings, 2, shard_size=20))
+    for rater, item, score in rows:
+        assert np.dot(tastes[rater], traits[item]) == pytest.approx(score, abs=0.2)
 
 
 @pytest.mark.parametrize("block_size", [15, 1000])
@@ -161,12 +183,13 @@ def test_best_unseen_items_are_exact_for_any_block_size(frame, chance, block_siz
 
     raters = [(f"r{number}", vector(number % 3)) for number in range(30)]
     items = [(2**60 + number, chance.gauss(0, 1), vector(0.4)) for number in range(60)]
-    seen = [(rater, item[0]) for index, (rater, _) in enumerate(raters) for item in items[2 * index :]]
+    seen = [(f"r{number}", item[0]) for number in range(30) for item in items[2 * number :]]
     expected = []
     for rater, taste in raters:
         unseen = [item for item in items if (rater, item[0]) not in seen]
         scored = sorted(((bias + np.dot(taste, traits), item) for item, bias, traits in unseen))
-        expected += [(rater, rank, item, score) for rank, (score, item) in enumerate(scored[:-6:-1], 1)]
+        for rank, (score, item) in enumerate(scored[:-6:-1], 1):
+            expected.append((rater, rank, item, score))
     best = best_unseen(
         frame(raters, "rater string, taste array<double>"),
         frame(items, "item bigint, bias double, traits array<double>"),

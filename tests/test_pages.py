@@ -38,7 +38,8 @@ def test_elements_match_pythons_parser(spark, data_dir):
 
 def test_elements_match_pythons_parser_on_tag_soup(frame):
     parts = [
-        *"<div> </div> <p> </P> <span/> <SPAN> </span> <b> </b> <br> </br> <?xml?> <!DOCTYPE>".split(),
+        *"<div> </div> <p> </P> <span/> <SPAN> </span> <b> </b> <br> </br>".split(),
+        *["<?xml?>", "<!DOCTYPE>"],
         *["<p class = 'a>b'>", '<meta name=n content="&lt;1">', "<div\nclass>", "</div >", "<p />"],
         *["<script>a<p>b</script>", "<style a=b></div></style>", "<!-- <p> -->", "<script/>"],
         *["$1", " 2 ", "&nbsp;", "&#36;", "a < b", "\n", "é", "&amp;lt;", "1 > 0", "'", '"'],
@@ -139,7 +140,8 @@ def test_scrape_job_and_site_health(spark, data_dir):
     sites = defaultdict(Counter)
     for page in pages:
         verdict = "allowed" if page["allowed"] else "denied"
-        sites[brute_force.origin_of(page["url"])].update(["all", verdict, page["error"] or page["tier"]])
+        counts = sites[brute_force.origin_of(page["url"])]
+        counts.update(["all", verdict, page["error"] or page["tier"]])
     outcomes = ["all", "denied", "fetch_failed", "http_error", "no_price", 1, 2, 3]
     expected = [(origin, *[counts[each] for each in outcomes]) for origin, counts in sites.items()]
     assert_rows(queries.site_scrape_health(spark, data_dir), expected)
@@ -175,9 +177,15 @@ def test_locators_recover_a_redesigned_site_and_avoid_decoys(frame):
     bodies += ['<script>{"id": 7, "last": 13.5}</script>', promotion, None]
     pages = [(number, "https://a.example/x", html) for number, html in enumerate(bodies)]
     result = locators.recover_prices(frame(pages, "page_id bigint, url string, html string"))
+    prices = result.select("page_id", "selector_price", "learned_price", "recovered")
     assert_rows(
-        result.where("page_id >= 2").select("page_id", "selector_price", "learned_price", "recovered"),
-        [(2, 12.5, 12.5, False), (3, None, 13.5, True), (4, 25.0, None, False), (5, None, None, False)],
+        prices.where("page_id >= 2"),
+        [
+            (2, 12.5, 12.5, False),
+            (3, None, 13.5, True),
+            (4, 25.0, None, False),
+            (5, None, None, False),
+        ],
     )
 
 
@@ -190,7 +198,8 @@ def test_locators_read_held_out_pages_after_a_redesign(spark, sample_dir):
     later = locators.amounts_on_pages(pages.where(~is_earlier)).where("is_confirmed")
     truth = later.select("page_id", F.col("selector_price").alias("price")).distinct()
     without_meta = F.regexp_replace("html", "(?i)<meta[^>]*>", "")
-    redesigned = pages.withColumn("html", F.regexp_replace(without_meta, "priceValue|/sc-", "quote"))
+    other_classes = F.regexp_replace(without_meta, "priceValue|/sc-", "quote")
+    redesigned = pages.withColumn("html", other_classes)
     found = locators.locate_prices(locators.amounts_on_pages(redesigned), places)
 
     rows = found.join(truth, "page_id").collect()
@@ -203,5 +212,5 @@ def test_locators_read_held_out_pages_after_a_redesign(spark, sample_dir):
 
 def test_locator_learning_has_a_row_per_served_page(spark, data_dir):
     result = queries.price_locator_learning(spark, data_dir).select("page_id", "selector_price")
-    pages = served(data_dir)
-    assert_rows(result, [(each["page_id"], brute_force.tier_and_price(each["html"])[1]) for each in pages])
+    found = {page["page_id"]: brute_force.tier_and_price(page["html"]) for page in served(data_dir)}
+    assert_rows(result, [(page_id, price) for page_id, (_, price) in found.items()])

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import named_queries
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import with_rank
+from tallyhouse.operators.ranking import top_with_ties, with_rank
 from tallyhouse.operators.sequences import with_previous
 from tallyhouse.plans.films.reports import critics_vs_consensus
 from tallyhouse.plans.flights.jobs import read_flight_files
 from tallyhouse.plans.prices.extraction import extract_prices
+from tallyhouse.sources import scratch
 from tallyhouse.sources.tables import read_table
 from tests.awkward import write_files
 
@@ -23,10 +24,22 @@ def plan_of(rows):
 
 
 @pytest.fixture
-def plan(spark, sample_dir):
-    session = spark.newSession()
+def plan(spark, sample_dir, monkeypatch):
+    """Gives a query's plan, together with the plans of the checkpoints on its way."""
+    session, plans, checkpoint = spark.newSession(), [], scratch.checkpoint
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    return lambda name: plan_of(named_queries()[name](session, sample_dir))
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def whole_plan(name):
+        plans.clear()
+        plans.append(plan_of(named_queries()[name](session, sample_dir)))
+        return "".join(plans)
+
+    monkeypatch.setattr(scratch, "checkpoint", recording_checkpoint)
+    return whole_plan
 
 
 @pytest.fixture
@@ -78,7 +91,9 @@ def test_a_page_is_parsed_once_and_never_shuffled(spark, sample_dir, plan):
     assert "Exchange" not in plan_of(extract_prices(read_table(spark, sample_dir, "price_pages")))
 
 
-@pytest.mark.parametrize("name", ["airport_monthly_top_routes", "growth_leaders", "genre_top_films"])
+@pytest.mark.parametrize(
+    "name", ["airport_monthly_top_routes", "growth_leaders", "genre_top_films"]
+)
 def test_top_rows_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))
 
@@ -101,5 +116,10 @@ def test_ranking_spreads_hot_groups_and_hot_values(skewed, measure, by):
 
 
 def test_finding_previous_rows_spreads_a_hot_key(skewed):
-    period = F.floor(F.col("id") / 300)
-    assert largest_share(with_previous(skewed, ["key"], ["id"], period, ["id"])) < 0.1
+    all_at_once = skewed.withColumn("time", F.lit("2026-01-01").cast("timestamp_ntz"))
+    assert largest_share(with_previous(all_at_once, ["key"], "time", "id", carry=["id"])) < 0.2
+
+
+def test_a_huge_tie_at_the_top_is_spread(skewed):
+    leaders = top_with_ties(skewed.withColumn("key", -F.col("key")), [], "key", 10)
+    assert largest_share(leaders) < 0.1

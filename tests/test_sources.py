@@ -61,11 +61,19 @@ def test_files_are_chosen_by_literal_prefix_and_suffix(spark, tmp_path):
 
 def test_inferred_csv_widens_integers_and_keeps_named_text(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["id,code,share", "1,007,0.5", ",12,1"]})
-    table = read_inferred_csv(spark, folder, text_columns=["code"], multiline=False)
+    table = read_inferred_csv(spark, folder, text_columns=["code"])
     assert table.dtypes == [("id", "bigint"), ("code", "string"), ("share", "double")]
     assert_rows(table, [(1, "007", 0.5), (None, "12", 1.0)])
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_inferred_csv_is_split_unless_fields_hold_line_breaks(spark, tmp_path, note, is_split):
+    folder = write_files(tmp_path, {"a.csv": ["id,note", *[f'{n},"{note}"' for n in range(200)]]})
+    table = read_inferred_csv(session_with(spark, files_maxPartitionBytes=500), folder)
+    assert_rows(table, [(n, note) for n in range(200)])
+    assert (table.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_export_replaces_everything_even_where_overwrites_are_dynamic(spark, tmp_path):
     session = session_with(spark, sources_partitionOverwriteMode="dynamic")
     export(session.createDataFrame([("old", 1)], PAIR), str(tmp_path), ["key"])
@@ -74,7 +82,9 @@ def test_export_replaces_everything_even_where_overwrites_are_dynamic(spark, tmp
 
 
 def test_export_splits_a_hot_partition_and_compacts_the_others(spark, tmp_path):
-    session = session_with(spark, adaptive_advisoryPartitionSizeInBytes="200k", shuffle_partitions=64)
+    session = session_with(
+        spark, adaptive_advisoryPartitionSizeInBytes="200k", shuffle_partitions=64
+    )
     rows = session.range(0, 200_000, 1, 16).select(F.xxhash64("id"), F.expr("id % 100 > 0 as hot"))
     assert export(rows.toDF("id", "hot"), str(tmp_path), ["hot"]).count() == 200_000
     assert len(list(tmp_path.glob("hot=false/*.parquet"))) == 1

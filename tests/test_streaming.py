@@ -78,7 +78,7 @@ def test_route_board_lets_a_route_climb_back(run, stop):
     assert_rows(board, [(2025, None, *row) for row in expected])
 
 
-@stops(2)
+@stops(1)
 def test_film_summaries_replace_lower_scores(run, frame, stop):
     films = frame([(1, "A", 2000, "X")] * 2 + [(2, "B", 2000, "X")], SCHEMAS["films"])
 
