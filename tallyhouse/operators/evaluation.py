@@ -19,12 +19,13 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of a scan that would leave half of the cores idle.
 
-    Well-compressed pages can hold minutes of parsing in one split. A large scan is left alone.
+    One well-compressed split can hold minutes of per-row work. A large scan is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_splits = scan.select().rdd.getNumPartitions()
+    return scan.repartition(cores) if 2 * n_splits <= cores else scan
 
 
 @contextmanager

@@ -29,9 +29,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     moves = lookup(links, totals, ["src"]).select("src", "dst", chance.alias("chance"))
     moves = scratch_table(moves.unionByName(_stays(nodes, chance=F.lit(0.0))), "moves")
 
-    # What is lost in dead ends changes only the scale of the limit, which is set at the end. If a
-    # step changes no score by more than some share of the jump, none is further than that share
-    # from its limit.
+    # What is lost in dead ends changes only the scale of the limit, which is set at the end. The
+    # scores before a step would be exact if each node's jump were less by its change. So none is
+    # further off than the greatest of those jumps is from the least.
     jump = 1 - damping
     score = (jump + F.sum(F.col("chance") * F.col("score"))).alias("score")
     before = F.max(F.when(_is_stay(), F.col("score"))).alias("before")
@@ -62,9 +62,8 @@ def shortest_paths_to(links: DataFrame, target: str) -> DataFrame:
     reached = hops.where(F.col("label").isNotNull()).withColumnRenamed("node", "dst")
     nearest = F.min(F.struct("label", "dst"))["dst"].alias("next_node")
     onward = lookup(links, reached, ["dst"]).groupBy(F.col("src").alias("node")).agg(nearest)
-    return hops.join(onward.where(F.col("node") != target), "node", "left").withColumnRenamed(
-        "label", "hops"
-    )
+    paths = hops.join(onward.where(F.col("node") != target), "node", "left")
+    return paths.withColumnRenamed("label", "hops")
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -78,25 +77,8 @@ def strong_components(links: DataFrame) -> DataFrame:
     links = scratch_table(links.select("src", "dst"), "links")
     settled = _nodes(links).withColumn("root", F.lit(None))
     remaining = _with_shortcuts(links)
-    both_ways = F.explode(F.lit([True, False])).alias("forward")
-    forward = F.col("forward")
     for seed in count():
-        place = F.struct(F.xxhash64("node", F.lit(seed)).alias("lot"), "node")
-        labels = _spread_least(
-            _nodes(remaining).select(both_ways, "node", place.alias("label")),
-            remaining.select(both_ways, "*").select(
-                "forward",
-                F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("src"),
-                F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("dst"),
-                "length",
-            ),
-            F.col("label"),
-            layers=["forward"],
-        )
-        ends = labels.groupBy("node").agg(
-            F.max(F.when(forward, F.col("label.node"))).alias("ancestor"),
-            F.max(F.when(~forward, F.col("label.node"))).alias("descendant"),
-        )
+        ends = _first_relatives(remaining, seed)
         is_settled = F.col("ancestor") == F.col("descendant")
         settled = settled.union(ends.where(is_settled).select("node", "ancestor"))
         remaining = scratch_table(_links_within_pieces(remaining, ends.where(~is_settled)), "links")
@@ -185,6 +167,28 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
         found = found.union(walks.select("src", "dst", "length"))
 
 
+def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
+    """`(node, ancestor, descendant)`: the first of each in a random order, the node included."""
+    forward = F.col("forward")
+    both_ways = F.explode(F.lit([True, False])).alias("forward")
+    place = F.struct(F.xxhash64("node", F.lit(seed)).alias("lot"), "node")
+    labels = _nodes(links).select(both_ways, "node", place.alias("label"))
+    steps = links.select(both_ways, "*").select(
+        forward,
+        F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("src"),
+        F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("dst"),
+        "length",
+    )
+    return (
+        _spread_least(labels, steps, F.col("label"), layers=["forward"])
+        .groupBy("node")
+        .agg(
+            F.max(F.when(forward, F.col("label.node"))).alias("ancestor"),
+            F.max(F.when(~forward, F.col("label.node"))).alias("descendant"),
+        )
+    )
+
+
 def _links_within_pieces(links: DataFrame, ends: DataFrame) -> DataFrame:
     """The links that may still lie on a cycle: inside a piece, with a link before and after."""
     piece = ["ancestor", "descendant"]

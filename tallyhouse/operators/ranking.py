@@ -2,13 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.hot_groups import RANGE, cut_hot_groups
-from tallyhouse.operators.joins import lookup
-
-_MAX_BROADCAST_ROWS = 100_000
+from tallyhouse.operators.hot_groups import CONTEXT, RANGE, cut_hot_groups
 
 
 def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -46,16 +43,13 @@ def with_rank(
     ranked in parallel, and each is shifted by the number of rows above it. In the range of a single
     value all rows tie, so they can go to any task.
     """
-    placed, n_ranges = cut_hot_groups(rows, by, F.col(measure))
+
+    def rows_above(ranges: WindowSpec) -> Column:
+        from_the_top = ranges.orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum(F.count("*")).over(from_the_top)
+
+    placed = cut_hot_groups(rows, by, F.col(measure), rows_above)
     salt = F.when(F.col(RANGE) % 2 == 1, F.monotonically_increasing_id())
-    rank = F.rank().over(Window.partitionBy(*by, RANGE, "_salt").orderBy(F.desc(measure)))
-    if n_ranges:
-        sizes = placed.dropna(subset=RANGE).groupBy(*by, RANGE).count()
-        from_the_top = Window.partitionBy(*by).orderBy(F.desc(RANGE))
-        above = F.sum("count").over(from_the_top) - F.col("count")
-        shifts = sizes.select(*by, RANGE, above.alias("_above"))
-        if n_ranges <= _MAX_BROADCAST_ROWS:
-            shifts = F.broadcast(shifts)
-        placed = lookup(placed, shifts, [*by, RANGE], "left")
-        rank += F.zeroifnull("_above")
-    return placed.withColumn("_salt", salt).select(*rows.columns, rank.cast("bigint").alias(name))
+    in_range = Window.partitionBy(*by, RANGE, "_salt").orderBy(F.desc(measure))
+    rank = F.rank().over(in_range) + F.coalesce(CONTEXT, F.lit(0)).cast("bigint")
+    return placed.withColumn("_salt", salt).select(*rows.columns, rank.alias(name))

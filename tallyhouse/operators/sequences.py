@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_micros, periods_since_epoch
-from tallyhouse.operators.hot_groups import RANGE, cut_hot_groups
+from tallyhouse.operators.hot_groups import CONTEXT, RANGE, cut_hot_groups
 
 
 def keep_greatest(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -27,19 +27,17 @@ def with_previous(
 
     Rows are ordered by the `timestamp_ntz` `time`, then by a unique integer. This is `lag` without
     sorting a hot key in one task: rows find their predecessor within their range of the timeline,
-    and then only the first and last row of each range meet to close the seams.
+    and the first row of a range is told the last row of the range before.
     """
-    placed, n_ranges = cut_hot_groups(rows, by, F.array(epoch_micros(F.col(time)), tie_break))
     carried = F.struct(*carry)
+
+    def last_row_before(ranges: WindowSpec) -> Column:
+        return F.lag(F.max_by(carried, F.struct(time, tie_break))).over(ranges)
+
+    position = F.array(epoch_micros(F.col(time)), tie_break)
     in_range = Window.partitionBy(*by, RANGE).orderBy(time, tie_break)
-    linked = placed.withColumns(
-        {"previous": F.lag(carried).over(in_range), "_has_next": F.lead(F.lit(True)).over(in_range)}
-    )
-    if n_ranges:
-        is_inner = F.col("previous").isNotNull() & F.col("_has_next")
-        seams = Window.partitionBy(*by, F.when(is_inner, F.col(RANGE))).orderBy(time, tie_break)
-        linked = linked.withColumn("previous", F.coalesce("previous", F.lag(carried).over(seams)))
-    return linked.select(*rows.columns, "previous")
+    previous = F.coalesce(F.lag(carried).over(in_range), CONTEXT).alias("previous")
+    return cut_hot_groups(rows, by, position, last_row_before).select(*rows.columns, previous)
 
 
 def merge_spans(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame:

@@ -7,6 +7,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.flights.reports import LATE_MINUTES, ROUTE, flight_date
 from tallyhouse.sources.scratch import scratch_table
 
+_FACTORS = ("origin", "dest", "month", "weekday")
+
 
 def arrival_delay_lines(flights: DataFrame, min_flights: int = 10) -> DataFrame:
     """Per destination: the least-squares line from departure to arrival delay, and its error."""
@@ -34,30 +36,22 @@ def late_arrival_risk(flights: DataFrame, year: int = 2025, prior_flights: int =
     by one factor each for origin, destination, month and weekday. A factor is learned as if it had
     `prior_flights` more flights of average punctuality, so a rare or new airport changes little.
     """
-    n_late = F.count_if(F.col("arr_delay") >= LATE_MINUTES)
-    days = (
+    flown = (
         flights.where(F.col("cancelled") == 0)
-        .dropna(subset=[*ROUTE, "arr_delay"])
-        .groupBy(*ROUTE, "year", "month", "day")
-        .agg(F.count("*").alias("n_flights"), n_late.alias("n_late"))
         .withColumn("flight_date", flight_date())
-        .dropna(subset="flight_date")
+        .dropna(subset=[*ROUTE, "arr_delay", "flight_date"])
         .withColumn("weekday", F.weekday("flight_date"))
     )
-    factors = ["origin", "dest", "month", "weekday"]
-    counts = [F.sum("n_flights").alias("seen"), F.sum("n_late").alias("seen_late")]
-    earlier = days.where(F.col("year") < year)
-    history = scratch_table(
-        earlier.groupingSets([[factor] for factor in factors], *factors).agg(*counts), "lateness"
-    )
+    history = scratch_table(_lateness_per_factor(flown.where(F.col("year") < year)), "lateness")
     # Half a late and half a punctual flight keep the odds finite, even without any history.
     overall = (F.zeroifnull(F.sum("seen_late")) + 0.5) / (F.zeroifnull(F.sum("seen")) + 1)
     late_share = F.lit(history.dropna(subset="month").agg(overall).first()[0])
 
     smoothed = (F.col("seen_late") + prior_flights * late_share) / (F.col("seen") + prior_flights)
     shift = _log_odds(smoothed) - _log_odds(late_share)
-    predicted, log_odds = days.where(F.col("year") == year), _log_odds(late_share)
-    for factor in factors:
+    predicted = _count_late(flown.where(F.col("year") == year), *_FACTORS, "flight_date")
+    log_odds = _log_odds(late_share)
+    for factor in _FACTORS:
         shifts = history.dropna(subset=factor).select(factor, shift.alias(f"{factor}_shift"))
         predicted = lookup(predicted, shifts, [factor], "left")
         log_odds += F.zeroifnull(f"{factor}_shift")
@@ -65,5 +59,19 @@ def late_arrival_risk(flights: DataFrame, year: int = 2025, prior_flights: int =
     return predicted.select(*ROUTE, "flight_date", "n_flights", "n_late", p_late.alias("p_late"))
 
 
+def _count_late(flown: DataFrame, *by: str) -> DataFrame:
+    n_late = F.count_if(F.col("arr_delay") >= LATE_MINUTES)
+    return flown.groupBy(*by).agg(F.count("*").alias("n_flights"), n_late.alias("n_late"))
+
+
+def _lateness_per_factor(flown: DataFrame) -> DataFrame:
+    """`seen` and `seen_late` for every value of each factor, with the other factors null."""
+    return (
+        _count_late(flown, *_FACTORS)
+        .groupingSets([[factor] for factor in _FACTORS], *_FACTORS)
+        .agg(F.sum("n_flights").alias("seen"), F.sum("n_late").alias("seen_late"))
+    )
+
+
 def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))

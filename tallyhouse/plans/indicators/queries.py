@@ -188,7 +188,7 @@ def focus_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each indicator is in each year, and its median there."""
-    return comparisons.year_coverage(_panel(spark, data_dir))
+    return comparisons.year_coverage(spread(_panel(spark, data_dir)))
 
 
 def _sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:

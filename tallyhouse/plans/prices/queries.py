@@ -63,7 +63,7 @@ def price_locator_learning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's robots file as ordered rule rows."""
-    return robots.rule_rows(read_table(spark, data_dir, "robots_files"))
+    return robots.rule_rows(_robots(spark, data_dir))
 
 
 def robots_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def allowed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The robots verdict, and the price or error, of every fetch."""
-    robots_files = read_table(spark, data_dir, "robots_files")
-    return jobs.run_price_scrape(_pages(spark, data_dir), robots_files)
+    return jobs.run_price_scrape(_pages(spark, data_dir), _robots(spark, data_dir))
 
 
 def site_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +129,9 @@ def _served_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pages(spark, data_dir).where(F.col("status") == 200)
 
 
+def _robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "robots_files"))
+
+
 def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return robots.site_policies(read_table(spark, data_dir, "robots_files"))
+    return robots.site_policies(_robots(spark, data_dir))

@@ -70,6 +70,9 @@ class RouteBoard(UpsertJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tally(stream, *_MONTH, *ROUTE)
 
+    def store(self, batch: DataFrame, number: int) -> None:
+        super().store(self._leaders(batch), number)
+
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._leaders(keep_greatest(rows, [*_MONTH, *ROUTE], ["total_vuelos"])).drop("rank")
 

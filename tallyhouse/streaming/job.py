@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.stored import MergeTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream that is written to tables in `folder`, where its checkpoint is too.
@@ -21,15 +23,29 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job, with a trigger such as `processingTime="5 minutes"`."""
+    def start(
+        self, stream: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start the job, with a trigger such as `processingTime="5 minutes"`.
+
+        Every batch saves each partition of the state, and the first run fixes their number for
+        good. `partitions` chooses it apart from the session's `spark.sql.shuffle.partitions`.
+        """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.foreachBatch(self.store).start(checkpointLocation=f"{self.folder}/checkpoint")
-
-    def catch_up(self, stream: DataFrame) -> None:
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        # A stream takes its own copy of the settings when it starts.
+        settings.set(_PARTITIONS, partitions or usual)
+        try:
+            checkpoint = f"{self.folder}/checkpoint"
+            return writer.foreachBatch(self.store).start(checkpointLocation=checkpoint)
+        finally:
+            settings.set(_PARTITIONS, usual)
+
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, which may keep state."""

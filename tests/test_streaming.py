@@ -78,6 +78,16 @@ def test_route_board_lets_a_route_climb_back(run, stop):
     assert_rows(board, [(2025, None, *row) for row in expected])
 
 
+def test_state_partitions_can_differ_from_the_sessions(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    flight = arrow_table([(2025, 1, 1, "A", "B", 0, 0, 0)], SCHEMAS["flights"])
+    pq.write_table(flight, tmp_path / "inbox" / "0.parquet")
+    stream = stream_table(spark, str(tmp_path / "inbox"), "flights")
+    RouteBoard(spark, str(tmp_path / "job")).catch_up(stream, partitions=3)
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @stops(1)
 def test_film_summaries_replace_lower_scores(run, frame, stop):
     films = frame([(1, "A", 2000, "X")] * 2 + [(2, "B", 2000, "X")], SCHEMAS["films"])
