@@ -96,6 +96,8 @@ def stream(spark: SparkSession, job: str, inbox: str, job_dir: str, table: str =
     film-summaries needs the Parquet catalog as --table, and latest-prices the robots files.
     """
     job_type, rows = STREAMS[job]
+    if bool(table) != (job_type in (FilmSummaries, LatestPrices)):
+        raise SystemExit(f"{job} {'takes no' if table else 'needs'} --table")
     arrivals = stream_table(spark, inbox, rows) if rows else stream_lines(spark, inbox)
     job_type(spark, job_dir, *([spark.read.parquet(table)] if table else [])).catch_up(arrivals)
 

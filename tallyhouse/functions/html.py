@@ -42,6 +42,7 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -52,7 +53,7 @@ def html_outline(html: Column) -> Column:
     `elements` holds the span, div, p and meta elements in document order, numbered by `pos` from 1.
     `parent_pos` is the nearest such element around each, 0 if there is none.
     """
-    return F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(html)
+    return F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))(F.make_valid_utf8(html))
 
 
 def element_text(outline: Column, element: Column) -> Column:
@@ -89,7 +90,7 @@ def _outline(html: str, read_tag: Callable[[str], tuple]) -> tuple[list, list]:
 
     parts = _MARKUP.split(html)
     for text, tag in zip_longest(parts[::3], parts[2::3]):
-        if text and (piece := unescape(text).strip()):
+        if piece := (_decode(text) if "&" in text else text).strip():
             pieces.append(piece)
         if not tag:
             continue
@@ -116,7 +117,12 @@ def _read_tag(tag: str) -> tuple[str, tuple | None, bool, bool]:
     head = _TAG_NAME.match(tag)
     name, values, unquoted = head[2].lower(), {}, ""
     for key, double_quoted, single_quoted, unquoted in _ATTRIBUTE.findall(tag, head.end()):
-        values[key.lower()] = unescape(double_quoted or single_quoted or unquoted)
+        values[key.lower()] = _decode(double_quoted or single_quoted or unquoted)
     fields = (name, *map(values.get, ATTRIBUTES)) if name in LISTED_TAGS else None
     is_self_closed = tag.endswith("/") and not (unquoted and tag.endswith(unquoted))
     return name, fields, bool(head[1]), is_self_closed or name in VOID_TAGS
+
+
+def _decode(text: str) -> str:
+    """Resolve character references. `unescape` raises on one of thousands of digits."""
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

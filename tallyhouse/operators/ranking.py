@@ -48,8 +48,10 @@ def with_rank(
         from_the_top = ranges.orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
         return F.sum(F.count("*")).over(from_the_top)
 
-    placed = cut_hot_groups(rows, by, F.col(measure), rows_above)
-    salt = F.when(F.col(RANGE) % 2 == 1, F.monotonically_increasing_id())
-    in_range = Window.partitionBy(*by, RANGE, "_salt").orderBy(F.desc(measure))
+    # The ids go into the checkpoint, so a task that is run again sends each row the same way.
+    numbered = rows.withColumn("_id", F.monotonically_increasing_id())
+    placed = cut_hot_groups(numbered, by, F.col(measure), rows_above)
+    salt = F.when(F.col(RANGE) % 2 == 1, F.col("_id"))
+    in_range = Window.partitionBy(*by, RANGE, salt).orderBy(F.desc(measure))
     rank = F.rank().over(in_range) + F.coalesce(CONTEXT, F.lit(0)).cast("bigint")
-    return placed.withColumn("_salt", salt).select(*rows.columns, rank.alias(name))
+    return placed.select(*rows.columns, rank.alias(name))

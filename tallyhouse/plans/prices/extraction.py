@@ -58,6 +58,13 @@ def with_tier_prices(outlined: DataFrame, selectors: Selectors = Selectors()) ->
         matches = F.filter(outline["elements"], lambda each: (each["tag"] == tag) & is_match(each))
         return F.get(matches, 0)
 
+    def holds_dollar_amount(element: Column) -> Column:
+        may_be = first_piece(outline, element).startswith("$")
+        return F.when(may_be, is_dollar_amount(element_text(outline, element)))
+
+    def price_in(element: Column) -> Column:
+        return clean_price(element_text(outline, element))
+
     chosen = evaluate_once(
         outlined,
         classed=F.coalesce(
@@ -69,12 +76,10 @@ def with_tier_prices(outlined: DataFrame, selectors: Selectors = Selectors()) ->
             first("meta", lambda meta: meta["name"] == selectors.meta_name),
         ),
     )
-    dollars = F.filter(outline["elements"], lambda each: first_piece(outline, each).startswith("$"))
-    texts = F.transform(dollars, lambda each: element_text(outline, each))
-    amounts = F.transform(F.filter(texts, is_dollar_amount), clean_price)
+    amounts = F.transform(F.filter(outline["elements"], holds_dollar_amount), price_in)
     return evaluate_once(
         chosen,
-        class_price=clean_price(element_text(outline, F.col("classed"))),
+        class_price=price_in(F.col("classed")),
         meta_price=clean_price(F.col("meta.content")),
         pattern_price=F.get(F.array_compact(amounts), 0),
     ).drop("classed", "meta")

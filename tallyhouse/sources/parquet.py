@@ -1,10 +1,14 @@
 """Parquet output."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
+_WRITTEN_BY_SPARK = re.compile(r"[._]|part-|\w+=")
+_ENTRIES_CHECKED = 100
 # Fixed for every write, since recovery depends on both whatever the cluster's defaults are.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -17,7 +21,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     Rows are rebalanced on those columns first. A small partition becomes one file rather than one
     per task, and a hot partition is split over several tasks, which `repartition` would not do.
+
+    Raises `FileExistsError` rather than replace a folder that holds anything but a data set.
     """
+    for entry in islice(_glob(rows.sparkSession, f"{path}/*"), _ENTRIES_CHECKED):
+        if not _WRITTEN_BY_SPARK.match(entry.getName()):
+            raise FileExistsError(f"Not replacing {path}, which also holds {entry.getName()}")
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path, mode="overwrite")
@@ -31,6 +40,12 @@ def export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
 
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders of `folder` that `write_parquet` has written to the end."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{_SUCCESS_MARKER}")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(marker.getPath().getParent().getName() for marker in found or [])
+    markers = _glob(spark, f"{folder}/*/{_SUCCESS_MARKER}")
+    return sorted(marker.getParent().getName() for marker in markers)
+
+
+def _glob(spark: SparkSession, pattern: str) -> Iterator:
+    """The matching Hadoop paths, on whichever file system the pattern names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return (status.getPath() for status in found or [])

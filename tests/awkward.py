@@ -174,6 +174,9 @@ INDICATOR_LINES = [
         ),
     ),
     *lines_of("API_SH.XPD.CHEX.A_rel0.csv", *sheet("2025-02-30", "Country,2012,2022", "X,1,2")),
+    *lines_of(
+        "API_SH.XPD.CHEX.old.csv", *sheet("0001-01-01", "Country Name,Indicator Code,1", "X,I,1")
+    ),
     *lines_of("API_SH.XPD.CHEX.cut.csv", *sheet("2025-01-01")),
     *lines_of("API_SH.XPD.CHEX.A_rel1.csv.bak", *sheet("2030-01-01", "Country Name,2012", "X,1")),
     *lines_of("api_sh.xpd.chex.a.csv", *sheet("2030-01-01", "Country Name,2012", "X,1")),

@@ -94,7 +94,8 @@ CASES = [
     (
         csv_fields,
         ["string"],
-        {"": [""], 'a"b,"c': ['a"b', '"c'], '"a"b,': ['"a"b', ""], ',""': ["", ""]},
+        {"": [""], 'a"b,"c': ['a"b', '"c'], '"a"b,': ['"a"b', ""], ',""': ["", ""]}
+        | {'"' + 'a""' * 100_000 + '"': ['a"' * 100_000]},
     ),
 ]
 

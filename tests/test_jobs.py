@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.plans.films.jobs import ReviewStore, run_film_report
+from tallyhouse.plans.films.reviews import film_summaries, kept_reviews
 from tallyhouse.plans.flights import ingest
 from tallyhouse.plans.flights import queries as flight_queries
 from tallyhouse.plans.flights.jobs import FlightHistory, read_flight_files, run_flight_report
@@ -141,6 +142,12 @@ def test_film_report(frame, tmp_path):
     assert subfolders(tmp_path / "out") == ["anio=2010", "anio=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_absurd_scores_count_like_any_other(frame):
+    reviews = [(1, critic, score, "2020", at(0)) for critic, score in (("a", 1e300), ("b", 4.0))]
+    summary = film_summaries(kept_reviews(frame(reviews, SCHEMAS["film_reviews"])))
+    assert_rows(summary, [(1, 5e299, 2, "2020")])
+
+
 def test_review_store_resumes_and_ignores_order(spark, frame, tmp_path, stop_at_write):
     scores = {2019: 3.0, 2020: 4.0, 2021: 4.0, 2022: inf}
     rows = [(1, None, score, "2019-06-01", datetime(year, 1, 1)) for year, score in scores.items()]
@@ -250,3 +257,5 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
         cli.main([*arguments, str(output)])
         assert shown in capsys.readouterr().out
         assert list(output.rglob("_SUCCESS"))
+    with pytest.raises(SystemExit, match="needs --table"):
+        cli.main(["stream", "film-summaries", flights, str(tmp_path / "unused")])

@@ -56,6 +56,14 @@ def test_each_tier_and_its_fallbacks(frame):
     assert_rows(prices, [(page_id, *found) for page_id, found in enumerate(expected)])
 
 
+def test_hostile_pages_do_not_stop_the_extraction(frame):
+    junk = [b"\xff\xfe", b"&#" + b"9" * 5000, b"&#xD800;\0"]
+    junk += [b"</x>" * 50_000, b"<b =" * 50_000 + b">"]
+    bodies = [(number, b"<p>" + text + b"</p><p>$5</p>") for number, text in enumerate(junk)]
+    pages = frame(bodies, "page_id bigint, html binary").selectExpr("page_id", "string(html) html")
+    assert_rows(extraction.extract_prices(pages), [(number, 3, 5.0) for number, _ in bodies])
+
+
 def test_selectors_can_be_replaced(frame):
     pages = frame([(1, '<div class="priceValue">1</div><div class="cost">2</div>')], PAGE)
     prices = extraction.extract_prices(pages, extraction.Selectors(div_class="^cost$"))

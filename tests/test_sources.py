@@ -81,6 +81,13 @@ def test_export_replaces_everything_even_where_overwrites_are_dynamic(spark, tmp
     assert_rows(export(session.createDataFrame(rows, PAIR), str(tmp_path), ["key"]), rows)
 
 
+def test_export_leaves_a_folder_of_other_files_alone(frame, tmp_path):
+    folder = write_files(tmp_path, {"notes.txt": ["keep me"]})
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export(frame([("a", 1)], PAIR), folder)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_export_splits_a_hot_partition_and_compacts_the_others(spark, tmp_path):
     session = session_with(
         spark, adaptive_advisoryPartitionSizeInBytes="200k", shuffle_partitions=64
