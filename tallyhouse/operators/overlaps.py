@@ -1,70 +1,74 @@
-"""Who shares a group with whom, without listing the pairs of a group."""
+"""Who shares a group with whom, without listing the pairs of a large group."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
 
 
-def group_mates(memberships: DataFrame, few_groups: int = 6) -> DataFrame:
+def group_mates(memberships: DataFrame, main_groups: int = 6) -> DataFrame:
     """`(member, n_mates, first_mate)` for each member that shares a group with another.
 
     `memberships` has rows `(member, group)`. A mate counts once, however many groups are shared.
-    Members of up to `few_groups` shared groups are counted by inclusion and exclusion, which takes
-    only group sizes. The rare members of more groups are joined to those groups instead.
+    The mates in each member's `main_groups` largest groups are counted by inclusion and exclusion,
+    which takes only sizes. Pairs are listed for the rest, the smaller groups of rare members.
     """
+    shared, size = checkpoint_and_measure(_shared_groups(memberships), n_rows=F.count("*"))
+    members, main = checkpoint_and_measure(
+        top_n(shared, ["member"], [F.desc("size"), "group"], main_groups)
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_list("group")).alias("main")),
+        n_rows=F.zeroifnull(F.sum(F.size("main"))),
+    )
+    counts = _mates_in_main_groups(members)
+    if main["n_rows"] < size["n_rows"]:
+        counts = counts.unionByName(_other_mates(shared, members))
+    return (
+        counts.unionByName(shared.select("member", "first_mate"), allowMissingColumns=True)
+        .groupBy("member")
+        .agg((F.sum("n_mates") - 1).alias("n_mates"), F.min("first_mate").alias("first_mate"))
+    )
+
+
+def _shared_groups(memberships: DataFrame) -> DataFrame:
+    """The memberships of groups of two or more, with the group's `size` and least other member."""
     memberships = memberships.select("member", "group").distinct()
-    least_two = (
-        top_n(memberships, ["group"], ["member"], 2)
+    member, least = F.col("member"), F.col("least")
+    groups = (
+        top_n(memberships, ["group"], [member], 2)
         .groupBy("group")
-        .agg(F.min("member").alias("least"), F.max("member").alias("second"))
-        .where(F.col("least") < F.col("second"))
+        .agg(F.min(member).alias("least"), F.max(member).alias("second"))
+        .join(memberships.groupBy("group").agg(F.count("*").alias("size")), "group")
+        .where(F.col("size") > 1)
     )
-    least = F.col("least")
-    mate = F.when(F.col("member") == least, F.col("second")).otherwise(least).alias("mate")
-    shared = lookup(memberships, least_two, ["group"]).select("member", "group", mate)
-    shared = scratch_table(shared, "memberships")
-    members = shared.groupBy("member").agg(
-        F.min("mate").alias("first_mate"), (F.count("*") > few_groups).alias("has_many")
-    )
-    marked = lookup(shared, members, ["member"]).select("member", "group", "has_many")
-    counts = _mates_with_few_groups(marked).unionByName(_mates_with_many_groups(marked))
-    totals = counts.groupBy("member").agg(F.sum("n_mates").alias("n_mates"))
-    return totals.join(members, "member").drop("has_many")
+    first_mate = F.when(member == least, F.col("second")).otherwise(least).alias("first_mate")
+    return lookup(memberships, groups, ["group"]).select(member, "group", "size", first_mate)
 
 
-def _mates_with_few_groups(marked: DataFrame) -> DataFrame:
-    """The size of a union of groups is the alternating sum of the sizes of their intersections."""
-    groups = F.col("groups")
+def _mates_in_main_groups(members: DataFrame) -> DataFrame:
+    """Terms that add up to the size of the union of each member's main groups, itself included."""
+    groups = F.col("main")
 
     def subset(mask: Column) -> Column:
         return F.filter(groups, lambda _, index: F.getbit(mask, index) == 1)
 
     masks = F.sequence(F.lit(1), F.pow(2, F.size(groups)).cast("int") - 1)
-    subsets = (
-        marked.where(~F.col("has_many"))
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list("group")).alias("groups"))
-        .select("member", F.explode(F.transform(masks, subset)).alias("subset"))
-    )
+    subsets = members.select("member", F.explode(F.transform(masks, subset)).alias("subset"))
     sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
-    return (
-        lookup(subsets, subsets.groupBy("subset").count(), ["subset"])
-        .groupBy("member")
-        .agg((F.sum(sign * F.col("count")) - 1).alias("n_mates"))
-    )
+    intersections = lookup(subsets, subsets.groupBy("subset").count(), ["subset"])
+    return intersections.select("member", (sign * F.col("count")).alias("n_mates"))
 
 
-def _mates_with_many_groups(marked: DataFrame) -> DataFrame:
-    """The pairs with a member of many groups on either side, counted for both sides."""
+def _other_mates(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """A 1 for both sides of each pair that shares a group, but no group that is main to both."""
+    placed = lookup(shared, members, ["member"]).select("group", "member", "main")
     pairs = (
-        marked.where("has_many")
-        .join(marked.select("group", F.col("member").alias("mate")), "group")
-        .where(F.col("member") != F.col("mate"))
+        placed.where(~F.array_contains("main", F.col("group")))
+        .join(placed.toDF("group", "mate", "mates_main"), "group")
+        .where(~F.arrays_overlap("main", "mates_main"))
         .select(F.sort_array(F.array("member", "mate")).alias("pair"))
         .distinct()
     )
-    sides = pairs.select(F.explode("pair").alias("member"))
-    return sides.groupBy("member").agg(F.count("*").alias("n_mates"))
+    return pairs.select(F.explode("pair").alias("member"), F.lit(1).alias("n_mates"))

@@ -1,20 +1,14 @@
-"""Raw flight CSV lines `(file_name, line_no, line)` to typed flights and rejected lines.
-
-Spark's permissive CSV mode checks only the columns that a query reads, so the same line can be
-valid in one report and corrupt in the next. Here every field of every line is always checked.
-"""
+"""Raw flight CSV lines `(file_name, line_no, line)` to typed flights and rejected lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv import csv_fields
-from tallyhouse.functions.numbers import parse_int
-from tallyhouse.functions.text import empty_as_null, is_blank
-from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.functions.text import is_blank
+from tallyhouse.sources.csv_files import parse_records
+from tallyhouse.sources.tables import SCHEMAS
 
-# The fields of a flight line, in order. All but the airport codes are 32-bit integers.
+# The fields of a flight line, in order.
 COLUMNS = ("year", "month", "day", "origin", "dest", "dep_delay", "arr_delay", "cancelled")
-TEXT_COLUMNS = ("origin", "dest")
 QUARANTINE_SCHEMA = "file_name string, corrupt_record string, reason string, bad_column string"
 
 
@@ -24,7 +18,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty fields are null and nothing is trimmed. A malformed line keeps its text in the rescue
     column `corrupt_record`, with a `reason` and, for a bad integer, the leftmost `bad_column`.
     """
-    return _parse(lines.where(~_is_header() & ~is_blank(F.col("line")))).select(
+    records = lines.where(~_is_header() & ~is_blank(F.col("line")))
+    return parse_records(records, SCHEMAS["flights"]).select(
         "file_name",
         *COLUMNS,
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("corrupt_record"),
@@ -52,7 +47,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     n_corrupt = F.count_if(is_record & F.col("reason").isNotNull())
     is_expected_header = _is_header() & line.rlike(rf"(?i)^{','.join(COLUMNS)}\z")
     return (
-        _parse(lines)
+        parse_records(lines, SCHEMAS["flights"])
         .groupBy("file_name")
         .agg(
             F.bool_or(is_expected_header).alias("header_ok"),
@@ -66,23 +61,3 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def _is_header() -> Column:
     return F.col("line_no") == 1
-
-
-def _parse(lines: DataFrame) -> DataFrame:
-    split = evaluate_once(lines, fields=csv_fields(F.col("line")))
-    texts = {name: F.get("fields", index) for index, name in enumerate(COLUMNS)}
-    typed = evaluate_once(
-        split,
-        **{
-            name: empty_as_null(text) if name in TEXT_COLUMNS else parse_int(text)
-            for name, text in texts.items()
-        },
-    )
-    surplus = F.size("fields") - len(COLUMNS)
-    unreadable = [F.when(F.col(name).isNull() & (text != ""), name) for name, text in texts.items()]
-    return typed.withColumn("bad_column", F.when(surplus == 0, F.coalesce(*unreadable))).withColumn(
-        "reason",
-        F.when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
-        .when(F.col("bad_column").isNotNull(), "bad_integer"),
-    )

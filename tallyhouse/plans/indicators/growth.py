@@ -1,23 +1,29 @@
 """Growth between two years, and rankings by it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import label, relative_growth
 from tallyhouse.operators.ranking import top_n, top_with_ties, with_rank
-from tallyhouse.plans.indicators.countries import is_country
+from tallyhouse.plans.indicators.countries import AGGREGATE_CODES, is_country
 from tallyhouse.plans.indicators.panel import SERIES_KEY, year_value
 
 START_YEAR, END_YEAR = 2012, 2022
 ABSOLUTE, RELATIVE = "crecimiento_absoluto", "crecimiento_relativo"
 
 
-def country_growth(rows: DataFrame, ids: Sequence[str], start: Column, end: Column) -> DataFrame:
+def country_growth(
+    rows: DataFrame,
+    ids: Sequence[str],
+    start: Column,
+    end: Column,
+    aggregate_codes: Collection[str] = AGGREGATE_CODES,
+) -> DataFrame:
     """Absolute and relative growth of each country that has both values, unless both are zero."""
     growth = [(end - start).alias(ABSOLUTE), relative_growth(start, end).alias(RELATIVE)]
-    return rows.where(is_country()).select(*ids, *growth).dropna(subset=RELATIVE)
+    return rows.where(is_country(aggregate_codes)).select(*ids, *growth).dropna(subset=RELATIVE)
 
 
 def panel_growth(panel: DataFrame, start: int = START_YEAR, end: int = END_YEAR) -> DataFrame:

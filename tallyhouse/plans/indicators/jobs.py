@@ -24,6 +24,7 @@ class ReportSettings:
 
     focus_country: str = countries.FOCUS_COUNTRY
     benchmark_code: str = countries.BENCHMARK_CODE
+    aggregate_codes: tuple[str, ...] = countries.AGGREGATE_CODES
     benchmark_since: int = BENCHMARK_SINCE
     start_year: int = growth.START_YEAR
     end_year: int = growth.END_YEAR
@@ -70,7 +71,7 @@ def run_indicator_report(
     summary = summarize(rows.where(is_focus)).unpivot(ids, _SUMMARY_MEASURES, "measure", "value")
     compared = stack("measure", focus=rows.where(is_focus), benchmark=rows.where(is_benchmark))
     benchmark = compared.select(*ids, "measure", F.inline(since(series, settings.benchmark_since)))
-    grown = growth.country_growth(rows, ids, F.col("start"), F.col("end"))
+    grown = growth.country_growth(rows, ids, F.col("start"), F.col("end"), settings.aggregate_codes)
     tops = growth.leaders(grown, within="file_name").withColumns(
         {
             "section": F.concat(F.lit("top_"), "measure"),

@@ -85,7 +85,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no").isin(RELEASE_LINE, HEADER_LINE))
         .groupBy("file_name")
         .agg(line_number(RELEASE_LINE).alias("release"), line_number(HEADER_LINE).alias("header"))
-        .dropna(subset="header")
+        .where(~is_blank(F.col("header")))
     )
     names = F.col("names")
 

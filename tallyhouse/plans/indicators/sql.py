@@ -33,22 +33,29 @@ select *, regexp_full_match(clean_name, '[0-9]+') as is_year,
 from ({RENAMED_HEADERS})
 """
 
-SHEET_CELLS = f"""
-with headers as (
-    select file_name, clean_name, min(position) as position from ({NORMALIZED_HEADERS}) group by all
-), ids as (
+_HEADERS = f"""
+select file_name, clean_name, min(position) as position from ({NORMALIZED_HEADERS}) group by all
+"""
+
+SHEET_ROWS = f"""
+with ids as (
     select file_name, min(position) filter (clean_name = 'indicator_code') as indicator_at,
            min(position) filter (clean_name = 'country_name') as name_at,
            min(position) filter (clean_name = 'country_code') as code_at
-    from headers group by file_name
+    from ({_HEADERS}) group by file_name
 )
 select file_name, line_no, nullif(fields[indicator_at], '') as indicator_code,
-       nullif(fields[name_at], '') as country, nullif(fields[code_at], '') as country_code,
+       nullif(fields[name_at], '') as country, nullif(fields[code_at], '') as country_code, fields
+from ({SHEET_LINES}) join ids using (file_name) where line_no > 5 and trim(line, ' ') <> ''
+"""
+
+SHEET_CELLS = f"""
+select file_name, line_no, indicator_code, country, country_code,
        try_cast(clean_name as int) as year,
        case when isfinite(try_cast(fields[position] as double))
             then try_cast(fields[position] as double) end as value
-from ({SHEET_LINES}) join ids using (file_name) join headers using (file_name)
-where line_no > 5 and trim(line, ' ') <> '' and regexp_full_match(clean_name, '[0-9]+')
+from ({SHEET_ROWS}) join ({_HEADERS}) using (file_name)
+where regexp_full_match(clean_name, '[0-9]+')
 """
 
 _PUBLISHED_VALUES = f"""

@@ -1,11 +1,51 @@
-"""CSV files that come without a declared schema."""
+"""CSV under a declared schema, and CSV without one."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
+from tallyhouse.functions.csv import csv_fields
+from tallyhouse.functions.dates import iso_date
+from tallyhouse.functions.numbers import parse_int, parse_number
+from tallyhouse.functions.text import empty_as_null
+from tallyhouse.operators.evaluation import evaluate_once
+
+_PARSERS: dict[str, Callable[[Column], Column]] = {
+    "string": empty_as_null,
+    "integer": parse_int,
+    "double": parse_number,
+    "date": iso_date,
+}
+
+
+def parse_records(lines: DataFrame, schema: str) -> DataFrame:
+    """Add the fields of each `line`, bound by position to a schema of string, int, double and date.
+
+    Empty and unreadable fields are null. A malformed line gets a `reason`: `too_few_fields`,
+    `too_many_fields`, or `bad_<type>` together with the leftmost `bad_column`.
+
+    Spark's permissive CSV mode checks only the columns that a query reads, so the same line can be
+    valid in one report and corrupt in the next. Here every field is always checked.
+    """
+    types = {field.name: field.dataType.typeName() for field in StructType.fromDDL(schema)}
+    texts = {name: F.get("_fields", index) for index, name in enumerate(types)}
+    split = evaluate_once(lines, _fields=csv_fields(F.col("line")))
+    typed = evaluate_once(split, **{name: _PARSERS[types[name]](texts[name]) for name in types})
+
+    surplus = F.size("_fields") - len(types)
+    unreadable = [F.when(F.col(name).isNull() & (text != ""), name) for name, text in texts.items()]
+    faults = [f"bad_{kind}" for kind in types.values()]
+    reasons = F.map_from_arrays(F.lit(list(types)), F.lit(faults))
+    reason = (
+        F.when(surplus < 0, "too_few_fields")
+        .when(surplus > 0, "too_many_fields")
+        .otherwise(reasons[F.col("bad_column")])
+    )
+    checked = typed.withColumn("bad_column", F.when(surplus == 0, F.coalesce(*unreadable)))
+    return checked.withColumn("reason", reason).drop("_fields")
+
 
 def read_inferred_csv(
     spark: SparkSession, path: str, text_columns: Collection[str] = ()

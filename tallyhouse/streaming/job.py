@@ -1,14 +1,14 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.stored import MergeTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class StreamJob(ABC):
     """A stream that is written to tables in `folder`, where its checkpoint is too.
@@ -33,15 +33,13 @@ class StreamJob(ABC):
         """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(**trigger) if trigger else writer
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        # A stream takes its own copy of the settings when it starts.
-        settings.set(_PARTITIONS, partitions or usual)
-        try:
+        # No job gives rows on a watermark alone, so a batch without data would only add a folder.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = partitions
+        with _while_starting(stream.sparkSession, settings):
             checkpoint = f"{self.folder}/checkpoint"
             return writer.foreachBatch(self.store).start(checkpointLocation=checkpoint)
-        finally:
-            settings.set(_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -75,3 +73,16 @@ class UpsertJob(StreamJob):
             batch.write.format("noop").mode("overwrite").save()
         else:
             self.table.merge(number, batch)
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: dict[str, bool | int]) -> Iterator[None]:
+    """Settings for one stream, which takes its own copy of the session's when it starts."""
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)

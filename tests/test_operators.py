@@ -116,15 +116,15 @@ def test_spans_join_up_to_the_gap_and_inside_longer_spans(frame):
     assert_rows(merged, [("a", at(0), at(5.5), 4), ("a", at(6.51), at(7), 2)])
 
 
-@pytest.mark.parametrize("few_groups", [0, 2, 6])
-def test_group_mates_count_once(frame, chance, few_groups):
+@pytest.mark.parametrize("main_groups", [1, 2, 6])
+def test_group_mates_count_once(frame, chance, main_groups):
     rows = [
         (chance.randrange(150), chance.choice([0, 1, chance.randrange(90)])) for _ in range(400)
     ]
     rows += [(999, group) for group in range(0, 90, 3)]
     mates = grouped((a, b) for a, one in rows for b, other in rows if one == other and a != b)
     expected = [(member, len(set(found)), min(found)) for member, found in mates.items()]
-    assert_rows(group_mates(frame(rows, "member int, group int"), few_groups), expected)
+    assert_rows(group_mates(frame(rows, "member int, group int"), main_groups), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])

@@ -1,12 +1,13 @@
 """Reading folders, exports and stored tables."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.csv_files import read_inferred_csv
+from tallyhouse.sources.csv_files import parse_records, read_inferred_csv
 from tallyhouse.sources.parquet import export
 from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.stored import AppendTable, MergeTable
@@ -59,6 +60,19 @@ def test_files_are_chosen_by_literal_prefix_and_suffix(spark, tmp_path):
         read_lines(spark, folder, "b", ".csv")
 
 
+def test_records_are_checked_against_any_declared_schema(frame):
+    expected = [
+        ('"a,b",1.5,2020-02-29', "a,b", 1.5, date(2020, 2, 29), None, None),
+        (",,", None, None, None, None, None),
+        ("a,x,never", "a", None, None, "size", "bad_double"),
+        ("a,,2021-02-29", "a", None, None, "day", "bad_date"),
+        ("a,x", "a", None, None, None, "too_few_fields"),
+        (",,,", None, None, None, None, "too_many_fields"),
+    ]
+    lines = frame([row[:1] for row in expected], "line string")
+    assert_rows(parse_records(lines, "name string, size double, day date"), expected)
+
+
 def test_inferred_csv_widens_integers_and_keeps_named_text(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["id,code,share", "1,007,0.5", ",12,1"]})
     table = read_inferred_csv(spark, folder, text_columns=["code"])
