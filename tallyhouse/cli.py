@@ -10,11 +10,17 @@ from tallyhouse.plans.films import queries as film_queries
 from tallyhouse.plans.films.jobs import ReviewStore, run_film_report
 from tallyhouse.plans.films.reviews import SINCE
 from tallyhouse.plans.flights import queries as flight_queries
-from tallyhouse.plans.flights.jobs import FlightHistory, run_flight_report
+from tallyhouse.plans.flights.jobs import FlightHistory, export_by_month, run_flight_report
+from tallyhouse.plans.flights.quality import export_totals
 from tallyhouse.plans.flights.reports import HUB
 from tallyhouse.plans.indicators import queries as indicator_queries
 from tallyhouse.plans.indicators.countries import BENCHMARK_CODE, FOCUS_COUNTRY
-from tallyhouse.plans.indicators.jobs import IndicatorStore, ReportSettings, run_indicator_report
+from tallyhouse.plans.indicators.jobs import (
+    IndicatorStore,
+    ReportSettings,
+    export_observations,
+    run_indicator_report,
+)
 from tallyhouse.plans.indicators.sheets import PREFIX, SUFFIX
 from tallyhouse.plans.prices import queries as price_queries
 from tallyhouse.plans.prices.jobs import run_price_scrape
@@ -50,6 +56,11 @@ def load_flights(spark: SparkSession, csv_dir: str, history_dir: str) -> None:
     print(f"Loaded {FlightHistory(spark, history_dir).load_new_files(csv_dir)} new files.")
 
 
+def export_flights(spark: SparkSession, flights: str, output_dir: str) -> None:
+    """Rewrite Parquet flights with one folder per month, and show the control totals."""
+    export_totals(export_by_month(spark.read.parquet(flights), output_dir)).orderBy("month").show()
+
+
 def film_report(
     spark: SparkSession, reviews: str, catalog_csv: str, output_dir: str, since: str = SINCE
 ) -> None:
@@ -82,6 +93,11 @@ def merge_sheets(
     IndicatorStore(spark, store_dir).merge(batch, read_lines(spark, sheet_dir, prefix, SUFFIX))
 
 
+def export_panel(spark: SparkSession, panel: str, output_dir: str) -> None:
+    """Rewrite a wide Parquet panel as a long table of observations, with one folder per year."""
+    export_observations(spark.read.parquet(panel), output_dir).show()
+
+
 def price_scrape(
     spark: SparkSession, pages: str, robots: str, output_dir: str, user_agent: str = USER_AGENT
 ) -> None:
@@ -111,10 +127,12 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str = "") -
 COMMANDS = (
     flight_report,
     load_flights,
+    export_flights,
     film_report,
     merge_reviews,
     indicator_report,
     merge_sheets,
+    export_panel,
     price_scrape,
     stream,
     query,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure, scratch_table
+from tallyhouse.scratch import checkpoint, checkpoint_and_measure, scratch_table
 
 # How many steps are run between two checkpoints.
 _RANK_STEPS, _SPREAD_STEPS = 8, 4

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.scratch import scratch_table
 
 
 def exact_medians(

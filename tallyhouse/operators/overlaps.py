@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
+from tallyhouse.scratch import checkpoint_and_measure
 
 
 def group_mates(memberships: DataFrame, main_groups: int = 6) -> DataFrame:

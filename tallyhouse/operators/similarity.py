@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import with_rank
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.scratch import scratch_table
 
 # Makes the filters err towards keeping a pair where a threshold is not exact in binary.
 _SLACK = 1e-9

@@ -9,6 +9,7 @@ from tallyhouse.plans.films.reviews import (
     SINCE,
     best_versions,
     film_summaries,
+    invalid_reviews,
     kept_reviews,
     recent,
 )
@@ -28,6 +29,11 @@ def run_film_report(
     return export(film_report(summaries, films), output_dir, ["anio"])
 
 
+def quarantine_reviews(reviews: DataFrame, films: DataFrame, output_dir: str) -> DataFrame:
+    """Replace a quarantine table with the reviews that fail a check, and read it back."""
+    return export(invalid_reviews(reviews, films), output_dir)
+
+
 class ReviewStore:
     """The stored best version of each review, updated as batches of reviews arrive.
 

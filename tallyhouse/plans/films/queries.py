@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.films import catalog, models, reports, reviews
-from tallyhouse.plans.films.jobs import ReviewStore
+from tallyhouse.plans.films.jobs import ReviewStore, quarantine_reviews
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.parquet import export
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 
 
@@ -36,8 +36,8 @@ def review_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored quarantine table of the reviews that fail a check, each with its reason."""
-    invalid = reviews.invalid_reviews(_reviews(spark, data_dir), _films(spark, data_dir))
-    return export(invalid, scratch_folder(spark, "review-quarantine"))
+    folder = scratch_folder(spark, "review-quarantine")
+    return quarantine_reviews(_reviews(spark, data_dir), _films(spark, data_dir), folder)
 
 
 def review_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

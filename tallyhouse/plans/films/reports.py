@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_with_ties, with_rank
 from tallyhouse.operators.similarity import similar_sets
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 
 def reviewed_catalog(summaries: DataFrame, films: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Flight jobs that read a folder of CSV files and write tables."""
+"""Flight jobs that read folders and write tables."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def run_flight_report(
     with cached(read_flight_files(spark, input_dir)) as parsed:
         write_parquet(ingest.rejected_lines(parsed), f"{output_dir}/quarantine")
         valid = ingest.valid_flights(parsed).drop("file_name")
-        flights = export(valid, f"{output_dir}/flights", ["month"])
+        flights = export_by_month(valid, f"{output_dir}/flights")
 
     with cached(reports.tally(flights, "month", *reports.ROUTE)) as monthly:
         report = stack(
@@ -41,6 +41,16 @@ def run_flight_report(
         return export(report, f"{output_dir}/reports")
 
 
+def quarantine_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Replace a quarantine table with the malformed ones among raw lines, and read it back."""
+    return export(ingest.rejected_lines(ingest.parse_lines(lines)), output_dir)
+
+
+def export_by_month(flights: DataFrame, output_dir: str) -> DataFrame:
+    """Replace an export with these flights, in few files per month, and read it back."""
+    return export(flights, output_dir, ["month"])
+
+
 class FlightHistory:
     """The stored flight history, to which each delivered file is added exactly once.
 

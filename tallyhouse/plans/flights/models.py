@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.flights.reports import LATE_MINUTES, ROUTE, flight_date
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.scratch import scratch_table
 
 _FACTORS = ("origin", "dest", "month", "weekday")
 

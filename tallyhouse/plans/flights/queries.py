@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.flights import ingest, models, network, quality, reports
+from tallyhouse.plans.flights import ingest, jobs, models, network, quality, reports
 from tallyhouse.plans.flights.reports import HUB, ROUTE, tally
-from tallyhouse.sources.parquet import export
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 
 
@@ -22,8 +21,8 @@ def delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored quarantine table: each malformed line with its file and what is wrong with it."""
-    rejected = ingest.rejected_lines(parsed_flight_lines(spark, data_dir))
-    return export(rejected, scratch_folder(spark, "flight-quarantine"))
+    lines = read_table(spark, data_dir, "flight_lines")
+    return jobs.quarantine_lines(lines, scratch_folder(spark, "flight-quarantine"))
 
 
 def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def flight_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight history, rewritten with few files in one folder per month and read back."""
     flights = read_table(spark, data_dir, "flights")
-    return export(flights, scratch_folder(spark, "flights-by-month"), ["month"])
+    return jobs.export_by_month(flights, scratch_folder(spark, "flights-by-month"))
 
 
 def flight_month_export(spark: SparkSession, data_dir: str) -> DataFrame:

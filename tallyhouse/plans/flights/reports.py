@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import calendar_date
 from tallyhouse.functions.numbers import relative_growth, rounded_mean
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_n, top_with_ties, with_rank
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 HUB = "LAX"
 ROUTE = ("origin", "dest")

@@ -12,7 +12,7 @@ from tallyhouse.operators.medians import exact_medians
 from tallyhouse.plans.indicators.countries import BENCHMARK_CODE, is_benchmark, is_country
 from tallyhouse.plans.indicators.growth import END_YEAR, START_YEAR
 from tallyhouse.plans.indicators.panel import SERIES_KEY, unpivot_years, year_value
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 BENCHMARK_SINCE = 2010
 

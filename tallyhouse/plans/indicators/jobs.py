@@ -9,9 +9,10 @@ from tallyhouse.functions.series import since, value_in
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.indicators import countries, growth, releases, sheets
 from tallyhouse.plans.indicators.comparisons import BENCHMARK_SINCE
-from tallyhouse.plans.indicators.panel import long_form
+from tallyhouse.plans.indicators.panel import long_form, unpivot_years
 from tallyhouse.plans.indicators.summaries import summarize
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
+from tallyhouse.sources.parquet import export
 from tallyhouse.sources.stored import MergeTable
 from tallyhouse.sources.text_files import read_lines
 
@@ -86,6 +87,11 @@ def run_indicator_report(
     )
 
 
+def export_observations(panel: DataFrame, output_dir: str) -> DataFrame:
+    """Replace an export with the finite cells of a wide panel, by year, and read it back."""
+    return export(unpivot_years(panel).dropna(subset="value"), output_dir, ["year"])
+
+
 class IndicatorStore:
     """The stored current value per indicator, country and year: the most recently released one.
 

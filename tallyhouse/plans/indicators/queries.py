@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.evaluation import spread
 from tallyhouse.plans.indicators import comparisons, growth, releases, sheets, summaries
 from tallyhouse.plans.indicators.countries import is_country, is_named
-from tallyhouse.plans.indicators.jobs import IndicatorStore
+from tallyhouse.plans.indicators.jobs import IndicatorStore, export_observations
 from tallyhouse.plans.indicators.panel import (
     IDS,
     SERIES_KEY,
@@ -15,8 +15,7 @@ from tallyhouse.plans.indicators.panel import (
     unpivot_years,
     year_columns,
 )
-from tallyhouse.sources.parquet import export
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 
 
@@ -80,8 +79,7 @@ def panel_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_long_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's observations, written with one folder per year and read back."""
-    observations = panel_observations(spark, data_dir)
-    return export(observations, scratch_folder(spark, "observations"), ["year"])
+    return export_observations(_panel(spark, data_dir), scratch_folder(spark, "observations"))
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,8 @@ from indicator_panel unpivot include nulls (cell for name in (columns('^y[0-9]+$
 
 PANEL_OBSERVATIONS = f"select * from ({PANEL_CELLS}) where value is not null"
 
+INDICATOR_LONG_EXPORT = PANEL_OBSERVATIONS
+
 LATEST_OBSERVATIONS = f"""
 select indicator_code, country, year, value from ({PANEL_OBSERVATIONS})
 qualify row_number() over (partition by indicator_code, country order by year desc) <= 10

@@ -18,7 +18,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sequences import keep_greatest
 from tallyhouse.plans.prices import extraction
 from tallyhouse.plans.prices.extraction import TIER_PRICES, Selectors
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.scratch import scratch_table
 
 _NUMBER = r"\$?[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
 _JSON_AMOUNT = rf'"[A-Za-z_]++"\s*+:\s*+"?{_NUMBER}(?=["\s}}]|,\s*+")'

@@ -10,7 +10,7 @@ from tallyhouse.operators.evaluation import evaluate_once
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 
 def clean_texts(quotes: DataFrame) -> DataFrame:

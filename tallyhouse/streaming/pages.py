@@ -10,7 +10,7 @@ from tallyhouse.operators.sequences import keep_greatest, merge_spans
 from tallyhouse.plans.prices.extraction import extract_prices
 from tallyhouse.plans.prices.jobs import response_error
 from tallyhouse.plans.prices.robots import site_policies, with_verdicts
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.scratch import scratch_table
 from tallyhouse.streaming.job import UpsertJob
 
 

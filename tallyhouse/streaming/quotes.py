@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import start_of_hour
 from tallyhouse.operators.sequences import keep_greatest, with_previous
 from tallyhouse.plans.prices.quotes import priced_quotes
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.stored import AppendTable, MergeTable
 from tallyhouse.streaming.job import StreamJob, UpsertJob
 from tallyhouse.streaming.state import without_repeats

@@ -244,6 +244,8 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
     runs = [
         (["flight-report", flights], "dest_delay"),
         (["load-flights", flights], "Loaded 1 new"),
+        (["export-flights", f"{awkward_dir}/flights.parquet"], "n_files"),
+        (["export-panel", f"{awkward_dir}/indicator_panel.parquet"], "country_code"),
         (["film-report", reviews, catalog], "One, Two"),
         (["merge-reviews", "all", reviews], ""),
         (["indicator-report", "--prefix", "S", "--country", "Beta", sheets], "Beta"),

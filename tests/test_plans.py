@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
 from tallyhouse.cli import named_queries
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_with_ties, with_rank
@@ -12,7 +13,6 @@ from tallyhouse.operators.sequences import with_previous
 from tallyhouse.plans.films.reports import critics_vs_consensus
 from tallyhouse.plans.flights.jobs import read_flight_files
 from tallyhouse.plans.prices.extraction import extract_prices
-from tallyhouse.sources import scratch
 from tallyhouse.sources.tables import read_table
 from tests.awkward import write_files
 

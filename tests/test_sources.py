@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import shared_folder
 from tallyhouse.sources.csv_files import parse_records, read_inferred_csv
 from tallyhouse.sources.parquet import export
-from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.stored import AppendTable, MergeTable
 from tallyhouse.sources.text_files import list_files, read_lines
 from tests.awkward import lines_of, write_files
