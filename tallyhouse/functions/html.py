@@ -71,8 +71,10 @@ def first_piece(outline: Column, element: Column) -> Column:
 def _outlines(pages: pa.Array) -> pa.Array:
     # Pages are made from templates, so most tags in a batch have been seen before.
     read_tag = lru_cache(maxsize=10_000)(_read_tag)
-    outlines = (_outline(page.as_py() or "", read_tag) for page in pages)
-    return pa.array(outlines, _OUTLINE, size=len(pages))
+    # Only a few pages at a time are held as Python objects.
+    chunks = (pages[start : start + 100].to_pylist() for start in range(0, len(pages), 100))
+    outlines = ([_outline(page or "", read_tag) for page in chunk] for chunk in chunks)
+    return pa.chunked_array(outlines, _OUTLINE).combine_chunks()
 
 
 def _outline(html: str, read_tag: Callable[[str], tuple]) -> tuple[list, list]:
