@@ -33,14 +33,14 @@ def run_price_scrape(
     Pages are parsed where they are read, and only their prices go into the join with the policies.
     """
     priced = extract_prices(screen_responses(pages), selectors)
-    judged = with_verdicts(priced, site_policies(robots, user_agent))
+    checked = with_verdicts(priced, site_policies(robots, user_agent))
     error = F.coalesce(
         F.when(F.lit(enforce_robots) & ~F.col("allowed"), "denied"),
         "error",
         F.when(F.col("price").isNull(), "no_price"),
     )
     found = {"tier": F.col("tier"), "price": F.col("price"), "label": price_label(F.col("price"))}
-    return judged.select(
+    return checked.select(
         "page_id",
         "url",
         "allowed",

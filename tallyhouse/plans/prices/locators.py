@@ -65,7 +65,7 @@ def locate_prices(
 
     `confidence` is the share of a place's amounts that were right on this site, as if there were
     `prior_weight` more that behave like the average site. Each site has one vote in that average,
-    however many pages it has. A locator that no site has shown is judged by its region. `recovered`
+    however many pages it has. A locator that no site has shown is rated by its region. `recovered`
     marks the prices that the selectors missed.
     """
     site_share = F.col("n_right") / F.col("n_seen")

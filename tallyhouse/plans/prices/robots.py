@@ -90,7 +90,7 @@ def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
     located = addresses.withColumns({"origin": url_origin(url), "target": url_target(url)})
     matches = F.filter("rules", lambda rule: F.col("target").startswith(rule["prefix"]))
     governed = lookup(located, policies, ["origin"], "left")
-    judged = evaluate_once(governed, ruling=F.get(matches, 0)["allow"])
+    ruled = evaluate_once(governed, ruling=F.get(matches, 0)["allow"])
 
     by_status = ~_was_served(status)
     is_missing = status.between(400, 499) & ~status.isin(401, 403)
@@ -102,7 +102,7 @@ def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
         .otherwise("no_match")
     )
     verdict = allowed.alias("allowed"), reason.alias("reason")
-    return judged.select(*addresses.columns, "origin", *verdict)
+    return ruled.select(*addresses.columns, "origin", *verdict)
 
 
 def _was_served(status: Column) -> Column:

@@ -132,11 +132,11 @@ class PriceAlerts(StreamJob):
 
     def _alerts_for(self, quotes: DataFrame) -> DataFrame:
         earlier = self._last_settled.read(matching=quotes.select(*_PAIR).distinct())
-        timeline = earlier.unionByName(quotes.drop("received_at"))
-        previous = F.col("previous.price")
+        timeline = earlier.unionByName(quotes, allowMissingColumns=True)
+        is_new, previous = F.col("received_at").isNotNull(), F.col("previous.price")
         change = (F.col("price") - previous) / previous
         return (
             with_previous(timeline, _PAIR, *_ORDER, carry=["price"])
             .withColumns({"previous_price": previous, "change": change})
-            .where(F.abs("change") >= self.threshold)
+            .where(is_new & (F.abs("change") >= self.threshold))
         )

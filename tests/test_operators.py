@@ -164,6 +164,12 @@ def test_effects_reach_the_penalised_optimum(frame, chance):
     assert_rows(effects.raters, enumerate(optimum[27:]), 1e-3)
 
 
+def test_effects_fail_rather_than_loop_on_overflow(frame):
+    ratings = frame([(1, 1, 1e300), (2, 2, 1.0)], "item int, rater int, score double")
+    with pytest.raises(OverflowError):
+        fit_effects(ratings)
+
+
 def test_factors_fit_although_hot_keys_are_split(frame):
     rows = [
         (f"r{rater}", 2**40 + item, (-1.0) ** (rater + item))
