@@ -26,6 +26,9 @@ SCHEMAS: dict[str, str | None] = {
     ),
 }
 
+# By default a stream silently skips files that are dated a week before the newest one it has seen.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
@@ -36,4 +39,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """The rows of an input table as Parquet files with its schema land anywhere below `folder`."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.options(**options).parquet(folder)
+    return reader.options(**STREAM_OPTIONS | options).parquet(folder)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.urls import percent_decode
+from tallyhouse.sources.tables import STREAM_OPTIONS
 
 
 def read_lines(
@@ -40,7 +41,7 @@ def read_lines(
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """As `read_lines`, for files as they land in `folder`."""
-    return _numbered(spark.readStream.options(**options).text(folder))
+    return _numbered(spark.readStream.options(**STREAM_OPTIONS | options).text(folder))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

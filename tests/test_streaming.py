@@ -1,5 +1,6 @@
 """The streaming jobs on made-up rows. Each is stopped within a batch and started anew."""
 
+import os
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -65,6 +66,15 @@ def test_flight_ingest(spark, tmp_path, stop_at_write, stop):
     )
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    job = FlightIngest(spark, str(tmp_path / "job"))
+    for name, modified in (("new.csv", 1.8e9), ("old.csv", 1.7e9)):
+        inbox = write_files(tmp_path / "inbox", {name: [FLIGHT_HEADER, ",,,,,,,"]})
+        os.utime(f"{inbox}/{name}", (modified, modified))
+        job.catch_up(stream_lines(spark, inbox))
+    assert_rows(job.flights().select("file_name"), [("new.csv",), ("old.csv",)])
+
+
 @stops(1)
 def test_route_board_lets_a_route_climb_back(run, stop):
     def flights(origins, delay):
