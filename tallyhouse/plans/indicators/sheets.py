@@ -15,6 +15,7 @@ from tallyhouse.functions.series import point
 from tallyhouse.functions.text import empty_as_null, is_blank, snake_case
 from tallyhouse.operators.evaluation import evaluate_once
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import checkpoint_and_measure
 
 # How the names of the health expenditure sheets begin and end.
 PREFIX, SUFFIX = "API_SH.XPD.CHEX", ".csv"
@@ -23,6 +24,7 @@ RENAMED_HEADERS = {"country_name": "country"}
 
 _ID_HEADERS = ("indicator_code", "country_name", "country_code")
 _YEAR_HEADER = r"^[0-9]+\z"
+_MAX_BROADCAST_ENTRIES = 500_000
 
 
 def choose_sheets(lines: DataFrame, prefix: str = PREFIX, suffix: str = SUFFIX) -> DataFrame:
@@ -38,7 +40,12 @@ def sheet_series(lines: DataFrame) -> DataFrame:
     empty or absent is null, and so is a value that is empty, cut off or no finite number.
     """
     rows = lines.where((F.col("line_no") > HEADER_LINE) & ~is_blank(F.col("line")))
-    laid_out = lookup(rows, _layouts(lines), ["file_name"])
+    n_entries = F.zeroifnull(F.sum(F.size("years") + 1))
+    layouts, size = checkpoint_and_measure(_layouts(lines), n_entries=n_entries)
+    if size["n_entries"] <= _MAX_BROADCAST_ENTRIES:
+        # Spark would see that for itself only after it had shuffled all the rows.
+        layouts = F.broadcast(layouts)
+    laid_out = lookup(rows, layouts, ["file_name"])
     split = evaluate_once(laid_out, fields=csv_fields(F.col("line")))
     ids = [
         empty_as_null(F.get("fields", f"{header}_at")).alias(RENAMED_HEADERS.get(header, header))

@@ -12,9 +12,11 @@ from tallyhouse.operators.ranking import top_with_ties, with_rank
 from tallyhouse.operators.sequences import with_previous
 from tallyhouse.plans.films.reports import critics_vs_consensus
 from tallyhouse.plans.flights.jobs import read_flight_files
+from tallyhouse.plans.indicators import sheets
 from tallyhouse.plans.prices.extraction import extract_prices
 from tallyhouse.sources.tables import read_table
 from tests.awkward import write_files
+from tests.compare import assert_rows, rows_of
 
 N_ROWS = 60_000
 
@@ -85,6 +87,18 @@ def test_a_csv_line_is_split_once_and_never_shuffled(spark, plan, tmp_path):
     assert "Exchange" not in plan_of(read_flight_files(spark, write_files(tmp_path, {"a": ["x"]})))
 
 
+def test_sheet_rows_are_shuffled_only_if_the_layouts_are_large(spark, awkward_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = read_table(session, awkward_dir, "indicator_lines")
+    broadcast = sheets.sheet_series(lines)
+    monkeypatch.setattr(sheets, "_MAX_BROADCAST_ENTRIES", 1)
+    shuffled = sheets.sheet_series(lines)
+    assert "Exchange hashpartitioning" not in plan_of(broadcast)
+    assert "Broadcast" not in plan_of(shuffled)
+    assert_rows(shuffled, rows_of(broadcast))
+
+
 def test_a_page_is_parsed_once_and_never_shuffled(spark, sample_dir, plan):
     assert plan("price_scrape_job").count("ArrowEvalPython") == 1
     assert plan("page_layout_changes").count("ArrowEvalPython") == 1
