@@ -1,0 +1,31 @@
+"""Building blocks for column expressions that work on the arrays of one row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, computing the value once however often lambdas in the body use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The inclusive scan of an array, such as its running sums or maxima.
+
+    It doubles its reach in each pass, because appending results one by one is quadratic.
+    """
+
+    def widen(partial: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(
+            partial,
+            lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own),
+        )
+
+    def scan(values: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+        return F.aggregate(levels, values, widen)
+
+    return let(values, scan)
