@@ -175,7 +175,7 @@ class Transducer:
             if longer in _CONTRACTIONS:
                 return _SPACE, "", self._word_tokens(longer)
             if spelling and any(word.startswith(longer) for word in _CONTRACTIONS):
-                return _APOSTROPHE, longer, 0
+                return _APOSTROPHE, longer, ()
             if pending == "'":
                 return self._read(_SIGN, pending, kind, spelling)
             mode, pending, emitted = self._read(_LETTER, pending[1:], kind, spelling)
