@@ -23,6 +23,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*renamed.values())
 
 
+def with_keys_in(
+    rows: DataFrame, keys: DataFrame, how: str = "semi", max_broadcast: int = 1_000_000
+) -> DataFrame:
+    """The rows whose keys are in a stored table of fixed-width keys, or with `anti` the others.
+
+    The keys are counted. Up to `max_broadcast` of them are broadcast, which spares wide rows a
+    shuffle; more are joined in the ordinary way. Null keys match nothing.
+    """
+    names = keys.columns
+    keys = keys.toDF(*[f"_key_{name}" for name in names])
+    same_keys = " AND ".join(f"`{name}` = `_key_{name}`" for name in names)
+    is_small = keys.count() <= max_broadcast
+    return rows.join(F.broadcast(keys) if is_small else keys, F.expr(same_keys), how)
+
+
 def stack(name_column: str, **parts: DataFrame) -> DataFrame:
     """All parts in one table, each under its name. Columns that a part lacks are null."""
     named = [part.select(F.lit(name).alias(name_column), "*") for name, part in parts.items()]

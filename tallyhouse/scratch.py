@@ -5,6 +5,9 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +43,45 @@ def checkpoint_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFram
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune columns, and Spark knows the true size."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def scratch_table_and_count(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """A `scratch_table`, and its number of rows, counted while they are written."""
+    observation = Observation()
+    table = scratch_table(rows.observe(observation, F.count("*").alias("n")), purpose)
+    return table, observation.get["n"]
+
+
+class ScratchSteps:
+    """The scratch tables of a loop in which each step reads only the table of the step before.
+
+    Storing a step removes the table that this object made for the one before it.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose, self._last_path = purpose, None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """The rows as a `scratch_table`, valid until the next call."""
+        spark = rows.sparkSession
+        path = scratch_folder(spark, self._purpose)
+        table = _stored_at(path, rows)
+        if self._last_path:
+            last = spark._jvm.org.apache.hadoop.fs.Path(self._last_path)
+            last.getFileSystem(spark._jsc.hadoopConfiguration()).delete(last, True)
+        self._last_path = path
+        return table
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    # Nothing reads the write's shuffle files again, so Spark may drop them at once. Otherwise they
+    # pile up on the executors' disks until a garbage collection happens to release them.
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
