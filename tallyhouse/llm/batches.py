@@ -76,6 +76,14 @@ def pack_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def count_per_list(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For lists of 31-bit numbers: the sorted, distinct pairs of list and value, and their counts."""
+    pairs = np.sort(np.repeat(np.arange(len(offsets) - 1) << 32, np.diff(offsets)) | values)
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1) != 0)
+    distinct = pairs[firsts]
+    return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+
+
 def unpack_bytes(strings: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings read as numbers of `dtype`, and their `offsets_of`."""
     strings = strings.cast(pa.binary())
