@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import secret_scans
+from tallyhouse.llm import secret_scans, toxicity
 from tallyhouse.llm.corpus import read_corpus, tokenizer_file
+from tallyhouse.llm.factorization_machine import FactorizationMachine
+from tallyhouse.llm.graph_search import search_graph
 from tallyhouse.llm.license_scans import scan_licenses
+from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.neighbour_graph import build_neighbour_graph
+from tallyhouse.llm.packing import pack_by_retrieval
+from tallyhouse.llm.pivot_index import embedding_duplicate_groups
 from tallyhouse.llm.sentence_pieces import encode_pieces, load_piece_model
 from tallyhouse.llm.token_counts import count_tokens
 
@@ -38,6 +44,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    docs = read_corpus(spark, data_dir, "documents")
+    pieces = pack_by_retrieval(docs, tokenizer_file(WORD_TOKENIZER), CONTEXT_LENGTH)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "seed_score"
+    )
+
+
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL))
@@ -45,6 +61,29 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.withColumn("n_pieces", F.size("ids").cast("bigint"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label, if it has one, was hidden from the model."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> FactorizationMachine:
+    """A model of the corpus's toxicity labels, without those that are held out."""
+    labels = read_corpus(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_toxicity_model(docs, labels.where(~is_held_out()))
+
+
+def is_held_out() -> Column:
+    """Marks the fifth of all ids whose labels serve only to measure a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than the context."""
     counts = count_tokens(read_corpus(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
@@ -54,3 +93,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence sentences, its licences and the most restrictive category."""
     return scan_licenses(read_corpus(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five nearest of all other vectors."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return search_graph(build_neighbour_graph(embeddings), embeddings.where("vec_id % 50 = 0"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies within its label, and whether it is the one to keep."""
+    return embedding_duplicate_groups(read_corpus(spark, data_dir, "embeddings"))
