@@ -1,7 +1,7 @@
 """Work on Arrow batches inside tasks, in memory that does not grow with the partition."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any, TypeVar
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ Built = TypeVar("Built")
 SLICE_BYTES = 4 << 20
 
 
-def per_worker(spark: SparkSession, build: Callable[..., Built], *parts: Any) -> Callable[[], Built]:
+def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[], Built]:
     """A getter for `build(*parts)`, which each Python worker builds once for all its tasks.
 
     The parts are broadcast, so their size must not depend on the data.
@@ -77,7 +77,7 @@ def pack_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 
 
 def count_per_list(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For lists of 31-bit numbers: the sorted, distinct pairs of list and value, and their counts."""
+    """For lists of 31-bit numbers: the sorted, distinct pairs of list and value, with counts."""
     pairs = np.sort(np.repeat(np.arange(len(offsets) - 1) << 32, np.diff(offsets)) | values)
     firsts = np.flatnonzero(np.diff(pairs, prepend=-1) != 0)
     distinct = pairs[firsts]

@@ -1,4 +1,4 @@
-"""A trie of byte strings in two arrays, after Aoe, "An efficient digital search algorithm" (1989)."""
+"""A trie of byte strings in two arrays (Aoe, 1989)."""
 
 from collections.abc import Mapping
 from itertools import groupby

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import offsets_of, ranges
 
-_BATCH, _MIN_STEPS, _RATE, _DECAY = 32, 1000, 0.08, 0.01
+_BATCH, _MIN_STEPS, _RATE = 32, 1000, 0.08
+_WEIGHT_DECAY, _FACTOR_DECAY = 0.001, 0.01
 
 # Salient terms start near the weight that their counts alone would give them.
 _FIRST_WEIGHT = 2.0
@@ -120,14 +121,18 @@ def _leaning(sets: TermSets, labels: np.ndarray, n_terms: int) -> np.ndarray:
     return np.sign(log_ratio) * certainty * np.clip((np.abs(log_ratio) - 2) / 2, 0, 3)
 
 
-def _descend(machine: FactorizationMachine, sets: TermSets, labels: np.ndarray, rate: float) -> None:
+def _descend(
+    machine: FactorizationMachine, sets: TermSets, labels: np.ndarray, rate: float
+) -> None:
+    """One step, in place. The terms of the batch also decay a little towards zero."""
     chances, values, vectors, totals = machine.forward(sets)
     errors = (chances - labels).astype(np.float32)
     slopes = sets.spread(errors) * values
-    of_weights = slopes + _DECAY * values**2 * machine.weights[sets.terms] / 10
-    of_factors = slopes[:, None] * (sets.spread(totals) - vectors) + _DECAY * values[:, None] * vectors
+    of_weights = slopes + _WEIGHT_DECAY * values**2 * machine.weights[sets.terms]
+    of_factors = slopes[:, None] * (sets.spread(totals) - vectors)
+    of_factors = (of_factors + _FACTOR_DECAY * values[:, None] * vectors).clip(-1, 1)
     n_factors = machine.factors.shape[1]
     cells = sets.terms[:, None] * n_factors + np.arange(n_factors)
-    np.subtract.at(machine.factors.reshape(-1), cells.ravel(), rate * of_factors.clip(-1, 1).ravel())
+    np.subtract.at(machine.factors.reshape(-1), cells.ravel(), rate * of_factors.ravel())
     np.subtract.at(machine.weights, sets.terms, rate * of_weights)
     machine.bias[:] -= rate * errors.sum()

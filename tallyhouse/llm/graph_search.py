@@ -36,9 +36,9 @@ def search_graph(
     """`(query_id, rank, vec_id, score)`: the `k` nearest rows found for each `(vec_id, embedding)`.
 
     A query starts at some fixed nodes, and at the node of its own vector if there is one. It ends
-    when the best quarter of its beam has been visited. These nodes are ranked by their exact cosine,
-    with ties going to the lesser id, and the row with the query's id is left out. A wider beam finds
-    more. Queries are read as the graph reads its rows, so one with an unusable vector has no result.
+    when the best quarter of its beam has been visited. These nodes are ranked by their exact
+    cosine, ties going to the lesser id, and the row with the query's id is left out. A wider beam
+    finds more. Queries are read as the graph reads its rows: an unusable one has no result.
     """
     if beam_width < 4 * (k + 1):
         raise ValueError("The beam must be at least four times as wide as k + 1.")
@@ -72,7 +72,8 @@ def _hop(graph: NeighbourGraph, state: DataFrame, beam_width: int) -> DataFrame:
         rows = searches.to_pylist()
         if len(fetched):
             region = _Region(fetched)
-            rows = [row | region.visit(row, beam_width) if row["unvisited"] else row for row in rows]
+            for row in filter(lambda row: row["unvisited"], rows):
+                row.update(region.visit(row, beam_width))
         return pa.Table.from_pylist(rows, arrow_schema)
 
     frontier = state.select("block", F.explode("unvisited")).toDF("block", "node").distinct()
@@ -115,7 +116,8 @@ def _ranked(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int)
         rank = F.row_number().over(Window.partitionBy(by).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
-    paired = lookup(found, graph.nodes.drop("code"), ["node"]).join(queries.toDF("query_id", "query"), "query_id")
+    paired = lookup(found, graph.nodes.drop("code"), ["node"])
+    paired = paired.join(queries.toDF("query_id", "query"), "query_id")
     scored = paired.select("query_id", "node", cosine("query", "embedding").alias("score"))
     # Of many equal vectors, only those with the least ids can be among the nearest.
     members = first(graph.members, k + 1, "node", "vec_id").drop("rank")

@@ -5,10 +5,10 @@ of known licence sentences. Ordered rules then match runs of these identifiers,
 Manabe and Inoue, "A sentence-matching method for automatic license identification" (2010).
 """
 
-import operator
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def scan_licenses(
     """
 
     def is_legal(text: Column) -> Column:
-        return let(F.lower(text), lambda lower: reduce(operator.or_, map(lower.contains, legal_words)))
+        return let(F.lower(text), lambda lower: reduce(or_, map(lower.contains, legal_words)))
 
     # Most texts have no legal word at all, and need not be cut.
     text = F.when(is_legal(F.col("text")), F.col("text")).otherwise("")
@@ -108,8 +108,6 @@ def _pattern(rule: Rule) -> str:
     """The rule as a regular expression over identifiers in angle brackets."""
 
     def run(names: str) -> str:
-        return "".join(
-            f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}" for name in names.split()
-        )
+        return re.sub(r" ?([^ ?]+)", lambda name: f"(?:<{re.escape(name[1])}>)", names)
 
     return f"(?:{run(PREAMBLE)})?{run(rule.sentences)}"

@@ -39,7 +39,7 @@ def near_duplicate_groups(
     sketches = scratch_table(batches.map_texts(docs, sketcher.describe, SKETCH_COLUMNS), "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("b"))
-    copies = lookup(linkable.select("fingerprint", F.col("doc_id").alias("a")), firsts, ["fingerprint"])
+    copies = lookup(linkable.selectExpr("fingerprint", "doc_id AS a"), firsts, ["fingerprint"])
     copies = scratch_table(copies.where("a != b"), "copies")
     copied = copies.select("fingerprint", F.col("a").alias("doc_id"))
     representatives = with_keys_in(linkable, copied, "anti")
@@ -88,8 +88,9 @@ def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> Da
 def _bucket_members(representatives: DataFrame) -> DataFrame:
     """`(bucket, doc_id, leader)` for the band buckets that hold more than one document."""
     postings = representatives.select(F.explode("bands").alias("bucket"), "doc_id")
-    ends = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return lookup(postings, ends.where("leader != last").drop("last"), ["bucket"])
+    ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    shared = postings.groupBy("bucket").agg(*ends).where("leader != last").drop("last")
+    return lookup(postings, shared, ["bucket"])
 
 
 def _leader_pairs(members: DataFrame, described: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -113,7 +114,7 @@ def _in_open_buckets(members: DataFrame, roots: DataFrame, block_size: int) -> D
     A member is to be compared with the first `reach` blocks of its bucket. The main component
     fills the last blocks, and these need no comparison with each other.
     """
-    rooted = lookup(members.select("bucket", "doc_id"), roots.toDF("doc_id", "root"), ["doc_id"], "left")
+    rooted = lookup(members.drop("root"), roots.toDF("doc_id", "root"), ["doc_id"], "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
     main = F.max(F.struct("count", "root"))
     layout = (

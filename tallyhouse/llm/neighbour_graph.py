@@ -55,7 +55,8 @@ def build_neighbour_graph(
     dimension = usual_dimension(embeddings)
     vectors = scratch_table(one_per_id(embeddings, dimension), "vectors")
     distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("node"))
-    nodes, n_nodes = scratch_table_and_count(distinct.withColumn("code", code_of("embedding")), "nodes")
+    coded = distinct.withColumn("code", code_of("embedding"))
+    nodes, n_nodes = scratch_table_and_count(coded, "nodes")
     members = lookup(vectors, nodes.drop("code"), ["embedding"]).select("node", "vec_id")
 
     block = block_for("node", nodes, n_nodes * 2 * degree * dimension / _COMPONENTS_PER_BLOCK)

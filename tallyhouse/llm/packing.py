@@ -59,8 +59,8 @@ def pack_by_retrieval(
     """A row per piece: `(doc_id, start, length, doc_tokens, sequence_id, offset, seed_score, ids)`.
 
     A document is its token ids followed by `end_id`, and each of these lies in exactly one piece.
-    `ids` holds them as little-endian 32-bit numbers. The pieces of a sequence follow each other from
-    offset 0 to at most `window`; `seed_score` is their BM25 score for the first of them, the seed.
+    `ids` holds them as little-endian 32-bit numbers. The pieces of a sequence follow each other
+    from offset 0 to at most `window`; `seed_score` is their BM25 score for the first, the seed.
     Sequence ids are unique but not consecutive. Equal scores go to the lesser id.
 
     Every row is a document, also if repeated or without an id. A null or empty text is `end_id`
@@ -74,7 +74,7 @@ def pack_by_retrieval(
     transducer = batches.per_worker(spark, Transducer, *definition)
 
     def tokenize(texts: pa.Array) -> list:
-        ids, offsets = encode_texts(transducer(), texts.to_pylist())
+        ids, offsets = encode_texts(transducer(), texts)
         ids = np.insert(ids.astype(words.id_type), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
         stored = batches.pack_bytes(ids, offsets)
@@ -133,7 +133,7 @@ class _Words:
     def __init__(self, ends_word: np.ndarray):
         self.id_type = "<u2" if len(ends_word) <= 1 << 16 else "<u4"
         self._ends_word = ends_word
-        self._lots = np.random.default_rng(0).integers(1 << 32, size=len(ends_word), dtype=np.uint32)
+        self._lots = np.random.default_rng(0).integers(0, 1 << 32, len(ends_word), np.uint32)
 
     def terms(self, stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The terms of all documents, and the offsets at which each document's terms start."""
@@ -186,7 +186,8 @@ def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     Each document draws a place within its route. Light routes thus share a shard, and a heavy one,
     such as that of a large group of copies, is spread over as many as it needs.
     """
-    routes = tokenized.groupBy("route").agg(F.sum("weight").alias("width")).toArrow().sort_by("route")
+    routes = tokenized.groupBy("route").agg(F.sum("weight").alias("width"))
+    routes = routes.toArrow().sort_by("route")
     begins = batches.offsets_of(routes["width"].to_numpy())
     routes = routes.append_column("begin", pa.array(begins[:-1]))
     n_shards = max(1, round(begins[-1] / shard_tokens))

@@ -67,7 +67,7 @@ def embedding_duplicate_groups(
 
     described = nodes.withColumn("pivots", _nearest_pivots(nodes, n_nodes, index))
     found = scratch_table(_verified(scratch_table(described, "pivots"), min_cosine, index), "links")
-    roots = connected_components(found.select("node", "root").toDF("a", "b").where("a != b").distinct())
+    roots = connected_components(found.selectExpr("node AS a", "root AS b").distinct())
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
     rooted = nodes.join(roots, "node", "left").join(degrees, "node", "left")

@@ -20,7 +20,7 @@ CONTEXT_LENGTH = 2048
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the secrets of each kind, a digest of those that patterns find, and all spans."""
+    """Each document's secrets: counts by kind, a digest of the patterns' spans, and all spans."""
     docs = read_corpus(spark, data_dir, "documents")
     model = secret_scans.train_randomness_model(secret_scans.labelled_samples(docs))
 
@@ -45,7 +45,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, and a checksum of its ids."""
     docs = read_corpus(spark, data_dir, "documents")
     pieces = pack_by_retrieval(docs, tokenizer_file(WORD_TOKENIZER), CONTEXT_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -32,6 +32,7 @@ _CLASS_OF = {char: members for members in _CLASSES for char in members}
 _KEY_CHAR = "[A-Za-z0-9+/_=-]"
 _ASCII = 128
 
+_SPAN_FIELDS = ("kind", "start", "end", "value_start")
 _SPANS = "array<struct<start: int, priority: int, end: int, value_start: int, kind: string>>"
 
 
@@ -107,7 +108,8 @@ def labelled_samples(docs: DataFrame, max_docs: int = 2000, max_words: int = 500
         F.translate(F.upper(words), " ", "_"),
         F.concat_ws("-", F.translate(words, " ", "/"), number, F.translate(words, " ", "-")),
     ]
-    random = [digest, base64, F.translate(base64, "+/=", "-_"), F.upper(F.translate(base64, "+/=", ""))]
+    url_safe, capitals = F.translate(base64, "+/=", "-_"), F.upper(F.translate(base64, "+/=", ""))
+    random = [digest, base64, url_safe, capitals]
     labelled = [
         F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
         for is_random, samples in ((False, ordinary), (True, random))
@@ -126,7 +128,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """
 
     def published(span: Column) -> Column:
-        return F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "value_start")])
+        return F.struct(*[span[each].alias(each) for each in _SPAN_FIELDS])
 
     spans = F.transform(_spans(F.col("text"), model), published)
     return texts_of(docs).select("doc_id", spans.alias("spans"))
@@ -138,12 +140,11 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "<SECRET
     Overlapping secrets share one mask, and the name of an assignment stays. A text without
     secrets, null included, is unchanged.
     """
-    text = whole_text()
-    redacted = let(
-        _spans(text, model),
-        lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(F.col("text")),
-    )
-    return docs.withColumn("text", redacted)
+
+    def redacted(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _masked(whole_text(), spans, mask))
+
+    return docs.withColumn("text", F.coalesce(let(_spans(whole_text(), model), redacted), "text"))
 
 
 def _transitions(token: Column) -> Column:
@@ -180,11 +181,14 @@ def _spans(text: Column, model: RandomnessModel) -> Column:
     def assigned(match: Column) -> Column:
         return F.regexp_extract(match, _ASSIGN, 2)
 
+    def is_long_enough(value: Column) -> Column:
+        return F.length(value) >= _SHORTEST_ASSIGNED
+
     def all_kinds(text: Column) -> Column:
         # An equals sign can only pad a key. Elsewhere it parts a name from its value.
         candidate = f"[A-Za-z0-9+/_-]{{{model.min_length},}}+=*+"
         return F.concat(
-            _matches(text, "assign", _ASSIGN, lambda v: F.length(v) >= _SHORTEST_ASSIGNED, assigned),
+            _matches(text, "assign", _ASSIGN, is_long_enough, assigned),
             _matches(text, "access", _ACCESS),
             _matches(text, "hex", _HEX),
             _matches(text, "random", candidate, model.is_random),

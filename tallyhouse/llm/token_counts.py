@@ -7,8 +7,7 @@ scan gives the count up to every chunk. See Mytkowicz, Musuvathi and Schulte, "D
 finite-state machines" (2014).
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import map_texts, offsets_of, per_worker
+from tallyhouse.llm.batches import map_texts, offsets_of, pack_lists, per_worker
 from tallyhouse.llm.transducer import START, Transducer, read_definition
 
 CHUNK_LENGTH = 256
@@ -26,7 +25,9 @@ _LANES, _LOOKBACK = 8000, 16
 _LOW_HALF = 0xFFFFFFFF
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_length: int = CHUNK_LENGTH) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, chunk_length: int = CHUNK_LENGTH
+) -> DataFrame:
     """`(doc_id, n_bytes, n_tokens)` for every row, also repeated ones and those without an id.
 
     The count is that of the `tokenizers` library without added special tokens; a special string in
@@ -43,22 +44,42 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_length: int = CHUNK
 
 
 def count_texts(transducer: Transducer, texts: list[str], chunk_length: int) -> np.ndarray:
-    """The number of tokens of each text."""
-    stream, first_chunks = _chunked(transducer, texts, chunk_length)
-    totals = [total for total, _ in _scan(transducer, stream, chunk_length)]
-    return np.diff(np.concatenate([[0], *totals])[first_chunks])
+    """The number of tokens of each text. Spaces fill up a text's last chunk."""
+    texts = [transducer.prepare(text) for text in texts]
+    n_chunks = [len(text) // chunk_length + 1 for text in texts]
+    stream = "".join(text.ljust(n * chunk_length) for text, n in zip(texts, n_chunks))
+    totals = [stretch.totals for stretch in _scan(transducer, stream, chunk_length)]
+    return np.diff(np.concatenate([[0], *totals])[offsets_of(n_chunks)])
 
 
-def encode_texts(
-    transducer: Transducer, texts: list[str], chunk_length: int = CHUNK_LENGTH
-) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of one or more texts, and the offsets at which each text's ids start."""
-    stream, first_chunks = _chunked(transducer, texts, chunk_length)
-    totals, ids = [[0]], []
-    for total, path in _scan(transducer, stream, chunk_length):
-        totals.append(total)
-        ids.append(transducer.ids(path().ravel()))
-    return np.concatenate(ids), np.concatenate(totals)[first_chunks]
+def encode_texts(transducer: Transducer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of the texts, and the offsets at which each text's ids start.
+
+    White space resets the transducer, so each distinct word is read only once.
+    """
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    joined = pc.binary_join(pack_lists(words.dictionary, [0, len(words.dictionary)]), " ")
+    stream = transducer.prepare(joined[0].as_py())
+    stream += " " * (CHUNK_LENGTH - len(stream) % CHUNK_LENGTH)
+
+    ids, word_ends, n_before = [], [[0]], 0
+    for stretch in _scan(transducer, stream, CHUNK_LENGTH):
+        path = stretch.transitions[stretch.true_runs].ravel()
+        ids.append(transducer.ids(path))
+        word_ends.append(n_before + transducer.counts(path).cumsum()[stretch.codes == ord(" ")])
+        n_before = stretch.totals[-1]
+    by_word = pack_lists(np.concatenate(ids), np.concatenate(word_ends)).take(words.indices)
+    return by_word.values.to_numpy(), by_word.offsets.take(split.offsets).to_numpy().astype(int)
+
+
+class Stretch(NamedTuple):
+    """Scanned chunks: the tokens up to the end of each, and the row of transitions that it took."""
+
+    codes: np.ndarray
+    totals: np.ndarray
+    transitions: np.ndarray
+    true_runs: np.ndarray
 
 
 class StateMaps(NamedTuple):
@@ -130,26 +151,16 @@ def prefix_scan(exits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return exits, counts
 
 
-def _chunked(transducer: Transducer, texts: list[str], chunk_length: int) -> tuple[str, np.ndarray]:
-    """The texts in one stream, and their first chunks. Spaces fill up each text's last chunk."""
-    texts = [transducer.prepare(text) for text in texts]
-    n_chunks = [len(text) // chunk_length + 1 for text in texts]
-    stream = "".join(text.ljust(n * chunk_length) for text, n in zip(texts, n_chunks))
-    return stream, offsets_of(n_chunks)
-
-
-def _scan(
-    transducer: Transducer, stream: str, chunk_length: int
-) -> Iterator[tuple[np.ndarray, Callable[[], np.ndarray]]]:
-    """Per group of chunks: the tokens up to each chunk's end, and a getter of the transitions."""
+def _scan(transducer: Transducer, stream: str, chunk_length: int) -> Iterator[Stretch]:
+    """Read a stream of whole chunks, a bounded number of them at a time."""
     state, total, step = START, 0, _LANES * chunk_length
     for start in range(0, len(stream), step):
-        codes = stream[start : start + step].encode("utf-32-le", "surrogatepass")
-        chunks = np.frombuffer(codes, "<u4").reshape(-1, chunk_length)
-        maps = state_maps(transducer, chunks, transducer.trim(state))
+        encoded = stream[start : start + step].encode("utf-32-le", "surrogatepass")
+        codes = np.frombuffer(encoded, "<u4")
+        maps = state_maps(transducer, codes.reshape(-1, chunk_length), transducer.trim(state))
         exits, counts = prefix_scan(maps.exits, maps.counts)
-        true_runs = maps.runs[np.arange(len(chunks)), np.append(0, exits[:-1, 0])]
-        yield total + counts[:, 0], partial(maps.transitions.take, true_runs, axis=0)
+        true_runs = maps.runs[np.arange(len(exits)), np.append(0, exits[:-1, 0])]
+        yield Stretch(codes, total + counts[:, 0], maps.transitions, true_runs)
         state, total = maps.last_states[exits[-1, 0]], total + counts[-1, 0]
 
 

@@ -62,11 +62,14 @@ def read_definition(path: str) -> tuple[dict[str, int], list[Tokens], str, list[
 class Transducer:
     """The transducer of one tokenizer. States are numbers, and white space leads to `START`."""
 
-    def __init__(self, ids: dict[str, int], merges: list[Tokens], word_end: str, specials: list[str]):
+    def __init__(
+        self, ids: dict[str, int], merges: list[Tokens], word_end: str, specials: list[str]
+    ):
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self._ids, self._word_end, self._specials = ids, word_end, specials
         tokens = {(left + right).removesuffix(word_end) for left, right in merges}
         self._token_starts = {token[:n] for token in tokens for n in range(2, len(token) + 1)}
+        self._symbols = dict(zip(specials, map(chr, _SPECIAL_CODES)))
         longest_first = sorted(specials, key=len, reverse=True)
         self._any_special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._splitter = pre_tokenizers.Split(Regex(_WORD), "removed", invert=True)
@@ -79,7 +82,7 @@ class Transducer:
 
     def prepare(self, text: str) -> str:
         """The text as the transducer reads it: composed, with one symbol per special string."""
-        text = self._any_special.sub(lambda m: chr(_SPECIAL_CODES[self._specials.index(m[0])]), text)
+        text = self._any_special.sub(lambda special: self._symbols[special[0]], text)
         if unicodedata.is_normalized("NFC", text):
             return text
         return re.sub("[^\ud800-\udbff]+", lambda m: normalizers.NFC().normalize_str(m[0]), text)
@@ -127,7 +130,7 @@ class Transducer:
             self._keys[:], self._n_keys = _FREE, 0
         mask = len(self._keys) - 1
         slots = (keys * 0x2545F4914F6CDD1D >> 64 - _SLOT_BITS) & mask
-        waiting = np.flatnonzero(self._keys[slots] != keys)
+        waiting = np.flatnonzero(self._keys.take(slots) != keys)
         while len(waiting):
             claims = waiting[self._keys[slots[waiting]] == _FREE]
             if len(claims):
@@ -137,7 +140,7 @@ class Transducer:
                 self._n_keys += len(taken)
             waiting = waiting[self._keys[slots[waiting]] != keys[waiting]]
             slots[waiting] = (slots[waiting] + 1) & mask
-        return self._transitions[slots]
+        return self._transitions.take(slots)
 
     def _compile(self, key: int) -> int:
         state, code = divmod(key, 1 << _CODE_BITS)

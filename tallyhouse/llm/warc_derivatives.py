@@ -60,7 +60,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 def _derive(source: bytes) -> list[dict]:
     version, headers, rest = split_message(source)
     warc = _by_name(headers)
-    if not version.startswith("WARC/") or not re.fullmatch("[0-9]{1,18}", warc.get("content-length", "")):
+    has_length = re.fullmatch("[0-9]{1,18}", warc.get("content-length", ""))
+    if not version.startswith("WARC/") or not has_length:
         return [{"error": "not a WARC record"}]
     if warc.get("warc-type") != "response":
         return []
