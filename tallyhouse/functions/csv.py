@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear and off the stack, however long the field.
 _COMMA_AND_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
+_DOUBLED_QUOTE_OR_PLAIN_TEXT = r'"(")|\n([^\n]*+\n?)'
 
 
 def csv_fields(line: Column) -> Column:
     """All fields of one physical line, untrimmed, as an array of strings.
 
-    A field in double quotes loses them and may hold commas. A doubled quote stands for one, and
-    other quotes are ordinary text. Unlike `from_csv` this needs no schema, so it can count the
+    A field in double quotes loses them and may hold commas. Within it, a doubled quote stands for
+    one. Other quotes are ordinary text. Unlike `from_csv` this needs no schema, so it can count the
     fields of a malformed line and read files whose layouts differ.
     """
-    # A line holds no line break, so that can stand in for the commas between the fields.
-    broken = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
-    unescaped = F.replace(F.substr(broken, F.lit(2)), F.lit('""'), F.lit('"'))
+    # A line holds no line break, so that can part the quoted and the plain text of each field.
+    parted = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1\n$2")
+    unescaped = F.regexp_replace(F.substr(parted, F.lit(2)), _DOUBLED_QUOTE_OR_PLAIN_TEXT, "$1$2")
     return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))

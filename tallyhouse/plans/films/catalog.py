@@ -1,6 +1,6 @@
 """The film catalog, whose ids may be missing or repeated."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import empty_as_null
@@ -9,10 +9,14 @@ from tallyhouse.plans.films.reviews import KEY, SINCE
 from tallyhouse.sources.csv_files import read_inferred_csv
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The catalog from a CSV file or folder. Ids and years are integers even if all are missing."""
-    films = read_inferred_csv(spark, path, text_columns=("titulo", "genero"))
-    return films.withColumns({name: films[name].cast("bigint") for name in ("pelicula_id", "anio")})
+def read_catalog(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """The catalog from a CSV file or folder. Ids and years are integers, and null if unreadable."""
+
+    def integer(value: Column) -> Column:
+        return F.coalesce(value.try_cast("bigint"), value.try_cast("double").try_cast("bigint"))
+
+    films = read_inferred_csv(spark, path, ("titulo", "genero"), multi_line)
+    return films.withColumns({name: integer(films[name]) for name in ("pelicula_id", "anio")})
 
 
 def duplicate_films(films: DataFrame) -> DataFrame:

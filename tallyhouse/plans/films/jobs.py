@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.films.catalog import read_catalog
 from tallyhouse.plans.films.reports import film_report
 from tallyhouse.plans.films.reviews import (
+    KEY,
     SINCE,
     best_versions,
     film_summaries,
@@ -18,13 +19,18 @@ from tallyhouse.sources.stored import MergeTable
 
 
 def run_film_report(
-    reviews: DataFrame, catalog_path: str, output_dir: str, since: str = SINCE
+    reviews: DataFrame,
+    catalog_path: str,
+    output_dir: str,
+    since: str = SINCE,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Summarise the recent reviews of each film in a CSV catalog, and export that by release year.
 
-    Every run replaces the whole export. It is returned as read back.
+    Every run replaces the whole export. It is returned as read back. For `multi_line`, see
+    `read_inferred_csv`.
     """
-    films = read_catalog(reviews.sparkSession, catalog_path)
+    films = read_catalog(reviews.sparkSession, catalog_path, multi_line)
     summaries = film_summaries(kept_reviews(reviews, since))
     return export(film_report(summaries, films), output_dir, ["anio"])
 
@@ -56,15 +62,17 @@ class ReviewStore:
     def backfill(self, reviews: DataFrame) -> None:
         """Merge a review log one year of arrivals at a time. A restart skips the finished years.
 
-        A batch is named after its year and size, so a year that has grown since is merged again.
+        A batch is named after its year and a fingerprint of its rows, which does not depend on
+        their order. So a year is skipped only if these very reviews have been merged.
         """
         arrival = F.col("received_at")
-        years = recent(reviews, self._since).groupBy(F.year(arrival)).count()
-        for year, size in sorted(years.collect()):
+        fingerprint = F.sum(F.xxhash64(*KEY, "puntuacion", arrival).cast("decimal(28,0)"))
+        years = recent(reviews, self._since).groupBy(F.year(arrival)).agg(fingerprint)
+        for year, content in sorted(years.collect()):
             # A range, unlike `year(...)`, lets Parquet skip the row groups of other years.
             start = F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")
             in_year = (arrival >= start) & (arrival < start + F.expr("INTERVAL 1 YEAR"))
-            self.merge(f"{year}-{size}", reviews.where(in_year))
+            self.merge(f"{year}-{content}", reviews.where(in_year))
 
     def read(self) -> DataFrame:
         """One row per film, critic and date."""

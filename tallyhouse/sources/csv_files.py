@@ -1,16 +1,23 @@
 """CSV under a declared schema, and CSV without one."""
 
 from collections.abc import Callable, Collection
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyhouse.functions.csv import csv_fields
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.numbers import parse_int, parse_number
 from tallyhouse.functions.text import empty_as_null
 from tallyhouse.operators.evaluation import evaluate_once
+from tallyhouse.sources.text_files import escape_glob
+
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+_WELL_QUOTED = rf'\A(?:(?:{_OPENED}"|[^,"]*+)(?:,|\z))*+\z'
 
 _PARSERS: dict[str, Callable[[Column], Column]] = {
     "string": empty_as_null,
@@ -48,22 +55,69 @@ def parse_records(lines: DataFrame, schema: str) -> DataFrame:
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, text_columns: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    text_columns: Collection[str] = (),
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files, taking names from their headers and inferring types from all their values.
 
     Integers are always 64-bit, so that a column's type does not change as its values grow.
-    `text_columns` stay text even if all their values look like numbers or dates. Large files are
-    read in parallel splits, unless some quoted field holds a line break: Spark cannot split those.
+    `text_columns` stay text even if all their values look like numbers or dates.
+
+    Files are read in parallel splits, except those in which a quoted field holds a line break. A
+    scan finds these, and raises `ValueError` for a quote that never closes, as that would swallow
+    the rows after it. `multi_line` states for all files whether fields span lines, without a scan.
     """
-    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    options = {"header": True, "escape": '"', "multiLine": not unclosed.isEmpty()}
+    paths = _paths_by_mode(spark, path) if multi_line is None else {multi_line: [path]}
+
+    def read(**options) -> list[DataFrame]:
+        options |= {"header": True, "escape": '"'}
+        return [spark.read.csv(files, multiLine=mode, **options) for mode, files in paths.items()]
+
+    def settled(*fields: StructField) -> StructField:
+        types = {LongType() if each.dataType == IntegerType() else each.dataType for each in fields}
+        if types == {LongType(), DoubleType()}:
+            types = {DoubleType()}
+        is_text = fields[0].name in text_columns or len(types) > 1
+        return StructField(fields[0].name, StringType() if is_text else types.pop())
+
+    schema = StructType(list(map(settled, *[part.schema for part in read(inferSchema=True)])))
+    return reduce(lambda above, below: above.union(below), read(schema=schema))
+
+
+def _paths_by_mode(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files under `path`, by whether one of their quoted fields spans lines."""
+    scan = spark.read.text(path)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = scan.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value")
+    quoting = lines.where(F.col("value").contains('"'))
+    opening = quoting.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).select("file").distinct()
+    spanning = [row.file for row in opening.collect()]
+    if not spanning:
+        return {False: [path]}
+    _check_quotes(quoting.where(F.col("file").isin(spanning)))
+    paths, spanning = {}, set(map(_path_of, spanning))
+    for file in scan.inputFiles():
+        paths.setdefault(_path_of(file) in spanning, []).append(escape_glob(unquote(file)))
+    return paths
+
+
+def _path_of(address: str) -> str:
+    return unquote(urlsplit(address).path)
 
-    def settled_type(field: StructField) -> DataType:
-        if field.name in text_columns:
-            return StringType()
-        return LongType() if field.dataType == IntegerType() else field.dataType
 
-    inferred = spark.read.csv(path, inferSchema=True, **options).schema
-    schema = StructType([StructField(field.name, settled_type(field)) for field in inferred])
-    return spark.read.csv(path, schema=schema, **options)
+def _check_quotes(lines: DataFrame) -> None:
+    """Raise unless each quote in these `(file, place, value)` opens or closes a whole field."""
+    in_file = Window.partitionBy("file").orderBy("place")
+    n_quotes, quote = F.regexp_count("value", F.lit('"')), F.lit('"')
+    so_far = F.sum(n_quotes).over(in_file)
+    starts_inside, ends_inside = (so_far - n_quotes) % 2 == 1, so_far % 2 == 1
+    goes_on = ends_inside & F.lead("value").over(in_file).isNotNull()
+    completed = F.concat_ws("", F.when(starts_inside, quote), "value", F.when(goes_on, quote))
+    checked = lines.withColumn("is_sound", completed.rlike(_WELL_QUOTED))
+    if fault := checked.where("NOT is_sound").orderBy("file", "place").first():
+        raise ValueError(
+            f"A quote in {fault.file} does not close, at or before the line {fault.value[:80]!r}. "
+            "Mend the file, or read it line by line with multi_line=False."
+        )

@@ -2,13 +2,15 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
-_WRITTEN_BY_SPARK = re.compile(r"[._]|part-|\w+=")
-_ENTRIES_CHECKED = 100
+_PART_FILE = r"part-\d+-[0-9a-f-]{36}[.-]c\d+(?:\.\w+)?\.parquet"
+_OWN_FILE = rf"(?:{_SUCCESS_MARKER}|_metadata|_common_metadata|{_PART_FILE})"
+_WRITTEN_BY_SPARK = re.compile(rf"{_OWN_FILE}|\.{_OWN_FILE}\.crc")
+_WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-[0-9a-f-]{36}")
+_PARTITION_FOLDER = re.compile(r"\w+=.*")
 # Fixed for every write, since recovery depends on both whatever the cluster's defaults are.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -24,9 +26,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     Raises `FileExistsError` rather than replace a folder that holds anything but a data set.
     """
-    for entry in islice(_glob(rows.sparkSession, f"{path}/*"), _ENTRIES_CHECKED):
-        if not _WRITTEN_BY_SPARK.match(entry.getName()):
-            raise FileExistsError(f"Not replacing {path}, which also holds {entry.getName()}")
+    root, files = _locate(rows.sparkSession, path)
+    if files.exists(root) and (foreign := next(_foreign_entries(files, root), None)):
+        raise FileExistsError(f"Not replacing {path}, which also holds {foreign}")
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path, mode="overwrite")
@@ -40,12 +42,28 @@ def export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
 
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders of `folder` that `write_parquet` has written to the end."""
-    markers = _glob(spark, f"{folder}/*/{_SUCCESS_MARKER}")
+    markers = glob(spark, f"{folder}/*/{_SUCCESS_MARKER}")
     return sorted(marker.getParent().getName() for marker in markers)
 
 
-def _glob(spark: SparkSession, pattern: str) -> Iterator:
+def glob(spark: SparkSession, pattern: str) -> Iterator:
     """The matching Hadoop paths, on whichever file system the pattern names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return (status.getPath() for status in found or [])
+    path, files = _locate(spark, pattern)
+    return (status.getPath() for status in files.globStatus(path) or [])
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop path, and its file system."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _foreign_entries(files, folder) -> Iterator[str]:
+    """The names of all that no Parquet write has put into a folder or its partitions."""
+    for status in files.listStatus(folder):
+        entry = status.getPath()
+        name, is_folder = entry.getName(), status.isDirectory()
+        if is_folder and _PARTITION_FOLDER.fullmatch(name):
+            yield from _foreign_entries(files, entry)
+        elif not (_WORK_FOLDER if is_folder else _WRITTEN_BY_SPARK).fullmatch(name):
+            yield name

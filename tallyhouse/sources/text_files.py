@@ -1,9 +1,13 @@
 """Folders of text files as tables of `(file_name, line_no, line)`.
 
 Archived deliveries have the same shape, so every parser works on both.
+
+Spark hides files whose names start with `_` or `.`, and cannot open a name with a colon. Such files
+are to be delivered under their `stored_name`, and are then read under their real one.
 """
 
 import re
+import warnings
 from collections.abc import Collection, Iterator
 
 import numpy as np
@@ -12,8 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.urls import percent_decode
+from tallyhouse.sources.parquet import glob
 from tallyhouse.sources.tables import STREAM_OPTIONS
 
+_ESCAPES = "25|2E|2F|3A|5F"
+_NEEDS_ESCAPE = re.compile(rf"^[_.]|[:/]|%(?={_ESCAPES})|(?<=\._COPYING)_\Z")
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
+
+def stored_name(name: str) -> str:
+    """A name that Spark can read, with a percent escape for each character that is in the way."""
+    return _NEEDS_ESCAPE.sub(lambda char: f"%{ord(char[0]):02X}", name)
+
 
 def read_lines(
     spark: SparkSession,
@@ -28,9 +42,11 @@ def read_lines(
     parallel splits. `line_no` is exact in a file's first split, where headers and preambles are.
     Later splits count on from their byte offset, so the numbers keep their order but have gaps.
 
-    Raises `FileNotFoundError` if a prefix or suffix is given and no file has it.
+    Raises `FileNotFoundError` if a prefix or suffix is given and no file has it, and warns of
+    chosen files that Spark hides.
     """
-    pattern = f"{_escape_glob(prefix)}*{_escape_glob(suffix)}"
+    _warn_of_hidden_files(spark, folder, prefix, suffix)
+    pattern = f"{escape_glob(stored_name(prefix))}*{escape_glob(suffix)}"
     scan = spark.read.text(folder, pathGlobFilter=pattern)
     if (prefix or suffix) and not scan.inputFiles():
         raise FileNotFoundError(f"No file named {prefix}*{suffix} in {folder}")
@@ -41,6 +57,7 @@ def read_lines(
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """As `read_lines`, for files as they land in `folder`."""
+    _warn_of_hidden_files(spark, folder)
     return _numbered(spark.readStream.options(**STREAM_OPTIONS | options).text(folder))
 
 
@@ -49,12 +66,26 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select(_file_name().alias("file_name"))
 
 
-def _escape_glob(text: str) -> str:
+def escape_glob(text: str) -> str:
+    """A pattern that matches just this text."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
 
 
+def _warn_of_hidden_files(
+    spark: SparkSession, folder: str, prefix: str = "", suffix: str = ""
+) -> None:
+    """Uploads that are still under way often have such names, so they are no error."""
+    for name in (path.getName() for path in glob(spark, f"{folder}/[_.]*")):
+        if name.startswith(prefix) and name.endswith(suffix) and not _MARKER.fullmatch(name):
+            warnings.warn(f"{name} in {folder} is not read unless it is named {stored_name(name)}.")
+
+
 def _file_name() -> Column:
-    return percent_decode(F.col("_metadata.file_name"))
+    """The real name: Spark's own escapes are undone first, then those of `stored_name`."""
+    stored = percent_decode(F.col("_metadata.file_name"))
+    for char in "_.:/%":
+        stored = F.replace(stored, F.lit(f"%{ord(char):02X}"), F.lit(char))
+    return stored
 
 
 def _numbered(scan: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import shared_folder
+from tallyhouse.scratch import ScratchSteps, shared_folder
 from tallyhouse.sources.csv_files import parse_records, read_inferred_csv
 from tallyhouse.sources.parquet import export
 from tallyhouse.sources.stored import AppendTable, MergeTable
-from tallyhouse.sources.text_files import list_files, read_lines
+from tallyhouse.sources.text_files import list_files, read_lines, stored_name
 from tests.awkward import lines_of, write_files
 from tests.compare import assert_rows
 
@@ -60,6 +60,21 @@ def test_files_are_chosen_by_literal_prefix_and_suffix(spark, tmp_path):
         read_lines(spark, folder, "b", ".csv")
 
 
+def test_names_that_spark_cannot_read_are_delivered_escaped(spark, tmp_path):
+    names = ["_late.csv", ".dot.csv", "feed 10:30.csv", "a/b.csv", "%5F 5%.csv", "x._COPYING_"]
+    folder = write_files(tmp_path, {stored_name(name): ["x"] for name in names})
+    assert_rows(read_lines(spark, folder), [(name, 1, "x") for name in names])
+    assert_rows(list_files(spark, folder), [(name,) for name in names])
+    assert_rows(read_lines(spark, folder, prefix="_la"), [("_late.csv", 1, "x")])
+
+
+def test_a_hidden_file_is_not_skipped_in_silence(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": ["x"], "_late.csv": ["x"], "_SUCCESS": []})
+    with pytest.warns(UserWarning, match="%5Flate.csv") as warned:
+        read_lines(spark, folder)
+    assert not any("SUCCESS" in str(each.message) for each in warned)
+
+
 def test_records_are_checked_against_any_declared_schema(frame):
     expected = [
         ('"a,b",1.5,2020-02-29', "a,b", 1.5, date(2020, 2, 29), None, None),
@@ -88,6 +103,24 @@ def test_inferred_csv_is_split_unless_fields_hold_line_breaks(spark, tmp_path, n
     assert (table.rdd.getNumPartitions() > 1) == is_split
 
 
+def test_only_the_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path):
+    files = {"plain [1].csv": ["id,note", *[f'{n},12" disc' for n in range(200)]]}
+    files["two lines 1%.csv"] = ["id,note", '0.5,"a""', "", '"", b"']
+    session = session_with(spark, files_maxPartitionBytes=500)
+    table = read_inferred_csv(session, write_files(tmp_path, files))
+    assert_rows(table, [(0.5, 'a"\n\n", b'), *[(float(n), '12" disc') for n in range(200)]])
+    assert table.rdd.getNumPartitions() > 3
+
+
+@pytest.mark.parametrize("later", ["plain", '"quoted"', '"also open'])
+def test_a_quote_that_never_closes_swallows_no_rows(spark, tmp_path, later):
+    rows = ['0,"open', *[f"{n},plain" for n in range(1, 99)], f"99,{later}"]
+    folder = write_files(tmp_path, {"a.csv": ["id,note", *rows]})
+    with pytest.raises(ValueError, match="a.csv does not close"):
+        read_inferred_csv(spark, folder)
+    assert len(read_inferred_csv(spark, folder, multi_line=False).collect()) == 100
+
+
 def test_export_replaces_everything_even_where_overwrites_are_dynamic(spark, tmp_path):
     session = session_with(spark, sources_partitionOverwriteMode="dynamic")
     export(session.createDataFrame([("old", 1)], PAIR), str(tmp_path), ["key"])
@@ -102,6 +135,16 @@ def test_export_leaves_a_folder_of_other_files_alone(frame, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("name", ["notes.txt", ".git", "_mine", "part-time.txt", "key=7/notes.txt"])
+def test_export_finds_a_foreign_file_among_many_partitions(frame, tmp_path, name):
+    for key in range(150):
+        (tmp_path / f"key={key}").mkdir()
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(FileExistsError, match=Path(name).name):
+        export(frame([("a", 1)], PAIR), str(tmp_path), ["key"])
+    assert (tmp_path / name).exists()
+
+
 def test_export_splits_a_hot_partition_and_compacts_the_others(spark, tmp_path):
     session = session_with(
         spark, adaptive_advisoryPartitionSizeInBytes="200k", shuffle_partitions=64
@@ -136,6 +179,15 @@ def test_merge_table_applies_each_batch_once(spark, frame, tmp_path, stop_at_wri
     assert [int(Path(folder).name.split("-")[0]) for folder in table.superseded()] == [1, 2, 3, 5]
 
 
+def test_a_loop_keeps_only_its_last_step(spark):
+    steps = ScratchSteps("counting")
+    table = steps.store(spark.range(3))
+    for _ in range(2):
+        table = steps.store(table.selectExpr("id + 1 AS id"))
+    assert_rows(table, [(2,), (3,), (4,)])
+    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("counting-*"))) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
