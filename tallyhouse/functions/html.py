@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyhouse.functions.arrays import let, running
+
 LISTED_TAGS = frozenset({"span", "div", "p", "meta"})
 # Tags that never hold anything, by the HTML standard.
 VOID_TAGS = frozenset(
@@ -42,7 +44,7 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+_LONG_REFERENCE = re.compile("&#([0-9]{8,})")
 _TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -68,6 +70,30 @@ def first_piece(outline: Column, element: Column) -> Column:
     return F.when(has_text, F.get(outline["pieces"], element["text_from"]))
 
 
+def numeric_elements(outline: Column) -> Column:
+    """The elements whose text has digits, any commas, and at most one dot and one other character.
+
+    No text is joined, which would be quadratic in the nesting. Each piece is counted once, and an
+    element's counts are a difference of running sums.
+    """
+
+    def counts(piece: Column) -> Column:
+        n_others = F.least(F.length(F.translate(piece, "0123456789,.", "")), F.lit(2))
+        n_dots = F.least(F.length(piece) - F.length(F.replace(piece, F.lit("."))), F.lit(2))
+        return F.array(n_others, n_dots, piece.rlike("[0-9]").cast("int"))
+
+    def numeric(sums: Column) -> Column:
+        def is_numeric(element: Column) -> Column:
+            before, after = sums[element["text_from"]], sums[element["text_to"]]
+            n_others, n_dots, n_with_digits = (after[at] - before[at] for at in range(3))
+            return (n_others <= 1) & (n_dots <= 1) & (n_with_digits > 0)
+
+        return F.filter(outline["elements"], is_numeric)
+
+    by_piece = F.array_prepend(F.transform(outline["pieces"], counts), counts(F.lit("")))
+    return let(running(by_piece, lambda a, b: F.zip_with(a, b, lambda x, y: x + y)), numeric)
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
     # Pages are made from templates, so most tags in a batch have been seen before.
     read_tag = lru_cache(maxsize=10_000)(_read_tag)
@@ -126,5 +152,8 @@ def _read_tag(tag: str) -> tuple[str, tuple | None, bool, bool]:
 
 
 def _decode(text: str) -> str:
-    """Resolve character references. `unescape` raises on one of thousands of digits."""
-    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+    """Resolve character references. `unescape` raises on one of thousands of digits.
+
+    Without leading zeros, eight digits are as far beyond the last code point as any more.
+    """
+    return unescape(_LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))

@@ -1,5 +1,7 @@
 """Scraped price texts."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ def clean_price(text: Column) -> Column:
     """The number left after deleting all but digits and dots; null if that is no number.
 
     This is lossy: signs, decimal commas and suffixes disappear, so `-$8` is 8 and `$3.1K` is 3.1.
+    Digits beyond the range of a double count as no number, so a price is never infinite.
     """
-    return F.regexp_replace(text, "[^0-9.]+", "").try_cast("double")
+    return F.nullif(F.regexp_replace(text, "[^0-9.]+", "").try_cast("double"), F.lit(math.inf))
 
 
 def is_dollar_amount(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Top rows and full rankings. A measure is a number that is neither null nor NaN."""
+"""Top rows and full rankings. A measure is a number or a text, and neither null nor NaN."""
 
 from collections.abc import Sequence
 
@@ -35,23 +35,28 @@ def top_with_ties(rows: DataFrame, by: Sequence[str], measure: str, k: int) -> D
 
 
 def with_rank(
-    rows: DataFrame, measure: str, name: str = "rank", by: Sequence[str] = ()
+    rows: DataFrame,
+    measure: str,
+    name: str = "rank",
+    by: Sequence[str] = (),
+    ascending: bool = False,
 ) -> DataFrame:
-    """Add each row's rank by descending measure: 1 plus the greater rows of its group.
+    """Add each row's rank: 1 plus the rows of its group with a greater measure, or a lesser one.
 
     A `rank` window would sort a hot group, or the whole table, in one task. Here its ranges are
     ranked in parallel, and each is shifted by the number of rows above it. In the range of a single
     value all rows tie, so they can go to any task.
     """
+    best_first = F.asc if ascending else F.desc
 
     def rows_above(ranges: WindowSpec) -> Column:
-        from_the_top = ranges.orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+        from_the_top = ranges.orderBy(best_first(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
         return F.sum(F.count("*")).over(from_the_top)
 
     # The ids go into the checkpoint, so a task that is run again sends each row the same way.
     numbered = rows.withColumn("_id", F.monotonically_increasing_id())
     placed = cut_hot_groups(numbered, by, F.col(measure), rows_above)
     salt = F.when(F.col(RANGE) % 2 == 1, F.col("_id"))
-    in_range = Window.partitionBy(*by, RANGE, salt).orderBy(F.desc(measure))
+    in_range = Window.partitionBy(*by, RANGE, salt).orderBy(best_first(measure))
     rank = F.rank().over(in_range) + F.coalesce(CONTEXT, F.lit(0)).cast("bigint")
     return placed.select(*rows.columns, rank.alias(name))

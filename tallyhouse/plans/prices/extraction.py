@@ -2,12 +2,20 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.html import ATTRIBUTES, element_text, first_piece, html_outline
-from tallyhouse.functions.prices import clean_price, is_dollar_amount
+from tallyhouse.functions.arrays import let
+from tallyhouse.functions.html import (
+    ATTRIBUTES,
+    element_text,
+    first_piece,
+    html_outline,
+    numeric_elements,
+)
+from tallyhouse.functions.prices import clean_price
 from tallyhouse.operators.evaluation import evaluate_once
 
 TIER_PRICES = ("class_price", "meta_price", "pattern_price")
@@ -17,7 +25,8 @@ TIER_PRICES = ("class_price", "meta_price", "pattern_price")
 class Selectors:
     """Where sites mark up their price. The classes are regular expressions; case matters."""
 
-    span_class: str = r"(?s)sc-.*/sc-.*\.sc-.*-0"
+    # The four parts in this order. Atomic groups keep a long class from being searched again.
+    span_class: str = r"(?s)\A(?>.*?sc-)(?>.*?/sc-)(?>.*?\.sc-).*?-0"
     div_class: str = "priceValue"
     meta_property: str = "og:price:amount"
     meta_name: str = "twitter:data1"
@@ -43,14 +52,14 @@ def list_elements(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_tier_prices(outlined: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
-    """Add the price that each tier finds in the `outline`, or null.
+def tier_prices(selectors: Selectors = Selectors()) -> dict[str, Column]:
+    """The price that each tier finds in the `outline`, or null, in time linear in the page.
 
     1. `class_price`: the text of the first span of the price class, else of the first such div.
     2. `meta_price`: the content of the first meta tag of the price property, else of that name.
-    3. `pattern_price`: the first element whose whole text is a readable dollar amount.
+    3. `pattern_price`: the first element whose whole text is a well-formed dollar amount.
 
-    The first two choose their element before reading it, so an unreadable span hides the div.
+    Each chooses its element before reading it, so an unreadable span hides the div.
     """
     outline = F.col("outline")
 
@@ -58,31 +67,37 @@ def with_tier_prices(outlined: DataFrame, selectors: Selectors = Selectors()) ->
         matches = F.filter(outline["elements"], lambda each: (each["tag"] == tag) & is_match(each))
         return F.get(matches, 0)
 
-    def holds_dollar_amount(element: Column) -> Column:
-        may_be = first_piece(outline, element).startswith("$")
-        return F.when(may_be, is_dollar_amount(element_text(outline, element)))
+    def starts_with_dollar(element: Column) -> Column:
+        return first_piece(outline, element).startswith("$")
 
     def price_in(element: Column) -> Column:
         return clean_price(element_text(outline, element))
 
-    chosen = evaluate_once(
-        outlined,
-        classed=F.coalesce(
-            first("span", lambda span: span["css_class"].rlike(selectors.span_class)),
-            first("div", lambda div: div["css_class"].rlike(selectors.div_class)),
-        ),
-        meta=F.coalesce(
-            first("meta", lambda meta: meta["property"] == selectors.meta_property),
-            first("meta", lambda meta: meta["name"] == selectors.meta_name),
-        ),
+    classed = F.coalesce(
+        first("span", lambda span: span["css_class"].rlike(selectors.span_class)),
+        first("div", lambda div: div["css_class"].rlike(selectors.div_class)),
+    )
+    meta = F.coalesce(
+        first("meta", lambda meta: meta["property"] == selectors.meta_property),
+        first("meta", lambda meta: meta["name"] == selectors.meta_name),
     )
-    amounts = F.transform(F.filter(outline["elements"], holds_dollar_amount), price_in)
-    return evaluate_once(
-        chosen,
-        class_price=price_in(F.col("classed")),
-        meta_price=clean_price(F.col("meta.content")),
-        pattern_price=F.get(F.array_compact(amounts), 0),
-    ).drop("classed", "meta")
+    amount = F.get(F.filter(numeric_elements(outline), starts_with_dollar), 0)
+    may_have_amount = F.exists(outline["elements"], starts_with_dollar)
+    return {
+        "class_price": let(classed, price_in),
+        "meta_price": let(meta["content"], clean_price),
+        "pattern_price": F.when(may_have_amount, let(amount, price_in)),
+    }
+
+
+def with_tier_prices(outlined: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
+    """Add the prices of all tiers."""
+    return evaluate_once(outlined, **tier_prices(selectors))
+
+
+def single_tier(pages: DataFrame, name: str, selectors: Selectors = Selectors()) -> DataFrame:
+    """Per page: the price of one of the `TIER_PRICES`, without trying the others."""
+    return outline_pages(pages).select("page_id", tier_prices(selectors)[name].alias(name))
 
 
 def best_price() -> dict[str, Column]:
@@ -98,9 +113,15 @@ def tiers_agree() -> Column:
 
 
 def extract_prices(pages: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
-    """The pages with `tier` and `price` in place of their `html`."""
-    tried = with_tier_prices(outline_pages(pages), selectors)
-    return tried.withColumns(best_price()).drop("outline", *TIER_PRICES)
+    """The pages with `tier` and `price` in place of their `html`. The first hit ends the search."""
+
+    def hit(tier: int, price: Column) -> Column:
+        return F.when(price.isNotNull(), F.struct(F.lit(tier).alias("tier"), price.alias("price")))
+
+    tiers = enumerate(tier_prices(selectors).values(), 1)
+    first = F.coalesce(*[let(price, partial(hit, tier)) for tier, price in tiers])
+    outlined = outline_pages(pages)
+    return evaluate_once(outlined, hit=first).select(*outlined.columns, "hit.*").drop("outline")
 
 
 def compare_tiers(pages: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.prices import price_label
 from tallyhouse.plans.prices.extraction import Selectors, extract_prices
+from tallyhouse.plans.prices.planning import crawl_plan
 from tallyhouse.plans.prices.robots import USER_AGENT, site_policies, with_verdicts
+from tallyhouse.scratch import checkpoint
+from tallyhouse.sources.parquet import export
 
 
 def response_error() -> Column:
@@ -47,3 +50,15 @@ def run_price_scrape(
         *[F.when(error.isNull(), value).alias(name) for name, value in found.items()],
         error.alias("error"),
     )
+
+
+def run_crawl_plan(
+    pages: DataFrame,
+    robots: DataFrame,
+    output_dir: str,
+    user_agent: str = USER_AGENT,
+    selectors: Selectors = Selectors(),
+) -> DataFrame:
+    """Replace the stored `crawl_plan` with one made from this crawl log, and read it back."""
+    priced = extract_prices(screen_responses(pages), selectors)
+    return export(crawl_plan(priced, checkpoint(site_policies(robots, user_agent))), output_dir)

@@ -10,7 +10,7 @@ from its first new page on.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.html import element_text, first_piece
+from tallyhouse.functions.html import element_text, numeric_elements
 from tallyhouse.functions.prices import clean_price
 from tallyhouse.functions.urls import url_origin
 from tallyhouse.operators.evaluation import evaluate_once
@@ -114,10 +114,8 @@ def _element_amounts(outline: Column) -> Column:
         locator = F.concat_ws(" > ", parent, describe(element))
         return _found(locator, F.concat(parent, F.lit(" > *")), text)
 
-    def may_be_amount(element: Column) -> Column:
-        return F.coalesce(element["content"], first_piece(outline, element)).rlike("^[$0-9]")
-
-    located = F.transform(F.filter(outline["elements"], may_be_amount), locate)
+    with_content = F.filter(outline["elements"], lambda element: element["content"].isNotNull())
+    located = F.transform(F.concat(with_content, numeric_elements(outline)), locate)
     return F.filter(located, lambda each: each["amount"].isNotNull())
 
 

@@ -7,6 +7,7 @@ from tallyhouse.functions.prices import clean_price, is_dollar_amount
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.evaluation import spread
 from tallyhouse.plans.prices import extraction, jobs, locators, monitoring, quotes, robots
+from tallyhouse.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
 
 
@@ -23,17 +24,17 @@ def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price that the class selectors find on each page."""
-    return extraction.compare_tiers(_pages(spark, data_dir)).select("page_id", "class_price")
+    return extraction.single_tier(_pages(spark, data_dir), "class_price")
 
 
 def price_by_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price in each page's meta tags."""
-    return extraction.compare_tiers(_pages(spark, data_dir)).select("page_id", "meta_price")
+    return extraction.single_tier(_pages(spark, data_dir), "meta_price")
 
 
 def price_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first bare dollar amount on each page."""
-    return extraction.compare_tiers(_pages(spark, data_dir)).select("page_id", "pattern_price")
+    return extraction.single_tier(_pages(spark, data_dir), "pattern_price")
 
 
 def page_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +42,10 @@ def page_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_prices(_pages(spark, data_dir).select("page_id", "html"))
 
 
-def served_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history of each address: its fetches of status 200, with tier and price."""
-    return extraction.extract_prices(_served_pages(spark, data_dir)).drop("status")
+def price_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch with its tier and price, or with the `error` that no tier found one."""
+    priced = extraction.extract_prices(_pages(spark, data_dir))
+    return priced.withColumn("error", F.when(F.col("price").isNull(), "no_price"))
 
 
 def page_tier_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +55,12 @@ def page_tier_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches at which an address began to yield its price through another tier, or none."""
-    return monitoring.tier_changes(served_page_prices(spark, data_dir))
+    return monitoring.tier_changes(extraction.extract_prices(_served_pages(spark, data_dir)))
 
 
 def price_locator_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each served page's price by learned locators, beside that of the fixed selectors."""
-    return locators.recover_prices(_served_pages(spark, data_dir))
+    """Each successful fetch's price by learned locators, beside that of the fixed selectors."""
+    return locators.recover_prices(_pages(spark, data_dir).where(jobs.response_error().isNull()))
 
 
 def robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,12 @@ def price_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_price_scrape(_pages(spark, data_dir), _robots(spark, data_dir))
 
 
+def crawl_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored plan of the next crawl: when each allowed address is to be fetched."""
+    output_dir = scratch_folder(spark, "crawl-plan")
+    return jobs.run_crawl_plan(_pages(spark, data_dir), _robots(spark, data_dir), output_dir)
+
+
 def site_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denied, failed and priced fetches per site."""
     return monitoring.site_health(price_scrape_job(spark, data_dir))

@@ -83,14 +83,29 @@ def site_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
 def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
     """Add the `origin` of each `url`, whether `site_policies` let it be fetched, and the `reason`.
 
-    A site's rules travel in one row, so a busy site with a long file multiplies no rows. A missing
-    file allows everything; a refused request or a server error denies everything.
+    A missing file allows everything; a refused request or a server error denies everything.
+
+    Each target is cut to the lengths that its site's prefixes have, and the cuts are joined to the
+    rules. The work for an address thus depends on its length, and not on the number of rules.
     """
     url, status = F.col("url"), F.col("robots_status")
-    located = addresses.withColumns({"origin": url_origin(url), "target": url_target(url)})
-    matches = F.filter("rules", lambda rule: F.col("target").startswith(rule["prefix"]))
-    governed = lookup(located, policies, ["origin"], "left")
-    ruled = evaluate_once(governed, ruling=F.get(matches, 0)["allow"])
+    lengths = F.array_distinct(F.transform("rules.prefix", lambda prefix: F.length(prefix)))
+    sites = policies.select("origin", status, lengths.alias("_lengths"))
+    rules = (
+        policies.select("origin", F.inline_outer("rules"))
+        .groupBy("origin", F.col("prefix").alias("_cut"))
+        .agg(F.min(2 * F.col("line_no") + F.col("allow").cast("int")).alias("_rule"))
+    )
+    located = addresses.withColumns({"origin": url_origin(url), "_target": url_target(url)})
+    fitting = F.filter("_lengths", lambda length: length <= F.length("_target"))
+    cuts = F.coalesce(F.transform(fitting, lambda length: F.left("_target", length)), F.array())
+    # Each row also has one null cut, by which equal rows are counted and later restored.
+    with_null = F.explode(F.concat(F.array(F.lit(None)), cuts)).alias("_cut")
+    row = [*addresses.columns, "origin", status]
+    cut = lookup(located, sites, ["origin"], "left").select(*row, with_null)
+    copies = F.explode(F.array_repeat(F.lit(0), (F.count("*") - F.count("_cut")).cast("int")))
+    matched = lookup(cut, rules, ["origin", "_cut"], "left")
+    ruled = matched.groupBy(*row).agg((F.min("_rule") % 2 == 1).alias("ruling"), copies)
 
     by_status = ~_was_served(status)
     is_missing = status.between(400, 499) & ~status.isin(401, 403)

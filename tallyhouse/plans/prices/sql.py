@@ -3,7 +3,7 @@
 Results that need HTML or robots files parsed are compared with Python's own parsers instead.
 """
 
-_PRICE = "try_cast(regexp_replace(price_text, '[^0-9.]', '', 'g') as double)"
+_PRICE = "nullif(try_cast(regexp_replace(price_text, '[^0-9.]', '', 'g') as double), 'infinity')"
 _IS_LITERAL = r"regexp_full_match(price_text, '[\s\pZ]*\$[0-9,.]+[\s\pZ]*')"
 
 SCREENED_PAGES = """

@@ -20,7 +20,7 @@ CASES = [
         ["string"],
         {"$67,542.30": 67542.30, "  $1,234.56  ": 1234.56, "500": 500.0, "-$5": 5.0, "1e5": 15.0}
         | {"1.234,56": 1.23456, "$1.2K": 1.2, "7.": 7.0, ".5": 0.5}
-        | dict.fromkeys(["", None, "n/a", "1.2.3", ".", "٣"]),
+        | dict.fromkeys(["", None, "n/a", "1.2.3", ".", "٣", "9" * 400]),
     ),
     (
         prices.is_dollar_amount,
@@ -95,6 +95,7 @@ CASES = [
         csv_fields,
         ["string"],
         {"": [""], 'a"b,"c': ['a"b', '"c'], '"a"b,': ['"a"b', ""], ',""': ["", ""]}
+        | {'A""B,"C""D",""""': ['A""B', 'C"D', '"']}
         | {'"' + 'a""' * 100_000 + '"': ['a"' * 100_000]},
     ),
 ]

@@ -1,6 +1,8 @@
 """Page parsing, robots rules and the scrape job. All pages built here are made up."""
 
+import math
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import pairwise
 from urllib.robotparser import RobotFileParser
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.prices import extraction, locators, monitoring, queries, robots
 from tallyhouse.plans.prices.jobs import run_price_scrape
+from tallyhouse.plans.prices.planning import crawl_plan
 from tallyhouse.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.awkward import HTML_PAGES, at
@@ -64,6 +67,30 @@ def test_hostile_pages_do_not_stop_the_extraction(frame):
     assert_rows(extraction.extract_prices(pages), [(number, 3, 5.0) for number, _ in bodies])
 
 
+def test_hostile_pages_take_linear_time(frame):
+    bodies = ['<span class="' + "sc-/sc-.sc-" * 10_000 + '">7</span><p>$5</p>']
+    bodies += ["<p>$1" * 15_999 + "<p>$5"]
+    bodies += ["<p>" * 8000 + "$1" + "<b>1" * 8000 + "x" + "</p>" * 8000 + "<p>$5"]
+    pages = frame(list(enumerate(bodies)), PAGE).withColumn("url", F.lit("http://a.example"))
+    started = time.monotonic()
+    assert_rows(extraction.extract_prices(pages).select("tier", "price"), [(3, 5.0)] * 3)
+    assert locators.amounts_on_pages(pages).count() == 4
+    assert time.monotonic() - started < 30
+
+
+def test_a_reference_is_decoded_however_many_zeros_pad_it(frame):
+    pages = frame([(n, f"<p>&#{'0' * n}36;5</p>") for n in (0, 98, 5000)], PAGE)
+    assert_rows(extraction.extract_prices(pages).select("price"), [(5.0,)] * 3)
+
+
+def test_tier_three_matches_brute_force_on_amounts_in_pieces(frame):
+    parts = [*"<p> </p> <span> </span> <b> $ $ 1 23 . , x".split(), " "]
+    chance = random.Random(4)
+    pages = [(number, "".join(chance.choices(parts, k=14))) for number in range(2000)]
+    expected = [(number, brute_force.tier_prices(html)[2]) for number, html in pages]
+    assert_rows(extraction.single_tier(frame(pages, PAGE), "pattern_price"), expected)
+
+
 def test_selectors_can_be_replaced(frame):
     pages = frame([(1, '<div class="priceValue">1</div><div class="cost">2</div>')], PAGE)
     prices = extraction.extract_prices(pages, extraction.Selectors(div_class="^cost$"))
@@ -74,6 +101,8 @@ def test_page_prices(spark, data_dir):
     pages = records(data_dir, "price_pages")
     expected = [(page["page_id"], *brute_force.tier_and_price(page["html"])) for page in pages]
     assert_rows(queries.page_price(spark, data_dir), expected)
+    outcomes = queries.price_with_fallback(spark, data_dir).drop("url", "fetched_at", "status")
+    assert_rows(outcomes, [(*row, None if row[1] else "no_price") for row in expected])
 
     tiers = {page["page_id"]: brute_force.tier_prices(page["html"]) for page in pages}
     single_tiers = (queries.price_by_class, queries.price_by_meta, queries.price_by_pattern)
@@ -139,6 +168,41 @@ def test_verdicts_match_pythons_robots_parser(frame):
     assert_rows(verdicts.select("url", "allowed"), expected)
 
 
+def test_the_first_of_many_rules_decides_for_each_copy_of_an_address(frame):
+    rules = [f"{'Allow' if n % 2 else 'Disallow'}: /p/{n}" for n in range(3000, 0, -1)]
+    site = ("http://a", 200, "\n".join(["User-agent: *", *rules, "Allow: /p/2"]))
+    policies = robots.site_policies(frame([site], SCHEMAS["robots_files"]))
+    expected = [("http://a/p/2", False), ("http://a/p/2999x", True), (None, True)] * 2
+    addresses = frame([row[:1] for row in expected], "url string")
+    assert_rows(robots.with_verdicts(addresses, policies).select("url", "allowed"), expected)
+
+
+def test_crawl_plan(spark, data_dir):
+    policies = robots.site_policies(read_table(spark, data_dir, "robots_files"))
+    delays = dict(policies.select("origin", "crawl_delay").collect())
+    priced_at, allowed = defaultdict(list), {}
+    for page in filter(lambda page: "://" in page["url"], brute_force.scraped(data_dir)):
+        priced_at[page["url"]] += [] if page["error"] else [page["fetched_at"]]
+        allowed[page["url"]] = page["allowed"]
+    expected, n_queued = [], Counter()
+    for url in sorted(allowed, key=lambda url: (sorted(priced_at[url])[-1:], url)):
+        origin, turn = brute_force.origin_of(url), (None, None)
+        if allowed[url]:
+            turn = n_queued[origin] + 1, math.ceil(n_queued[origin] * (delays.get(origin) or 0))
+            n_queued[origin] += 1
+        expected.append((url, origin, allowed[url], max(priced_at[url], default=None), *turn))
+    assert_rows(queries.crawl_plan_job(spark, data_dir), expected)
+
+
+def test_a_hot_sites_queue_is_numbered_in_order(frame):
+    fetches = [(f"http://a/{n}é😀", at(n % 7), n % 3 or None) for n in range(3000)]
+    site = frame([("http://a", 200, "User-agent: *\nCrawl-delay: 2")], SCHEMAS["robots_files"])
+    priced = frame(fetches, "url string, fetched_at timestamp_ntz, price double")
+    plan = crawl_plan(priced, robots.site_policies(site)).select("url", "position", "start_seconds")
+    queue = sorted(fetches, key=lambda fetch: ([fetch[1]] if fetch[2] else [], fetch[0]))
+    assert_rows(plan, [(fetch[0], n + 1, 2 * n) for n, fetch in enumerate(queue)])
+
+
 def test_scrape_job_and_site_health(spark, data_dir):
     pages, result = brute_force.scraped(data_dir), queries.price_scrape_job(spark, data_dir)
     columns = ["page_id", "url", "allowed", "tier", "price", "label", "error"]
@@ -218,7 +282,7 @@ def test_locators_read_held_out_pages_after_a_redesign(spark, sample_dir):
     assert n_right > 1.5 * sum(row.selector_price == row.price for row in rows)
 
 
-def test_locator_learning_has_a_row_per_served_page(spark, data_dir):
+def test_locator_learning_has_a_row_per_fetch_that_the_scrape_job_reads(spark, data_dir):
     result = queries.price_locator_learning(spark, data_dir).select("page_id", "selector_price")
-    found = {page["page_id"]: brute_force.tier_and_price(page["html"]) for page in served(data_dir)}
-    assert_rows(result, [(page_id, price) for page_id, (_, price) in found.items()])
+    read = [page for page in brute_force.scraped(data_dir) if page["error"] in (None, "no_price")]
+    assert_rows(result, [(page["page_id"], page["price"]) for page in read])
