@@ -1,91 +1,92 @@
 """Finding similar sets without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import with_rank
 from tallyhouse.scratch import scratch_table
 
-# Makes the filters err towards keeping a pair where a threshold is not exact in binary.
-_SLACK = 1e-9
-
+# A pair at the threshold shares about this part of its bands.
+_BAND_CHANCE = 1 / 16
+_MAX_BAND_ROWS = 8
+_BLOCK_SIZE = 256
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """`(set_a, set_b, n_shared, similarity)` for all pairs at or above a Jaccard `threshold`.
 
-    `members` has rows `(set_id, member)`; repeats count once. No pair is missed.
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, miss_chance: float = 0.01
+) -> DataFrame:
+    """`(set_a, set_b, n_shared, similarity)` for the pairs at or above a Jaccard `threshold`.
 
-    This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). With members ordered from rare to common, two similar sets must share one of
-    their first members. So sets meet only over rare members, and a member that is in a third of all
-    sets pairs up none of them. Pairs that pass a bound on their overlap are then counted in full.
+    `members` has rows `(set_id, member)`; repeats count once. Equal sets are collapsed, the others
+    meet in the buckets of MinHash bands, and each such pair is counted in full. So all figures are
+    exact. A pair right at the threshold is missed with `miss_chance`, a closer one far more rarely.
     """
     members = scratch_table(members.select("set_id", "member").distinct(), "members")
-    candidates = _candidates(_prefixes(members, threshold, min_size), threshold)
+    classes = scratch_table(_equal_sets(members, min_size), "sets")
+    firsts = classes.where("set_id = first").select("set_id", "size")
+    members = members.join(firsts, "set_id")
+
     n_shared = F.count("*")
-    return (
-        candidates.join(members.withColumnRenamed("set_id", "small"), "small")
-        .join(members.withColumnRenamed("set_id", "large"), ["large", "member"])
-        .groupBy(
-            F.least("small", "large").alias("set_a"), F.greatest("small", "large").alias("set_b")
-        )
-        .agg(
-            n_shared.alias("n_shared"),
-            (n_shared / (F.max("both_sizes") - n_shared)).alias("similarity"),
-        )
+    similarity = n_shared / (F.col("both_sizes") - n_shared)
+    close = (
+        candidate_pairs(members, threshold, miss_chance)
+        .join(members.selectExpr("set_id AS small", "member"), "small")
+        .join(members.selectExpr("set_id AS large", "member"), ["large", "member"])
+        .groupBy("small", "large", "both_sizes")
+        .agg(n_shared.alias("n_shared"), similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
+        .drop("both_sizes")
+    )
+    pairs = close.union(firsts.select("set_id", "set_id", "size", F.lit(1.0)))
+    for side in ("small", "large"):
+        pairs = pairs.join(classes.select("first", "set_id").toDF(side, f"{side}_id"), side)
+    return pairs.where("small != large OR small_id < large_id").select(
+        F.least("small_id", "large_id").alias("set_a"),
+        F.greatest("small_id", "large_id").alias("set_b"),
+        "n_shared",
+        "similarity",
     )
 
 
-def _suffix_size(share: float) -> Column:
-    """How many members a set can leave out of its prefix: just under this share of them."""
-    return F.ceil(F.col("size") * share - _SLACK) - 1
-
-
-def _prefixes(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Each set's rarest members, with the set's `size` and the `rest` that follows each of them."""
-    tie_break = F.hash("member") / 2.0**33
-    rarities = members.groupBy("member").agg((tie_break - F.count("*")).alias("rarity"))
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
-    sized = lookup(members, sizes.where(F.col("size") >= min_size), ["set_id"])
-    ordered = with_rank(lookup(sized, rarities, ["member"]), "rarity", by=["set_id"])
-    placed = ordered.withColumn("rest", F.col("size") - F.col("rank")).drop("rank")
-    return scratch_table(placed.where(F.col("rest") >= _suffix_size(threshold)), "prefixes")
-
-
-def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """`(small, large, both_sizes)`: the pairs whose prefixes leave room for enough overlap."""
-
-    def side(name: str, suffix: Column) -> DataFrame:
-        prefix = prefixes.withColumn("suffix", suffix).where(F.col("rest") >= F.col("suffix"))
-        ends = prefix.groupBy("set_id").agg(F.min("rarity").alias("end"))
-        facts = F.struct("size", "set_id", "end", "suffix", "rest").alias(name)
-        return lookup(prefix, ends, ["set_id"]).select("member", facts)
+def candidate_pairs(members: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
+    """`(small, large, both_sizes)`: the sets of `(set_id, size, member)` that share a band.
 
-    # The smaller set of a pair must share more of itself, so a shorter prefix does for it. A big
-    # set adds an eighth of its members, so that a few chance matches do not make it a candidate.
-    longest_suffix = _suffix_size(2 * threshold / (1 + threshold))
-    small_suffix = F.greatest(longest_suffix - F.floor(F.col("size") / 8), _suffix_size(threshold))
-    small, large = F.col("small"), F.col("large")
-    matches = (
-        side("small", small_suffix)
-        .join(side("large", _suffix_size(threshold)), "member")
-        .where((small["set_id"] != large["set_id"]) & (small < large))
-        .where(small["size"] >= large["size"] * threshold - _SLACK)
+    A bucket is cut into blocks, which meet the rest of it in different tasks.
+    """
+    n_rows = next(
+        (n for n in range(1, _MAX_BAND_ROWS) if threshold ** (n + 1) < _BAND_CHANCE), _MAX_BAND_ROWS
     )
-
-    # Further shared members come after every match, and after the prefix that ends sooner.
-    ends_sooner = F.when(small["end"] >= large["end"], small).otherwise(large)
-    room = F.least(small["rest"], large["rest"], ends_sooner["suffix"])
-    needed = F.col("both_sizes") * threshold / (1 + threshold) - _SLACK
+    n_bands = math.ceil(math.log(miss_chance) / math.log(max(1 - threshold**n_rows, miss_chance)))
+    samples = [F.min(F.xxhash64("seeded", F.lit(row))) for row in range(n_rows)]
+    postings = scratch_table(
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .withColumn("seeded", F.xxhash64("member", "band"))
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64(*samples).alias("bucket"))
+        .select("bucket", F.struct("size", "set_id").alias("set")),
+        "bands",
+    )
+    shared = lookup(postings, postings.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    n_blocks = F.ceil(F.col("count") / _BLOCK_SIZE)
+    own_block = shared.select("bucket", F.pmod(F.xxhash64("set"), n_blocks), "set")
+    all_blocks = shared.select("bucket", F.explode(F.sequence(F.lit(0), n_blocks - 1)), "set")
+    small, large = F.col("small"), F.col("large")
     return (
-        matches.groupBy(
-            small["set_id"].alias("small"),
-            large["set_id"].alias("large"),
-            (small["size"] + large["size"]).alias("both_sizes"),
-        )
-        .agg((F.count("*") + F.min(room)).alias("most_shared"))
-        .where(F.col("most_shared") >= needed)
-        .drop("most_shared")
+        own_block.toDF("bucket", "block", "small")
+        .join(all_blocks.toDF("bucket", "block", "large"), ["bucket", "block"])
+        .where((small < large) & (small["size"] / large["size"] >= threshold))
+        .select(small["set_id"], large["set_id"], small["size"] + large["size"])
+        .toDF("small", "large", "both_sizes")
+        .distinct()
     )
+
+
+def _equal_sets(members: DataFrame, min_size: int) -> DataFrame:
+    """`(set_id, size, first)`, where `first` is the least id with the same members."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low")]
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *digests)
+    sets, content = sets.where(F.col("size") >= min_size), ["size", "high", "low"]
+    firsts = sets.groupBy(*content).agg(F.min("set_id").alias("first"))
+    return lookup(sets, firsts, content).select("set_id", "size", "first")

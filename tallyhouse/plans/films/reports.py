@@ -120,7 +120,10 @@ def genre_audiences(reviews: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def similar_films(reviews: DataFrame, threshold: float = 0.5, min_critics: int = 5) -> DataFrame:
-    """The pairs of films that share at least `threshold` of the critics who reviewed either."""
+    """The pairs of films that share at least `threshold` of the critics who reviewed either.
+
+    About one in a hundred of the pairs right at the threshold is missed.
+    """
     audiences = reviews.select("pelicula_id", "critico").dropna().toDF("set_id", "member")
     pairs = similar_sets(audiences, threshold, min_critics)
     return pairs.withColumnsRenamed({"set_a": "film_a", "set_b": "film_b"})

@@ -126,7 +126,7 @@ select critico, count(*) as n_resenas, avg(puntuacion) as mean_score,
 from compared where consensus is not null group by critico
 """
 
-SIMILAR_FILMS = """
+ALL_SIMILAR_FILMS = """
 with audiences as (
     select *, count(*) over (partition by pelicula_id) as size
     from (select distinct pelicula_id, critico from film_reviews)

@@ -47,6 +47,13 @@ def test_genre_audiences_are_close(spark, data_dir):
     assert estimated == pytest.approx(exact, rel=0.05)
 
 
+def test_similar_films_are_exact_and_nearly_all_found(spark, data_dir):
+    qualifying = rows_of(run_sql(film_sql.ALL_SIMILAR_FILMS, data_dir))
+    found = rows_of(films.similar_films(spark, data_dir))
+    assert found == [pair for pair in qualifying if pair in set(found)]
+    assert len(found) >= 0.98 * len(qualifying)
+
+
 def test_late_arrival_risk_covers_every_flown_route_and_date(spark, data_dir):
     sql = """
     select origin, dest, try(make_date(year, month, day)) as flight_date, count(*),
@@ -144,6 +151,23 @@ def test_recommendations_follow_each_critics_taste(frame):
     assert [(int(row.critico) + row.pelicula_id) % 2 for row in best.collect()] == [0] * 120
 
 
+def test_recommendations_beat_one_list_for_all_on_scores_that_were_held_out(frame):
+    draw = np.random.default_rng(3)
+    by_taste = draw.normal(size=(150, 2)) @ draw.normal(size=(2, 80)) / 2
+    scores = draw.normal(2.5 + draw.normal(size=80) / 3 + by_taste, 0.2).clip(0, 5)
+    is_known = draw.random(scores.shape) < 0.4
+    reviews = [
+        (film, str(critic), scores[critic, film], "2020-01-01", at(0))
+        for critic, film in np.argwhere(is_known).tolist()
+    ]
+    catalog = frame([(film, "Title", 2000, "Drama") for film in range(80)], SCHEMAS["films"])
+    best = film_models.recommend_films(frame(reviews, SCHEMAS["film_reviews"]), catalog)
+    personal = np.mean([scores[int(row.critico), row.pelicula_id] for row in best.collect()])
+
+    best_rated_unseen = np.argsort(np.where(is_known, 1, -scores.mean(axis=0, where=is_known)))
+    assert personal > np.take_along_axis(scores, best_rated_unseen[:, :10], axis=1).mean() + 0.25
+
+
 def test_shape_clusters_are_a_good_fixed_point(spark, data_dir):
     shapes = {}
     for row in records(data_dir, "indicator_panel"):
