@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import finite
 from tallyhouse.plans.films import reviews
 from tallyhouse.streaming.job import UpsertJob
-from tallyhouse.streaming.state import running_max
+from tallyhouse.streaming.state import greatest_before, with_arrivals
 
 
 class FilmSummaries(UpsertJob):
@@ -28,10 +28,11 @@ class FilmSummaries(UpsertJob):
         self._catalog_ids = films.select("pelicula_id").distinct()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return running_max(reviews.recent(stream), reviews.KEY, finite(F.col("puntuacion")))
+        return with_arrivals(reviews.recent(stream), reviews.KEY, finite(F.col("puntuacion")))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        entries = F.stack(F.lit(2), F.lit(1), "after", F.lit(-1), "before")
+        before, after = greatest_before(number), greatest_before(number + 1)
+        entries = F.stack(F.lit(2), F.lit(1), after, F.lit(-1), before)
         signed = batch.select(*reviews.KEY, entries.alias("sign", "puntuacion"))
         changes = reviews.film_totals(signed, F.col("sign"))
         super().store(changes.join(self._catalog_ids, "pelicula_id"), number)

@@ -34,7 +34,6 @@ def timely_quotes(quotes: DataFrame) -> DataFrame:
 class PriceBars(UpsertJob):
     """Hourly open, high, low and close per asset. A bar is there from its first quote on."""
 
-    output_mode = "update"
     schema = (
         f"asset string, hour_start timestamp_ntz, first {_TICK}, last {_TICK}, "
         "high_price double, low_price double, n_quotes bigint"
@@ -42,7 +41,7 @@ class PriceBars(UpsertJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Repeats of a quote share its arrival time, so ids can be forgotten as that time passes.
-        unique = without_repeats(timely_quotes(stream), "received_at", MAX_DELAY)
+        unique = without_repeats(timely_quotes(stream), "quote_id", "received_at", MAX_DELAY)
         tick, price = F.struct(*_ORDER, "price"), F.col("price")
         return unique.withColumns(
             {

@@ -1,49 +1,41 @@
-"""Stateful steps for streams in update mode.
-
-Both are aggregates, so copies and hot keys are combined before the shuffle. They tell this batch's
-rows from earlier ones by `current_timestamp`, which Spark fixes per batch and restores on a rerun.
-"""
+"""Stateful steps for streams. Neither depends on a clock."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_micros
 
 
-def without_repeats(stream: DataFrame, arrival: str, memory: timedelta) -> DataFrame:
-    """Each distinct row once. Rows are remembered until `arrival` has moved on by `memory`."""
+def without_repeats(stream: DataFrame, key: str, arrival: str, memory: timedelta) -> DataFrame:
+    """Each `key` once. Keys are remembered until `arrival` has moved on by `memory`."""
     return (
-        _stamped(stream)
-        .withColumn("_instant", F.timestamp_micros(epoch_micros(F.col(arrival))))
+        stream.withColumn("_instant", F.timestamp_micros(epoch_micros(F.col(arrival))))
         .withWatermark("_instant", f"{memory.total_seconds():.0f} seconds")
-        .groupBy("_instant", *stream.columns)
-        .agg(F.min("_batch").alias("_first_batch"))
-        .where(F.col("_first_batch") == F.current_timestamp())
+        .dropDuplicatesWithinWatermark([key])
         .select(*stream.columns)
     )
 
 
-def running_max(stream: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
-    """For each key in a batch: its greatest value `before` that batch, and `after` it.
+def with_arrivals(stream: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
+    """In update mode, each key of a batch with its `arrivals`: its values so far and their batches.
 
-    The state holds each distinct value of a key once per batch that brought it.
+    This is an aggregate, so copies and hot keys are combined before the shuffle.
     """
-    arrivals = F.collect_set(F.struct("_batch", value.alias("value")))
-    earlier = F.filter("_arrivals", lambda each: each["_batch"] != F.current_timestamp())
-    return (
-        _stamped(stream)
-        .groupBy(*by)
-        .agg(arrivals.alias("_arrivals"))
-        .select(
-            *by,
-            F.array_max(earlier["value"]).alias("before"),
-            F.array_max("_arrivals.value").alias("after"),
-        )
-    )
+    number = F.arrow_udf(_batch_number, "bigint").asNondeterministic()
+    arrivals = F.collect_set(F.struct("batch", value.alias("value"))).alias("arrivals")
+    return stream.withColumn("batch", number(F.lit(True))).groupBy(*by).agg(arrivals)
+
+
+def greatest_before(batch: int) -> Column:
+    """The greatest value among the `arrivals` of the batches before this one."""
+    return F.array_max(F.filter("arrivals", lambda each: each["batch"] < batch)["value"])
 
 
-def _stamped(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("_batch", F.current_timestamp())
+def _batch_number(rows: pa.Array) -> pa.Array:
+    """Spark tells the tasks of a stream which batch they belong to, also when it is run again."""
+    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))

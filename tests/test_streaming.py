@@ -1,6 +1,7 @@
 """The streaming jobs on made-up rows. Each is stopped within a batch and started anew."""
 
 import os
+import re
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -150,6 +151,34 @@ def test_price_bars_count_a_repeat_once_and_take_late_quotes(run, stop):
     )
 
 
+def test_streams_do_not_tell_batches_apart_by_the_clock(spark, frame, tmp_path, stop_at_write):
+    def again_at_the_same_time(job_type, table, first, second, *arguments):
+        """The second batch is stopped, and is given the first one's time before it is run again."""
+        inbox, folder = tmp_path / table, tmp_path / job_type.__name__
+        inbox.mkdir()
+        job = job_type(spark, str(folder), *arguments)
+        stream = stream_table(spark, str(inbox), table)
+        pq.write_table(arrow_table(first, SCHEMAS[table]), inbox / "0.parquet")
+        job.catch_up(stream)
+        pq.write_table(arrow_table(second, SCHEMAS[table]), inbox / "1.parquet")
+        with stop_at_write(1):
+            job.catch_up(stream)
+        log, time = folder / "checkpoint" / "offsets", r'"batchTimestampMs":\d+'
+        earlier = re.search(time, (log / "0").read_text())[0]
+        (log / "1").write_text(re.sub(time, earlier, (log / "1").read_text()))
+        (log / ".1.crc").unlink(missing_ok=True)
+        job.catch_up(stream)
+        return job.read()
+
+    films = frame([(1, "A", 2000, "X")], SCHEMAS["films"])
+    low, high = ([(1, "a", score, "2020", at(0))] for score in (1.0, 3.0))
+    summaries = again_at_the_same_time(FilmSummaries, "film_reviews", low, high, films)
+    assert_rows(summaries, [(1, 3.0, 1, "2020")])
+    repeated = [quote(1, 2, 2, "$10")]
+    bars = again_at_the_same_time(PriceBars, "price_quotes", repeated, repeated)
+    assert_rows(bars.select("n_quotes"), [(1,)])
+
+
 @stops(3)
 def test_price_alerts_wait_for_late_quotes(run, stop):
     def alerts(job):
