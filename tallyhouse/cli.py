@@ -20,10 +20,11 @@ from tallyhouse.plans.indicators.jobs import (
     ReportSettings,
     export_observations,
     run_indicator_report,
+    run_panel_build,
 )
-from tallyhouse.plans.indicators.sheets import PREFIX, SUFFIX
+from tallyhouse.plans.indicators.sheets import PREAMBLE_LINES, PREFIX, RENAMED_HEADERS, SUFFIX
 from tallyhouse.plans.prices import queries as price_queries
-from tallyhouse.plans.prices.jobs import run_price_scrape
+from tallyhouse.plans.prices.jobs import run_crawl_plan, run_price_scrape
 from tallyhouse.plans.prices.robots import USER_AGENT
 from tallyhouse.session import session_builder
 from tallyhouse.sources.parquet import export
@@ -34,6 +35,8 @@ from tallyhouse.streaming.flights import FlightIngest, RouteBoard
 from tallyhouse.streaming.pages import LatestPrices, SiteOutages
 from tallyhouse.streaming.quotes import PriceAlerts, PriceBars
 
+_REPORT_ROWS = 100
+
 # Each streaming job, and the table whose rows arrive for it as Parquet; None for CSV files.
 STREAMS = {
     "flight-ingest": (FlightIngest, None),
@@ -48,7 +51,8 @@ STREAMS = {
 
 def flight_report(spark: SparkSession, csv_dir: str, output_dir: str, hub: str = HUB) -> None:
     """Ingest flight CSV files, export them by month, and report delays and the busiest routes."""
-    run_flight_report(spark, csv_dir, output_dir, hub).show(100, truncate=False)
+    report = run_flight_report(spark, csv_dir, output_dir, hub)
+    report.orderBy("report", "month", "rank").show(_REPORT_ROWS, truncate=False)
 
 
 def load_flights(spark: SparkSession, csv_dir: str, history_dir: str) -> None:
@@ -83,7 +87,22 @@ def indicator_report(
 ) -> None:
     """Report a country's summary, the growth leaders and the benchmark for each indicator sheet."""
     settings = ReportSettings(focus_country=country, benchmark_code=benchmark)
-    export(run_indicator_report(spark, sheet_dir, prefix, settings), output_dir).show()
+    report = export(run_indicator_report(spark, sheet_dir, prefix, settings), output_dir)
+    ordered = report.orderBy("file_name", "section", "rank", "country", "measure", "year")
+    ordered.show(_REPORT_ROWS, truncate=False)
+
+
+def build_panel(
+    spark: SparkSession,
+    sheet_dir: str,
+    output_dir: str,
+    prefix: str = PREFIX,
+    preamble_lines: int = PREAMBLE_LINES,
+    renames: str = "",
+) -> None:
+    """Store indicator sheets as one wide panel. --renames adds pairs such as old=new,old=new."""
+    mapping = RENAMED_HEADERS | dict(pair.split("=", 1) for pair in renames.split(",") if pair)
+    run_panel_build(spark, sheet_dir, output_dir, preamble_lines, mapping, prefix).show()
 
 
 def merge_sheets(
@@ -106,6 +125,14 @@ def price_scrape(
     export(prices, output_dir).show()
 
 
+def plan_crawl(
+    spark: SparkSession, pages: str, robots: str, output_dir: str, user_agent: str = USER_AGENT
+) -> None:
+    """Schedule the allowed addresses of a Parquet crawl log, those with the stalest price first."""
+    tables = spark.read.parquet(pages), spark.read.parquet(robots)
+    run_crawl_plan(*tables, output_dir, user_agent).orderBy("origin", "position").show()
+
+
 def stream(spark: SparkSession, job: str, inbox: str, job_dir: str, table: str = "") -> None:
     """Let a streaming job catch up with the files in its inbox.
 
@@ -131,9 +158,11 @@ COMMANDS = (
     film_report,
     merge_reviews,
     indicator_report,
+    build_panel,
     merge_sheets,
     export_panel,
     price_scrape,
+    plan_crawl,
     stream,
     query,
 )
@@ -168,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(command).parameters.values()
         for each in parameters:
             if each.default is not each.empty:
-                subparser.add_argument(f"--{each.name.replace('_', '-')}", default=each.default)
+                option = f"--{each.name.replace('_', '-')}"
+                subparser.add_argument(option, default=each.default, type=type(each.default))
             else:
                 names = choices.get(each.name)
                 subparser.add_argument(

@@ -117,21 +117,19 @@ def delay_quantiles(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
 def delay_vs_network(flights: DataFrame) -> DataFrame:
     """Each destination's monthly mean delay beside the network's, also in months it had no flight.
 
-    The months are numbered, and each destination writes out those numbers itself, so the full grid
-    needs no cross join.
+    The result is the full grid of destinations and months. The network's months, one small entry
+    each, are handed to every destination as a list.
     """
     month = ["year", "month"]
     dated = flights.where(F.col("year").isNotNull() & F.col("month").between(1, 12))
     per_dest = checkpoint(tally(dated, "dest", *month))
-    network = add_up(per_dest, *month).select(
-        *month,
-        mean_delay().alias("network_avg_arr_delay"),
-        month_number().alias("months_passed"),
-    )
-    numbers = F.explode(F.sequence(F.lit(1), network.agg(F.count("*")).scalar())).alias("number")
-    grid = per_dest.select("dest").dropna().distinct().select("dest", numbers)
+    entry = F.struct(*month, mean_delay().alias("network_avg_arr_delay"))
+    months = add_up(per_dest, *month).agg(F.collect_list(entry)).scalar()
     return (
-        grid.join(with_rank(network, "months_passed", "number"), "number")
+        per_dest.select("dest")
+        .dropna()
+        .distinct()
+        .select("dest", F.inline(months))
         .join(per_dest, ["dest", *month], "left")
         .select(
             "dest",

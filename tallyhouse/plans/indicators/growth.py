@@ -31,10 +31,15 @@ def panel_growth(panel: DataFrame, start: int = START_YEAR, end: int = END_YEAR)
     return country_growth(panel, SERIES_KEY, year_value(panel, start), year_value(panel, end))
 
 
-def leaders(growth: DataFrame, within: str = "indicator_code", k: int = 10) -> DataFrame:
-    """The countries ranked `k` or better, ties included, by absolute and by relative growth."""
-    measures = [F.col(ABSOLUTE).alias("absolute"), F.col(RELATIVE).alias("relative")]
-    long = growth.unpivot([within, "country"], measures, "measure", "growth")
+def leaders(
+    growth: DataFrame,
+    within: str = "indicator_code",
+    k: int = 10,
+    measures: Sequence[str] = ("absolute", "relative"),
+) -> DataFrame:
+    """The countries ranked `k` or better, ties included, by each of the growth `measures`."""
+    named = growth.withColumnsRenamed({ABSOLUTE: "absolute", RELATIVE: "relative"})
+    long = named.unpivot([within, "country"], list(measures), "measure", "growth")
     ranked = top_with_ties(long, [within, "measure"], "growth", k)
     return ranked.select(within, "measure", "country", "growth", "rank")
 

@@ -1,5 +1,6 @@
 """Indicator jobs that read a folder of sheets or write tables."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ _SUMMARY_MEASURES = ["year_start", "year_end", "mean_value", "median_value", "ca
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """Whom and which years the indicator report is about."""
+    """Whom and which years the indicator report is about, and where the sheets' headers are."""
 
     focus_country: str = countries.FOCUS_COUNTRY
     benchmark_code: str = countries.BENCHMARK_CODE
@@ -29,16 +30,50 @@ class ReportSettings:
     benchmark_since: int = BENCHMARK_SINCE
     start_year: int = growth.START_YEAR
     end_year: int = growth.END_YEAR
+    preamble_lines: int = sheets.PREAMBLE_LINES
 
 
-def read_sheets(spark: SparkSession, folder: str, prefix: str = sheets.PREFIX) -> DataFrame:
+def read_sheets(
+    spark: SparkSession,
+    folder: str,
+    prefix: str = sheets.PREFIX,
+    preamble_lines: int = sheets.PREAMBLE_LINES,
+) -> DataFrame:
     """The series of all CSV sheets with this prefix; `FileNotFoundError` if there is none."""
-    return sheets.sheet_series(read_lines(spark, folder, prefix, sheets.SUFFIX))
+    return sheets.sheet_series(_sheet_lines(spark, folder, prefix), preamble_lines)
 
 
-def load_sheets(spark: SparkSession, folder: str, prefix: str = sheets.PREFIX) -> DataFrame:
+def load_sheets(
+    spark: SparkSession,
+    folder: str,
+    prefix: str = sheets.PREFIX,
+    preamble_lines: int = sheets.PREAMBLE_LINES,
+) -> DataFrame:
     """The same sheets as one long table, with a row per sheet row and year column."""
-    return long_form(read_sheets(spark, folder, prefix).drop("released"))
+    return long_form(read_sheets(spark, folder, prefix, preamble_lines).drop("released"))
+
+
+def read_panel(
+    spark: SparkSession,
+    folder: str,
+    prefix: str = sheets.PREFIX,
+    preamble_lines: int = sheets.PREAMBLE_LINES,
+    renames: Mapping[str, str] = sheets.RENAMED_HEADERS,
+) -> DataFrame:
+    """The same sheets as the wide `sheet_panel`, which keeps every column."""
+    return sheets.sheet_panel(_sheet_lines(spark, folder, prefix), preamble_lines, renames)
+
+
+def run_panel_build(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    preamble_lines: int = sheets.PREAMBLE_LINES,
+    renames: Mapping[str, str] = sheets.RENAMED_HEADERS,
+    prefix: str = sheets.PREFIX,
+) -> DataFrame:
+    """Replace the stored panel, which the series reports read, and return it as read back."""
+    return export(read_panel(spark, folder, prefix, preamble_lines, renames), output_dir)
 
 
 def run_indicator_report(
@@ -58,7 +93,7 @@ def run_indicator_report(
     is_benchmark = countries.is_benchmark(settings.benchmark_code)
     # The sheets are parsed once. Of most rows, all that the sections need is two numbers.
     rows = checkpoint(
-        read_sheets(spark, folder, prefix).select(
+        read_sheets(spark, folder, prefix, settings.preamble_lines).select(
             "file_name",
             "country",
             "country_code",
@@ -120,3 +155,8 @@ class IndicatorStore:
     def read(self) -> DataFrame:
         """The current values, each with the release it comes from."""
         return self._table.read()
+
+
+def _sheet_lines(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """Headers and rows are read separately, so the many small files are opened only once, here."""
+    return checkpoint(read_lines(spark, folder, prefix, sheets.SUFFIX))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import normalize_column_names, rename_columns
 from tallyhouse.operators.evaluation import spread
 from tallyhouse.plans.indicators import comparisons, growth, releases, sheets, summaries
 from tallyhouse.plans.indicators.countries import is_country, is_named
@@ -29,6 +30,19 @@ def renamed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.renamed_headers(_sheet_lines(spark, data_dir))
 
 
+def normalized_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sheets as one table of texts, with its column names in snake case."""
+    return normalize_column_names(sheets.sheet_table(_sheet_lines(spark, data_dir)))
+
+
+def renamed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table, with the names that the loaded columns go by."""
+    table = normalized_sheets(spark, data_dir)
+    # A column that already has a new name is kept, under a suffix.
+    displaced = {name: f"{name}_2" for name in sheets.RENAMED_HEADERS.values()}
+    return rename_columns(table, displaced | sheets.RENAMED_HEADERS)
+
+
 def indicator_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's layout: its column names, which are years, and which collide."""
     return sheets.header_report(_sheet_lines(spark, data_dir))
@@ -155,7 +169,7 @@ def growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absolute_growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaders by absolute growth alone."""
-    return growth_leaders(spark, data_dir).where(F.col("measure") == "absolute").drop("measure")
+    return growth.leaders(period_growth(spark, data_dir), measures=["absolute"]).drop("measure")
 
 
 def growth_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Raw CSV sheets, given as `(file_name, line_no, line)`.
 
-A sheet has four preamble lines, a header, and a row per country. Sheets differ in the spelling and
+A sheet has a preamble, a header, and a row per country. Sheets differ in the spelling and
 order of their columns and in the years they cover. So each file's header is treated as data: it is
 turned into positions and joined to the file's rows, and any number of layouts load in one job.
 """
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +21,15 @@ from tallyhouse.scratch import checkpoint_and_measure
 
 # How the names of the health expenditure sheets begin and end.
 PREFIX, SUFFIX = "API_SH.XPD.CHEX", ".csv"
-RELEASE_LINE, HEADER_LINE = 3, 5
+PREAMBLE_LINES, RELEASE_LINE = 4, 3
 RENAMED_HEADERS = {"country_name": "country"}
+PANEL_IDS = ("country", "country_code", "indicator_name", "indicator_code")
+PANEL_YEARS = range(1995, 2025)
 
 _ID_HEADERS = ("indicator_code", "country_name", "country_code")
 _YEAR_HEADER = r"^[0-9]+\z"
 _MAX_BROADCAST_ENTRIES = 500_000
+_MAX_COLUMNS = 10_000
 
 
 def choose_sheets(lines: DataFrame, prefix: str = PREFIX, suffix: str = SUFFIX) -> DataFrame:
@@ -33,35 +38,85 @@ def choose_sheets(lines: DataFrame, prefix: str = PREFIX, suffix: str = SUFFIX)
     return lines.where(name.startswith(prefix) & name.endswith(suffix))
 
 
-def sheet_series(lines: DataFrame) -> DataFrame:
+def sheet_series(lines: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> DataFrame:
     """One row per sheet row: `file_name`, the file's `released` date, the ids and the `series`.
 
     Columns are found by their normalised names, the first one if a name repeats. An id that is
     empty or absent is null, and so is a value that is empty, cut off or no finite number.
     """
-    rows = lines.where((F.col("line_no") > HEADER_LINE) & ~is_blank(F.col("line")))
-    n_entries = F.zeroifnull(F.sum(F.size("years") + 1))
-    layouts, size = checkpoint_and_measure(_layouts(lines), n_entries=n_entries)
-    if size["n_entries"] <= _MAX_BROADCAST_ENTRIES:
-        # Spark would see that for itself only after it had shuffled all the rows.
-        layouts = F.broadcast(layouts)
-    laid_out = lookup(rows, layouts, ["file_name"])
-    split = evaluate_once(laid_out, fields=csv_fields(F.col("line")))
-    ids = [
-        empty_as_null(F.get("fields", f"{header}_at")).alias(RENAMED_HEADERS.get(header, header))
-        for header in _ID_HEADERS
-    ]
+    year_names = F.filter(F.array_distinct("names"), lambda name: name.rlike(_YEAR_HEADER))
+    years = F.transform(
+        year_names,
+        lambda name: F.struct(name.try_cast("int").alias("year"), _index_of(name).alias("at")),
+    )
+    layouts = _heads(lines, preamble_lines).withColumns(
+        {"ids_at": _indexes_of(_ID_HEADERS), "years": F.sort_array(years)}
+    )
+    ids = _text_cells([RENAMED_HEADERS.get(header, header) for header in _ID_HEADERS], "ids_at")
     series = F.transform(
         "years", lambda year: point(year["year"], parse_number(F.get("fields", year["at"])))
     )
-    return evaluate_once(split, series=series).select("file_name", "released", *ids, "series")
+    rows = _rows(lines, preamble_lines, layouts)
+    return evaluate_once(rows, series=series).select("file_name", "released", *ids, "series")
+
+
+def sheet_panel(
+    lines: DataFrame,
+    preamble_lines: int = PREAMBLE_LINES,
+    renames: Mapping[str, str] = RENAMED_HEADERS,
+    years: Sequence[int] = PANEL_YEARS,
+) -> DataFrame:
+    """One wide row per sheet row: `file_name`, the `PANEL_IDS`, a `y<year>` per year and `extras`.
+
+    Headers are normalised and then renamed, and cells are read as in `sheet_series`. `extras` keeps
+    all other columns of the file, in their order, as `name=text`.
+    """
+
+    def renamed(name: Column) -> Column:
+        return F.coalesce(*[F.when(name == old, new) for old, new in renames.items()], name)
+
+    def extra(name: Column, at: Column) -> Column:
+        is_taken = F.array_contains("ids_at", at) | F.array_contains("years_at", at)
+        return F.when(name.isNotNull() & ~is_taken, F.struct(name.alias("name"), at.alias("at")))
+
+    def labelled(extra: Column) -> Column:
+        return F.concat_ws("", extra["name"], F.lit("="), F.get("fields", extra["at"]))
+
+    layouts = (
+        _heads(lines, preamble_lines)
+        .withColumn("names", F.transform("names", renamed))
+        .withColumns({"ids_at": _indexes_of(PANEL_IDS), "years_at": _indexes_of(map(str, years))})
+        .withColumn("extras", F.array_compact(F.transform("names", extra)))
+    )
+    values = F.transform("years_at", lambda at: parse_number(F.get("fields", at)))
+    return evaluate_once(_rows(lines, preamble_lines, layouts), values=values).select(
+        "file_name",
+        *_text_cells(PANEL_IDS, "ids_at"),
+        *[F.get("values", at).alias(f"y{year}") for at, year in enumerate(years)],
+        F.transform("extras", labelled).cast("array<string>").alias("extras"),
+    )
 
 
-def normalized_headers(lines: DataFrame) -> DataFrame:
+def sheet_table(lines: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> DataFrame:
+    """All sheets as one table of texts, with `file_name` and a column for every header that occurs.
+
+    Headers that are equal once normalised share a column, which has the least of their spellings.
+    """
+    headers = normalized_headers(lines, preamble_lines).groupBy("clean_name")
+    spellings = dict(headers.agg(F.min("raw_name")).take(_MAX_COLUMNS + 1))
+    if len(spellings) > _MAX_COLUMNS:
+        raise ValueError(f"The sheets have more than {_MAX_COLUMNS} headers. Use sheet_panel.")
+    names = sorted(spellings, key=lambda name: (name.isdigit(), name))
+    layouts = _heads(lines, preamble_lines).withColumn("at", _indexes_of(names))
+    cells = _text_cells([spellings[name] for name in names], "at")
+    return _rows(lines, preamble_lines, layouts).select("file_name", *cells)
+
+
+def normalized_headers(lines: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> DataFrame:
     """One row per non-empty header field, with its `position`, `raw_name` and `clean_name`."""
     fields = F.posexplode(csv_fields(F.col("line"))).alias("index", "raw_name")
     return (
-        lines.where(F.col("line_no") == HEADER_LINE)
+        lines.where(F.col("line_no") == preamble_lines + 1)
         .select("file_name", fields)
         .where(F.col("raw_name") != "")
         .select("file_name", (F.col("index") + 1).alias("position"), "raw_name")
@@ -82,31 +137,46 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """One small row per file: its release date, and where its ids and years stand."""
+def _heads(lines: DataFrame, preamble_lines: int) -> DataFrame:
+    """One small row per file: its `released` date and its normalised `names`, null where empty."""
 
     def line_number(number: int) -> Column:
         return F.max(F.when(F.col("line_no") == number, F.col("line")))
 
     heads = (
-        lines.where(F.col("line_no").isin(RELEASE_LINE, HEADER_LINE))
+        lines.where(F.col("line_no") <= preamble_lines + 1)
         .groupBy("file_name")
-        .agg(line_number(RELEASE_LINE).alias("release"), line_number(HEADER_LINE).alias("header"))
+        .agg(
+            line_number(RELEASE_LINE).alias("release"),
+            line_number(preamble_lines + 1).alias("header"),
+        )
         .where(~is_blank(F.col("header")))
     )
-    names = F.col("names")
+    names = F.transform(csv_fields(F.col("header")), lambda name: snake_case(empty_as_null(name)))
+    released = iso_date(F.get(csv_fields(F.col("release")), 1)).alias("released")
+    return evaluate_once(heads, names=names).select("file_name", released, "names")
 
-    def index_of(name: Column | str) -> Column:
-        return (F.array_position(names, name) - 1).cast("int")
 
-    year_names = F.filter(F.array_distinct(names), lambda name: name.rlike(_YEAR_HEADER))
-    years = F.transform(
-        year_names,
-        lambda name: F.struct(name.try_cast("int").alias("year"), index_of(name).alias("at")),
-    )
-    return evaluate_once(heads, names=F.transform(csv_fields(F.col("header")), snake_case)).select(
-        "file_name",
-        iso_date(F.get(csv_fields(F.col("release")), 1)).alias("released"),
-        *[index_of(header).alias(f"{header}_at") for header in _ID_HEADERS],
-        F.sort_array(years).alias("years"),
-    )
+def _index_of(name: Column) -> Column:
+    """Where a name first stands among the `names`, from 0; -1 if it is absent."""
+    return (F.array_position("names", name) - 1).cast("int")
+
+
+def _indexes_of(names: Iterable[str]) -> Column:
+    return F.transform(F.lit(list(names)).cast("array<string>"), _index_of)
+
+
+def _text_cells(names: Sequence[str], indexes: str) -> list[Column]:
+    cells = (F.get("fields", F.get(indexes, at)) for at in range(len(names)))
+    return [empty_as_null(cell).alias(name) for cell, name in zip(cells, names)]
+
+
+def _rows(lines: DataFrame, preamble_lines: int, layouts: DataFrame) -> DataFrame:
+    """The `fields` of each line after a header, together with the layout of its file."""
+    rows = lines.where((F.col("line_no") > preamble_lines + 1) & ~is_blank(F.col("line")))
+    layouts, size = checkpoint_and_measure(layouts, n_entries=F.zeroifnull(F.sum(F.size("names"))))
+    layouts = layouts.drop("names")
+    if size["n_entries"] <= _MAX_BROADCAST_ENTRIES:
+        # Spark would see that for itself only after it had shuffled all the rows.
+        layouts = F.broadcast(layouts)
+    return evaluate_once(lookup(rows, layouts, ["file_name"]), fields=csv_fields(F.col("line")))

@@ -1,5 +1,6 @@
 """The batch jobs from files to tables, on small made-up inputs with hand-derived results."""
 
+import re
 from datetime import date, datetime
 from math import inf
 
@@ -7,21 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import cli
+from tallyhouse.plans.films.catalog import read_catalog
 from tallyhouse.plans.films.jobs import ReviewStore, run_film_report
 from tallyhouse.plans.films.reviews import film_summaries, kept_reviews
 from tallyhouse.plans.flights import ingest
 from tallyhouse.plans.flights import queries as flight_queries
 from tallyhouse.plans.flights.jobs import FlightHistory, read_flight_files, run_flight_report
 from tallyhouse.plans.indicators import queries as indicator_queries
+from tallyhouse.plans.indicators.growth import panel_growth
 from tallyhouse.plans.indicators.jobs import (
     IndicatorStore,
     ReportSettings,
     read_sheets,
     run_indicator_report,
+    run_panel_build,
 )
 from tallyhouse.plans.indicators.summaries import summarize
 from tallyhouse.sources.tables import SCHEMAS
-from tests.awkward import FLIGHT_HEADER, at, lines_of, sheet, write_files
+from tests.awkward import FLIGHT_HEADER, at, lines_of, sheet, write_files, write_tables
 from tests.compare import assert_rows, rows_of, run_sql
 
 JANUARY = [
@@ -167,6 +171,74 @@ def test_review_store_resumes_and_ignores_order(spark, frame, tmp_path, stop_at_
     assert_rows(backwards.read(), [best])
 
 
+def test_backfills_of_the_same_year_and_size_both_land(spark, frame, tmp_path):
+    store = ReviewStore(spark, str(tmp_path))
+    reviews = [(1, critic, 3.0, "2020-01-01", at(0)) for critic in ("a", "b")]
+    for review in reviews:
+        store.backfill(frame([review], SCHEMAS["film_reviews"]))
+    assert_rows(store.read().select("critico"), [("a",), ("b",)])
+
+
+def test_an_unreadable_year_in_the_catalog_is_null(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": [CATALOG[0], "1,A,N/A,", "2,B,1999,", "3,C,2001.0,"]})
+    years = read_catalog(spark, folder).select("pelicula_id", "anio")
+    assert_rows(years, [(1, None), (2, 1999), (3, 2001)])
+
+
+def test_a_folder_of_sheets_becomes_a_panel_that_the_reports_read(spark, tmp_path):
+    header = "Note,Land,Country Code,Indicator Name,Indicator-Code,2012,2022,2022,,1990"
+    lines = ["One line of preamble", header, " x,Alpha,AAA,Beds,B,2,3,9,lost,1", ",Beta,,Beds,B,.."]
+    folder = write_files(tmp_path / "sheets", {"S.csv": lines})
+    panel = run_panel_build(spark, folder, str(tmp_path / "panel"), 1, {"land": "country"}, "S")
+    assert_rows(
+        panel.select("country", "country_code", "indicator_name", "y2012", "y2013", "extras"),
+        [
+            ("Alpha", "AAA", "Beds", 2.0, None, ["note= x", "2022=9", "1990=1"]),
+            ("Beta", None, "Beds", None, None, ["note=", "2022=", "1990="]),
+        ],
+    )
+    assert_rows(panel_growth(panel), [("B", "Alpha", 1.0, 0.5)])
+
+
+def test_sheets_with_differing_headers_share_normalised_columns(spark, tmp_path):
+    first, second = (f"API_SH.XPD.CHEX{number}.csv" for number in (1, 2))
+    lines = lines_of(first, *sheet("", "Country Name,2020,Foot/Note", "Alpha,1.5,x"))
+    lines += lines_of(second, *sheet("", "2019, country-name ", "2,Beta"))
+    folder = write_tables(tmp_path, {"indicator_lines": lines})
+    names = ["file_name", "country_name", "foot_note", "2019", "2020"]
+    assert indicator_queries.normalized_sheets(spark, folder).columns == names
+    renamed = indicator_queries.renamed_sheets(spark, folder)
+    assert renamed.columns[1] == "country"
+    assert_rows(renamed, [(first, "Alpha", "x", None, "1.5"), (second, "Beta", None, "2", None)])
+
+
+def test_late_deliveries_are_counted_from_the_month_that_a_file_is_mostly_about(spark, tmp_path):
+    months = ["2026,2", "2026,2", "2026,2", "2026,1", "2025,11", "2025,11", "2026,3", "2025,13"]
+    lines = lines_of("feb.csv", FLIGHT_HEADER, *[f"{month},1,A,B,0,0,0" for month in months])
+    folder = write_tables(tmp_path, {"flight_lines": lines})
+    late = flight_queries.flight_late_deliveries(spark, folder)
+    assert_rows(late, [("feb.csv", 2026, 1, 1, 1), ("feb.csv", 2025, 11, 2, 3)])
+
+
+def test_growth_comes_from_the_largest_down(spark, sample_dir):
+    rows = indicator_queries.growth_in_order(spark, sample_dir).collect()
+    keys = [(-row.crecimiento_absoluto, row.indicator_code, row.country) for row in rows]
+    assert len(keys) > 100 and keys == sorted(keys)
+
+
+def test_revisions_compare_the_first_release_with_the_current_one(spark, tmp_path):
+    releases = {"2021-01-01": "2,5,", "2022-01-01": "9,6,1", "2023-01-01": "3,5,"}
+    header = "Indicator Code,Country Name,2018,2019,2020"
+    lines = [
+        line
+        for day, values in releases.items()
+        for line in lines_of(f"API_SH.XPD.CHEX{day}.csv", *sheet(day, header, f"I,X,{values}"))
+    ]
+    folder = write_tables(tmp_path, {"indicator_lines": lines})
+    revised = indicator_queries.indicator_revisions(spark, folder)
+    assert_rows(revised, [("I", "X", 2018, 2.0, 3.0, date(2023, 1, 1), 0.5)])
+
+
 def test_sheet_summaries(spark, tmp_path):
     series = read_sheets(spark, write_files(tmp_path, {"S.csv": SHEET}), prefix="S")
     assert_rows(
@@ -251,6 +323,8 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
         (["indicator-report", "--prefix", "S", "--country", "Beta", sheets], "Beta"),
         (["merge-sheets", "--prefix", "S", "all", sheets], ""),
         (["price-scrape", pages, robots], "$1001.50 USD"),
+        (["plan-crawl", pages, robots], "start_seconds"),
+        (["build-panel", "--prefix", "S", "--preamble-lines", "4", sheets], "y2022"),
         (["stream", "flight-ingest", flights], ""),
         (["query", "hub_arrival_delay", awkward_dir, "--output-dir"], "LAX"),
     ]
@@ -261,3 +335,10 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
         assert list(output.rglob("_SUCCESS"))
     with pytest.raises(SystemExit, match="needs --table"):
         cli.main(["stream", "film-summaries", flights, str(tmp_path / "unused")])
+
+
+def test_the_command_line_prints_leaders_by_rank(spark, tmp_path, capsys):
+    rows = [f"Land {n},1,{n}" for n in (3, 9, 2, 7, 5)]
+    folder = write_files(tmp_path / "in", {"S.csv": sheet("", "Country Name,2012,2022", *rows)})
+    cli.main(["indicator-report", "--prefix", "S", folder, str(tmp_path / "out")])
+    assert re.findall(r"top_absolute\|Land (\d)", capsys.readouterr().out) == list("97532")

@@ -11,13 +11,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import normalize_column_names, rename_columns
 from tallyhouse.operators.effects import fit_effects
 from tallyhouse.operators.factors import factorize
+from tallyhouse.operators.joins import with_keys_in
 from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.overlaps import group_mates
 from tallyhouse.operators.ranking import top_n, top_with_ties, with_rank
 from tallyhouse.operators.sequences import keep_greatest, merge_spans, with_previous
-from tallyhouse.operators.similarity import similar_sets
+from tallyhouse.operators.similarity import candidate_pairs, similar_sets
 from tallyhouse.operators.top_scores import best_unseen
 from tests.awkward import at
 from tests.compare import assert_rows
@@ -141,7 +143,32 @@ def test_similar_sets_misses_no_pair(frame, chance, threshold):
     ]
     rows = [(set_id, member) for set_id, members in enumerate(sets) for member in members]
     assert expected
-    assert_rows(similar_sets(frame(rows * 2, "set_id int, member int"), threshold, 3), expected)
+    members = frame(rows * 2, "set_id int, member int")
+    assert_rows(similar_sets(members, threshold, 3, miss_chance=1e-6), expected)
+
+
+def test_small_sets_from_a_small_pool_make_few_candidates(frame, chance):
+    rows = [(n, 6, member) for n in range(3000) for member in chance.sample(range(300), 6)]
+    candidates = candidate_pairs(frame(rows, "set_id int, size int, member int"), 0.5, 0.01)
+    # About half a million of the pairs share a member.
+    assert candidates.count() < 10_000
+
+
+def test_column_names_are_normalised_and_renamed(frame):
+    table = frame([(1, 2, 3)], "` Country Name ` int, `Unit / Sub-Scale` int, `x.y` int")
+    normalized = normalize_column_names(table)
+    assert normalized.columns == ["country_name", "unit___sub_scale", "x.y"]
+    renamed = rename_columns(normalized, {"x.y": "country_name", "country_name": "c", "gone": "d"})
+    assert renamed.first().asDict() == {"c": 1, "unit___sub_scale": 2, "country_name": 3}
+    with pytest.raises(ValueError, match="a_b"):
+        normalize_column_names(table.toDF("A b", "a-B", "c"))
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_rows_are_chosen_by_keys_with_and_without_a_broadcast(frame, max_broadcast):
+    rows, keys = frame([(1,), (2,), (None,)], "key int"), frame([(1,), (1,), (None,)], "key int")
+    assert_rows(with_keys_in(rows, keys, "semi", max_broadcast), [(1,)])
+    assert_rows(with_keys_in(rows, keys, "anti", max_broadcast), [(2,), (None,)])
 
 
 def test_effects_reach_the_penalised_optimum(frame, chance):
@@ -164,10 +191,20 @@ def test_effects_reach_the_penalised_optimum(frame, chance):
     assert_rows(effects.raters, enumerate(optimum[27:]), 1e-3)
 
 
-def test_effects_fail_rather_than_loop_on_overflow(frame):
-    ratings = frame([(1, 1, 1e300), (2, 2, 1.0)], "item int, rater int, score double")
-    with pytest.raises(OverflowError):
-        fit_effects(ratings)
+@pytest.mark.parametrize("high", [0.1, 1e308])
+def test_relative_tolerance_holds_for_tiny_and_for_huge_scores(frame, chance, high):
+    rows = [(chance.randrange(20), chance.randrange(20), 0) for _ in range(600)]
+    rows += [(20 + chance.randrange(10), 19 + chance.randrange(4), 1) for _ in range(200)]
+    scores, design = np.array([score for *_, score in rows]), np.zeros((len(rows), 53))
+    for index, (item, rater, _) in enumerate(rows):
+        design[index, [item, 30 + rater]] = 1
+    penalised = design.T @ design + 5 * np.eye(53)
+    optimum = scores.mean() + np.linalg.solve(penalised, design.T @ (scores - scores.mean()))
+
+    scaled = [(item, rater, score * high) for item, rater, score in rows]
+    effects = fit_effects(frame(scaled, "item int, rater int, score double"), relative=True)
+    adjusted = [effects.mean + row.item_effect for row in sorted(effects.items.collect())]
+    assert adjusted == pytest.approx(optimum[:30] * high, rel=1e-3, abs=0)
 
 
 def test_factors_fit_although_hot_keys_are_split(frame):

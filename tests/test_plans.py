@@ -13,9 +13,11 @@ from tallyhouse.operators.sequences import with_previous
 from tallyhouse.plans.films.reports import critics_vs_consensus
 from tallyhouse.plans.flights.jobs import read_flight_files
 from tallyhouse.plans.indicators import sheets
+from tallyhouse.plans.indicators.jobs import load_sheets
 from tallyhouse.plans.prices.extraction import extract_prices
+from tallyhouse.plans.prices.robots import site_policies, with_verdicts
 from tallyhouse.sources.tables import read_table
-from tests.awkward import write_files
+from tests.awkward import sheet, write_files
 from tests.compare import assert_rows, rows_of
 
 N_ROWS = 60_000
@@ -83,7 +85,7 @@ def test_work_within_rows_needs_no_shuffle_and_no_python(plan, name):
 
 
 def test_a_csv_line_is_split_once_and_never_shuffled(spark, plan, tmp_path):
-    assert plan("delivered_flights").count("regexp_replace") == 1
+    assert plan("delivered_flights").count("regexp_replace(concat(") == 1
     assert "Exchange" not in plan_of(read_flight_files(spark, write_files(tmp_path, {"a": ["x"]})))
 
 
@@ -99,6 +101,26 @@ def test_sheet_rows_are_shuffled_only_if_the_layouts_are_large(spark, awkward_di
     assert_rows(shuffled, rows_of(broadcast))
 
 
+def test_a_folder_of_sheets_is_scanned_once(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"S.csv": sheet("", "Country Name,2020", "Alpha,1")})
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    plans.append(plan_of(load_sheets(spark, folder, "S")))
+    assert "".join(plans).count("FileScan text") == 1
+
+
+def test_only_what_was_asked_for_is_computed(plan):
+    assert "priceValue" not in plan("price_by_meta")
+    assert ", relative," not in plan("absolute_growth_leaders")
+    assert ", relative," in plan("growth_leaders")
+
+
 def test_a_page_is_parsed_once_and_never_shuffled(spark, sample_dir, plan):
     assert plan("price_scrape_job").count("ArrowEvalPython") == 1
     assert plan("page_layout_changes").count("ArrowEvalPython") == 1
@@ -124,6 +146,16 @@ def test_a_hot_film_is_split_when_critics_are_compared(skewed):
     assert "skew=true" in plan_of(compared)
 
 
+def test_a_hot_site_is_split_when_rules_are_matched(skewed):
+    origin = F.format_string("http://s%d", "key").alias("origin")
+    body = F.lit("User-agent: *\nDisallow: /").alias("body")
+    sites = skewed.select(origin, F.lit(200).alias("status"), body).distinct()
+    addresses = skewed.select(F.concat_ws("/", origin, "id").alias("url"))
+    checked = with_verdicts(addresses, site_policies(sites))
+    checked.collect()
+    assert plan_of(checked).count("skew=true") >= 2
+
+
 @pytest.mark.parametrize(("measure", "by"), [("id", []), ("key", []), ("id", ["key"])])
 def test_ranking_spreads_hot_groups_and_hot_values(skewed, measure, by):
     assert largest_share(with_rank(skewed, measure, by=by)) < 0.2
