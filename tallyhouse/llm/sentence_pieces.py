@@ -109,7 +109,7 @@ class PieceCodec:
         self._is_byte = np.isin(np.arange(len(scores)), byte_ids)
         self._surfaces = pa.array([*surfaces, _UNKNOWN_TEXT], pa.binary())
         # A byte piece is in the trie only where no ordinary piece stands for the same byte.
-        ordinary = [n for n, score in enumerate(scores) if score is not None and not self._is_byte[n]]
+        ordinary = [n for n in np.flatnonzero(~self._is_byte).tolist() if scores[n] is not None]
         self._trie = build_double_array({surfaces[n]: n for n in [*byte_ids, *ordinary]})
         self._lengths = [len(surface) for surface in surfaces]
         self._memo = batches.WordMemo(lambda words: [self.viterbi(word) for word in words])
