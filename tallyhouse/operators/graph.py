@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import checkpoint, checkpoint_and_measure, scratch_table
+from tallyhouse.scratch import (
+    ScratchSteps,
+    checkpoint,
+    checkpoint_and_measure,
+    releases_scratch,
+    scratch_table,
+)
 
 # How many steps are run between two checkpoints.
 _RANK_STEPS, _SPREAD_STEPS = 8, 4
 
 
+@releases_scratch
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """`(node, score)`: the PageRank along links with a `weight`; dead ends jump to any node.
 
@@ -47,6 +54,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             return state.select(F.col("src").alias("node"), share.alias("score"))
 
 
+@releases_scratch
 def shortest_paths_to(links: DataFrame, target: str) -> DataFrame:
     """`(node, hops, next_node)` for every node: the fewest links to `target`, null without a path.
 
@@ -66,6 +74,7 @@ def shortest_paths_to(links: DataFrame, target: str) -> DataFrame:
     return paths.withColumnRenamed("label", "hops")
 
 
+@releases_scratch
 def strong_components(links: DataFrame) -> DataFrame:
     """`(node, component, size)`: the groups of nodes that can all reach each other.
 
@@ -76,12 +85,12 @@ def strong_components(links: DataFrame) -> DataFrame:
     """
     links = scratch_table(links.select("src", "dst"), "links")
     settled = _nodes(links).withColumn("root", F.lit(None))
-    remaining = _with_shortcuts(links)
+    remaining, passes = _with_shortcuts(links), ScratchSteps("links")
     for seed in count():
         ends = _first_relatives(remaining, seed)
         is_settled = F.col("ancestor") == F.col("descendant")
         settled = settled.union(ends.where(is_settled).select("node", "ancestor"))
-        remaining = scratch_table(_links_within_pieces(remaining, ends.where(~is_settled)), "links")
+        remaining = passes.store(_links_within_pieces(remaining, ends.where(~is_settled)))
         if remaining.isEmpty():
             break
 

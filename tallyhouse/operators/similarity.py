@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import scratch_table
+from tallyhouse.scratch import releases_scratch, scratch_table
 
 # A pair at the threshold shares about this part of its bands.
 _BAND_CHANCE = 1 / 16
@@ -14,6 +14,7 @@ _MAX_BAND_ROWS = 8
 _BLOCK_SIZE = 256
 
 
+@releases_scratch
 def similar_sets(
     members: DataFrame, threshold: float, min_size: int = 1, miss_chance: float = 0.01
 ) -> DataFrame:

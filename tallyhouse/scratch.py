@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +12,9 @@ from pyspark.sql import functions as F
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The tables written since the innermost `releases_scratch` operator began.
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's place in `spark.checkpoint.dir`. Only local sessions may omit that."""
@@ -68,12 +74,35 @@ class ScratchSteps:
         path = scratch_folder(spark, self._purpose)
         table = _stored_at(path, rows)
         if self._last_path:
-            last = spark._jvm.org.apache.hadoop.fs.Path(self._last_path)
-            last.getFileSystem(spark._jsc.hadoopConfiguration()).delete(last, True)
+            _remove(spark, self._last_path)
         self._last_path = path
         return table
 
 
+def releases_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator store its result, and then remove the scratch tables that it wrote."""
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _own_tables.set(paths := [])
+        try:
+            rows = operator(*args, **kwargs)
+        finally:
+            _own_tables.reset(outer)
+        result = scratch_table(rows, operator.__name__)
+        for path in paths:
+            _remove(rows.sparkSession, path)
+        return result
+
+    return run
+
+
+def _remove(spark: SparkSession, own_table: str) -> None:
+    """Only ever given a fresh `scratch_folder` that this module has written itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_table)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _stored_at(path: str, rows: DataFrame) -> DataFrame:
     # Nothing reads the write's shuffle files again, so Spark may drop them at once. Otherwise they
     # pile up on the executors' disks until a garbage collection happens to release them.
@@ -84,4 +113,5 @@ def _stored_at(path: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    _own_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -82,10 +82,11 @@ def _warn_of_hidden_files(
 
 def _file_name() -> Column:
     """The real name: Spark's own escapes are undone first, then those of `stored_name`."""
-    stored = percent_decode(F.col("_metadata.file_name"))
+    listed = F.col("_metadata.file_name")
+    name = percent_decode(listed)
     for char in "_.:/%":
-        stored = F.replace(stored, F.lit(f"%{ord(char):02X}"), F.lit(char))
-    return stored
+        name = F.replace(name, F.lit(f"%{ord(char):02X}"), F.lit(char))
+    return F.when(listed.contains("%"), name).otherwise(listed)
 
 
 def _numbered(scan: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import ScratchSteps, shared_folder
+from tallyhouse.scratch import ScratchSteps, releases_scratch, scratch_table, shared_folder
 from tallyhouse.sources.csv_files import parse_records, read_inferred_csv
 from tallyhouse.sources.parquet import export
 from tallyhouse.sources.stored import AppendTable, MergeTable
@@ -25,6 +25,10 @@ def session_with(spark, **settings):
     return session
 
 
+def n_scratch_tables(spark, purpose):
+    return len(list(Path(shared_folder(spark).removeprefix("file:")).glob(f"{purpose}-*")))
+
+
 def add_per_key(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -185,7 +189,17 @@ def test_a_loop_keeps_only_its_last_step(spark):
     for _ in range(2):
         table = steps.store(table.selectExpr("id + 1 AS id"))
     assert_rows(table, [(2,), (3,), (4,)])
-    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("counting-*"))) == 1
+    assert n_scratch_tables(spark, "counting") == 1
+
+
+def test_an_operator_releases_its_own_tables_and_no_others(spark):
+    @releases_scratch
+    def doubled(rows):
+        return scratch_table(rows, "inner").selectExpr("2 * id AS id")
+
+    given = scratch_table(spark.range(2), "given")
+    assert_rows(doubled(given), [(0,), (2,)])
+    assert [n_scratch_tables(spark, purpose) for purpose in ("inner", "given")] == [0, 1]
 
 
 def test_a_cluster_must_name_its_shared_folder():
