@@ -31,6 +31,7 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=
 _CLASS_OF = {char: members for members in _CLASSES for char in members}
 _KEY_CHAR = "[A-Za-z0-9+/_=-]"
 _ASCII = 128
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 _SPAN_FIELDS = ("kind", "start", "end", "value_start")
 _SPANS = "array<struct<start: int, priority: int, end: int, value_start: int, kind: string>>"
@@ -53,7 +54,13 @@ class RandomnessModel:
         """The log-likelihood ratio of an ASCII string of two or more characters."""
         # Spark folds this into one constant array.
         table = F.split(F.lit(" ".join(map(repr, self.log_ratios))), " ").cast("array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, at: total + table[at])
+
+        def total(data: Column) -> Column:
+            return F.aggregate(
+                _steps(data), F.lit(0.0), lambda so_far, at: so_far + table[_transition(data, at)]
+            )
+
+        return let(token.cast("binary"), total)
 
     def is_random(self, token: Column) -> Column:
         """Whether a run of key characters is a secret."""
@@ -71,8 +78,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     counted = (
         samples.where(F.col("is_random").isNotNull())
         .select("is_random", runs.alias("run"))
-        .select("is_random", F.explode(_transitions(F.col("run"))).alias("transition"))
-        .groupBy("is_random", "transition")
+        .withColumn("run", F.col("run").cast("binary"))
+        .withColumn("at", F.explode(_steps(F.col("run"))))
+        .groupBy("is_random", _transition(F.col("run"), F.col("at")))
         .count()
     )
     counts = {True: Counter(), False: Counter()}
@@ -147,14 +155,14 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "<SECRET
     return docs.withColumn("text", F.coalesce(let(_spans(whole_text(), model), redacted), "text"))
 
 
-def _transitions(token: Column) -> Column:
-    """Each pair of adjacent characters of an ASCII string, as a position in the model's table."""
+def _steps(data: Column) -> Column:
+    return F.sequence(F.lit(1), F.length(data) - 1)
 
-    def paired(codes: Column) -> Column:
-        later = F.slice(codes, 2, F.size(codes))
-        return F.transform(later, lambda code, at: codes[at] * _ASCII + code)
 
-    return let(F.transform(F.split(token, ""), lambda char: F.ascii(char)), paired)
+def _transition(data: Column, at: Column) -> Column:
+    """Two adjacent ASCII bytes as a place in the table. Unlike text, bytes are cut in one step."""
+    first, second = (F.ascii(F.substring(data, each, 1).cast("string")) for each in (at, at + 1))
+    return first * _ASCII + second
 
 
 def _chances(counts: Counter, backoff: float = 0.3) -> dict[tuple[str, str], float]:
@@ -242,20 +250,24 @@ def _reach_before(spans: Column) -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def masked(chars: Column, values: Column, reach: Column) -> Column:
+    """The text is cut as UTF-32, in which a code point's place is known without counting."""
+
+    def masked(wide: Column, values: Column, reach: Column) -> Column:
         def clear(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(chars, start + 1, end - start), "")
+            part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            # The decoder drops one leading mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
         def up_to(value: Column, at: Column) -> Column:
             start = value["value_start"]
             return F.when(start >= reach[at], F.concat(clear(reach[at], start), F.lit(mask)))
 
-        rest = clear(F.element_at(reach, -1), F.size(chars))
+        rest = clear(F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(values, up_to), ""), rest)
 
     def in_order(values: Column) -> Column:
-        parts = F.struct(F.split(text, "").alias("chars"), _reach_before(values).alias("reach"))
-        return let(parts, lambda bound: masked(bound["chars"], values, bound["reach"]))
+        parts = F.encode(text, "UTF-32").alias("wide"), _reach_before(values).alias("reach")
+        return let(F.struct(*parts), lambda bound: masked(bound["wide"], values, bound["reach"]))
 
     def value_range(span: Column) -> Column:
         return F.struct(span["value_start"].alias("value_start"), span["end"].alias("end"))

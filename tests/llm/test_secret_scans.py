@@ -107,6 +107,7 @@ def test_masking_keeps_names_and_all_other_columns(documents, model):
     cases = {
         f'😀 token = "{HEX}" and {ACCESS}': '😀 token = "<SECRET>" and <SECRET>',
         f"{RANDOM} password=x.{HEX}.y!": "<SECRET> password=<SECRET>!",
+        f"\ufeff{HEX}\ufeff": "\ufeff<SECRET>\ufeff",
         "secret: short": "secret: short",
         "": "",
         None: None,
