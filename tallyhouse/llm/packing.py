@@ -184,7 +184,8 @@ def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     """`(doc_id, ids, shard)`, where a shard is a stretch of all routes laid end to end.
 
     Each document draws a place within its route. Light routes thus share a shard, and a heavy one,
-    such as that of a large group of copies, is spread over as many as it needs.
+    such as that of a large group of copies, is spread over as many as it needs. There are at
+    most `_BUCKETS` routes, so their totals can be collected and broadcast.
     """
     routes = tokenized.groupBy("route").agg(F.sum("weight").alias("width"))
     routes = routes.toArrow().sort_by("route")

@@ -7,13 +7,22 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import slices
 from tallyhouse.llm.page_content import PageContent, page_content
-from tallyhouse.llm.warc_records import Headers, digest, digest_holds, format_record, split_message
+from tallyhouse.llm.warc_records import (
+    Headers,
+    digest,
+    digest_holds,
+    format_record,
+    read_warc,
+    split_message,
+    write_warc,
+)
+from tallyhouse.scratch import scratch_table
 
 _COLUMNS = (
     "warc_type string, record_id string, refers_to string, target_uri string, warc_date string, "
@@ -57,6 +66,17 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     return records.select("record").mapInArrow(build, schema)
 
 
+def derive_archives(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the derivatives of a folder of archives to the new folders `wat` and `wet`.
+
+    Returns the number of records by type and error.
+    """
+    derived = scratch_table(build_derivatives(read_warc(spark, input_dir)), "derivatives")
+    for folder, warc_type in (("wat", "metadata"), ("wet", "conversion")):
+        write_warc(derived.where(derived.warc_type == warc_type), f"{output_dir}/{folder}")
+    return derived.groupBy("warc_type", "error").count()
+
+
 def _derive(source: bytes) -> list[dict]:
     version, headers, rest = split_message(source)
     warc = _by_name(headers)

@@ -8,6 +8,7 @@ from email.parser import BytesHeaderParser
 
 import pytest
 
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.page_content import page_content
 from tallyhouse.llm.warc_derivatives import build_derivatives
 from tallyhouse.llm.warc_records import read_warc, write_warc
@@ -122,3 +123,11 @@ def test_damage_in_a_file_is_reported_and_the_rest_is_read(spark, tmp_path):
     plain = [(0, record), (size, b"junk\n"), (size + 5, record), (2 * size + 5, record[:40])]
     members = [(0, record), (size, record), (2 * size, None)]
     assert_rows(read_warc(spark, str(tmp_path)).drop("file"), plain + members)
+
+
+def test_the_command_line_writes_both_kinds_of_archive(spark, table, tmp_path):
+    write_warc(table([response(PAGE)]), str(tmp_path / "crawl"))
+    main(["warc", str(tmp_path / "crawl"), str(tmp_path / "out")])
+    for folder, warc_type in (("wat", "metadata"), ("wet", "conversion")):
+        (row,) = read_warc(spark, str(tmp_path / "out" / folder)).collect()
+        assert parsed(row.record)[0]["WARC-Type"] == warc_type
