@@ -22,7 +22,7 @@ from tallyhouse.llm import batches, tiles
 from tallyhouse.llm.components import connected_components, union_find
 from tallyhouse.llm.vectors import unit_rows, usable_vectors, usual_dimension
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import scratch_table, scratch_table_and_count
+from tallyhouse.scratch import releases_scratch, scratch_table, scratch_table_and_count
 
 _ROWS_AT_ONCE = 256
 
@@ -45,6 +45,7 @@ class PivotIndex:
     block_size: int = 512
 
 
+@releases_scratch
 def embedding_duplicate_groups(
     embeddings: DataFrame, min_cosine: float = 0.98, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
@@ -160,9 +161,11 @@ def _verify_tile(pivot: int, tile: tiles.Tile, min_cosine: float, index: PivotIn
     # Each pair counts once: from one side, and in the first list that holds both.
     is_candidate &= shared(index.n_listed, np.searchsorted(seen, pivot)) == 0
     is_candidate &= ~tile["is_high"][low, None] | (nodes[low, None] < nodes[high])
-    vectors = unit_rows(tile["embedding"])
-    row, column = np.nonzero(is_candidate & (vectors[low] @ vectors[high].T >= min_cosine))
 
+    rows, others = is_candidate.any(axis=1), is_candidate.any(axis=0)
+    low, high = low[rows], high[others]
+    cosines = unit_rows(tile["embedding"][low]) @ unit_rows(tile["embedding"][high]).T
+    row, column = np.nonzero(is_candidate[rows][:, others] & (cosines >= min_cosine))
     a, b = low[row], high[column]
     n_links = np.bincount(np.append(a, b), tile["weight"][np.append(b, a)], len(nodes))
     found = np.stack([nodes, n_links.astype(np.int64), nodes[union_find(a, b, len(nodes))]])
