@@ -5,6 +5,8 @@ but the last return the columns of `documents`. Null and empty texts pass throug
 rows without an id; of repeated rows one stays; and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tallyhouse.llm.queries import CONTEXT_LENGTH, WORD_TOKENIZER, toxicity_mode
 from tallyhouse.llm.secret_scans import labelled_samples, redact_secrets, train_randomness_model
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.scratch import scratch_table
+from tallyhouse.session import session_builder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -30,10 +33,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and `n_chars` counted again."""
+    """All documents, with their secrets masked. `n_chars` changes as much as the text does."""
     model = train_randomness_model(labelled_samples(docs))
-    masked = redact_secrets(docs.select(*COLUMNS), model)
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    masked = redact_secrets(docs.select(*COLUMNS, F.length("text").alias("before")), model)
+    change = F.zeroifnull(F.length("text") - F.col("before"))
+    return masked.withColumn("n_chars", F.col("n_chars") + change).drop("before")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus, and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
