@@ -7,8 +7,10 @@ share a band are then linked in three passes, each only between what is not yet
 2. Each that is outside a bucket's main component tries its likeliest partner there.
 3. All pairs that still pass the screen are tried, so that no link is lost.
 
-Buckets are compared in tiles of bounded size, on sketches alone. Only pairs that pass the screen
-become rows, and only their texts are shuffled.
+After the first pass, each document's shingles that also occur in another component are counted.
+That bounds its overlap exactly, and removes the documents that merely share a common passage from
+the large buckets that it makes. What remains of a bucket is compared in tiles of bounded size, on
+sketches alone. Only pairs that pass the screen become rows, and only their texts are shuffled.
 """
 
 from collections.abc import Iterator
@@ -23,9 +25,10 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.corpus import texts_of
 from tallyhouse.llm.odd_sketches import SKETCH_COLUMNS, Sketcher, odd_bits
 from tallyhouse.operators.joins import lookup, with_keys_in
-from tallyhouse.scratch import scratch_table, scratch_table_and_count
+from tallyhouse.scratch import releases_scratch, scratch_table, scratch_table_and_count
 
 
+@releases_scratch
 def near_duplicate_groups(
     docs: DataFrame, sketcher: Sketcher = Sketcher(), block_size: int = 1024
 ) -> DataFrame:
@@ -52,6 +55,10 @@ def near_duplicate_groups(
     first_pairs = scratch_table(_leader_pairs(members, described, sketcher), "pairs")
     links = _confirmed(first_pairs, texts, sketcher)
     roots = connected_components(copies.select("a", "b").union(links))
+
+    members = scratch_table(_in_open_buckets(members, roots, block_size), "members")
+    described = scratch_table(_with_overlap_bounds(described, members, texts, sketcher), "sketches")
+    members = _able_to_link(members, described, sketcher)
     for best_only in (True, False):
         members = scratch_table(_in_open_buckets(members, roots, block_size), "members")
         screened = _screened_pairs(members, described, sketcher, best_only)
@@ -86,16 +93,21 @@ def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> Da
 
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
-    """`(bucket, doc_id, leader)` for the band buckets that hold more than one document."""
-    postings = representatives.select(F.explode("bands").alias("bucket"), "doc_id")
-    ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
-    shared = postings.groupBy("bucket").agg(*ends).where("leader != last").drop("last")
-    return lookup(postings, shared, ["bucket"])
+    """`(bucket, doc_id, leaders)` for the band buckets that hold more than one document.
+
+    The leaders are the first document, and the shortest: the closest to all that share a passage.
+    """
+    size = (F.shiftleft("n_shingles", 32) + F.hash("doc_id")).alias("size")
+    postings = representatives.select(F.explode("bands").alias("bucket"), "doc_id", size)
+    leaders = F.array(F.min("doc_id"), F.min_by("doc_id", "size")).alias("leaders")
+    is_shared = (F.min("doc_id") != F.max("doc_id")).alias("is_shared")
+    shared = postings.groupBy("bucket").agg(leaders, is_shared).where("is_shared")
+    return lookup(postings, shared, ["bucket"]).select("bucket", "doc_id", "leaders")
 
 
 def _leader_pairs(members: DataFrame, described: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Each document `a` with the leader `b` whose sketch is closest, if that passes the screen."""
-    pairs = members.select("doc_id", "leader").toDF("a", "b").where("a != b").distinct()
+    pairs = members.select("doc_id", F.explode("leaders")).toDF("a", "b").where("a != b").distinct()
     for end in "ab":
         pairs = lookup(pairs, described.select("doc_id", "sketch").toDF(end, f"of_{end}"), [end])
     per_word = F.zip_with("of_a", "of_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
@@ -138,6 +150,29 @@ def _in_open_buckets(members: DataFrame, roots: DataFrame, block_size: int) -> D
     )
 
 
+def _with_overlap_bounds(
+    described: DataFrame, members: DataFrame, texts: DataFrame, sketcher: Sketcher
+) -> DataFrame:
+    """The described members with `n_shared`: their shingles that another component has too."""
+    rooted = scratch_table(members.select("doc_id", "root").distinct(), "ids")
+    texts = with_keys_in(texts, rooted.select("doc_id"))
+    sets = batches.map_texts(texts, sketcher.list_hashes, "hashes array<bigint>")
+    sets = scratch_table(sets.join(rooted, "doc_id"), "shingles")
+    shingles = sets.select("doc_id", "root", F.explode("hashes").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared"))
+    shared = lookup(shingles, spread.where("is_shared"), ["shingle"], "semi")
+    return described.join(shared.groupBy("doc_id").agg(F.count("*").alias("n_shared")), "doc_id")
+
+
+def _able_to_link(members: DataFrame, described: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The members whose shared shingles could be enough for some other member of their bucket."""
+    sized = lookup(members, described.select("doc_id", "n_shingles", "n_shared"), ["doc_id"])
+    smallest = sized.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    n_shared = F.least("n_shared", "n_shingles")
+    is_able = sketcher.is_enough(n_shared, F.col("n_shingles"), F.greatest("smallest", n_shared))
+    return lookup(sized, smallest, ["bucket"]).where(is_able).select("bucket", "doc_id")
+
+
 def _screened_pairs(
     members: DataFrame, described: DataFrame, sketcher: Sketcher, best_only: bool
 ) -> DataFrame:
@@ -149,7 +184,7 @@ def _screened_pairs(
             found = [_screen_tile(bucket, tile, sketcher, best_only) for bucket, tile in each]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b", "distance"])
 
-    columns = ["doc_id", "root", "n_shingles", "bands", "sketch"]
+    columns = ["doc_id", "root", "n_shingles", "n_shared", "bands", "sketch"]
     gathered = tiles.gather(lookup(members, described, ["doc_id"]), ["bucket"], columns)
     pairs = gathered.mapInArrow(screen, "a bigint, b bigint, distance bigint")
     return _closest(pairs) if best_only else pairs.select("a", "b")
@@ -163,8 +198,8 @@ def _screen_tile(bucket: int, tile: tiles.Tile, sketcher: Sketcher, best_only: b
     row, column = np.nonzero(is_apart & (distances <= sketcher.max_odd_bits))
     a, b, distance = low[row], high[column], distances[row, column]
 
-    smaller, larger = np.sort([tile["n_shingles"][a], tile["n_shingles"][b]], axis=0)
-    chosen = np.flatnonzero(100 * smaller >= sketcher.min_percent * larger)
+    most_shared, sizes = np.minimum(tile["n_shared"][a], tile["n_shared"][b]), tile["n_shingles"]
+    chosen = np.flatnonzero(sketcher.is_enough(most_shared, sizes[a], sizes[b]))
     if best_only:
         chosen = chosen[np.lexsort([tile["doc_id"][b[chosen]], distance[chosen]])]
         chosen = chosen[np.unique(a[chosen], return_index=True)[1]]

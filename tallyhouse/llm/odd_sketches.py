@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhouse.llm.batches import lists_of, offsets_of
+from tallyhouse.llm.batches import lists_of, offsets_of, pack_lists
 
 SKETCH_COLUMNS = "n_shingles bigint, fingerprint binary, bands array<bigint>, sketch array<bigint>"
 
@@ -81,9 +81,16 @@ class Sketcher:
     def are_near(self, a: bytes, b: bytes) -> bool:
         """The exact test, on the words themselves instead of their hashes."""
         first, second = self.shingles(a), self.shingles(b)
-        n_shared = len(first & second)
-        n_all = len(first) + len(second) - n_shared
-        return n_shared > 0 and 100 * n_shared >= self.min_percent * n_all
+        return bool(first) and self.is_enough(len(first & second), len(first), len(second))
+
+    def is_enough(self, n_shared, size_a, size_b):
+        """Whether such an overlap makes near copies; for numbers, arrays or columns."""
+        return 100 * n_shared >= self.min_percent * (size_a + size_b - n_shared)
+
+    def list_hashes(self, texts: pa.Array) -> list[pa.ListArray]:
+        """One column, with the hashes of each text's distinct shingles."""
+        sets = self._hashed_sets(texts)
+        return [pack_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))]
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """Runs of words, split at ASCII white space, with A-Z lowered. A short text is one run."""
