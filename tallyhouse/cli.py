@@ -122,7 +122,7 @@ def price_scrape(
 ) -> None:
     """Check the robots policy and extract the price of every page in a Parquet crawl log."""
     prices = run_price_scrape(spark.read.parquet(pages), spark.read.parquet(robots), user_agent)
-    export(prices, output_dir).show()
+    export(prices, output_dir).orderBy("page_id").show()
 
 
 def plan_crawl(
