@@ -184,7 +184,7 @@ def _screened_pairs(
             found = [_screen_tile(bucket, tile, sketcher, best_only) for bucket, tile in each]
             yield pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b", "distance"])
 
-    columns = ["doc_id", "root", "n_shingles", "n_shared", "bands", "sketch"]
+    columns = ["doc_id", "root", "n_shingles", "n_shared", "bands", "sketch", "parities"]
     gathered = tiles.gather(lookup(members, described, ["doc_id"]), ["bucket"], columns)
     pairs = gathered.mapInArrow(screen, "a bigint, b bigint, distance bigint")
     return _closest(pairs) if best_only else pairs.select("a", "b")
@@ -198,8 +198,7 @@ def _screen_tile(bucket: int, tile: tiles.Tile, sketcher: Sketcher, best_only: b
     row, column = np.nonzero(is_apart & (distances <= sketcher.max_odd_bits))
     a, b, distance = low[row], high[column], distances[row, column]
 
-    most_shared, sizes = np.minimum(tile["n_shared"][a], tile["n_shared"][b]), tile["n_shingles"]
-    chosen = np.flatnonzero(sketcher.is_enough(most_shared, sizes[a], sizes[b]))
+    chosen = np.flatnonzero(_may_overlap_enough(tile, a, b, sketcher))
     if best_only:
         chosen = chosen[np.lexsort([tile["doc_id"][b[chosen]], distance[chosen]])]
         chosen = chosen[np.unique(a[chosen], return_index=True)[1]]
@@ -213,6 +212,18 @@ def _screen_tile(bucket: int, tile: tiles.Tile, sketcher: Sketcher, best_only: b
     return np.stack([tile["doc_id"][a[chosen]], tile["doc_id"][b[chosen]], distance[chosen]])
 
 
+def _may_overlap_enough(
+    tile: tiles.Tile, a: np.ndarray, b: np.ndarray, sketcher: Sketcher
+) -> np.ndarray:
+    """For pairs of members, whether two exact bounds on their overlap leave room for a link."""
+    size_a, size_b = tile["n_shingles"][a], tile["n_shingles"][b]
+    n_differing = np.zeros(len(a), np.int64)
+    for words in np.hsplit(tile["parities"].view(np.uint64), 8) if len(a) else ():
+        n_differing += np.bitwise_count(words[a] ^ words[b]).sum(axis=1, dtype=np.int64)
+    bounds = tile["n_shared"][a], tile["n_shared"][b], (size_a + size_b - n_differing) // 2
+    return sketcher.is_enough(np.min(bounds, axis=0), size_a, size_b)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """The pairs `(a, b)` whose whole texts are near copies."""
 

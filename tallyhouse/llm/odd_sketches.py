@@ -4,6 +4,9 @@ An odd sketch flips one bit per MinHash sample. Samples that two sets share canc
 their sketches, so its population count measures only their difference. High similarities are thus
 estimated precisely from two bits per sample. See Mitzenmacher, Pagh and Pham, "Efficient
 estimation for high similarities using odd sketches" (2014).
+
+The `parities` of a text fold all its shingles in the same way. Their XOR never has more bits set
+than the texts have differing shingles, which rules out near misses without any risk.
 """
 
 import math
@@ -17,10 +20,14 @@ import xxhash
 
 from tallyhouse.llm.batches import lists_of, offsets_of, pack_lists
 
-SKETCH_COLUMNS = "n_shingles bigint, fingerprint binary, bands array<bigint>, sketch array<bigint>"
+SKETCH_COLUMNS = (
+    "n_shingles bigint, fingerprint binary, bands array<bigint>, sketch array<bigint>, "
+    "parities array<bigint>"
+)
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 256
+_PARITY_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -67,15 +74,12 @@ class Sketcher:
         samples = _mixed(samples << np.uint64(32) | np.arange(self.n_samples, dtype=np.uint64))
 
         banded = samples[:, : self.n_bands * self.band_rows].reshape(len(sets), self.n_bands, -1)
-        flips = (samples % np.uint64(self.n_bits)).astype(np.int64)
-        parities = np.zeros((len(sets), self.n_bits), np.uint8)
-        for column in flips.T:
-            parities[np.arange(len(sets)), column] ^= 1
         return [
             np.array([len(hashes) for hashes in sets]),
             [xxhash.xxh3_128_digest(hashes) for hashes in sets],
             lists_of(banded.sum(axis=2).view(np.int64)),
-            lists_of(np.packbits(parities, axis=1).view(np.int64)),
+            lists_of(np.stack([_folded(hashes, self.n_bits) for hashes in samples])),
+            lists_of(np.stack([_folded(hashes, _PARITY_BITS) for hashes in sets])),
         ]
 
     def are_near(self, a: bytes, b: bytes) -> bool:
@@ -139,6 +143,12 @@ def odd_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _folded(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    """The bitmap, in 64-bit words, in which each hash has flipped one bit."""
+    flips = np.bincount((hashes % np.uint64(n_bits)).astype(np.int64), minlength=n_bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     for _ in range(2):
         values = values * _GOLDEN

@@ -33,6 +33,23 @@ def all_pairs_result(texts):
     return [(n, len(sets[n]), least[n], least[n] == n) for n in sets]
 
 
+@pytest.fixture
+def rows_given_to(monkeypatch):
+    """Gives a list that gains the number of input rows whenever the named step runs."""
+
+    def watch(name):
+        counts, step = [], getattr(near_duplicates, name)
+
+        def counting(rows, *rest):
+            counts.append(rows.count())
+            return step(rows, *rest)
+
+        monkeypatch.setattr(near_duplicates, name, counting)
+        return counts
+
+    return watch
+
+
 def test_groups_of_the_sample(spark, sample_dir, sample_texts):
     assert_rows(queries.near_duplicates(spark, sample_dir), all_pairs_result(sample_texts))
 
@@ -51,30 +68,25 @@ def test_no_link_is_lost_in_chains_or_behind_a_shared_passage(documents, chance)
     assert_rows(groups, all_pairs_result(dict(enumerate(texts))))
 
 
-def test_a_large_group_costs_about_one_comparison_per_member(documents, chance, monkeypatch):
-    base, compared, confirm = words(chance, 100), [], near_duplicates._confirmed
-
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return confirm(pairs, *rest)
-
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+def test_a_large_group_costs_about_one_comparison_per_member(documents, chance, rows_given_to):
+    base, compared = words(chance, 100), rows_given_to("_confirmed")
     texts = [" ".join(base + words(chance, 2)) for _ in range(1500)] + [" ".join(base)] * 1500
     groups = near_duplicate_groups(documents(texts))
     assert_rows(groups.groupBy("component_id").count(), [(0, 3000)])
     assert sum(compared) <= 1600
 
 
-def test_documents_that_only_share_a_passage_are_never_compared_in_pairs(
-    documents, chance, monkeypatch
-):
-    passage, tiled, screen = words(chance, 104), [], near_duplicates._screened_pairs
+def test_a_crowd_of_near_misses_is_settled_without_its_texts(documents, chance, rows_given_to):
+    base, compared, texts = words(chance, 150), rows_given_to("_confirmed"), []
+    for _ in range(400):
+        edits = dict(zip(chance.sample(range(5, 145, 5), 3), words(chance, 3)))
+        texts.append(" ".join(edits.get(at, word) for at, word in enumerate(base)))
+    assert_rows(near_duplicate_groups(documents(texts)), all_pairs_result(dict(enumerate(texts))))
+    assert sum(compared) < 3 * len(texts)
 
-    def counting(members, *rest):
-        tiled.append(members.count())
-        return screen(members, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_screened_pairs", counting)
+def test_documents_that_only_share_a_passage_enter_no_tile(documents, chance, rows_given_to):
+    passage, tiled = words(chance, 104), rows_given_to("_screened_pairs")
     # Every pair has a similarity of 100 / 140, which no sketch can tell from a near copy's.
     texts = [" ".join(passage + words(chance, 20)) for _ in range(500)]
     assert near_duplicate_groups(documents(texts)).where("NOT kept").isEmpty()
@@ -104,8 +116,8 @@ def test_odd_sketches_are_the_more_precise_the_higher_the_similarity(chance, n_o
     sketcher, similarity = Sketcher(), 180 / (180 + 2 * n_own)
     bases = [words(chance, 184) for _ in range(200)]
     texts = [" ".join(base + words(chance, n_own)) for base in bases * 2]
-    sketches = matrix_of(sketcher.describe(pa.array(texts))[-1])
-    bits = odd_bits(sketches[:200], sketches[200:])
+    _, _, _, sketches, _ = sketcher.describe(pa.array(texts))
+    bits = odd_bits(matrix_of(sketches[:200]), matrix_of(sketches[200:]))
     estimates = np.array(list(map(sketcher.estimate, bits.diagonal())))
     assert np.sqrt(np.mean((estimates - similarity) ** 2)) < error
     assert ((bits <= sketcher.max_odd_bits) == np.eye(200)).all()
