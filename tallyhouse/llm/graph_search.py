@@ -13,8 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import batches
-from tallyhouse.llm import neighbour_graph as graphs
-from tallyhouse.llm.neighbour_graph import NeighbourGraph
+from tallyhouse.llm.neighbour_graph import (
+    NeighbourGraph,
+    block_for,
+    code_of,
+    codes_for,
+    one_per_id,
+    read_codes,
+)
 from tallyhouse.llm.vectors import cosine
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import ScratchSteps, scratch_table_and_count
@@ -42,15 +48,15 @@ def search_graph(
     """
     if beam_width < 4 * (k + 1):
         raise ValueError("The beam must be at least four times as wide as k + 1.")
-    usable = graphs.one_per_id(queries, graph.dimension).toDF("query_id", "embedding")
+    usable = one_per_id(queries, graph.dimension).toDF("query_id", "embedding")
     queries, n_queries = scratch_table_and_count(usable, "queries")
     drawn = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_N_ENTRIES)
     entries = F.array_compact(F.array("node", *[F.lit(row.node) for row in drawn.collect()]))
     per_query = beam_width * 2 * graph.degree * graph.dimension
     state = lookup(queries, graph.nodes.drop("code"), ["embedding"], "left").select(
-        graphs.block_for("query_id", queries, n_queries * per_query / _COMPONENTS_PER_BLOCK),
+        block_for("query_id", queries, n_queries * per_query / _COMPONENTS_PER_BLOCK),
         "query_id",
-        graphs.code_of("embedding").alias("code"),
+        code_of("embedding").alias("code"),
         F.array().cast("array<bigint>").alias("beam"),
         F.array().cast("array<float>").alias("scores"),
         entries.alias("unvisited"),
@@ -79,7 +85,7 @@ def _hop(graph: NeighbourGraph, state: DataFrame, beam_width: int) -> DataFrame:
     frontier = state.select("block", F.explode("unvisited")).toDF("block", "node").distinct()
     with_itself = F.concat(F.array("node"), F.coalesce("neighbours", F.array()))
     lists = frontier.join(graph.links, "node", "left").withColumn("neighbours", with_itself)
-    fetched = lists.unionByName(graphs.codes_for(lists, graph.nodes), allowMissingColumns=True)
+    fetched = lists.unionByName(codes_for(lists, graph.nodes), allowMissingColumns=True)
     return state.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(advance, schema)
 
 
@@ -87,7 +93,7 @@ class _Region:
     """The links and vectors that one block of queries has fetched for a hop."""
 
     def __init__(self, fetched: pa.Table):
-        self._names, self._vectors = graphs.read_codes(fetched.filter(pc.field("code").is_valid()))
+        self._names, self._vectors = read_codes(fetched.filter(pc.field("code").is_valid()))
         lists = fetched.filter(pc.field("code").is_null()).sort_by("node")
         neighbours, self._offsets = batches.unpack_lists(lists["neighbours"].combine_chunks())
         self._owners = lists["node"].to_numpy()
