@@ -17,6 +17,14 @@ Built = TypeVar("Built")
 SLICE_BYTES = 4 << 20
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice at a time.
+
+    By default a batch has up to 64 MB, and both the JVM and the worker keep buffers of that size.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[], Built]:
     """A getter for `build(*parts)`, which each Python worker builds once for all its tasks.
 
@@ -28,6 +36,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Call
         held = shared.value
         if "built" not in held:
             held["built"] = build(*held["parts"])
+            del held["parts"]
         return held["built"]
 
     return get
@@ -36,7 +45,9 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Call
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts with about `size` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    total = ends.max(initial=1)
+    shares = (ends - 1) * max(1, round(total / size)) // total
+    cuts = [0, *(np.flatnonzero(np.diff(shares)) + 1).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in zip(cuts, cuts[1:]) if start < stop)
 
 
@@ -50,6 +61,8 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
             for rows in slices(batch["text"]):
                 computed = compute(batch["text"][rows].cast(pa.string()))
                 yield pa.record_batch([batch["doc_id"][rows], *computed], schema=arrow_schema)
+        # Workers outlive their tasks, and an idle one should not hold on to freed buffers.
+        pa.default_memory_pool().release_unused()
 
     return texts_of(docs).mapInArrow(run, schema)
 

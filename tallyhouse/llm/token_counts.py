@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.batches import map_texts, offsets_of, pack_lists, per_worker
 from tallyhouse.llm.transducer import START, Transducer, read_definition
 
-CHUNK_LENGTH = 256
+CHUNK_LENGTH = 128
 
 # So many chunks are read side by side, and so many characters before each suggest its entry state.
-_LANES, _LOOKBACK = 8000, 16
+_LANES, _LOOKBACK = 6000, 16
 _LOW_HALF = 0xFFFFFFFF
 
 
@@ -130,7 +130,7 @@ def state_maps(transducer: Transducer, chunks: np.ndarray, first_state: int) ->
         cells[entries >> 32, position(entries)] = values
         return cells
 
-    transitions = np.concatenate(taken)
+    transitions = np.concatenate(taken) if len(taken) > 1 else taken[0]
     return StateMaps(
         exits=table(position(successors)),
         counts=table(transducer.counts(transitions).sum(axis=1)),

@@ -27,7 +27,9 @@ Tokens = tuple[str, ...]
 # How the supported tokenizers split a text into words.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _WORD = "|".join(_CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPACE, _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _SPECIAL = range(6)
+
+# Kinds of character, and with them the modes of a state.
+_SPACE, _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _SPECIAL = " a0!'<"
 
 # These code points stand for the special tokens. No valid text has a lone surrogate.
 _SPECIAL_CODES = range(0xD800, 0xDC00)
@@ -75,7 +77,7 @@ class Transducer:
         self._splitter = pre_tokenizers.Split(Regex(_WORD), "removed", invert=True)
         self._speller = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._letters_of = lru_cache(1 << 16)(self._classify)
-        self._open_tokens = lru_cache(1 << 16)(lambda text: self._merge(list(text)))
+        self._open_tokens = lru_cache(1 << 15)(lambda text: self._merge(list(text)))
         self._keys = np.empty(1 << _SLOT_BITS, np.int64)
         self._transitions = np.empty(1 << _SLOT_BITS, np.int64)
         self._forget()
@@ -114,11 +116,12 @@ class Transducer:
         return self._number(described)
 
     def _forget(self) -> None:
-        self._states, self._numbers = [(_SPACE, "")], {(_SPACE, ""): START}
+        self._states, self._numbers = [_SPACE], {_SPACE: START}
         self._listed_ids = array("i")
         self._keys[:], self._n_keys = _FREE, 0
 
-    def _number(self, state: tuple[int, str]) -> int:
+    def _number(self, state: str) -> int:
+        """The number of a state, which is written as its mode followed by its pending bytes."""
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
@@ -144,15 +147,15 @@ class Transducer:
 
     def _compile(self, key: int) -> int:
         state, code = divmod(key, 1 << _CODE_BITS)
-        (mode, pending), tokens = self._states[state], ()
+        mode, pending, tokens = self._states[state][0], self._states[state][1:], ()
         for kind, spelling in self._letters_of(chr(code)):
             mode, pending, emitted = self._read(mode, pending, kind, spelling)
             tokens += emitted
         emission = len(self._listed_ids) << _IDS_SHIFT | len(tokens)
         self._listed_ids.extend(self._ids[token] for token in tokens)
-        return self._number((mode, pending)) << _STATE_SHIFT | emission
+        return self._number(mode + pending) << _STATE_SHIFT | emission
 
-    def _classify(self, char: str) -> list[tuple[int, str]]:
+    def _classify(self, char: str) -> list[tuple[str, str]]:
         """The kind and byte spelling of each character that `char` is in lower case.
 
         The tokenizer's own components are asked, as their Unicode tables differ from Python's.
@@ -160,7 +163,7 @@ class Transducer:
         if ord(char) in _SPECIAL_CODES:
             return [(_SPECIAL, self._specials[_SPECIAL_CODES.index(ord(char))])]
 
-        def described(letter: str) -> tuple[int, str]:
+        def described(letter: str) -> tuple[str, str]:
             alone, after_letter, after_sign = (
                 len(self._splitter.pre_tokenize_str(before + letter)) for before in ("", "a", "!")
             )
@@ -171,7 +174,7 @@ class Transducer:
 
         return [described(letter) for letter in normalizers.Lowercase().normalize_str(char)]
 
-    def _read(self, mode: int, pending: str, kind: int, spelling: str) -> tuple[int, str, Tokens]:
+    def _read(self, mode: str, pending: str, kind: str, spelling: str) -> tuple[str, str, Tokens]:
         """The mode and pending bytes after one more character, and the tokens that became final."""
         longer = pending + spelling
         if mode == _APOSTROPHE:
