@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import limit_arrow_batches
 from tallyhouse.llm.corpus import read_corpus, tokenizer_file
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.packing import pack_by_retrieval
@@ -24,11 +25,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the corpus's labels does not find toxic."""
+    limit_arrow_batches(spark)
     return drop_toxic(docs.select(*COLUMNS), toxicity_model(docs, sf_dir))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -42,6 +45,7 @@ def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, with their token ids."""
+    limit_arrow_batches(spark)
     return pack_by_retrieval(docs, tokenizer_file(WORD_TOKENIZER), CONTEXT_LENGTH)
 
 
