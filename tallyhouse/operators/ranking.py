@@ -1,11 +1,21 @@
 """Top rows and full rankings. A measure is a number or a text, and neither null nor NaN."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.hot_groups import CONTEXT, RANGE, cut_hot_groups
+from tallyhouse.operators.hot_groups import CONTEXT, RANGE, HotGroups
+
+
+class Ranking(NamedTuple):
+    """A column `name` of ranks by a measure, within the groups of `by`."""
+
+    measure: str
+    name: str = "rank"
+    by: Sequence[str] = ()
+    ascending: bool = False
 
 
 def top_n(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -47,15 +57,31 @@ def with_rank(
     ranked in parallel, and each is shifted by the number of rows above it. In the range of a single
     value all rows tie, so they can go to any task.
     """
+    return with_ranks(rows, Ranking(measure, name, by, ascending))
+
+
+def with_ranks(rows: DataFrame, *rankings: Ranking) -> DataFrame:
+    """As `with_rank`, for several rankings from one checkpoint.
+
+    Consecutive rankings within the same groups also share a shuffle, unless a group is hot.
+    """
+    # The ids go into the checkpoint, so a task that is run again sends each row the same way.
+    groups = HotGroups(rows.withColumn("_id", F.monotonically_increasing_id()))
+    ranked = groups.rows
+    for ranking in rankings:
+        ranked = _ranked(groups, ranked, ranking)
+    return ranked.select(*rows.columns, *[ranking.name for ranking in rankings])
+
+
+def _ranked(groups: HotGroups, rows: DataFrame, ranking: Ranking) -> DataFrame:
+    measure, name, by, ascending = ranking
     best_first = F.asc if ascending else F.desc
 
     def rows_above(ranges: WindowSpec) -> Column:
         from_the_top = ranges.orderBy(best_first(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
         return F.sum(F.count("*")).over(from_the_top)
 
-    # The ids go into the checkpoint, so a task that is run again sends each row the same way.
-    numbered = rows.withColumn("_id", F.monotonically_increasing_id())
-    placed = cut_hot_groups(numbered, by, F.col(measure), rows_above)
+    placed = groups.cut(by, F.col(measure), rows_above, extended=rows)
     salt = F.when(F.col(RANGE) % 2 == 1, F.col("_id"))
     in_range = Window.partitionBy(*by, RANGE, salt).orderBy(best_first(measure))
     rank = F.rank().over(in_range) + F.coalesce(CONTEXT, F.lit(0)).cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_micros, periods_since_epoch
-from tallyhouse.operators.hot_groups import CONTEXT, RANGE, cut_hot_groups
+from tallyhouse.operators.hot_groups import CONTEXT, RANGE, HotGroups
 
 
 def keep_greatest(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,7 +37,7 @@ def with_previous(
     position = F.array(epoch_micros(F.col(time)), tie_break)
     in_range = Window.partitionBy(*by, RANGE).orderBy(time, tie_break)
     previous = F.coalesce(F.lag(carried).over(in_range), CONTEXT).alias("previous")
-    return cut_hot_groups(rows, by, position, last_row_before).select(*rows.columns, previous)
+    return HotGroups(rows).cut(by, position, last_row_before).select(*rows.columns, previous)
 
 
 def merge_spans(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame:

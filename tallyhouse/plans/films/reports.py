@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import top_with_ties, with_rank
+from tallyhouse.operators.ranking import Ranking, top_with_ties, with_ranks
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.scratch import checkpoint
 
@@ -30,8 +30,8 @@ def rank_films(summaries: DataFrame) -> DataFrame:
     scored = summaries.where(F.col("n_resenas") > 0).select(
         "pelicula_id", "n_resenas", "promedio_puntuacion"
     )
-    by_score = with_rank(scored, "promedio_puntuacion", "score_rank")
-    return with_rank(by_score, "n_resenas", "count_rank")
+    by_score = Ranking("promedio_puntuacion", "score_rank")
+    return with_ranks(scored, by_score, Ranking("n_resenas", "count_rank"))
 
 
 def best_of_genre(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import label, relative_growth
-from tallyhouse.operators.ranking import top_n, top_with_ties, with_rank
+from tallyhouse.operators.ranking import Ranking, top_n, top_with_ties, with_ranks
 from tallyhouse.plans.indicators.countries import AGGREGATE_CODES, is_country
 from tallyhouse.plans.indicators.panel import SERIES_KEY, year_value
 
@@ -56,14 +56,14 @@ def chart_rows(growth: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def ranks_within_indicator(growth: DataFrame) -> DataFrame:
+def ranks_within_indicator(growth: DataFrame, *further: Ranking) -> DataFrame:
     """Every country's `rank_abs` and `rank_rel` among those of its indicator; ties share a rank."""
-    for measure, name in ((ABSOLUTE, "rank_abs"), (RELATIVE, "rank_rel")):
-        growth = with_rank(growth, measure, name, by=["indicator_code"])
-        growth = growth.withColumn(name, F.col(name).cast("int"))
-    return growth
+    measures = {"rank_abs": ABSOLUTE, "rank_rel": RELATIVE}
+    within = [Ranking(measure, name, ["indicator_code"]) for name, measure in measures.items()]
+    ranked = with_ranks(growth, *within, *further)
+    return ranked.withColumns({name: F.col(name).cast("int") for name in measures})
 
 
 def all_ranks(growth: DataFrame) -> DataFrame:
     """As `ranks_within_indicator`, with the rank of relative growth over all indicators."""
-    return with_rank(ranks_within_indicator(growth), RELATIVE, "overall_rank_rel")
+    return ranks_within_indicator(growth, Ranking(RELATIVE, "overall_rank_rel"))

@@ -17,7 +17,7 @@ from tallyhouse.operators.factors import factorize
 from tallyhouse.operators.joins import with_keys_in
 from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.overlaps import group_mates
-from tallyhouse.operators.ranking import top_n, top_with_ties, with_rank
+from tallyhouse.operators.ranking import Ranking, top_n, top_with_ties, with_rank, with_ranks
 from tallyhouse.operators.sequences import keep_greatest, merge_spans, with_previous
 from tallyhouse.operators.similarity import candidate_pairs, similar_sets
 from tallyhouse.operators.top_scores import best_unseen
@@ -73,6 +73,22 @@ def test_rank_counts_the_greater_rows(frame, chance, by):
     assert_rows(top_with_ties(table, by, "v", 70), [row for row in expected if row[-1] <= 70])
 
 
+@pytest.mark.usefixtures("hot_or_not")
+def test_several_rankings_at_once(frame, chance):
+    rows = [(skewed_key(chance), chance.randrange(9), chance.random()) for _ in range(600)]
+    expected = [
+        (
+            *row,
+            1 + sum(other[0] == row[0] and other[1] > row[1] for other in rows),
+            1 + sum(other[0] == row[0] and other[2] < row[2] for other in rows),
+            1 + sum(other[2] > row[2] for other in rows),
+        )
+        for row in rows
+    ]
+    rankings = Ranking("n", "a", ["key"]), Ranking("v", "b", ["key"], True), Ranking("v", "c")
+    assert_rows(with_ranks(frame(rows, "key string, n int, v double"), *rankings), expected)
+
+
 def test_rank_tells_apart_integers_that_doubles_cannot(frame):
     values = [2**63 - 1 - step for step in range(50)] + [-(2**63)]
     ranked = with_rank(frame([(value,) for value in values], "v bigint"), "v")
