@@ -11,6 +11,7 @@ from tallyhouse.functions.text import strip
 from tallyhouse.functions.urls import percent_decode, url_origin, url_target
 from tallyhouse.operators.evaluation import evaluate_once
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.search import with_position
 
 USER_AGENT = "Mozilla/5.0"
 
@@ -19,6 +20,8 @@ _RULES = ("allow", "disallow")
 _DIRECTIVES = (*_RULES, _DELAY, "request-rate")
 # The name given to an empty line. No real name holds a colon.
 _END_OF_GROUP = ":"
+# A byte that UTF-8 never uses, greater than all that it does.
+_AFTER_ANY_TEXT = b"\xff"
 
 
 def rule_groups(robots: DataFrame) -> DataFrame:
@@ -62,10 +65,11 @@ def rule_rows(robots: DataFrame) -> DataFrame:
 
 
 def site_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
-    """One row per site: its `robots_status`, and this user agent's `rules` and `crawl_delay`.
+    """One row per site: `(origin, robots_status, crawl_delay, bounds, rulings)` for this agent.
 
     They come from the first group that names a part of the agent's product name, else from the
-    first group for `*`.
+    first group for `*`. The sorted `bounds` cut all targets into stretches, and `rulings` says
+    whether the stretch from each bound on is allowed; null if no rule matches there.
     """
     product = F.lit(user_agent.split("/")[0].lower())
     is_default, terms = F.array_contains("agents", "*"), F.struct("rules", "crawl_delay")
@@ -77,7 +81,7 @@ def site_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
         .select("origin", "terms.*")
     )
     sites = robots.select("origin", F.col("status").alias("robots_status"))
-    return sites.join(binding, "origin", "left")
+    return sites.join(_stretches(binding), "origin", "left")
 
 
 def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
@@ -85,27 +89,14 @@ def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
 
     A missing file allows everything; a refused request or a server error denies everything.
 
-    Each target is cut to the lengths that its site's prefixes have, and the cuts are joined to the
-    rules. The work for an address thus depends on its length, and not on the number of rules.
+    It takes one join, and a binary search for each target among the bounds of its site.
     """
     url, status = F.col("url"), F.col("robots_status")
-    lengths = F.array_distinct(F.transform("rules.prefix", lambda prefix: F.length(prefix)))
-    sites = policies.select("origin", status, lengths.alias("_lengths"))
-    rules = (
-        policies.select("origin", F.inline_outer("rules"))
-        .groupBy("origin", F.col("prefix").alias("_cut"))
-        .agg(F.min(2 * F.col("line_no") + F.col("allow").cast("int")).alias("_rule"))
-    )
-    located = addresses.withColumns({"origin": url_origin(url), "_target": url_target(url)})
-    fitting = F.filter("_lengths", lambda length: length <= F.length("_target"))
-    cuts = F.coalesce(F.transform(fitting, lambda length: F.left("_target", length)), F.array())
-    # Each row also has one null cut, by which equal rows are counted and later restored.
-    with_null = F.explode(F.concat(F.array(F.lit(None)), cuts)).alias("_cut")
-    row = [*addresses.columns, "origin", status]
-    cut = lookup(located, sites, ["origin"], "left").select(*row, with_null)
-    copies = F.explode(F.array_repeat(F.lit(0), (F.count("*") - F.count("_cut")).cast("int")))
-    matched = lookup(cut, rules, ["origin", "_cut"], "left")
-    ruled = matched.groupBy(*row).agg((F.min("_rule") % 2 == 1).alias("ruling"), copies)
+    target = url_target(url).cast("binary")
+    located = addresses.withColumns({"origin": url_origin(url), "_target": target})
+    joined = lookup(located, policies.drop("crawl_delay"), ["origin"], "left")
+    placed = with_position(joined, "bounds", "_target", "_at")
+    ruled = evaluate_once(placed, ruling=F.get("rulings", "_at"))
 
     by_status = ~_was_served(status)
     is_missing = status.between(400, 499) & ~status.isin(401, 403)
@@ -120,6 +111,38 @@ def with_verdicts(addresses: DataFrame, policies: DataFrame) -> DataFrame:
     return ruled.select(*addresses.columns, "origin", *verdict)
 
 
+def _stretches(binding: DataFrame) -> DataFrame:
+    """Replace each site's `rules` with `bounds` and `rulings`, within the shuffle by origin.
+
+    In byte order, the targets with a prefix lie side by side. Where they begin, the first rule for
+    that prefix or a shorter part of it decides. Where they end, only the shorter parts are left.
+    """
+    prefix, cut = F.col("prefix"), F.col("cut")
+    lengths = F.array_distinct(F.transform("rules.prefix", lambda each: F.length(each)))
+    own_rule = F.when(cut == prefix, 2 * F.col("line_no") + F.col("allow").cast("int"))
+
+    def edge(bound: Column, rules: Column) -> Column:
+        return F.struct(bound.alias("bound"), (F.min(rules) % 2 == 1).alias("ruling"))
+
+    begin = edge(prefix.cast("binary"), F.col("rule"))
+    beyond = F.concat(prefix.cast("binary"), F.lit(_AFTER_ANY_TEXT))
+    end = edge(beyond, F.when(cut != prefix, F.col("rule")))
+    delay = F.max("crawl_delay").alias("crawl_delay")
+    return (
+        binding.withColumn("lengths", lengths)
+        .select("origin", "crawl_delay", "lengths", F.inline_outer("rules"))
+        .withColumn("length", F.explode_outer("lengths"))
+        .where(prefix.isNull() | (F.col("length") <= F.length(prefix)))
+        .withColumn("cut", F.left(prefix, "length"))
+        .withColumn("rule", F.min(own_rule).over(Window.partitionBy("origin", "cut")))
+        .groupBy("origin", "prefix")
+        .agg(delay, F.when(prefix.isNotNull(), F.array(begin, end)).alias("edges"))
+        .groupBy("origin")
+        .agg(delay, F.sort_array(F.flatten(F.collect_list("edges"))).alias("edges"))
+        .selectExpr("origin", "crawl_delay", "edges.bound AS bounds", "edges.ruling AS rulings")
+    )
+
+
 def _was_served(status: Column) -> Column:
     return status.between(200, 299)
 

@@ -177,6 +177,26 @@ def test_the_first_of_many_rules_decides_for_each_copy_of_an_address(frame):
     assert_rows(robots.with_verdicts(addresses, policies).select("url", "allowed"), expected)
 
 
+def test_the_first_matching_rule_decides_among_nested_prefixes(frame):
+    chance = random.Random(3)
+
+    def path(longest):
+        return "/" + "".join(chance.choices("a/é\U0010ffff", k=chance.randint(0, longest)))
+
+    sites, expected = [], []
+    for n_rules in range(60):
+        rules = [(chance.choice(["Allow", "Disallow"]), path(5)) for _ in range(n_rules)]
+        rules.sort(key=lambda rule: chance.gauss(-len(rule[1]), 1))
+        origin = f"http://site{n_rules}"
+        sites.append((origin, 200, "\n".join(["User-agent: *", *map(": ".join, rules)])))
+        for target in [path(6) for _ in range(30)] + [prefix for _, prefix in rules]:
+            matching = (name == "Allow" for name, prefix in rules if target.startswith(prefix))
+            expected.append((origin + target, next(matching, True)))
+    policies = robots.site_policies(frame(sites, SCHEMAS["robots_files"]))
+    verdicts = robots.with_verdicts(frame([row[:1] for row in expected], "url string"), policies)
+    assert_rows(verdicts.select("url", "allowed"), expected)
+
+
 def test_crawl_plan(spark, data_dir):
     policies = robots.site_policies(read_table(spark, data_dir, "robots_files"))
     delays = dict(policies.select("origin", "crawl_delay").collect())

@@ -121,6 +121,22 @@ def test_only_what_was_asked_for_is_computed(plan):
     assert ", relative," in plan("growth_leaders")
 
 
+def test_robots_files_are_parsed_once_and_searched_in_generated_code(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    steps = plan_of(named_queries()["robots_verdicts"](session, sample_dir)).splitlines()
+    assert sum("Exchange hashpartitioning" in step for step in steps) == 1
+    searching = [step for step in steps if "AS _at" in step]
+    assert searching and all("*(" in step for step in searching)
+
+
+def test_all_ranks_of_growth_share_one_checkpoint(spark, sample_dir, monkeypatch):
+    stored, checkpoint = [], scratch.checkpoint
+    monkeypatch.setattr(scratch, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    named_queries()["growth_ranks"](spark, sample_dir)
+    assert len(stored) == 1
+
+
 def test_a_page_is_parsed_once_and_never_shuffled(spark, sample_dir, plan):
     assert plan("price_scrape_job").count("ArrowEvalPython") == 1
     assert plan("page_layout_changes").count("ArrowEvalPython") == 1
@@ -153,7 +169,9 @@ def test_a_hot_site_is_split_when_rules_are_matched(skewed):
     addresses = skewed.select(F.concat_ws("/", origin, "id").alias("url"))
     checked = with_verdicts(addresses, site_policies(sites))
     checked.collect()
-    assert plan_of(checked).count("skew=true") >= 2
+    final = plan_of(checked).partition("== Initial Plan ==")[0]
+    of_addresses = re.findall(r"\w+Join.*_table_origin", final)
+    assert of_addresses and all("skew=true" in join for join in of_addresses)
 
 
 @pytest.mark.parametrize(("measure", "by"), [("id", []), ("key", []), ("id", ["key"])])
