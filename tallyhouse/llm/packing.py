@@ -23,6 +23,7 @@ from tallyhouse.llm import batches
 from tallyhouse.llm.bm25 import Bm25Index
 from tallyhouse.llm.token_counts import encode_texts
 from tallyhouse.llm.transducer import Transducer, read_definition
+from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import scratch_table
 
 # Corpus statistics and routes are kept per hash bucket of terms, which bounds their size.
@@ -63,8 +64,9 @@ def pack_by_retrieval(
     from offset 0 to at most `window`; `seed_score` is their BM25 score for the first, the seed.
     Sequence ids are unique but not consecutive. Equal scores go to the lesser id.
 
-    Every row is a document, also if repeated or without an id. A null or empty text is `end_id`
-    alone, and a long one runs through several sequences.
+    Every row is a document, also if repeated or without an id, and any number of such rows is
+    spread over shards. A null or empty text is `end_id` alone, and a long one runs through several
+    sequences.
     """
     spark = docs.sparkSession
     definition = vocabulary, _, word_end, _ = read_definition(tokenizer_path)
@@ -81,7 +83,10 @@ def pack_by_retrieval(
         return [stored, np.diff(offsets) + _DOC_WEIGHT, *words.summary(stored)]
 
     columns = "ids binary, weight bigint, n_words bigint, route bigint"
-    tokenized = scratch_table(batches.map_texts(docs, tokenize, columns), "tokens")
+    # The row numbers are stored, so a task that is run again sends each row the same way.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    tokenized = batches.map_texts(docs, tokenize, columns).select("*", row_no)
+    tokenized = scratch_table(tokenized, "tokens")
     n_docs, mean_length = tokenized.agg(F.count("*"), F.avg("n_words")).first()
     idf = spark.sparkContext.broadcast(_inverse_frequencies(tokenized, words, n_docs))
     schema = StructType.fromDDL(_PIECE_COLUMNS)
@@ -192,7 +197,20 @@ def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     begins = batches.offsets_of(routes["width"].to_numpy())
     routes = routes.append_column("begin", pa.array(begins[:-1]))
     n_shards = max(1, round(begins[-1] / shard_tokens))
-    place = F.col("begin") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("width"))
+    place = F.col("begin") + F.pmod(F.xxhash64("doc_id", "ids", "salt"), F.col("width"))
     shard = F.floor(place * (n_shards / max(1, int(begins[-1])))).alias("shard")
-    placed = tokenized.join(F.broadcast(tokenized.sparkSession.createDataFrame(routes)), "route")
-    return placed.select("doc_id", "ids", shard)
+    routes = F.broadcast(tokenized.sparkSession.createDataFrame(routes))
+    return _salted(tokenized, shard_tokens).join(routes, "route").select("doc_id", "ids", shard)
+
+
+def _salted(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
+    """Add a `salt` that tells rows apart if those with their id would fill half a shard.
+
+    It is null for all others, so their places do not depend on how the input is partitioned.
+    """
+    is_heavy = (F.count("*") > 1) & (2 * F.sum("weight") > shard_tokens)
+    heavy = tokenized.groupBy("doc_id").agg(is_heavy.alias("is_heavy")).where("is_heavy")
+    if heavy.count() == 0:
+        return tokenized.withColumn("salt", F.lit(None))
+    marked = lookup(tokenized, scratch_table(heavy, "ids"), ["doc_id"], "left")
+    return marked.withColumn("salt", F.when(F.col("is_heavy"), F.col("row_no")))

@@ -82,6 +82,15 @@ def test_copies_are_spread_over_shards_however_rows_are_partitioned(documents, t
     assert_rows(second, pieces)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_much_repeated_row_is_spread_over_shards(documents, tokenizer_path, doc_id):
+    docs = documents([(doc_id, "the very same text")] * 1000)
+    pieces = pack_by_retrieval(docs, tokenizer_path, window=64, shard_tokens=13_000).collect()
+    per_shard = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(per_shard) == 10 and max(per_shard.values()) < 150
+    assert sum(sequence_lengths(pieces)) == 5000
+
+
 @pytest.mark.parametrize(
     "rows",
     [
