@@ -25,6 +25,8 @@ from tallyhouse.llm.vectors import cosine
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import ScratchSteps, scratch_table_and_count
 
+BEAM_WIDTH = 192
+
 _N_ENTRIES = 32
 
 # A block of queries needs at most about so many vector components in a hop.
@@ -37,7 +39,7 @@ _STATE_COLUMNS = (
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam_width: int = 192
+    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam_width: int = BEAM_WIDTH
 ) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: the `k` nearest rows found for each `(vec_id, embedding)`.
 

@@ -32,10 +32,12 @@ _LINK_COLUMNS = "node bigint, neighbours array<bigint>, scores array<float>"
 class NeighbourGraph:
     """An index of vectors. Equal vectors share a node, which is named after their least id.
 
-    `nodes` is `(node, embedding, code)` and `members` is `(node, vec_id)`. `links` is `(node,
-    neighbours)`: a node's `degree` nearest neighbours, and up to as many of those that list it.
+    `vectors` is `(vec_id, embedding)`, `nodes` is `(node, embedding, code)` and `members` is
+    `(node, vec_id)`. `links` is `(node, neighbours)`: a node's `degree` nearest neighbours, and up
+    to as many of those that list it.
     """
 
+    vectors: DataFrame
     nodes: DataFrame
     members: DataFrame
     links: DataFrame
@@ -69,7 +71,8 @@ def build_neighbour_graph(
             break
         proposed = _proposals(links, nodes, block, _PROPOSALS, degree)
         known = proposed.unionByName(links.drop("mean_score"))
-    return NeighbourGraph(nodes, members, links.select("node", "neighbours"), dimension, degree)
+    links = links.select("node", "neighbours")
+    return NeighbourGraph(vectors, nodes, members, links, dimension, degree)
 
 
 def one_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import secret_scans, toxicity
 from tallyhouse.llm.corpus import read_corpus, tokenizer_file
 from tallyhouse.llm.factorization_machine import FactorizationMachine
-from tallyhouse.llm.graph_search import search_graph
 from tallyhouse.llm.license_scans import scan_licenses
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.neighbour_graph import build_neighbour_graph
 from tallyhouse.llm.packing import pack_by_retrieval
 from tallyhouse.llm.pivot_index import embedding_duplicate_groups
+from tallyhouse.llm.search_recall import search_with_recall
 from tallyhouse.llm.sentence_pieces import encode_pieces, load_piece_model
 from tallyhouse.llm.token_counts import count_tokens
 
@@ -98,7 +98,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 50, the five nearest of all other vectors."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    return search_graph(build_neighbour_graph(embeddings), embeddings.where("vec_id % 50 = 0"))
+    graph = build_neighbour_graph(embeddings)
+    return search_with_recall(graph, embeddings.where("vec_id % 50 = 0"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Graph search and the pivot index against a comparison of all pairs."""
 
 from collections import defaultdict
+from dataclasses import replace
 from math import inf, nan
 
 import numpy as np
@@ -11,6 +12,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.graph_search import search_graph
 from tallyhouse.llm.neighbour_graph import build_neighbour_graph
 from tallyhouse.llm.pivot_index import PivotIndex, embedding_duplicate_groups
+from tallyhouse.llm.search_recall import measure_recall, search_with_recall, true_scores
 from tests.compare import assert_rows
 from tests.llm.samples import VECTOR, least_connected, with_clashing_columns
 
@@ -67,12 +69,30 @@ def test_descent_finds_true_neighbours_and_search_reaches_them_from_outside(tabl
     assert recall_of(found, cosines, range(3000, 3060)) >= 0.9
 
 
+def test_a_beam_that_is_too_narrow_is_noticed_and_widened(table):
+    vectors = np.random.default_rng(1).normal(size=(2040, 32))
+    cosines, rows = cosines_of(vectors), [(n, each, 0) for n, each in enumerate(vectors.tolist())]
+    cosines[:, 2000:] = -9
+    graph, asked = build_neighbour_graph(table(rows[:2000]), degree=7), table(rows[2000:])
+    narrow = search_graph(graph, asked, beam_width=24)
+    recall = recall_of(narrow, cosines, range(2000, 2040))
+    assert recall < 0.9
+    assert measure_recall(narrow, true_scores(graph, asked, 5, 40)) == pytest.approx(recall)
+    widened = search_with_recall(graph, asked, min_recall=0.9, beam_width=24)
+    assert recall_of(widened, cosines, range(2000, 2040)) >= 0.9
+
+    with pytest.warns(UserWarning, match="Recall stays at"):
+        search_with_recall(replace(graph, links=graph.links.limit(0)), asked)
+
+
 def test_search_with_ties_and_odd_rows(table):
     rows = [(n, [1, 0], None) for n in range(100, 400)] + [(1, [0, 1], 0), (2, [2, 0], 0)] * 2
     rows += [(None, [1, 0], 0), *[(10 + n, vector, 0) for n, vector in enumerate(UNUSABLE)]]
     graph = build_neighbour_graph(table(rows))
     found = search_graph(graph, table(rows).where("vec_id <= 100 AND vec_id != 2"), k=2)
     assert_rows(found, [(1, 1, 2, 0.0), (1, 2, 100, 0.0), (100, 1, 2, 1.0), (100, 2, 101, 1.0)])
+    truth = true_scores(graph, table(rows).where("vec_id <= 100 AND vec_id != 2"), 2, 10)
+    assert truth == {1: [0.0, 0.0], 100: [1.0, 1.0]} and measure_recall(found, truth) == 1
 
 
 @pytest.mark.parametrize("n_rows", [0, 2])
