@@ -13,7 +13,7 @@ import re
 import unicodedata
 from array import array
 from functools import lru_cache
-from os.path import commonprefix
+from itertools import pairwise, repeat
 
 import numpy as np
 from tokenizers import Regex, normalizers, pre_tokenizers
@@ -78,6 +78,7 @@ class Transducer:
         self._speller = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._letters_of = lru_cache(1 << 16)(self._classify)
         self._open_tokens = lru_cache(1 << 15)(lambda text: self._merge(list(text)))
+        self._word_tokens = lru_cache(1 << 15)(self._merge_word)
         self._keys = np.empty(1 << _SLOT_BITS, np.int64)
         self._transitions = np.empty(1 << _SLOT_BITS, np.int64)
         self._forget()
@@ -152,7 +153,7 @@ class Transducer:
             mode, pending, emitted = self._read(mode, pending, kind, spelling)
             tokens += emitted
         emission = len(self._listed_ids) << _IDS_SHIFT | len(tokens)
-        self._listed_ids.extend(self._ids[token] for token in tokens)
+        self._listed_ids.extend([self._ids[token] for token in tokens])
         return self._number(mode + pending) << _STATE_SHIFT | emission
 
     def _classify(self, char: str) -> list[tuple[str, str]]:
@@ -202,20 +203,31 @@ class Transducer:
         No merge crosses a token's start, so what lies before it is tokenized as if it stood alone.
         Tokens are thus final if they are the same for every possible start of the last token.
         """
-        last = len(pending) - 1
-        starts = [at for at in range(last) if pending[at:] in self._token_starts] + [last]
-        if starts[0] == 0:
+        if pending in self._token_starts:
             return ()
-        return commonprefix([self._open_tokens(pending[:at]) for at in starts])
-
-    def _word_tokens(self, word: str) -> Tokens:
+        final = self._open_tokens(pending[:-1])
+        for at in range(1, len(pending) - 1):
+            if pending[at:] in self._token_starts:
+                other = self._open_tokens(pending[:at])
+                while final != other[: len(final)]:
+                    final = final[:-1]
+                if not final:
+                    break
+        return final
+
+    def _merge_word(self, word: str) -> Tokens:
         return self._merge([*word[:-1], word[-1] + self._word_end]) if word else ()
 
     def _merge(self, tokens: list[str]) -> Tokens:
-        while len(tokens) > 1:
-            ranks = [self._ranks.get(pair, _NO_MERGE) for pair in zip(tokens, tokens[1:])]
-            if (best := min(ranks)) == _NO_MERGE:
-                break
+        """Apply the merges, the best first. Each changes only the ranks of the pairs beside it."""
+        rank = self._ranks.get
+        ranks = [*map(rank, pairwise(tokens), repeat(_NO_MERGE)), _NO_MERGE]
+        while (best := min(ranks)) != _NO_MERGE:
             at = ranks.index(best)
-            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+            tokens[at] += tokens.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((tokens[at - 1], tokens[at]), _NO_MERGE)
+            if at + 1 < len(tokens):
+                ranks[at] = rank((tokens[at], tokens[at + 1]), _NO_MERGE)
         return tuple(tokens)
