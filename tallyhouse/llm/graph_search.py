@@ -2,12 +2,16 @@
 
 Each query keeps a beam of the best nodes seen. In a hop, joins fetch the links of its unvisited
 nodes and the vectors that these lead to, and the beam moves on. All queries hop together.
+
+`search_exactly` needs no links: it compares each query with every node.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,13 +20,14 @@ from tallyhouse.llm import batches
 from tallyhouse.llm.neighbour_graph import (
     NeighbourGraph,
     block_for,
-    code_of,
-    codes_for,
     one_per_id,
-    read_codes,
+    read_vectors,
+    vectors_for,
 )
-from tallyhouse.llm.vectors import cosine
+from tallyhouse.llm.tiles import block_of
+from tallyhouse.llm.vectors import cosine, unit_rows
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import top_n
 from tallyhouse.scratch import ScratchSteps, scratch_table_and_count
 
 BEAM_WIDTH = 192
@@ -32,8 +37,11 @@ _N_ENTRIES = 32
 # A block of queries needs at most about so many vector components in a hop.
 _COMPONENTS_PER_BLOCK = 1 << 27
 
+# The exact search holds about so many cosines at a time.
+_COSINES_AT_ONCE = 1 << 22
+
 _STATE_COLUMNS = (
-    "block int, query_id bigint, code binary, beam array<bigint>, scores array<float>, "
+    "block int, query_id bigint, query array<double>, beam array<bigint>, scores array<double>, "
     "unvisited array<bigint>"
 )
 
@@ -55,12 +63,12 @@ def search_graph(
     drawn = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_N_ENTRIES)
     entries = F.array_compact(F.array("node", *[F.lit(row.node) for row in drawn.collect()]))
     per_query = beam_width * 2 * graph.degree * graph.dimension
-    state = lookup(queries, graph.nodes.drop("code"), ["embedding"], "left").select(
+    state = lookup(queries, graph.nodes, ["embedding"], "left").select(
         block_for("query_id", queries, n_queries * per_query / _COMPONENTS_PER_BLOCK),
         "query_id",
-        code_of("embedding").alias("code"),
+        F.col("embedding").cast("array<double>").alias("query"),
         F.array().cast("array<bigint>").alias("beam"),
-        F.array().cast("array<float>").alias("scores"),
+        F.array().cast("array<double>").alias("scores"),
         entries.alias("unvisited"),
     )
 
@@ -72,6 +80,53 @@ def search_graph(
     return _ranked(graph, queries, found, k)
 
 
+def search_exactly(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 5, block_components: int = 1 << 23
+) -> DataFrame:
+    """As `search_graph`, but the true nearest rows, at a cost of queries times nodes.
+
+    Both are dealt into blocks of about `block_components` numbers, and a task compares one block
+    of each at a time.
+    """
+    usable = one_per_id(queries, graph.dimension).toDF("query_id", "embedding")
+    queries, n_queries = scratch_table_and_count(usable, "queries")
+    n_blocks = {
+        key: max(1, math.ceil(n_rows * graph.dimension / block_components))
+        for key, n_rows in (("query_id", n_queries), ("node", graph.nodes.count()))
+    }
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1)))
+        dealt = rows.withColumn(f"{own}_block", block_of(own, n_blocks[own]))
+        paired = dealt.withColumn(f"{other}_block", every_block)
+        return paired.groupBy("query_id_block", "node_block")
+
+    def compare(asked: pa.Table, nodes: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(asked) and len(nodes):
+            names, vectors = read_vectors(nodes)
+            for some in asked.to_batches(max(1, _COSINES_AT_ONCE // len(names))):
+                cosines = unit_rows(batches.matrix_of(some["embedding"])) @ vectors.T
+                query, node = _greatest_per_row(cosines, min(k + 1, len(names)))
+                ids = some["query_id"].to_numpy()
+                found.append((ids[query], names[node], cosines[query, node]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "node", "score"])
+
+    tiles = tiled(queries, "query_id", "node").cogroup(tiled(graph.nodes, "node", "query_id"))
+    contenders = tiles.applyInArrow(compare, "query_id bigint, node bigint, score double")
+    # One more than `k`, as a node may hold only the query's own row.
+    best = top_n(contenders, ["query_id"], [F.desc("score"), "node"], k + 1)
+    return _ranked(graph, queries, best.select("query_id", "node"), k)
+
+
+def _greatest_per_row(values: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """The rows and columns of each row's `n` greatest values. Ties go to the first columns."""
+    cut = np.partition(values, -n)[:, [-n]]
+    is_above, is_tied = values > cut, values == cut
+    n_left = n - is_above.sum(axis=1, keepdims=True)
+    return np.nonzero(is_above | is_tied & (is_tied.cumsum(axis=1) <= n_left))
+
+
 def _hop(graph: NeighbourGraph, state: DataFrame, beam_width: int) -> DataFrame:
     schema = StructType.fromDDL(_STATE_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
@@ -87,7 +142,7 @@ def _hop(graph: NeighbourGraph, state: DataFrame, beam_width: int) -> DataFrame:
     frontier = state.select("block", F.explode("unvisited")).toDF("block", "node").distinct()
     with_itself = F.concat(F.array("node"), F.coalesce("neighbours", F.array()))
     lists = frontier.join(graph.links, "node", "left").withColumn("neighbours", with_itself)
-    fetched = lists.unionByName(codes_for(lists, graph.nodes), allowMissingColumns=True)
+    fetched = lists.unionByName(vectors_for(lists, graph.nodes), allowMissingColumns=True)
     return state.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(advance, schema)
 
 
@@ -95,8 +150,9 @@ class _Region:
     """The links and vectors that one block of queries has fetched for a hop."""
 
     def __init__(self, fetched: pa.Table):
-        self._names, self._vectors = read_codes(fetched.filter(pc.field("code").is_valid()))
-        lists = fetched.filter(pc.field("code").is_null()).sort_by("node")
+        is_vector = pc.field("embedding").is_valid()
+        self._names, self._vectors = read_vectors(fetched.filter(is_vector))
+        lists = fetched.filter(~is_vector).sort_by("node")
         neighbours, self._offsets = batches.unpack_lists(lists["neighbours"].combine_chunks())
         self._owners = lists["node"].to_numpy()
         self._neighbours = np.searchsorted(self._names, neighbours)
@@ -107,12 +163,12 @@ class _Region:
         listed = batches.ranges(self._offsets[at], self._offsets[at + 1] - self._offsets[at])
         reached = np.sort(self._neighbours[listed])
         reached = reached[np.diff(reached, prepend=-1) != 0]
-        of_reached = self._vectors.take(reached, axis=0) @ np.frombuffer(search["code"], "<f2")
+        of_reached = self._vectors.take(reached, axis=0) @ unit_rows(np.array([search["query"]]))[0]
         best = np.argpartition(-of_reached, min(beam_width, len(reached) - 1))[:beam_width]
 
         old = np.array(search["beam"], np.int64)
         nodes, first = np.unique(np.append(old, self._names[reached[best]]), return_index=True)
-        scores = np.append(np.float32(search["scores"]), of_reached[best])[first]
+        scores = np.append(search["scores"], of_reached[best])[first]
         order = np.argsort(-scores, kind="stable")[:beam_width]
         is_new = ~np.isin(nodes[order], np.append(old, search["unvisited"]))
         is_open = is_new & is_new[: beam_width // 4].any()
@@ -124,7 +180,7 @@ def _ranked(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int)
         rank = F.row_number().over(Window.partitionBy(by).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
-    paired = lookup(found, graph.nodes.drop("code"), ["node"])
+    paired = lookup(found, graph.nodes, ["node"])
     paired = paired.join(queries.toDF("query_id", "query"), "query_id")
     scored = paired.select("query_id", "node", cosine("query", "embedding").alias("score"))
     # Of many equal vectors, only those with the least ids can be among the nearest.

@@ -4,6 +4,10 @@ It starts from random circles of nodes, and rests on the rule that a neighbour o
 likely a neighbour too. In each step, a join brings together the vectors that are linked to a common
 node. Each is proposed its closest fellows there, and keeps the best that it then knows. See Dong,
 Charikar and Li, "Efficient k-nearest neighbor graph construction" (2011).
+
+Among near copies, cosines differ by less than half or single precision can tell. So vectors travel
+unrounded and are compared in double precision. A link stores its distance, 1 - cosine, which as a
+float keeps seven digits however close the two are.
 """
 
 import math
@@ -25,14 +29,14 @@ from tallyhouse.scratch import ScratchSteps, scratch_table, scratch_table_and_co
 _COMPONENTS_PER_BLOCK = 1 << 25
 
 _PROPOSALS = 4
-_LINK_COLUMNS = "node bigint, neighbours array<bigint>, scores array<float>"
+_LINK_COLUMNS = "node bigint, neighbours array<bigint>, distances array<float>"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
     """An index of vectors. Equal vectors share a node, which is named after their least id.
 
-    `vectors` is `(vec_id, embedding)`, `nodes` is `(node, embedding, code)` and `members` is
+    `vectors` is `(vec_id, embedding)`, `nodes` is `(node, embedding)` and `members` is
     `(node, vec_id)`. `links` is `(node, neighbours)`: a node's `degree` nearest neighbours, and up
     to as many of those that list it.
     """
@@ -50,27 +54,28 @@ def build_neighbour_graph(
 ) -> NeighbourGraph:
     """Index every row with an id and a vector that is finite, not zero and of the usual length.
 
-    Rows that share an id count as one, with the least of their vectors. Steps end when the mean
-    cosine distance of the links falls by less than the share `min_gain`. Each step is stored in the
-    shared folder, so a lost executor costs only part of one.
+    Rows that share an id count as one, with the least of their vectors. Steps end when the nodes'
+    cosine distances to their links fall by less than the share `min_gain`. That is a geometric
+    mean, so a tight group counts as much as a loose one. Each step is stored in the shared folder,
+    so a lost executor costs only part of one.
     """
     dimension = usual_dimension(embeddings)
     vectors = scratch_table(one_per_id(embeddings, dimension), "vectors")
     distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("node"))
-    coded = distinct.withColumn("code", code_of("embedding"))
-    nodes, n_nodes = scratch_table_and_count(coded, "nodes")
-    members = lookup(vectors, nodes.drop("code"), ["embedding"]).select("node", "vec_id")
+    nodes, n_nodes = scratch_table_and_count(distinct, "nodes")
+    members = lookup(vectors, nodes, ["embedding"]).select("node", "vec_id")
 
     block = block_for("node", nodes, n_nodes * 2 * degree * dimension / _COMPONENTS_PER_BLOCK)
     steps, distance = ScratchSteps("neighbours"), math.inf
     known = _proposals(_random_circles(nodes, n_nodes, 4 * degree), nodes, block, degree, degree)
+    of_node = F.greatest("mean_distance", F.lit(math.ulp(1.0)))
     for step in range(max_steps):
         links = steps.store(_both_ways(_nearest(known, block, degree), degree, step))
-        before, distance = distance, links.agg(1 - F.avg("mean_score")).first()[0]
+        before, distance = distance, links.agg(F.exp(F.avg(F.log(of_node)))).first()[0]
         if not distance or distance >= before * (1 - min_gain):
             break
         proposed = _proposals(links, nodes, block, _PROPOSALS, degree)
-        known = proposed.unionByName(links.drop("mean_score"))
+        known = proposed.unionByName(links.drop("mean_distance"))
     links = links.select("node", "neighbours")
     return NeighbourGraph(vectors, nodes, members, links, dimension, degree)
 
@@ -81,34 +86,22 @@ def one_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
     return by_id.agg(F.min("embedding")).toDF("vec_id", "embedding")
 
 
-def code_of(embedding: str) -> Column:
-    """A vector scaled to length 1, in half precision: enough to steer by, and cheap to shuffle."""
-
-    @F.arrow_udf("binary")
-    def code(vectors: pa.Array) -> pa.Array:
-        halves = unit_rows(batches.matrix_of(vectors)).astype("<f2")
-        return batches.pack_bytes(halves.ravel(), np.arange(len(halves) + 1) * halves.shape[1])
-
-    return code(embedding)
-
-
 def block_for(key: str, rows: DataFrame, n_needed: float) -> Column:
     """Deals rows into `n_needed` blocks, or more to use all cores. Blocks change no result."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     return block_of(key, max(n_cores, math.ceil(n_needed))).alias("block")
 
 
-def codes_for(lists: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`(block, node, code)`: once per block, each node among the `neighbours` of its rows."""
+def vectors_for(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`(block, node, embedding)`: once per block, each node among the `neighbours` of its rows."""
     wanted = lists.select("block", F.explode("neighbours")).toDF("block", "node").distinct()
-    return wanted.join(nodes.select("node", "code"), "node").select("block", "node", "code")
+    return wanted.join(nodes, "node").select("block", "node", "embedding")
 
 
-def read_codes(coded: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted nodes of one block of `codes_for`, and their vectors."""
-    coded = coded.sort_by("node")
-    halves, _ = batches.unpack_bytes(coded["code"].combine_chunks(), "<f2")
-    return coded["node"].to_numpy(), halves.reshape(len(coded), -1).astype(np.float32)
+def read_vectors(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes of one block of `vectors_for`, and their vectors scaled to length 1."""
+    nodes = nodes.sort_by("node")
+    return nodes["node"].to_numpy(), unit_rows(batches.matrix_of(nodes["embedding"]))
 
 
 def _random_circles(nodes: DataFrame, n_nodes: int, size: int) -> DataFrame:
@@ -124,21 +117,21 @@ def _proposals(
 ) -> DataFrame:
     """For the members of each list of `neighbours`, their `per_circle` closest fellows in it."""
 
-    def propose(lists: pa.Table, coded: pa.Table) -> pa.Table:
-        names, vectors = read_codes(coded)
+    def propose(lists: pa.Table, fetched: pa.Table) -> pa.Table:
+        names, vectors = read_vectors(fetched)
         members, offsets = batches.unpack_lists(lists["neighbours"].combine_chunks())
         found = []
         for circle in map(np.unique, np.split(np.searchsorted(names, members), offsets[1:-1])):
             n_taken = min(per_circle, len(circle) - 1)
-            distances = -vectors[circle] @ vectors[circle].T
+            distances = 1 - vectors[circle] @ vectors[circle].T
             np.fill_diagonal(distances, np.inf)
             closest = np.argpartition(distances, n_taken, axis=1)[:, :n_taken]
-            scores = -np.take_along_axis(distances, closest, axis=1)
-            found.append((circle.repeat(n_taken), circle[closest].ravel(), scores.ravel()))
+            taken = np.take_along_axis(distances, closest, axis=1).astype(np.float32)
+            found.append((circle.repeat(n_taken), circle[closest].ravel(), taken.ravel()))
         return _best_links(names, *map(np.concatenate, zip(*found)), degree)
 
     lists = circles.select(block, "neighbours")
-    together = lists.groupBy("block").cogroup(codes_for(lists, nodes).groupBy("block"))
+    together = lists.groupBy("block").cogroup(vectors_for(lists, nodes).groupBy("block"))
     return together.applyInArrow(propose, _LINK_COLUMNS)
 
 
@@ -147,27 +140,29 @@ def _nearest(known: DataFrame, block: Column, degree: int) -> DataFrame:
 
     def merge(rows: pa.Table) -> pa.Table:
         others, offsets = batches.unpack_lists(rows["neighbours"].combine_chunks())
-        scores, _ = batches.unpack_lists(rows["scores"].combine_chunks())
+        distances, _ = batches.unpack_lists(rows["distances"].combine_chunks())
         names, numbers = np.unique(np.append(rows["node"].to_numpy(), others), return_inverse=True)
         owners = numbers[: len(rows)].repeat(np.diff(offsets))
-        return _best_links(names, owners, numbers[len(rows) :], scores, degree)
+        return _best_links(names, owners, numbers[len(rows) :], distances, degree)
 
     return known.select(block, "*").groupBy("block").applyInArrow(merge, _LINK_COLUMNS)
 
 
 def _best_links(
-    names: np.ndarray, owners: np.ndarray, others: np.ndarray, scores: np.ndarray, degree: int
+    names: np.ndarray, owners: np.ndarray, others: np.ndarray, distances: np.ndarray, degree: int
 ) -> pa.Table:
     """Each owner's best distinct links. Owners and others are positions in `names`."""
     _, distinct = np.unique(owners << 32 | others, return_index=True)
-    ordered = distinct[np.argsort(owners[distinct] * 4.0 - scores[distinct], kind="stable")]
+    # The bits of floats that are not negative sort as the floats do.
+    keys = owners[distinct] << 32 | np.abs(distances[distinct]).view(np.int32)
+    ordered = distinct[np.argsort(keys, kind="stable")]
     n_links = np.bincount(owners[ordered])
     linked = np.flatnonzero(n_links)
     n_kept = np.minimum(n_links[linked], degree)
     kept = ordered[batches.ranges(batches.offsets_of(n_links)[linked], n_kept)]
     offsets = batches.offsets_of(n_kept)
-    lists = [batches.pack_lists(values, offsets) for values in (names[others[kept]], scores[kept])]
-    return pa.table([names[linked], *lists], ["node", "neighbours", "scores"])
+    lists = [batches.pack_lists(each, offsets) for each in (names[others[kept]], distances[kept])]
+    return pa.table([names[linked], *lists], ["node", "neighbours", "distances"])
 
 
 def _both_ways(nearest: DataFrame, degree: int, step: int) -> DataFrame:
@@ -175,15 +170,16 @@ def _both_ways(nearest: DataFrame, degree: int, step: int) -> DataFrame:
 
     Spark applies the limit before the shuffle too, so a node that all others list is no hot key.
     """
-    links = nearest.select("node", F.inline(F.arrays_zip("neighbours", "scores")))
+    links = nearest.select("node", F.inline(F.arrays_zip("neighbours", "distances")))
     ways = "stack(2, node, neighbours, false, neighbours, node, true) AS (node, other, is_reverse)"
     lot = F.xxhash64("node", "other", F.lit(step))
     place = F.row_number().over(Window.partitionBy("node").orderBy("is_reverse", lot))
-    chosen = links.selectExpr(ways, "scores AS score").withColumn("place", place)
+    chosen = links.selectExpr(ways, "distances AS distance").withColumn("place", place)
     gathered = (
         chosen.where(F.col("place") <= 2 * degree)
         .groupBy("node")
-        .agg(F.collect_set(F.struct("other", "score")).alias("links"), F.avg("score").alias("mean"))
+        .agg(F.collect_set(F.struct("other", "distance")), F.avg("distance"))
+        .toDF("node", "links", "mean")
     )
-    named = gathered.select("node", "links.other", "links.score", "mean")
-    return named.toDF("node", "neighbours", "scores", "mean_score")
+    named = gathered.select("node", "links.other", "links.distance", "mean")
+    return named.toDF("node", "neighbours", "distances", "mean_distance")

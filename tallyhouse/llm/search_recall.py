@@ -4,7 +4,6 @@ How wide a beam must be depends on the number and the spread of the vectors, so
 every table. A bounded number of the queries, the probes, are compared with all vectors in one scan.
 """
 
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import matrix_of
-from tallyhouse.llm.graph_search import BEAM_WIDTH, search_graph
+from tallyhouse.llm.graph_search import BEAM_WIDTH, search_exactly, search_graph
 from tallyhouse.llm.neighbour_graph import NeighbourGraph, one_per_id
 from tallyhouse.llm.vectors import unit_rows
 from tallyhouse.operators.ranking import top_n
@@ -36,8 +35,8 @@ def search_with_recall(
 ) -> DataFrame:
     """`search_graph` for all queries, with the beam doubled until the probes reach `min_recall`.
 
-    If a wider beam finds no more, the graph lacks the links. The last result is then returned with
-    a warning that gives its recall.
+    If a wider beam finds no more, the graph lacks the links. All queries are then answered by
+    `search_exactly`.
     """
     truth = true_scores(graph, queries, k, n_probes)
     attempts, before = ScratchSteps("nearest"), -1.0
@@ -47,8 +46,7 @@ def search_with_recall(
         if recall >= min_recall:
             return found
         if recall <= before:
-            warnings.warn(f"Recall stays at {recall:.3f}; build the graph with a higher degree.")
-            return found
+            return attempts.store(search_exactly(graph, queries, k))
         before, beam_width = recall, 2 * beam_width
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.graph_search import search_graph
+from tallyhouse.llm.graph_search import search_exactly, search_graph
 from tallyhouse.llm.neighbour_graph import build_neighbour_graph
 from tallyhouse.llm.pivot_index import PivotIndex, embedding_duplicate_groups
 from tallyhouse.llm.search_recall import measure_recall, search_with_recall, true_scores
@@ -81,8 +81,29 @@ def test_a_beam_that_is_too_narrow_is_noticed_and_widened(table):
     widened = search_with_recall(graph, asked, min_recall=0.9, beam_width=24)
     assert recall_of(widened, cosines, range(2000, 2040)) >= 0.9
 
-    with pytest.warns(UserWarning, match="Recall stays at"):
-        search_with_recall(replace(graph, links=graph.links.limit(0)), asked)
+    without_links = search_with_recall(replace(graph, links=graph.links.limit(0)), asked)
+    assert recall_of(without_links, cosines, range(2000, 2040)) == 1
+
+
+def test_true_neighbours_are_found_within_large_groups_of_near_copies(table):
+    # Made-up vectors: a third at mutual cosine 0.9999, and a third at 0.999999.
+    vectors = np.random.default_rng(2).normal(size=(3600, 64))
+    vectors[1200:2400] = vectors[0] + 0.01 * vectors[1200:2400]
+    vectors[2400:] = vectors[1] + 0.001 * vectors[2400:]
+    rows = table([(n, each, 0) for n, each in enumerate(vectors.tolist())])
+    found = search_graph(build_neighbour_graph(rows), rows.where("vec_id % 30 = 0"))
+    cosines, recalls = cosines_of(vectors), []
+    for start in (0, 1200, 2400):
+        ids = range(start, start + 1200, 30)
+        recalls.append(recall_of(found.where(found.query_id.isin(*ids)), cosines, ids))
+    assert min(recalls) >= 0.95, recalls
+
+
+def test_exact_search_over_many_blocks(table):
+    vectors = 1 + 1e-4 * np.random.default_rng(3).normal(size=(200, 8))
+    rows = table([(n, each, 0) for n, each in enumerate(vectors.tolist())])
+    found = search_exactly(build_neighbour_graph(rows, max_steps=1), rows, block_components=32)
+    assert recall_of(found, cosines_of(vectors), range(200)) == 1
 
 
 def test_search_with_ties_and_odd_rows(table):
@@ -91,6 +112,8 @@ def test_search_with_ties_and_odd_rows(table):
     graph = build_neighbour_graph(table(rows))
     found = search_graph(graph, table(rows).where("vec_id <= 100 AND vec_id != 2"), k=2)
     assert_rows(found, [(1, 1, 2, 0.0), (1, 2, 100, 0.0), (100, 1, 2, 1.0), (100, 2, 101, 1.0)])
+    exact = search_exactly(graph, table(rows).where("vec_id <= 100 AND vec_id != 2"), k=2)
+    assert_rows(exact, found.collect())
     truth = true_scores(graph, table(rows).where("vec_id <= 100 AND vec_id != 2"), 2, 10)
     assert truth == {1: [0.0, 0.0], 100: [1.0, 1.0]} and measure_recall(found, truth) == 1
 
