@@ -14,12 +14,17 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every known sentence has one of these in its raw text, in any case. Others are ordinary prose.
+# A sentence with one of these in its raw text, in any case, is a legal one even if it is not known.
 LEGAL_WORDS = (
     *("licen", "copyright", "©", "rights", "permission", "permitted", "warrant", "redistribut"),
     *("endorse", "liable", "domain", "commons", "gpl", "cc by", "cc-by", " cc0"),
 )
 
+_UNDER = "(?:licensed|released|distributed|published|available|provided|modify it) under"
+
+# Every known sentence without a legal word has one of these. So has much ordinary prose.
+KEY_PHRASES = (_UNDER, "subject to", "in no event")
+
 # Spellings that mean the same, applied in this order to lower-case words parted by one space.
 EQUIVALENTS = {
     r"licenc": "licens",
@@ -62,7 +67,6 @@ _NAMED = {
 }
 _GNU = [name for name in _NAMED if "GPL-" in name]
 
-_UNDER = "(?:licensed|released|distributed|published|available|provided|modify it) under"
 _GRANT = f"(?:{_UNDER}|subject to|spdx license identifier) (?:the terms of )?(?:the |an? )?"
 _PUBLISHER = "(?: as published by the free software foundation)?(?: either)?"
 _LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"

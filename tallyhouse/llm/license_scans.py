@@ -1,7 +1,7 @@
 """Recognising licences sentence by sentence, with Spark expressions and without a shuffle.
 
-A text is cut into sentences. Those with a legal word are normalised and mapped to the identifiers
-of known licence sentences. Ordered rules then match runs of these identifiers, after German,
+A text is cut into sentences. Those with a legal word or key phrase are normalised and mapped to the
+identifiers of known licence sentences. Ordered rules then match runs of these, after German,
 Manabe and Inoue, "A sentence-matching method for automatic license identification" (2010).
 """
 
@@ -22,6 +22,7 @@ UNKNOWN = "unknown"
 
 # Notices wrap their lines, so a line break ends a sentence only before a line without words.
 _SENTENCE_END = r"""[.!?]["')]?\s|\n[ \t\r#*/;-]*+\n"""
+_WORD_GAP = r"[^\p{L}\p{N}]+"
 
 
 def scan_licenses(
@@ -29,6 +30,7 @@ def scan_licenses(
     sentences: Mapping[str, str] = license_rules.SENTENCES,
     rules: Sequence[Rule] = license_rules.RULES,
     legal_words: Sequence[str] = license_rules.LEGAL_WORDS,
+    key_phrases: Sequence[str] = license_rules.KEY_PHRASES,
 ) -> DataFrame:
     """`(doc_id, sentence_ids, licenses, category)` for every row, also repeated or without an id.
 
@@ -36,15 +38,25 @@ def scan_licenses(
     `licenses` has each licence once, in the order of the rules, and `category` is the most
     restrictive of theirs. Without a licence it is `unknown` if there are legal sentences, and else
     `none`, as for null and empty texts.
+
+    Each of `sentences` must hold one of the `legal_words` or match one of the `key_phrases`, whose
+    spaces stand for any gap between words. A sentence with only a phrase counts only if known.
     """
+    any_phrase = "|".join(key_phrases).replace(" ", _WORD_GAP)
 
     def is_legal(text: Column) -> Column:
         return let(F.lower(text), lambda lower: reduce(or_, map(lower.contains, legal_words)))
 
-    # Most texts have no legal word at all, and need not be cut.
-    text = F.when(is_legal(F.col("text")), F.col("text")).otherwise("")
-    legal = F.filter(F.split(text, _SENTENCE_END), is_legal)
-    ids = F.flatten(F.transform(legal, lambda s: _identifiers(normalized(s), sentences)))
+    def may_be_legal(text: Column) -> Column:
+        return is_legal(text) | F.lower(text).rlike(any_phrase)
+
+    def identified(sentence: Column) -> Column:
+        found = _identifiers(normalized(sentence), sentences)
+        return F.filter(found, lambda name: (name != UNKNOWN) | is_legal(sentence))
+
+    # Most texts have no legal word or key phrase at all, and need not be cut.
+    text = F.when(may_be_legal(F.col("text")), F.col("text")).otherwise("")
+    ids = F.flatten(F.transform(F.filter(F.split(text, _SENTENCE_END), may_be_legal), identified))
     matched = (
         texts_of(docs)
         .select("doc_id", ids.alias("sentence_ids"))
@@ -63,7 +75,7 @@ def scan_licenses(
 def normalized(sentence: Column) -> Column:
     """Lower-case words parted by single spaces, with equivalent spellings made equal."""
     words = F.replace(F.lower(sentence), F.lit("©"), F.lit(" copyright "))
-    words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(words, _WORD_GAP, " "))
     for spelling, standard in EQUIVALENTS.items():
         words = F.regexp_replace(words, spelling, standard)
     return words

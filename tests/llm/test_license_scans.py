@@ -1,7 +1,9 @@
 """Recognising licences. The notices are shortened, and their holders are made up."""
 
+import re
+
 from tallyhouse.llm import queries
-from tallyhouse.llm.license_rules import Rule
+from tallyhouse.llm.license_rules import SENTENCES, Rule
 from tallyhouse.llm.license_scans import scan_licenses
 from tests.compare import assert_rows
 
@@ -59,6 +61,34 @@ def test_notices(documents):
     assert_rows(found, [(number, *expected) for number, expected in enumerate(cases.values())])
 
 
+def bare_forms(pattern):
+    """Every wording of a known sentence, without its optional parts."""
+    if group := re.search(r"\(\?:([^()]*)\)(\?)?", pattern):
+        before, after = pattern[: group.start()], pattern[group.end() :]
+        choices = [""] if group[2] else group[1].split("|")
+        return {form for choice in choices for form in bare_forms(before + choice + after)}
+    return {re.sub(r"(\[\w+\]|\w)\?", "", pattern).replace(r"\d{4}", "2020")}
+
+
+def test_a_bare_form_of_every_known_sentence_is_recognised(documents):
+    cases = [(form, name) for name, pattern in SENTENCES.items() for form in bare_forms(pattern)]
+    found = scan_licenses(documents([form for form, _ in cases])).select("doc_id", "sentence_ids")
+    missed = [cases[n] for n, ids in found.collect() if ids != [cases[n][1]]]
+    assert not missed, f"{len(missed)} of {len(cases)}"
+
+
+def test_grants_without_a_legal_word(documents):
+    cases = {
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Distributed under Apache 2.0": (["Apache-2.0"], "permissive"),
+        "Available under BSD 3-Clause": (["BSD-3-Clause"], "permissive"),
+        " * RELEASED\r\n * under MPL 2.0": (["MPL-2.0"], "copyleft"),
+        "Times are subject to change. Seats are available under the roof.": ([], "none"),
+    }
+    found = scan_licenses(documents(list(cases))).drop("sentence_ids")
+    assert_rows(found, [(number, *expected) for number, expected in enumerate(cases.values())])
+
+
 def test_sentences_keep_their_order_even_without_full_stops(documents):
     text = "© 2020 Example Works\nReleased under the MIT license\n\nHello. Ask for permission."
     found = scan_licenses(documents([text])).first()
