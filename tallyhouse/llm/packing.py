@@ -5,8 +5,8 @@ opens a window, and its unused neighbours fill it, best first. The neighbour tha
 cut, and its rest is the seed of the next window. So only the last window of a shard needs padding.
 See Zhao et al., "Analysing the impact of sequence composition on language model pre-training".
 
-Documents are routed by the MinHash of their words, so similar ones tend to share a shard. Token
-ids are shuffled once, and texts never.
+Documents are routed by a MinHash that weighs their words by idf, as BM25 does, so those with rare
+words in common tend to share a shard. Token ids are shuffled once, and texts never.
 """
 
 from collections.abc import Callable, Iterator
@@ -80,9 +80,9 @@ def pack_by_retrieval(
         ids = np.insert(ids.astype(words.id_type), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
         stored = batches.pack_bytes(ids, offsets)
-        return [stored, np.diff(offsets) + _DOC_WEIGHT, *words.summary(stored)]
+        return [stored, np.diff(offsets) + _DOC_WEIGHT, np.diff(words.terms(stored)[1])]
 
-    columns = "ids binary, weight bigint, n_words bigint, route bigint"
+    columns = "ids binary, weight bigint, n_words bigint"
     # The row numbers are stored, so a task that is run again sends each row the same way.
     row_no = F.monotonically_increasing_id().alias("row_no")
     tokenized = batches.map_texts(docs, tokenize, columns).select("*", row_no)
@@ -92,6 +92,13 @@ def pack_by_retrieval(
     schema = StructType.fromDDL(_PIECE_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
+    @F.arrow_udf("bigint")
+    def route(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks = _route_ranks(idf.value, n_docs)
+        for stored in rows:
+            routes = [words.routes(stored[part], ranks) for part in batches.slices(stored)]
+            yield pa.array(np.concatenate(routes))
+
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         stored = shard["ids"].combine_chunks()
@@ -105,7 +112,9 @@ def pack_by_retrieval(
         contents = batches.pack_bytes(packed, batches.offsets_of(length))
         return pa.table([shard["doc_id"].take(doc), *figures, contents], schema=arrow_schema)
 
-    return _sharded(tokenized, shard_tokens).groupBy("shard").applyInArrow(pack, schema)
+    # Declared nondeterministic, so that it is not computed once more for a join's null filter.
+    routed = tokenized.withColumn("route", route.asNondeterministic()("ids"))
+    return _sharded(routed, shard_tokens).groupBy("shard").applyInArrow(pack, schema)
 
 
 def fill_windows(
@@ -153,12 +162,13 @@ class _Words:
         without_end_ids = np.delete(hashes >> np.uint32(1), firsts[1:] - 1)
         return without_end_ids, firsts - np.arange(len(firsts))
 
-    def summary(self, stored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's number of words, and its route: the bucket of its least term."""
+    def routes(self, stored: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """Each document's route: the least of the `ranks` of its terms' buckets."""
         terms, offsets = self.terms(stored)
         n_words, routes = np.diff(offsets), np.zeros(len(stored), np.int64)
-        routes[n_words > 0] = np.minimum.reduceat(terms, offsets[:-1][n_words > 0]) % _BUCKETS
-        return n_words, routes
+        ranked = ranks[terms % _BUCKETS]
+        routes[n_words > 0] = np.minimum.reduceat(ranked, offsets[:-1][n_words > 0])
+        return routes
 
 
 def _inverse_frequencies(tokenized: DataFrame, words: _Words, n_docs: int) -> np.ndarray:
@@ -182,9 +192,25 @@ def _inverse_frequencies(tokenized: DataFrame, words: _Words, n_docs: int) -> np
     partial = tokenized.select("ids").mapInArrow(count, columns)
     totals = partial.groupBy("part").applyInArrow(add, columns).toArrow().sort_by("part")
     counts = batches.matrix_of(totals["counts"]).ravel() if n_docs else np.zeros(_BUCKETS)
+    return _idf(counts, n_docs)
+
+
+def _idf(counts: np.ndarray | int, n_docs: int) -> np.ndarray:
     return np.log1p((n_docs - counts + 0.5) / (counts + 0.5)).astype(np.float32)
 
 
+def _route_ranks(idf: np.ndarray, n_docs: int) -> np.ndarray:
+    """A fixed random order of the buckets, in which one's chance to be first follows its idf.
+
+    The terms of a single document lead to no neighbour, so they come last.
+    """
+    lots = np.random.default_rng(0).exponential(size=len(idf))
+    shared = np.flatnonzero(idf < _idf(1, n_docs))
+    ranks = np.full(len(idf), len(shared), np.int32)
+    ranks[shared[np.argsort(lots[shared] / idf[shared])]] = np.arange(len(shared))
+    return ranks
+
+
 def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     """`(doc_id, ids, shard)`, where a shard is a stretch of all routes laid end to end.
 

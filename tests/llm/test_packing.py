@@ -70,6 +70,15 @@ def test_sequences_keep_to_one_topic(documents, tokenizer_path, chance):
     assert sum(len(each) > 1 for each in mixed.values()) <= 0.1 * len(mixed)
 
 
+def test_documents_with_rare_words_in_common_share_a_shard(documents, tokenizer_path, chance):
+    common, rare = words(chance, 100), [words(chance, 3) for _ in range(100)]
+    docs = documents([" ".join(common + rare[n // 2] + words(chance, 3)) for n in range(200)])
+    pieces = pack_by_retrieval(docs, tokenizer_path, shard_tokens=5000).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shards.values())) >= 10
+    assert sum(shards[n] == shards[n + 1] for n in range(0, 200, 2)) >= 80
+
+
 def test_copies_are_spread_over_shards_however_rows_are_partitioned(documents, tokenizer_path):
     docs = documents(["the very same text"] * 1000)
     first, second = (
