@@ -19,6 +19,7 @@ from tallyhouse.functions.urls import percent_decode
 from tallyhouse.sources.parquet import glob
 from tallyhouse.sources.tables import STREAM_OPTIONS
 
+_LINE_END = r"\r\n?|\n"
 _ESCAPES = "25|2E|2F|3A|5F"
 _NEEDS_ESCAPE = re.compile(rf"^[_.]|[:/]|%(?={_ESCAPES})|(?<=\._COPYING)_\Z")
 _MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
@@ -55,6 +56,28 @@ def read_lines(
     return _numbered(scan)
 
 
+def read_line_ranges(
+    spark: SparkSession, folder: str, prefix: str = "", suffix: str = ""
+) -> DataFrame:
+    """As `read_lines`, for files that were written in parallel, as ranges of lines.
+
+    A range is one text file in `file_name=<name>/lines_before=<count>`, and is read whole, so every
+    `line_no` is exact. The ranges of other files are not opened. Raises `FileNotFoundError` if no
+    file is chosen.
+    """
+    if next(glob(spark, f"{folder}/file_name=*"), None) is not None:
+        scan = spark.read.schema("value string, file_name string, lines_before bigint")
+        name = F.col("file_name")
+        is_chosen = name.startswith(prefix) & name.endswith(suffix)
+        ranges = scan.text(folder, wholetext=True).where(is_chosen)
+        if not ranges.isEmpty():
+            unmarked = F.when(F.col("lines_before") == 0, F.regexp_replace("value", "^\ufeff", ""))
+            text = F.regexp_replace(F.coalesce(unmarked, "value"), rf"(?:{_LINE_END})\z", "")
+            lines = ranges.select(name, "lines_before", F.posexplode(F.split(text, _LINE_END)))
+            return lines.selectExpr("file_name", "lines_before + pos + 1 AS line_no", "col AS line")
+    raise FileNotFoundError(f"No file named {prefix}*{suffix} in {folder}")
+
+
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """As `read_lines`, for files as they land in `folder`."""
     _warn_of_hidden_files(spark, folder)
