@@ -89,8 +89,12 @@ def read_inferred_csv(
 def _paths_by_mode(spark: SparkSession, path: str) -> dict[bool, list[str]]:
     """The files under `path`, by whether one of their quoted fields spans lines."""
     scan = spark.read.text(path)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = scan.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value")
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
     quoting = lines.where(F.col("value").contains('"'))
     opening = quoting.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).select("file").distinct()
     spanning = [row.file for row in opening.collect()]
@@ -108,16 +112,35 @@ def _path_of(address: str) -> str:
 
 
 def _check_quotes(lines: DataFrame) -> None:
-    """Raise unless each quote in these `(file, place, value)` opens or closes a whole field."""
-    in_file = Window.partitionBy("file").orderBy("place")
+    """Raise unless each quote in these `(file, split, place, value)` opens or closes a whole field.
+
+    Each split is checked on its own, both as if it began outside quotes and as if inside. The
+    splits' numbers of quotes then tell which holds, so no task gets all the lines of a file.
+    """
     n_quotes, quote = F.regexp_count("value", F.lit('"')), F.lit('"')
-    so_far = F.sum(n_quotes).over(in_file)
-    starts_inside, ends_inside = (so_far - n_quotes) % 2 == 1, so_far % 2 == 1
-    goes_on = ends_inside & F.lead("value").over(in_file).isNotNull()
-    completed = F.concat_ws("", F.when(starts_inside, quote), "value", F.when(goes_on, quote))
-    checked = lines.withColumn("is_sound", completed.rlike(_WELL_QUOTED))
-    if fault := checked.where("NOT is_sound").orderBy("file", "place").first():
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    line = F.struct("place", F.substring("value", 1, 80).alias("text"))
+
+    def first_fault(n_before: int) -> Column:
+        so_far = F.col("so_far") + n_before
+        opening, closing = (F.when(n % 2 == 1, quote) for n in (so_far - n_quotes, so_far))
+        return F.min(F.when(~F.concat_ws("", opening, "value", closing).rlike(_WELL_QUOTED), line))
+
+    splits = (
+        lines.withColumn("so_far", F.sum(n_quotes).over(in_split))
+        .groupBy("file", "split")
+        .agg(F.max("so_far"), first_fault(0), first_fault(1), F.max(line))
+        .toDF("file", "split", "n_quotes", "if_outside", "if_inside", "last_line")
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    total = F.sum("n_quotes").over(in_file)
+    starts_inside = (total - F.col("n_quotes")) % 2 == 1
+    stays_open = (total % 2 == 1) & F.lead("split").over(in_file).isNull()
+    misplaced = F.when(starts_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
+    at_fault = F.coalesce(misplaced, F.when(stays_open, F.col("last_line")))["text"]
+    faults = splits.withColumn("line", at_fault).where("line IS NOT NULL")
+    if fault := faults.orderBy("file", "split").first():
         raise ValueError(
-            f"A quote in {fault.file} does not close, at or before the line {fault.value[:80]!r}. "
+            f"A quote in {fault.file} does not close, at or before the line {fault.line!r}. "
             "Mend the file, or read it line by line with multi_line=False."
         )

@@ -1,5 +1,6 @@
 """Reading folders, exports and stored tables."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -125,6 +126,27 @@ def test_a_quote_that_never_closes_swallows_no_rows(spark, tmp_path, later):
     assert len(read_inferred_csv(spark, folder, multi_line=False).collect()) == 100
 
 
+def test_quotes_are_checked_split_by_split(spark, tmp_path, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+
+    def first(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows.head()
+
+    monkeypatch.setattr(frames, "first", first)
+    # Each field spans several splits, so these begin inside quotes.
+    note = "\n".join(['a ""b"", c'] * 20)
+    rows = ["id,note", *[f'{n},"{note}"' for n in range(5)]]
+    session = session_with(spark, files_maxPartitionBytes=100)
+    table = read_inferred_csv(session, write_files(tmp_path, {"a.csv": rows}))
+    assert_rows(table, [(n, note.replace('""', '"')) for n in range(5)])
+    assert re.search(r"windowspecdefinition\(file#\w+, split#\w+, place#", plans[0])
+
+    rows.insert(4, '9,"closed"early')
+    with pytest.raises(ValueError, match='9,"closed"early'):
+        read_inferred_csv(session, write_files(tmp_path, {"a.csv": rows}))
+
+
 def test_export_replaces_everything_even_where_overwrites_are_dynamic(spark, tmp_path):
     session = session_with(spark, sources_partitionOverwriteMode="dynamic")
     export(session.createDataFrame([("old", 1)], PAIR), str(tmp_path), ["key"])
