@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by greedy search in a `NeighbourGraph`.
 
-Each query keeps a beam of the best nodes seen. In a hop, joins fetch the links of its unvisited
-nodes and the vectors that these lead to, and the beam moves on. All queries hop together.
+Blocks of queries meet each shard of the graph. There a query keeps a beam of the best nodes seen,
+and hops along the links of those that it has not visited. The shards' best nodes are then merged.
+So no hop needs a shuffle, and the work is that of one bounded search per query and shard.
 
 `search_exactly` needs no links: it compares each query with every node.
 """
@@ -13,37 +14,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.neighbour_graph import (
+    NO_NODE,
     NeighbourGraph,
-    block_for,
+    n_shards_for,
     one_per_id,
     read_vectors,
-    vectors_for,
 )
 from tallyhouse.llm.tiles import block_of
 from tallyhouse.llm.vectors import cosine, unit_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.scratch import ScratchSteps, scratch_table_and_count
+from tallyhouse.scratch import scratch_table, scratch_table_and_count
 
 BEAM_WIDTH = 192
 
+# Cosines that differ by less than this are the same one, summed in another order.
+ROUNDING = 1e-12
+
 _N_ENTRIES = 32
 
-# A block of queries needs at most about so many vector components in a hop.
-_COMPONENTS_PER_BLOCK = 1 << 27
+# A hop fetches so many vector components at a time, which then stay in the processor's cache.
+_COMPONENTS_IN_CACHE = 1 << 16
 
 # The exact search holds about so many cosines at a time.
 _COSINES_AT_ONCE = 1 << 22
 
-_STATE_COLUMNS = (
-    "block int, query_id bigint, query array<double>, beam array<bigint>, scores array<double>, "
-    "unvisited array<bigint>"
-)
+_FOUND_COLUMNS = "query_id bigint, node bigint, score double"
 
 
 def search_graph(
@@ -51,33 +50,46 @@ def search_graph(
 ) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: the `k` nearest rows found for each `(vec_id, embedding)`.
 
-    A query starts at some fixed nodes, and at the node of its own vector if there is one. It ends
-    when the best quarter of its beam has been visited. These nodes are ranked by their exact
-    cosine, ties going to the lesser id, and the row with the query's id is left out. A wider beam
-    finds more. Queries are read as the graph reads its rows: an unusable one has no result.
+    In each shard, a query starts at some fixed nodes, and at the node of its own vector if that is
+    there. It ends when the best quarter of its beam has been visited. The best of these nodes are
+    ranked by their exact cosine, ties going to the lesser id, and the row with the query's id is
+    left out. A wider beam finds more. Queries are read as the graph reads its rows: an unusable one
+    has no result.
     """
     if beam_width < 4 * (k + 1):
         raise ValueError("The beam must be at least four times as wide as k + 1.")
     usable = one_per_id(queries, graph.dimension).toDF("query_id", "embedding")
     queries, n_queries = scratch_table_and_count(usable, "queries")
-    drawn = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(_N_ENTRIES)
-    entries = F.array_compact(F.array("node", *[F.lit(row.node) for row in drawn.collect()]))
-    per_query = beam_width * 2 * graph.degree * graph.dimension
-    state = lookup(queries, graph.nodes, ["embedding"], "left").select(
-        block_for("query_id", queries, n_queries * per_query / _COMPONENTS_PER_BLOCK),
-        "query_id",
-        F.col("embedding").cast("array<double>").alias("query"),
-        F.array().cast("array<bigint>").alias("beam"),
-        F.array().cast("array<double>").alias("scores"),
-        entries.alias("unvisited"),
-    )
-
-    hops = ScratchSteps("beams")
-    state = hops.store(state)
-    while not state.where(F.size("unvisited") > 0).isEmpty():
-        state = hops.store(_hop(graph, state, beam_width))
-    found = state.select("query_id", F.explode(F.slice("beam", 1, beam_width // 4)).alias("node"))
-    return _ranked(graph, queries, found, k)
+    # Blocks change no result. There are more than memory needs only where cores would stand idle.
+    n_cores, n_shards = queries.sparkSession.sparkContext.defaultParallelism, graph.n_shards
+    n_blocks = max(n_shards_for(n_queries, graph.dimension), n_cores // n_shards)
+
+    def tiled(rows: DataFrame, first: Column, n_tiles: int, step: int) -> GroupedData:
+        tiles = F.explode(F.sequence(first, first + (n_tiles - 1) * step, F.lit(step)))
+        dealt = rows.withColumn("tile", tiles).repartitionById(n_blocks * n_shards, "tile")
+        return dealt.groupBy("tile")
+
+    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(asked) and len(indexed):
+            shard, units = _Shard(indexed), unit_rows(batches.matrix_of(asked["query"]))
+            ids, own_nodes = asked["query_id"].to_numpy(), asked["own"].to_pylist()
+            for query_id, unit, own_node in zip(ids, units, own_nodes):
+                nodes, scores = shard.search(unit, own_node, beam_width)
+                # One more than `k`, as a node may hold only the query's own row, and their ties.
+                is_near = scores >= scores[: k + 1][-1] - ROUNDING
+                found.append((np.full(is_near.sum(), query_id), nodes[is_near], scores[is_near]))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "node", "score"])
+
+    starts = lookup(queries, graph.nodes, ["embedding"], "left").toDF("query_id", "query", "own")
+    index = graph.nodes.unionByName(graph.links, allowMissingColumns=True)
+    blocks = tiled(starts, block_of("query_id", n_blocks) * n_shards, n_shards, 1)
+    shards = tiled(index, block_of("node", n_shards), n_blocks, n_shards)
+    contenders = blocks.cogroup(shards).applyInArrow(search, _FOUND_COLUMNS)
+    best = top_n(contenders, ["query_id"], [F.desc("score"), "node"], beam_width // 4)
+    cut = F.min(F.when(F.col("rank") <= k + 1, F.col("score"))).over(Window.partitionBy("query_id"))
+    near = best.withColumn("is_near", F.col("score") >= cut - ROUNDING).where("is_near")
+    return _ranked(graph, queries, scratch_table(near.select("query_id", "node"), "beams"), k)
 
 
 def search_exactly(
@@ -113,7 +125,7 @@ def search_exactly(
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "node", "score"])
 
     tiles = tiled(queries, "query_id", "node").cogroup(tiled(graph.nodes, "node", "query_id"))
-    contenders = tiles.applyInArrow(compare, "query_id bigint, node bigint, score double")
+    contenders = tiles.applyInArrow(compare, _FOUND_COLUMNS)
     # One more than `k`, as a node may hold only the query's own row.
     best = top_n(contenders, ["query_id"], [F.desc("score"), "node"], k + 1)
     return _ranked(graph, queries, best.select("query_id", "node"), k)
@@ -127,52 +139,66 @@ def _greatest_per_row(values: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
     return np.nonzero(is_above | is_tied & (is_tied.cumsum(axis=1) <= n_left))
 
 
-def _hop(graph: NeighbourGraph, state: DataFrame, beam_width: int) -> DataFrame:
-    schema = StructType.fromDDL(_STATE_COLUMNS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def advance(searches: pa.Table, fetched: pa.Table) -> pa.Table:
-        rows = searches.to_pylist()
-        if len(fetched):
-            region = _Region(fetched)
-            for row in filter(lambda row: row["unvisited"], rows):
-                row.update(region.visit(row, beam_width))
-        return pa.Table.from_pylist(rows, arrow_schema)
-
-    frontier = state.select("block", F.explode("unvisited")).toDF("block", "node").distinct()
-    with_itself = F.concat(F.array("node"), F.coalesce("neighbours", F.array()))
-    lists = frontier.join(graph.links, "node", "left").withColumn("neighbours", with_itself)
-    fetched = lists.unionByName(vectors_for(lists, graph.nodes), allowMissingColumns=True)
-    return state.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(advance, schema)
-
-
-class _Region:
-    """The links and vectors that one block of queries has fetched for a hop."""
+class _Shard:
+    """The vectors and links of one shard, from its rows of `nodes` and of `links`."""
 
-    def __init__(self, fetched: pa.Table):
+    def __init__(self, rows: pa.Table):
         is_vector = pc.field("embedding").is_valid()
-        self._names, self._vectors = read_vectors(fetched.filter(is_vector))
-        lists = fetched.filter(~is_vector).sort_by("node")
-        neighbours, self._offsets = batches.unpack_lists(lists["neighbours"].combine_chunks())
-        self._owners = lists["node"].to_numpy()
-        self._neighbours = np.searchsorted(self._names, neighbours)
-
-    def visit(self, search: dict, beam_width: int) -> dict:
-        """The beam of a search after all its unvisited nodes have been visited."""
-        at = np.searchsorted(self._owners, search["unvisited"])
-        listed = batches.ranges(self._offsets[at], self._offsets[at + 1] - self._offsets[at])
-        reached = np.sort(self._neighbours[listed])
-        reached = reached[np.diff(reached, prepend=-1) != 0]
-        of_reached = self._vectors.take(reached, axis=0) @ unit_rows(np.array([search["query"]]))[0]
-        best = np.argpartition(-of_reached, min(beam_width, len(reached) - 1))[:beam_width]
-
-        old = np.array(search["beam"], np.int64)
-        nodes, first = np.unique(np.append(old, self._names[reached[best]]), return_index=True)
-        scores = np.append(search["scores"], of_reached[best])[first]
-        order = np.argsort(-scores, kind="stable")[:beam_width]
-        is_new = ~np.isin(nodes[order], np.append(old, search["unvisited"]))
-        is_open = is_new & is_new[: beam_width // 4].any()
-        return {"beam": nodes[order], "scores": scores[order], "unvisited": nodes[order][is_open]}
+        self._names, self._vectors = read_vectors(rows.filter(is_vector))
+        self._singles = self._vectors.astype(np.float32)
+        self._places = {name: place for place, name in enumerate(self._names.tolist())}
+        lists = rows.filter(~is_vector).sort_by("node")
+        neighbours, offsets = batches.unpack_lists(lists["neighbours"].combine_chunks())
+        n_links = np.zeros(len(self._names), int)
+        n_links[np.searchsorted(self._names, lists["node"].to_numpy())] = np.diff(offsets)
+        is_link = np.arange(n_links.max()) < n_links[:, None]
+        self._links = np.full(is_link.shape, NO_NODE, np.int32)
+        self._links[is_link] = np.searchsorted(self._names, neighbours)
+
+        # A node that draws a lesser lot than all its neighbours is an entry. So there is one even
+        # in a tight group that no link leads into.
+        lots = np.random.default_rng(0).permutation(len(self._names))
+        is_least = (lots[:, None] < lots[self._links]).all(axis=1, where=is_link) & (n_links > 0)
+        self._entries = np.flatnonzero(is_least | (lots < _N_ENTRIES))
+        self._entry_vectors = self._vectors[self._entries]
+
+    def search(
+        self, query: np.ndarray, own_node: int | None, beam_width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best quarter of the query's last beam, and its cosines, the greatest first."""
+        # The place after the last node stands for `NO_NODE`.
+        is_unseen = np.ones(len(self._names) + 1, bool)
+        is_unseen[self._entries] = is_unseen[NO_NODE] = False
+        reached, of_reached = self._entries, self._entry_vectors @ query
+        if is_unseen[own := self._places.get(own_node, NO_NODE)]:
+            reached, of_reached = np.append(reached, own), np.append(of_reached, 1.0)
+            is_unseen[own] = False
+
+        beam, scores = reached[:0], of_reached[:0]
+        while True:
+            nodes, scores = np.concatenate([beam, reached]), np.concatenate([scores, of_reached])
+            n_out = max(0, len(nodes) - beam_width)
+            best = np.flatnonzero(scores >= np.partition(scores, n_out)[n_out])
+            best = best[np.lexsort((nodes[best], -scores[best]))[:beam_width]]
+            is_new, beam, scores = best >= len(beam), nodes[best], scores[best]
+            if not is_new[: beam_width // 4].any():
+                return self._names[beam[: beam_width // 4]], scores[: beam_width // 4]
+            listed = self._links.take(beam[is_new], axis=0).ravel()
+            reached = np.sort(listed.compress(is_unseen.take(listed)))
+            reached = np.append(reached[:1], reached[1:].compress(reached[1:] != reached[:-1]))
+            is_unseen[reached] = False
+            if len(beam) == beam_width:
+                reached = self._may_beat(reached, query, scores[-1])
+            of_reached = self._vectors.take(reached, axis=0) @ query
+
+    def _may_beat(self, nodes: np.ndarray, query: np.ndarray, score: float) -> np.ndarray:
+        """Drop the nodes that fall short in single precision by more than its rounding error."""
+        cosines, query = np.empty(len(nodes), np.float32), query.astype(np.float32)
+        at_once = max(1, _COMPONENTS_IN_CACHE // len(query))
+        for start in range(0, len(nodes), at_once):
+            some = slice(start, start + at_once)
+            np.dot(self._singles.take(nodes[some], axis=0), query, out=cosines[some])
+        return nodes.compress(cosines >= score - (len(query) + 2) * 2.0**-23)
 
 
 def _ranked(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int) -> DataFrame:

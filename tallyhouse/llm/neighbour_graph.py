@@ -1,10 +1,13 @@
 """A graph of each vector's nearest neighbours by cosine, built by NN-descent.
 
 It starts from random circles of nodes, and rests on the rule that a neighbour of a neighbour is
-likely a neighbour too. In each step, a join brings together the vectors that are linked to a common
-node. Each is proposed its closest fellows there, and keeps the best that it then knows. See Dong,
+likely a neighbour too. Each step brings together the vectors that are linked to a common node.
+Each is proposed its closest fellows there, and keeps the best that it then knows. See Dong,
 Charikar and Li, "Efficient k-nearest neighbor graph construction" (2011).
 
+Nodes are dealt into shards of bounded size, and links stay within a shard. So a vector is shuffled
+once and not for each of its links in each step, and a larger table needs no more steps.
+
 Among near copies, cosines differ by less than half or single precision can tell. So vectors travel
 unrounded and are compared in double precision. A link stores its distance, 1 - cosine, which as a
 float keeps seven digits however close the two are.
@@ -15,21 +18,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.tiles import block_of
 from tallyhouse.llm.vectors import unit_rows, usable_vectors, usual_dimension
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import ScratchSteps, scratch_table, scratch_table_and_count
+from tallyhouse.scratch import scratch_table, scratch_table_and_count
+
+# Fills the free places in a matrix of links.
+NO_NODE = -1
+
+# A shard has about so many nodes at most, which leaves ample room to number them with 16 bits.
+_MAX_SHARD_NODES = 1 << 15
+_MAX_SHARD_COMPONENTS = 1 << 24
 
-# Nodes are worked on in blocks, so that a vector travels once per block and not once per link.
-# A block needs at most about so many vector components.
-_COMPONENTS_PER_BLOCK = 1 << 25
+# A table of middling size gets up to so many smaller shards, to be linked in parallel.
+_SMALL_SHARDS = 8
+_SMALL_SHARD_NODES = 1 << 12
 
+_NUMBERS_AT_ONCE = 1 << 17
+_PROPOSALS_AT_ONCE = 1 << 21
 _PROPOSALS = 4
-_LINK_COLUMNS = "node bigint, neighbours array<bigint>, distances array<float>"
 
 
 @dataclass(frozen=True)
@@ -37,8 +48,8 @@ class NeighbourGraph:
     """An index of vectors. Equal vectors share a node, which is named after their least id.
 
     `vectors` is `(vec_id, embedding)`, `nodes` is `(node, embedding)` and `members` is
-    `(node, vec_id)`. `links` is `(node, neighbours)`: a node's `degree` nearest neighbours, and up
-    to as many of those that list it.
+    `(node, vec_id)`. `links` is `(node, neighbours)`: a node's `degree` nearest neighbours in its
+    shard, which is `block_of("node", n_shards)`, and up to as many of those that list it.
     """
 
     vectors: DataFrame
@@ -47,6 +58,7 @@ class NeighbourGraph:
     links: DataFrame
     dimension: int
     degree: int
+    n_shards: int
 
 
 def build_neighbour_graph(
@@ -56,8 +68,8 @@ def build_neighbour_graph(
 
     Rows that share an id count as one, with the least of their vectors. Steps end when the nodes'
     cosine distances to their links fall by less than the share `min_gain`. That is a geometric
-    mean, so a tight group counts as much as a loose one. Each step is stored in the shared folder,
-    so a lost executor costs only part of one.
+    mean, so a tight group counts as much as a loose one. The links are stored in the shared folder,
+    so a lost executor costs only the shards that it was working on.
     """
     dimension = usual_dimension(embeddings)
     vectors = scratch_table(one_per_id(embeddings, dimension), "vectors")
@@ -65,19 +77,19 @@ def build_neighbour_graph(
     nodes, n_nodes = scratch_table_and_count(distinct, "nodes")
     members = lookup(vectors, nodes, ["embedding"]).select("node", "vec_id")
 
-    block = block_for("node", nodes, n_nodes * 2 * degree * dimension / _COMPONENTS_PER_BLOCK)
-    steps, distance = ScratchSteps("neighbours"), math.inf
-    known = _proposals(_random_circles(nodes, n_nodes, 4 * degree), nodes, block, degree, degree)
-    of_node = F.greatest("mean_distance", F.lit(math.ulp(1.0)))
-    for step in range(max_steps):
-        links = steps.store(_both_ways(_nearest(known, block, degree), degree, step))
-        before, distance = distance, links.agg(F.exp(F.avg(F.log(of_node)))).first()[0]
-        if not distance or distance >= before * (1 - min_gain):
-            break
-        proposed = _proposals(links, nodes, block, _PROPOSALS, degree)
-        known = proposed.unionByName(links.drop("mean_distance"))
-    links = links.select("node", "neighbours")
-    return NeighbourGraph(vectors, nodes, members, links, dimension, degree)
+    def link(shard: pa.Table) -> pa.Table:
+        names, units = read_vectors(shard)
+        links = _descend(units, degree, min_gain, max_steps)
+        is_link = links != NO_NODE
+        lists = batches.pack_lists(names[links[is_link]], batches.offsets_of(is_link.sum(axis=1)))
+        return pa.table([names, lists], ["node", "neighbours"])
+
+    n_small = min(_SMALL_SHARDS, math.ceil(n_nodes / _SMALL_SHARD_NODES))
+    n_shards = max(n_small, n_shards_for(n_nodes, dimension))
+    dealt = nodes.withColumn("shard", block_of("node", n_shards)).repartitionById(n_shards, "shard")
+    linked = dealt.groupBy("shard").applyInArrow(link, "node bigint, neighbours array<bigint>")
+    links = scratch_table(linked, "neighbours")
+    return NeighbourGraph(vectors, nodes, members, links, dimension, degree, n_shards)
 
 
 def one_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
@@ -86,100 +98,103 @@ def one_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
     return by_id.agg(F.min("embedding")).toDF("vec_id", "embedding")
 
 
-def block_for(key: str, rows: DataFrame, n_needed: float) -> Column:
-    """Deals rows into `n_needed` blocks, or more to use all cores. Blocks change no result."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return block_of(key, max(n_cores, math.ceil(n_needed))).alias("block")
-
-
-def vectors_for(lists: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`(block, node, embedding)`: once per block, each node among the `neighbours` of its rows."""
-    wanted = lists.select("block", F.explode("neighbours")).toDF("block", "node").distinct()
-    return wanted.join(nodes, "node").select("block", "node", "embedding")
+def n_shards_for(n_vectors: int, dimension: int) -> int:
+    """Into how many parts vectors must be dealt for a task to hold one of them."""
+    share = max(1 / _MAX_SHARD_NODES, dimension / _MAX_SHARD_COMPONENTS)
+    return max(1, math.ceil(n_vectors * share))
 
 
 def read_vectors(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted nodes of one block of `vectors_for`, and their vectors scaled to length 1."""
+    """The sorted nodes of some `(node, embedding)` rows, and their vectors scaled to length 1."""
     nodes = nodes.sort_by("node")
     return nodes["node"].to_numpy(), unit_rows(batches.matrix_of(nodes["embedding"]))
 
 
-def _random_circles(nodes: DataFrame, n_nodes: int, size: int) -> DataFrame:
-    """`(node, neighbours)`: numbered circles of about `size` nodes. Each node is in two."""
+class _Links:
+    """For each node of a shard, a row with its best distinct links so far, the nearest first."""
+
+    def __init__(self, n_nodes: int, width: int):
+        self.others = np.full((n_nodes, width), NO_NODE, np.int32)
+        self.distances = np.full((n_nodes, width), np.inf, np.float32)
+
+    def listed(self) -> tuple[np.ndarray, ...]:
+        """The owner, the other end and the distance of every link."""
+        is_link = self.others != NO_NODE
+        owners = np.arange(len(is_link)).repeat(is_link.sum(axis=1))
+        return owners, self.others[is_link], self.distances[is_link]
+
+    def offer(self, *offers: tuple[np.ndarray, ...]) -> None:
+        """Keep the best of the present links and of some more, each in the form of `listed`."""
+        # The bits of floats that are not negative sort as the floats do, so a link is one number.
+        keys = np.concatenate(
+            [
+                (owners.astype(np.int64) << 16 | others) << 31 | np.abs(distances).view(np.int32)
+                for owners, others, distances in (self.listed(), *offers)
+            ]
+        )
+        keys.sort()
+        keys = keys[np.diff(keys >> 31, prepend=-1) != 0]
+        keys = np.sort(keys >> 47 << 47 | (keys & 0x7FFFFFFF) << 16 | keys >> 31 & 0xFFFF)
+        n_nodes, width = self.others.shape
+        starts = np.searchsorted(keys, np.arange(n_nodes + 1) << 47)
+        places = starts[:-1, None] + np.arange(width)
+        is_link = places < starts[1:, None]
+        kept = keys[places[is_link]]
+        self.others[is_link] = kept & 0xFFFF
+        self.distances[is_link] = (kept >> 16 & 0x7FFFFFFF).astype(np.int32).view(np.float32)
+
+
+def _descend(units: np.ndarray, degree: int, min_gain: float, max_steps: int) -> np.ndarray:
+    """The links of one shard, as a row of positions for each of its vectors."""
+    chance, nearest, distance = np.random.default_rng(0), _Links(len(units), degree), math.inf
+    circles, per_circle = _random_circles(len(units), 4 * degree, chance), degree
+    for _ in range(max_steps):
+        n_parts = math.ceil(circles.size * per_circle / _PROPOSALS_AT_ONCE)
+        for part in np.array_split(circles, n_parts):
+            nearest.offer(*_proposals(part, units, per_circle, nearest.distances[:, -1].copy()))
+        circles, per_circle = _both_ways(nearest, chance), _PROPOSALS
+        of_node = nearest.distances.sum(axis=1, dtype=float, where=nearest.others != NO_NODE)
+        before, distance = distance, np.exp(np.log(of_node.clip(math.ulp(1.0))).mean())
+        if distance >= before * (1 - min_gain):
+            break
+    return circles
+
+
+def _random_circles(n_nodes: int, size: int, chance: np.random.Generator) -> np.ndarray:
+    """Rows of about `size` nodes. Each node is in two."""
     n_circles = max(1, n_nodes // size)
-    drawn = [2 * block_of(F.xxhash64("node", F.lit(turn)), n_circles) + turn for turn in (0, 1)]
-    seated = nodes.select(F.explode(F.array(*drawn)).alias("circle"), "node")
-    return seated.groupBy("circle").agg(F.collect_list("node")).toDF("node", "neighbours")
+    free = np.full(-n_nodes % n_circles, NO_NODE)
+    turns = [np.append(chance.permutation(n_nodes), free) for _ in range(2)]
+    return np.vstack([seated.reshape(-1, n_circles).T for seated in turns])
 
 
 def _proposals(
-    circles: DataFrame, nodes: DataFrame, block: Column, per_circle: int, degree: int
-) -> DataFrame:
-    """For the members of each list of `neighbours`, their `per_circle` closest fellows in it."""
-
-    def propose(lists: pa.Table, fetched: pa.Table) -> pa.Table:
-        names, vectors = read_vectors(fetched)
-        members, offsets = batches.unpack_lists(lists["neighbours"].combine_chunks())
-        found = []
-        for circle in map(np.unique, np.split(np.searchsorted(names, members), offsets[1:-1])):
-            n_taken = min(per_circle, len(circle) - 1)
-            distances = 1 - vectors[circle] @ vectors[circle].T
-            np.fill_diagonal(distances, np.inf)
-            closest = np.argpartition(distances, n_taken, axis=1)[:, :n_taken]
-            taken = np.take_along_axis(distances, closest, axis=1).astype(np.float32)
-            found.append((circle.repeat(n_taken), circle[closest].ravel(), taken.ravel()))
-        return _best_links(names, *map(np.concatenate, zip(*found)), degree)
-
-    lists = circles.select(block, "neighbours")
-    together = lists.groupBy("block").cogroup(vectors_for(lists, nodes).groupBy("block"))
-    return together.applyInArrow(propose, _LINK_COLUMNS)
-
-
-def _nearest(known: DataFrame, block: Column, degree: int) -> DataFrame:
-    """One row per node, with the best `degree` of all the links in its rows."""
-
-    def merge(rows: pa.Table) -> pa.Table:
-        others, offsets = batches.unpack_lists(rows["neighbours"].combine_chunks())
-        distances, _ = batches.unpack_lists(rows["distances"].combine_chunks())
-        names, numbers = np.unique(np.append(rows["node"].to_numpy(), others), return_inverse=True)
-        owners = numbers[: len(rows)].repeat(np.diff(offsets))
-        return _best_links(names, owners, numbers[len(rows) :], distances, degree)
-
-    return known.select(block, "*").groupBy("block").applyInArrow(merge, _LINK_COLUMNS)
-
-
-def _best_links(
-    names: np.ndarray, owners: np.ndarray, others: np.ndarray, distances: np.ndarray, degree: int
-) -> pa.Table:
-    """Each owner's best distinct links. Owners and others are positions in `names`."""
-    _, distinct = np.unique(owners << 32 | others, return_index=True)
-    # The bits of floats that are not negative sort as the floats do.
-    keys = owners[distinct] << 32 | np.abs(distances[distinct]).view(np.int32)
-    ordered = distinct[np.argsort(keys, kind="stable")]
-    n_links = np.bincount(owners[ordered])
-    linked = np.flatnonzero(n_links)
-    n_kept = np.minimum(n_links[linked], degree)
-    kept = ordered[batches.ranges(batches.offsets_of(n_links)[linked], n_kept)]
-    offsets = batches.offsets_of(n_kept)
-    lists = [batches.pack_lists(each, offsets) for each in (names[others[kept]], distances[kept])]
-    return pa.table([names[linked], *lists], ["node", "neighbours", "distances"])
-
-
-def _both_ways(nearest: DataFrame, degree: int, step: int) -> DataFrame:
-    """Each node's own links, and a random choice of those that lead to it, `2 * degree` in all.
-
-    Spark applies the limit before the shuffle too, so a node that all others list is no hot key.
-    """
-    links = nearest.select("node", F.inline(F.arrays_zip("neighbours", "distances")))
-    ways = "stack(2, node, neighbours, false, neighbours, node, true) AS (node, other, is_reverse)"
-    lot = F.xxhash64("node", "other", F.lit(step))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("is_reverse", lot))
-    chosen = links.selectExpr(ways, "distances AS distance").withColumn("place", place)
-    gathered = (
-        chosen.where(F.col("place") <= 2 * degree)
-        .groupBy("node")
-        .agg(F.collect_set(F.struct("other", "distance")), F.avg("distance"))
-        .toDF("node", "links", "mean")
-    )
-    named = gathered.select("node", "links.other", "links.distance", "mean")
-    return named.toDF("node", "neighbours", "distances", "mean_distance")
+    circles: np.ndarray, units: np.ndarray, per_circle: int, to_beat: np.ndarray
+) -> list[tuple[np.ndarray, ...]]:
+    """For the members of each circle, those of their `per_circle` closest fellows that gain."""
+    size, found = circles.shape[1], []
+    at_once = max(1, _NUMBERS_AT_ONCE // (size * max(size, units.shape[1])))
+    for start in range(0, len(circles), at_once):
+        some = circles[start : start + at_once]
+        vectors = units.take(some, axis=0)
+        cosines = vectors @ vectors.transpose(0, 2, 1)
+        circle, free = np.nonzero(some == NO_NODE)
+        cosines[circle, :, free] = cosines[:, np.arange(size), np.arange(size)] = -np.inf
+        members, cosines = some.ravel(), cosines.reshape(-1, size)
+        seats, limits = np.arange(some.size), np.where(members == NO_NODE, -1, to_beat[members])
+        for _ in range(min(per_circle, size - 1)):
+            closest = cosines.argmax(axis=1)
+            distances = (1 - cosines[seats, closest]).astype(np.float32)
+            cosines[seats, closest] = -np.inf
+            gains = np.flatnonzero(distances < limits)
+            found.append((members[gains], some[gains // size, closest[gains]], distances[gains]))
+    return found
+
+
+def _both_ways(nearest: _Links, chance: np.random.Generator) -> np.ndarray:
+    """Each node's own links, and a random choice of those that lead to it, twice as many in all."""
+    owners, others, distances = nearest.listed()
+    lots = 1 + chance.random(len(owners), np.float32)
+    chosen = _Links(len(nearest.others), 2 * nearest.others.shape[1])
+    chosen.offer((owners, others, np.zeros_like(distances)), (others, owners, lots))
+    return chosen.others

@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import matrix_of
-from tallyhouse.llm.graph_search import BEAM_WIDTH, search_exactly, search_graph
+from tallyhouse.llm.graph_search import BEAM_WIDTH, ROUNDING, search_exactly, search_graph
 from tallyhouse.llm.neighbour_graph import NeighbourGraph, one_per_id
 from tallyhouse.llm.vectors import unit_rows
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.scratch import ScratchSteps
 
-# Cosines that differ by less than this are the same one, summed in another order.
-_ROUNDING = 1e-12
-
 # For each probe's id, the cosines of its true nearest rows.
 TrueScores = dict[int, list[float]]
 
@@ -87,5 +84,5 @@ def measure_recall(found: DataFrame, truth: TrueScores) -> float:
     if not truth:
         return 1.0
     answers = found.where(F.col("query_id").isin(list(truth))).select("query_id", "score")
-    n_hits = sum(score >= min(truth[probe]) - _ROUNDING for probe, score in answers.collect())
+    n_hits = sum(score >= min(truth[probe]) - ROUNDING for probe, score in answers.collect())
     return n_hits / sum(map(len, truth.values()))

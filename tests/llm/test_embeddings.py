@@ -99,6 +99,20 @@ def test_true_neighbours_are_found_within_large_groups_of_near_copies(table):
     assert min(recalls) >= 0.95, recalls
 
 
+def test_steps_and_hops_add_no_spark_jobs_and_all_shards_are_searched(spark, table):
+    # Made-up vectors in 60 tight groups, so that no link leads from one group to another.
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(60, 24)).repeat(150, axis=0) + 0.05 * draw.normal(size=(9000, 24))
+    rows = table([(n, each, 0) for n, each in enumerate(vectors.tolist())])
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    graph = build_neighbour_graph(rows, degree=12)
+    found = search_graph(graph, rows.where("vec_id % 50 = 0"))
+    assert 0 < len(set(tracker.getJobIdsForGroup()) - earlier) <= 25
+    assert graph.n_shards == 3 and graph.links.count() == 9000
+    assert recall_of(found, cosines_of(vectors), range(0, 9000, 50)) >= 0.98
+
+
 def test_exact_search_over_many_blocks(table):
     vectors = 1 + 1e-4 * np.random.default_rng(3).normal(size=(200, 8))
     rows = table([(n, each, 0) for n, each in enumerate(vectors.tolist())])
