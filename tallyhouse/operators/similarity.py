@@ -2,16 +2,22 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import releases_scratch, scratch_table
+from tallyhouse.scratch import releases_scratch, scratch_table, scratch_table_and_count
 
 # A pair at the threshold shares about this part of its bands.
 _BAND_CHANCE = 1 / 16
 _MAX_BAND_ROWS = 8
 _BLOCK_SIZE = 256
+# The members of a larger set are not brought together in one task.
+_LARGE_SET = 10_000
+# A task holds about so many pairs of a set and a band.
+_BANDS_PER_TASK = 500_000
+# A bucket with more sets is a crowd.
+_CROWD = 16
 
 
 @releases_scratch
@@ -54,22 +60,11 @@ def similar_sets(
 def candidate_pairs(members: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
     """`(small, large, both_sizes)`: the sets of `(set_id, size, member)` that share a band.
 
-    A bucket is cut into blocks, which meet the rest of it in different tasks.
+    Crowded buckets are split by rare members. A bucket is then cut into blocks, which meet the rest
+    of it in different tasks.
     """
-    n_rows = next(
-        (n for n in range(1, _MAX_BAND_ROWS) if threshold ** (n + 1) < _BAND_CHANCE), _MAX_BAND_ROWS
-    )
-    n_bands = math.ceil(math.log(miss_chance) / math.log(max(1 - threshold**n_rows, miss_chance)))
-    samples = [F.min(F.xxhash64("seeded", F.lit(row))) for row in range(n_rows)]
-    postings = scratch_table(
-        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .withColumn("seeded", F.xxhash64("member", "band"))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64(*samples).alias("bucket"))
-        .select("bucket", F.struct("size", "set_id").alias("set")),
-        "bands",
-    )
-    shared = lookup(postings, postings.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    postings = _postings(members, threshold, miss_chance)
+    shared = _split_crowds(_shared(postings), members, threshold)
     n_blocks = F.ceil(F.col("count") / _BLOCK_SIZE)
     own_block = shared.select("bucket", F.pmod(F.xxhash64("set"), n_blocks), "set")
     all_blocks = shared.select("bucket", F.explode(F.sequence(F.lit(0), n_blocks - 1)), "set")
@@ -84,6 +79,79 @@ def candidate_pairs(members: DataFrame, threshold: float, miss_chance: float) ->
     )
 
 
+def _postings(members: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
+    """`(bucket, set)` for each band of each set.
+
+    Members are shuffled before they are hashed. The other way round, every task would send all the
+    bands of every set of which it holds a member. That pays only for large sets.
+    """
+    n_rows = next(
+        (n for n in range(1, _MAX_BAND_ROWS) if threshold ** (n + 1) < _BAND_CHANCE), _MAX_BAND_ROWS
+    )
+    n_bands = math.ceil(math.log(miss_chance) / math.log(max(1 - threshold**n_rows, miss_chance)))
+    samples = [F.min(F.xxhash64("seeded", F.lit(row))) for row in range(n_rows)]
+
+    def banded(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+            .withColumn("seeded", F.xxhash64("member", "band"))
+            .groupBy("set_id", "size", "band")
+            .agg(F.xxhash64(*samples).alias("bucket"))
+            .select("bucket", F.struct("size", "set_id").alias("set"))
+        )
+
+    n_sets = members.agg(F.sum(1 / F.col("size"))).first()[0] or 0
+    n_cores = members.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_sets * n_bands / _BANDS_PER_TASK))
+    is_large = F.col("size") > _LARGE_SET
+    together = members.where(~is_large).repartition(n_tasks, "size", "set_id")
+    return banded(together.sortWithinPartitions("set_id")).union(banded(members.where(is_large)))
+
+
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings that are not alone in their bucket, with the `count` of those in it."""
+    postings = scratch_table(postings, "bands")
+    buckets = scratch_table(postings.groupBy("bucket").count().where("count > 1"), "buckets")
+    return scratch_table(lookup(postings, buckets, ["bucket"]), "bands")
+
+
+def _split_crowds(shared: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Replace a crowded bucket by one for each of its sets' rare members, if that saves pairs.
+
+    A member of very many sets can win all samples of a band, and so gather sets that have nothing
+    else in common. Similar sets also share a rare member, so none of their pairs is lost.
+    """
+    # Splitting makes a row per rare member, which is no gain if those outnumber the pairs.
+    sizes = shared.where(F.col("count") > _CROWD).groupBy("bucket", "count")
+    crowds = sizes.agg(F.avg("set.size").alias("size")).where("count > size").select("bucket")
+    crowded, n_crowded = scratch_table_and_count(lookup(shared, crowds, ["bucket"]), "crowds")
+    if not n_crowded:
+        return shared
+    in_crowds = lookup(members, crowded.select("set.set_id").distinct(), ["set_id"])
+    with_rare = crowded.join(_rare_members(in_crowds, threshold), "set")
+    split = with_rare.select(F.xxhash64("bucket", "member"), "set", "bucket", "count")
+    parts = _shared(split.toDF("bucket", "set", "crowd", "crowd_size"))
+
+    met = parts.groupBy("crowd", "crowd_size").agg(F.sum(F.col("count") - 1).alias("n_meetings"))
+    whole = met.where("n_meetings >= crowd_size * (crowd_size - 1)").select("crowd")
+    replaced = scratch_table(crowds.subtract(whole), "crowds")
+    taken = lookup(parts, replaced.toDF("crowd"), ["crowd"]).select("bucket", "set", "count")
+    return shared.join(replaced, "bucket", "anti").unionByName(taken)
+
+
+def _rare_members(members: DataFrame, threshold: float) -> DataFrame:
+    """`(set, member)`: so many of a set's rarest members that the rest cannot reach the threshold.
+
+    All sets order their members alike, so the rarest one that two similar sets share is among these
+    in both.
+    """
+    counted = lookup(members, members.groupBy("member").count(), ["member"])
+    n_rarer = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "member")) - 1
+    placed = counted.withColumn("share_left", (F.col("size") - n_rarer) / F.col("size"))
+    rare = placed.where(F.col("share_left") >= threshold)
+    return rare.select(F.struct("size", "set_id").alias("set"), "member")
+
+
 def _equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     """`(set_id, size, first)`, where `first` is the least id with the same members."""
     digests = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low")]

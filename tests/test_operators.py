@@ -170,6 +170,25 @@ def test_small_sets_from_a_small_pool_make_few_candidates(frame, chance):
     assert candidates.count() < 10_000
 
 
+def test_a_member_of_all_sets_makes_few_candidates_and_hides_no_pair(frame):
+    # Sets 2n and 2n + 1 are right at the threshold. All others share only the member -1.
+    sets = [[-1, 10 * (n // 2), 10 * (n // 2) + 1 + n % 2] for n in range(3000)]
+    # These are a crowd of truly similar sets.
+    sets += [[-1, -2, -3, -4, -5, -6, -10 - n] for n in range(60)]
+    expected = [(n, n + 1, 2, 0.5) for n in range(0, 3000, 2)]
+    expected += [(a, b, 6, 0.75) for a, b in combinations(range(3000, 3060), 2)]
+    rows = [(n, len(members), member) for n, members in enumerate(sets) for member in members]
+    members = frame(rows, "set_id int, size int, member int")
+    assert candidate_pairs(members, 0.5, 1e-6).count() < 3 * len(expected)
+    assert_rows(similar_sets(members, 0.5, miss_chance=1e-6), expected)
+
+
+def test_sets_too_large_for_one_task_meet_smaller_ones(frame):
+    rows = [(size, member) for size in (9000, 12_000, 15_000) for member in range(size)]
+    expected = [(a, b, a, a / b) for a, b in combinations((9000, 12_000, 15_000), 2)]
+    assert_rows(similar_sets(frame(rows, "set_id int, member int"), 0.5), expected)
+
+
 def test_column_names_are_normalised_and_renamed(frame):
     table = frame([(1, 2, 3)], "` Country Name ` int, `Unit / Sub-Scale` int, `x.y` int")
     normalized = normalize_column_names(table)
