@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import tracemalloc
 from collections import defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise
@@ -9,6 +10,7 @@ from math import inf
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import normalize_column_names, rename_columns
@@ -276,3 +278,30 @@ def test_best_unseen_items_are_exact_for_any_block_size(frame, chance, block_siz
         block_size=block_size,
     )
     assert_rows(best, expected)
+
+
+def test_a_full_group_of_raters_is_scored_in_little_memory(spark, monkeypatch):
+    def with_memory_limit(apply):
+        def apply_limited(groups, search, schema):
+            def limited(raters, block):
+                tracemalloc.start()
+                found = search(raters, block)
+                _, peak = tracemalloc.get_traced_memory()
+                tracemalloc.stop()
+                if peak > 30e6:
+                    raise MemoryError(f"Scoring one group took {peak} bytes.")
+                return found
+
+            return apply(groups, limited, schema)
+
+        return apply_limited
+
+    for name in ("applyInArrow", "applyInPandas"):
+        limited_apply = with_memory_limit(getattr(PandasCogroupedOps, name))
+        monkeypatch.setattr(PandasCogroupedOps, name, limited_apply)
+    n_raters = 15_000 * spark.sparkContext.defaultParallelism
+    raters = spark.range(n_raters).selectExpr("id AS rater", "array(1d, 0d) AS taste")
+    items = spark.range(300).selectExpr("id AS item", "0d AS bias", "array(id, 1d) AS traits")
+    seen = spark.range(0, n_raters, 3).selectExpr("id AS rater", "299L AS item")
+    best = best_unseen(raters, items, seen, k=1).groupBy(F.col("rater") % 3, "item").count()
+    assert_rows(best, [(0, 298, n_raters // 3), (1, 299, n_raters // 3), (2, 299, n_raters // 3)])
